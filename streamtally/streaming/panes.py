@@ -1,0 +1,45 @@
+"""Task-side helper that groups arrivals by the timer they fall under."""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def fold_into_panes(
+    keys: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Keep the arrivals that set a timer, each with the scores that came while it was pending.
+
+    Rows are sorted by key and ``at``; ``due`` is the timer a row sets if none is pending. Only
+    the pane still open at the end of a batch is held on to.
+    """
+    open_pane = None
+    for batch in batches:
+        rows = batch if open_pane is None else pa.concat_batches([open_pane, batch])
+        if not rows.num_rows:
+            continue
+        at, due = rows["at"].to_numpy().tolist(), rows["due"].to_numpy().tolist()
+        openers, index = [], 0
+        for key_end in _key_ends(rows, keys):
+            while index < key_end:
+                openers.append(index)
+                index = bisect_left(at, due[index], index + 1, key_end)
+        scores = pa.array(np.add.reduceat(rows["score"].to_numpy(), openers))
+        position = rows.schema.get_field_index("score")
+        panes = rows.take(openers).set_column(position, rows.schema.field(position), scores)
+        open_pane = panes.slice(len(openers) - 1)
+        yield panes.slice(0, len(openers) - 1)
+    if open_pane is not None:
+        yield open_pane
+
+
+def _key_ends(rows: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    changes = np.zeros(rows.num_rows - 1, dtype=bool)
+    for key in keys:
+        changes |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False)
+    return [*(np.flatnonzero(changes) + 1).tolist(), rows.num_rows]
