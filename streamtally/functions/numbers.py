@@ -1,4 +1,4 @@
-"""Strict parsing and exact comparison of integers."""
+"""Strict parsing and exact arithmetic of integers."""
 
 from __future__ import annotations
 
@@ -26,6 +26,10 @@ def floor_div(dividend: Column, divisor: int) -> Column:
     return truncating_div(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
 
 
+def sum_or_zero(value: Column | str) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def exceeds_mean(value: Column, total: Column, count: Column, weight: float | Fraction) -> Column:
     """Whether ``value > weight * total / count``, decided without rounding."""
     ratio = Fraction(str(weight))

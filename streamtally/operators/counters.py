@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 
@@ -15,5 +16,8 @@ class Counters:
         self.rows = rows.observe(self._observation, *self._aggregates)
 
     def values(self) -> dict:
-        # When a stage turns out empty, Spark drops it from the plan along with its counters.
-        return self._observation.get or self._unobserved.agg(*self._aggregates).first().asDict()
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # When a stage turns out empty, Spark drops it from the plan along with its counters.
+            return self._unobserved.agg(*self._aggregates).first().asDict()

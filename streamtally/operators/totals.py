@@ -13,6 +13,8 @@ from streamtally.session import parallelism
 from streamtally.workspace import materialize
 
 BROADCAST_ROWS = 100_000
+# The key of a tumbling window, as added by ``in_windows``.
+WINDOW = ["window_start"]
 
 # Maps a column to an aggregate that can also merge its own results: F.sum, F.min or F.max.
 Measures = Mapping[str, Callable[[str], Column]]

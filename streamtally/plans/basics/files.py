@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import decode_utf8, labelled_fields, on_one_line
 from streamtally.functions.times import HOUR
 from streamtally.operators.totals import in_windows, tally
-from streamtally.plans.logs.reading import logged_events
+from streamtally.plans.events import logged_events
 from streamtally.sinks.text import (
     read_output_lines,
     read_window_lines,

@@ -12,10 +12,9 @@ from streamtally.functions.times import HOUR, window_of_end
 from streamtally.operators.events import parse_lines, rejected
 from streamtally.operators.outliers import find_outliers, with_population, without_flagged
 from streamtally.operators.sessions import SESSION_REPORT_WINDOW, sessions
-from streamtally.operators.totals import broadcast_if_small, in_windows, sum_scores
+from streamtally.operators.totals import WINDOW, broadcast_if_small, in_windows, sum_scores
 from streamtally.operators.words import count_words
-from streamtally.plans.events import game_events
-from streamtally.plans.robots.rule import WINDOW, hourly_user_totals
+from streamtally.plans.events import game_events, hourly_user_totals
 from streamtally.plans.text.word_counts import FILTER_PATTERN
 from streamtally.sources.tables import GAME_LOG_LINES, TEXT_LINES, TEXT_MESSAGES
 from streamtally.workspace import materialize

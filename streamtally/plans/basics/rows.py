@@ -12,8 +12,7 @@ from streamtally.operators.events import in_period
 from streamtally.operators.totals import in_windows
 from streamtally.plans.broker.consumers import with_log_line
 from streamtally.plans.broker.topic_tables import SCORES_TOPIC
-from streamtally.plans.events import game_events
-from streamtally.plans.logs.reading import logged_events
+from streamtally.plans.events import game_events, logged_events
 from streamtally.plans.logs.scores import CONTEST_START, CONTEST_STOP
 from streamtally.plans.text.word_counts import SPREAD_START
 from streamtally.sources.kafka import topic_as_text

@@ -1,13 +1,29 @@
-"""The typed game events, as most reports want them."""
+"""The views of the game's events that most reports start from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators.events import complete
-from streamtally.sources.tables import GAME_EVENTS
+from streamtally.operators.events import EVENT_FIELDS, accepted, complete, parse_lines
+from streamtally.operators.totals import WINDOW, in_windows, sum_scores
+from streamtally.sources.tables import GAME_EVENTS, GAME_LOG_LINES
 
 
 def game_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the event table that hold no null."""
     return complete(GAME_EVENTS.read(spark, data_dir))
+
+
+def logged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events in the table of archived log lines."""
+    return accepted(parse_lines(GAME_LOG_LINES.read(spark, data_dir))).select(*EVENT_FIELDS)
+
+
+def hourly_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``total_score`` per hour and user, over all teams."""
+    return sum_scores(in_windows(game_events(spark, data_dir)), *WINDOW, "user_name")
+
+
+def hourly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``total_score`` per hour, user and team."""
+    return sum_scores(in_windows(game_events(spark, data_dir)), *WINDOW, "user_name", "team_name")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,17 +69,23 @@ def start_wall_clock_scores(
 ) -> list[StreamingQuery]:
     """Append team totals to ``team_refreshes`` by timers that run in real time.
 
-    A query with such timers never ends by itself. If ``output`` asks only to catch up, this call
-    therefore waits until all windows have expired, and stops it.
+    A query with such timers goes on until it is stopped, whether or not messages come.
     """
     usable = F.col("reject_reason").isNull()
     totals = refreshed_totals(
         parse_messages(messages), usable, "team", "publish_time", timing, recheck
     )
-    query = output.append(totals, "team_refreshes")
-    if output.every is None:
+    return [output.append(totals, "team_refreshes")]
+
+
+def drain_wall_clock_scores(
+    messages: DataFrame, output: LiveOutput, timing: WindowTiming = WindowTiming()
+) -> list[StreamingQuery]:
+    """Run ``start_wall_clock_scores`` on a stream that ends, until its last window has expired."""
+    queries = start_wall_clock_scores(messages, output, timing, recheck=SECOND)
+    for query in queries:
         stop_when_settled(query)
-    return [query]
+    return queries
 
 
 def live_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +103,4 @@ def wall_clock_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A replay outruns the timers, so most windows show just their ON_TIME and last LATE total.
     """
-    job = partial(start_wall_clock_scores, recheck=SECOND)
-    return replay(spark, GAME_MESSAGES, data_dir, job).read("team_refreshes")
+    return replay(spark, GAME_MESSAGES, data_dir, drain_wall_clock_scores).read("team_refreshes")

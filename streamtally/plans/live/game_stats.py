@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.times import HOUR, MICROSECOND, format_time, micros, shift
 from streamtally.operators.outliers import OUTLIER_WEIGHT, clean_totals, outliers_across_teams
 from streamtally.operators.sessions import SESSION_GAP, SESSION_REPORT_WINDOW, session_length
-from streamtally.operators.totals import sum_scores
+from streamtally.operators.totals import WINDOW, sum_scores
 from streamtally.plans.live.leaderboard import with_local_window
 from streamtally.plans.live.messages import message_events, start_quarantine
 from streamtally.sources.tables import GAME_MESSAGES
@@ -24,7 +24,6 @@ from streamtally.workspace import cached
 log = logging.getLogger(__name__)
 
 GAME_STATS = "game_stats"
-WINDOW = ["window_start"]
 TEAM_SCHEMA = (
     "team string, total_score bigint, window_start string, processing_time string, "
     "window_start_utc timestamp"

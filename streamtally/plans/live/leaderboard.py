@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.times import format_time
 from streamtally.operators.totals import sum_scores
 from streamtally.plans.live.messages import message_events, start_quarantine
-from streamtally.sinks.tables import COMMIT, AppendTable
+from streamtally.sinks.tables import COMMIT
 from streamtally.sources.tables import GAME_MESSAGES
 from streamtally.streaming.firings import FIRING_STATE, WindowTiming, advance_window_totals
 from streamtally.streaming.output import LiveOutput, replay
@@ -24,6 +24,7 @@ TEAM_SCHEMA = (
     "team string, total_score bigint, window_start string, processing_time string, timing string, "
     "window_start_utc timestamp, pane_index int"
 )
+USER_SCHEMA = "user string, total_score bigint, processing_time string"
 
 
 def start_leaderboard(
@@ -61,7 +62,9 @@ def start_user_board(messages: DataFrame, output: LiveOutput, name: str) -> Stre
     """Append a user's all-time total to the table ``name`` whenever a micro-batch adds to it."""
     totals = sum_scores(message_events(messages), "user")
     now = format_time(F.current_timestamp())
-    return output.append(totals.withColumn("processing_time", now), name, mode="update")
+    table = output.append_table(name, USER_SCHEMA)
+    stamped = totals.withColumn("processing_time", now)
+    return output.each_batch(stamped, name, table.append, "update")
 
 
 def with_local_window(rows: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def with_local_window(rows: DataFrame) -> DataFrame:
 
 
 def latest_user_totals(output: LiveOutput, name: str) -> DataFrame:
-    rows = AppendTable.open(output.spark, output.path(name)).read_with_commits()
+    rows = output.append_table(name, USER_SCHEMA).read_with_commits()
     return rows.groupBy("user").agg(F.max_by("total_score", COMMIT).alias("total_score"))
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.numbers import sum_or_zero
 from streamtally.functions.sketches import percentiles
 from streamtally.functions.times import HOUR, MILLISECOND, MINUTE, elapsed
 from streamtally.operators.totals import in_windows
@@ -32,16 +33,12 @@ def lateness_tradeoff(
             *(F.sum(F.when(lost, score)).alias(f"score_{m}") for m, lost in dropped.items()),
         )
     )
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
     rows = (
         F.struct(
             F.lit(minutes).alias("lateness_minutes"),
-            (total("events") - total(f"events_{minutes}")).alias("kept_events"),
-            total(f"events_{minutes}").alias("dropped_events"),
-            total(f"score_{minutes}").alias("dropped_score"),
+            (sum_or_zero("events") - sum_or_zero(f"events_{minutes}")).alias("kept_events"),
+            sum_or_zero(f"events_{minutes}").alias("dropped_events"),
+            sum_or_zero(f"score_{minutes}").alias("dropped_score"),
             F.count(f"score_{minutes}").alias("affected_results"),
         )
         for minutes in dropped

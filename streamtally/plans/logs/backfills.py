@@ -16,7 +16,7 @@ from streamtally.operators.sessions import (
     mean_lengths,
     sessions,
 )
-from streamtally.operators.totals import in_windows, sum_scores
+from streamtally.operators.totals import WINDOW, in_windows, sum_scores
 from streamtally.plans.logs.reading import GameLogs
 from streamtally.sinks.tables import KeyedTable
 from streamtally.sources.tables import GAME_LOG_LINES
@@ -25,8 +25,6 @@ from streamtally.workspace import materialize, new_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
-WINDOW = ["window_start"]
-
 
 def clean_scores_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "window_start timestamp, team string, total_score bigint"

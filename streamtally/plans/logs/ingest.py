@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.events import EVENT_FIELDS, LINE_FAULTS, accepted, parse_lines, rejected
-from streamtally.sinks.tables import AppendTable
+from streamtally.sinks.tables import AppendTable, read_table
 from streamtally.sources.tables import GAME_LOG_LINES, LINE_SCHEMA
 from streamtally.workspace import new_folder
 
@@ -37,7 +37,7 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed log lines as typed events, read back from the written table."""
     folder = new_folder(spark, "ingest_events")
     run_ingest_events(GAME_LOG_LINES.read(spark, data_dir), folder)
-    return AppendTable.open(spark, f"{folder}/events").read()
+    return read_table(spark, f"{folder}/events")
 
 
 def parse_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from streamtally.functions.times import HOUR
 from streamtally.operators.bags import bag_difference, require_no_difference
 from streamtally.operators.events import EVENT_FIELDS, accepted, parse_lines, parse_messages
 from streamtally.operators.totals import in_windows, sum_scores
-from streamtally.plans.logs.reading import logged_events
+from streamtally.plans.events import logged_events
 from streamtally.plans.logs.scores import team_totals
 from streamtally.sources.tables import GAME_MESSAGES
 from streamtally.streaming.windows import ALLOWED_LATENESS, in_time

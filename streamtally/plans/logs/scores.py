@@ -11,7 +11,8 @@ from streamtally.functions.text import labelled_fields
 from streamtally.functions.times import HOUR, format_time
 from streamtally.operators.events import EARLIEST_MINUTE, LATEST_MINUTE, in_period
 from streamtally.operators.totals import in_windows, sum_scores, tally
-from streamtally.plans.logs.reading import GameLogs, logged_events
+from streamtally.plans.events import logged_events
+from streamtally.plans.logs.reading import GameLogs
 from streamtally.sinks.text import (
     read_output_lines,
     read_window_lines,

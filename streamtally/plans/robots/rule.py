@@ -19,27 +19,16 @@ from streamtally.operators.outliers import (
     with_verdict,
 )
 from streamtally.operators.peeling import peel_outliers
-from streamtally.operators.totals import in_windows, sum_scores, tally, with_group_totals
-from streamtally.plans.events import game_events
+from streamtally.operators.totals import WINDOW, in_windows, sum_scores, tally, with_group_totals
+from streamtally.plans.events import game_events, hourly_shares, hourly_user_totals
 from streamtally.sources.tables import GAME_EVENTS, USER_LABELS
 from streamtally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-WINDOW = ["window_start"]
 WEIGHT_PERCENTS = (150, 200, 250, 300, 400, 600)
 
 
-def hourly_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``total_score`` per hour and user, over all teams."""
-    return sum_scores(in_windows(game_events(spark, data_dir)), *WINDOW, "user_name")
-
-
-def hourly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``total_score`` per hour, user and team."""
-    return sum_scores(in_windows(game_events(spark, data_dir)), *WINDOW, "user_name", "team_name")
-
-
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users and teams per hour, and the mean user total that the rule measures against."""
     shares = tally(in_windows(game_events(spark, data_dir)), *WINDOW, "user_name", "team_name")

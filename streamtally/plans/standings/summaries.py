@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.numbers import sum_or_zero
 from streamtally.functions.sketches import distinct_sketch
 from streamtally.functions.times import local_day, utc_day
 from streamtally.operators.milestones import crossings
@@ -13,24 +14,28 @@ from streamtally.plans.events import game_events
 from streamtally.sinks.tables import save_snapshot
 from streamtally.workspace import new_folder
 
-# The grains in the order of Spark's grouping id for a cube over day and team.
-GRAINS = ["day_team", "day", "team", "all"]
-
 
 def score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, scores and distinct users by local day and team, with subtotals and a grand total."""
-    events = game_events(spark, data_dir).withColumn("local_day", local_day("event_time"))
-    return (
-        tally(events, "local_day", "team_name", "user_name")
-        .cube("local_day", "team_name")
-        .agg(
-            F.get(F.lit(GRAINS), F.grouping_id().cast("int")).alias("grain"),
-            F.sum("event_count").alias("event_count"),
-            F.sum("total_score").alias("total_score"),
-            F.count_distinct("user_name").alias("active_users"),
-        )
-        .select("grain", "local_day", "team_name", "event_count", "total_score", "active_users")
+    day, team = "local_day", "team_name"
+    events = game_events(spark, data_dir).withColumn(day, local_day("event_time"))
+    shares = tally(events, day, team, "user_name")
+    measures = {
+        "event_count": sum_or_zero("event_count"),
+        "total_score": F.sum("total_score"),
+        "active_users": F.count_distinct("user_name"),
+    }
+    aggregates = [value.alias(name) for name, value in measures.items()]
+    parts = shares.groupingSets([[day, team], [day], [team]], day, team).agg(*aggregates)
+    grain = (
+        F.when(F.isnotnull(day) & F.isnotnull(team), "day_team")
+        .when(F.isnotnull(day), "day")
+        .when(F.isnotnull(team), "team")
+        .otherwise("all")
     )
+    # The grand total is no grouping set, because it has to be there even without events.
+    rows = parts.unionByName(shares.agg(*aggregates), allowMissingColumns=True)
+    return rows.select(grain.alias("grain"), day, team, *measures)
 
 
 def approx_rolling_team_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.numbers import sum_or_zero
 from streamtally.functions.sketches import distinct_sketch
 from streamtally.functions.text import words
 from streamtally.operators.ordered import with_preceding
@@ -21,12 +22,15 @@ def line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank lines and line lengths per file, and under a null file name for all files."""
     statistics = [value.alias(name) for name, value in line_statistics().items()]
     files = TEXT_LINES.read(spark, data_dir).groupBy("file_name").agg(*statistics)
-    return files.rollup("file_name").agg(
-        *(F.sum(name).alias(name) for name in ("line_count", "blank_lines", "total_length")),
+    overall = files.agg(
+        sum_or_zero("line_count").alias("line_count"),
+        sum_or_zero("blank_lines").alias("blank_lines"),
+        F.sum("total_length").alias("total_length"),
         F.min("min_length").alias("min_length"),
         F.max("max_length").alias("max_length"),
         (F.sum("total_length") / F.sum("line_count")).alias("mean_length"),
     )
+    return files.unionByName(overall, allowMissingColumns=True)
 
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,9 @@ def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("word").alias("word_total"), distinct_sketch("word").alias("sketch"))
     )
-    return files.rollup("file_name").agg(
-        F.sum("word_total").alias("word_total"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct_words"),
+    overall = files.agg(
+        sum_or_zero("word_total").alias("word_total"), F.hll_union_agg("sketch").alias("sketch")
+    )
+    return files.unionByName(overall, allowMissingColumns=True).select(
+        "file_name", "word_total", F.hll_sketch_estimate("sketch").alias("approx_distinct_words")
     )

@@ -28,8 +28,33 @@ class SchemaMismatch(ValueError):
     """Rows or a declaration differ from the table in a column's name or type."""
 
 
-def _declared_schema(folder: Location) -> StructType:
-    return StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_bytes()))
+def declare_table(spark: SparkSession, path: str, schema: str | StructType) -> StructType:
+    """Create the table at ``path`` if it is missing; an existing one must have these columns."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted = StructType([StructField(field.name, field.dataType) for field in fields])
+    declaration = Location(spark, f"{path}/{_SCHEMA_FILE}")
+    if declaration.exists():
+        _require_same_columns(path, wanted, _declared_schema(spark, path))
+    else:
+        with draft_beside(declaration) as draft:
+            draft.write_bytes(wanted.json().encode())
+            draft.rename(declaration)
+    return wanted
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of an append-only table, with the columns it was declared with."""
+    schema = _declared_schema(spark, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def _declared_schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson(json.loads(Location(spark, f"{path}/{_SCHEMA_FILE}").read_bytes()))
+
+
+def _require_same_columns(path: str, offered: StructType, declared: StructType) -> None:
+    if sorted(f.simpleString() for f in offered) != sorted(f.simpleString() for f in declared):
+        raise SchemaMismatch(f"{path} is {declared.simpleString()}, not {offered.simpleString()}")
 
 
 class _CommitFolder:
@@ -38,16 +63,8 @@ class _CommitFolder:
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
         self.path = path
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.schema = StructType([StructField(field.name, field.dataType) for field in fields])
+        self.schema = declare_table(spark, path, schema)
         self._folder = Location(spark, path)
-        declaration = self._folder / _SCHEMA_FILE
-        if declaration.exists():
-            self._check(_declared_schema(self._folder))
-        else:
-            with draft_beside(declaration) as draft:
-                draft.write_bytes(self.schema.json().encode())
-                draft.rename(declaration)
 
     def commits(self) -> list[int]:
         names = (name.partition("=") for name in self._folder.names())
@@ -65,15 +82,9 @@ class _CommitFolder:
     def _location(self, commit: int) -> Location:
         return self._folder / f"{COMMIT}={commit}"
 
-    def _check(self, other: StructType) -> None:
-        if sorted(f.simpleString() for f in other) != sorted(f.simpleString() for f in self.schema):
-            raise SchemaMismatch(
-                f"{self.path}: {other.simpleString()} differs from {self.schema.simpleString()}"
-            )
-
     def _write(self, rows: DataFrame, commit: int, notes: Mapping | None = None) -> Draft | None:
         """Store a commit and return its folder, or nothing if the number is already taken."""
-        self._check(rows.schema)
+        _require_same_columns(self.path, rows.schema, self.schema)
         if self.has(commit):
             # A repeated micro-batch must still be computed, or Spark would not save its state.
             rows.write.format("noop").mode("append").save()
@@ -99,11 +110,6 @@ class _CommitFolder:
 class AppendTable(_CommitFolder):
     """A table that only grows. Any Parquet reader can read it as a partitioned folder."""
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> AppendTable:
-        """An existing table, with the schema it was created with."""
-        return cls(spark, path, _declared_schema(Location(spark, path)))
-
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add ``rows`` unless ``commit`` is already there; by default under the next number."""
         self._write(rows, self._following() if commit is None else commit)

@@ -54,8 +54,10 @@ def read_output_lines(spark: SparkSession, output: str) -> DataFrame:
 
 def read_window_lines(spark: SparkSession, output: str) -> DataFrame:
     """Read windowed output back as ``(window_start, output_line)``."""
-    start = F.to_timestamp(F.substring_index("window", "-", 1), _BOUND_FORMAT)
-    lines = spark.read.schema("value string, window string").text(output)
+    lines = spark.read.text(output)
+    # Output without lines has no folders, and so no partition column.
+    name = F.col("window") if "window" in lines.columns else F.lit(None)
+    start = F.to_timestamp(F.substring_index(name, "-", 1), _BOUND_FORMAT)
     return lines.select(start.alias("window_start"), F.col("value").alias("output_line"))
 
 

@@ -23,6 +23,8 @@ from streamtally.workspace import scratch_folder
 
 CLOCK = "source_clock"
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
+# How far out of their order of arrival a live source is taken to deliver rows.
+DISORDER = timedelta(minutes=10)
 # By default the file source skips files dated a week before the newest one it has seen.
 NO_FILE_TOO_OLD = "36500d"
 
@@ -42,7 +44,7 @@ def follow_folder(
     spark: SparkSession,
     table: InputTable,
     folder: str,
-    disorder: timedelta = timedelta(0),
+    disorder: timedelta = DISORDER,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet files that appear in ``folder``, with the table's declared schema."""

@@ -31,7 +31,11 @@ class InputTable:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return self.read_from(spark, self.path(data_dir))
+
+    def read_from(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read Parquet files of this layout from anywhere."""
+        return spark.read.schema(self.schema).parquet(path)
 
     def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read for costly per-row work, dealing out a table too small to split by itself."""

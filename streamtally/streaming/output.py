@@ -13,7 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtally.functions.times import MILLISECOND
 from streamtally.session import parallelism
-from streamtally.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from streamtally.sinks.tables import (
+    AppendTable,
+    KeyedTable,
+    SnapshotTable,
+    declare_table,
+    read_table,
+)
 from streamtally.sinks.text import shard_by_window
 from streamtally.sources.streams import replay_archive
 from streamtally.sources.tables import InputTable
@@ -59,12 +65,13 @@ class LiveOutput:
 
     def read(self, name: str) -> DataFrame:
         """The rows of one of the job's append-only tables."""
-        return AppendTable.open(self.spark, self.path(name)).read()
+        return read_table(self.spark, self.path(name))
 
-    def append(self, stream: DataFrame, name: str, mode: str = "append") -> StreamingQuery:
+    def append(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append what ``stream`` emits to the table ``name``, each row exactly once."""
-        table = AppendTable(self.spark, self.path(name), stream.schema)
-        return self.each_batch(stream, name, table.append, mode)
+        declare_table(self.spark, self.path(name), stream.schema)
+        writer = stream.writeStream.format("parquet").option("path", self.path(name))
+        return self._start(writer, name, {})
 
     def append_window_lines(
         self, lines: DataFrame, name: str, size: timedelta, shards: int
