@@ -7,13 +7,13 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign and ASCII digits, possibly padded with characters up to U+0020.
-INTEGER_PATTERN = r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
-
 
 def parse_integer(text: Column, integer_type: str) -> Column:
-    """The text as an ``int`` or ``bigint``, or null if it is no integer of that width."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(integer_type))
+    """An optional sign and ASCII digits as an ``int`` or ``bigint``; null for any other text.
+
+    Characters up to U+0020 may pad the number. Spark's cast would also take DEL for padding.
+    """
+    return F.when(~text.contains("\x7f"), text.try_cast(integer_type))
 
 
 def truncating_div(dividend: Column, divisor: int) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"\p{L}+"
 LINE_END_PATTERN = r"\r\n|\r|\n"
 # Padding is the space and every control character below it.
-PADDING = "".join(map(chr, range(0x21)))
+PADDING = r"[\x00-\x20]"
+_OUTER_PADDING = rf"\A{PADDING}++|(?<!{PADDING}){PADDING}++\z"
 
 
 def words(text: Column | str) -> Column:
@@ -25,13 +26,15 @@ def decode_utf8(content: Column | str) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-def trim_padding(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(PADDING))
+def trim_padding(text: Column) -> Column:
+    """The text without outer padding. Trimming is slow, so a look at both ends comes first."""
+    is_bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, _OUTER_PADDING, ""))
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text holds nothing but padding."""
-    return ~F.regexp_like(text, F.lit(r"[^\x00-\x20]"))
+    return matches_whole(text, f"{PADDING}*+")
 
 
 def utf16_length(text: Column | str) -> Column:

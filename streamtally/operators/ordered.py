@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from streamtally.session import parallelism
 
 MIN_CUTS = 256
-MAX_CUTS = 65_536
+MAX_CUTS = 32_768
 _CUTS_PER_TASK = 8
 # A key that is drawn less often holds well under one task's share of the rows.
 _MIN_DRAWS_TO_SPLIT = 3
@@ -49,7 +49,11 @@ def with_preceding(
         return rows.withColumns(_over_earlier(keys, order, sums, maxima, previous))
 
     is_split = F.expr(f"_key_hash IN ({', '.join(sorted({f'{cut[0]}L' for cut in cuts}))})")
-    sliced = hashed.withColumn("_slice", F.when(is_split, _slice_of(position, cuts)).otherwise(0))
+    sliced = (
+        hashed.withColumn("_position", F.when(is_split, F.array(*position)))
+        .withColumn("_slice", F.when(is_split, _slice_of(F.col("_position"), cuts)).otherwise(0))
+        .drop("_position")
+    )
     slice_keys = [*keys, "_slice"]
     opens_slice = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order)) == 1
     within = sliced.drop("_key_hash").withColumns(
@@ -120,13 +124,13 @@ def _draw_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, .
     return sorted(tuple(row) for row in sample if draws[row[0]] >= _MIN_DRAWS_TO_SPLIT)
 
 
-def _slice_of(position: Sequence[Column], cuts: list[tuple[int, ...]]) -> Column:
+def _slice_of(position: Column, cuts: list[tuple[int, ...]]) -> Column:
     """The number of cuts at or before ``position``, by binary search."""
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(found: Column, step: Column) -> Column:
-        reached = F.try_element_at(table, found + step) <= F.array(*position)
+        reached = F.try_element_at(table, found + step) <= position
         return F.when(reached, found + step).otherwise(found)
 
     return F.aggregate(steps, F.lit(0), advance)

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.times import MINUTE, elapsed, shift, window_of_end, window_start
+from streamtally.functions.times import MINUTE, elapsed, micros, shift, window_of_end, window_start
 from streamtally.operators.totals import Measures, combine
 
 SESSION_GAP = timedelta(minutes=5)
@@ -79,6 +79,13 @@ def session_length(unit: timedelta = MINUTE) -> Column:
     return elapsed("session_start", "session_end", unit)
 
 
+def windows_reached(size: timedelta) -> Column:
+    """The starts of the tumbling windows in which a session is open at some instant."""
+    first, last = window_start("session_start", size), window_of_end("session_end", size)
+    starts = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(size)))
+    return F.transform(starts, F.timestamp_micros)
+
+
 def mean_lengths(finished: DataFrame, size: timedelta = SESSION_REPORT_WINDOW) -> DataFrame:
     """Count the sessions that end in each window, and average their whole minutes."""
     return finished.groupBy(window_of_end("session_end", size).alias("window_start")).agg(

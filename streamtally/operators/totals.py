@@ -56,8 +56,10 @@ def with_group_totals(
     totals are joined to every salt that occurs in it. ``derive`` can add columns to the table of
     totals first. Keys must not be null.
     """
-    salt = F.pmod(F.xxhash64(*member), F.lit(4 * parallelism(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
+    salts = 1 << (2 * parallelism(rows.sparkSession)).bit_length()
+    # A remainder could be null. Spark would filter one side for that, and then compute the input
+    # twice instead of sharing its shuffle between the sides.
+    salted = rows.withColumn("_salt", F.xxhash64(*member).bitwiseAND(salts - 1))
     totals = (
         combine(salted, [*keys, "_salt"], measures)
         .groupBy(*keys)

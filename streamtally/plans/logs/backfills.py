@@ -6,6 +6,7 @@ import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.functions.times import HOUR
 from streamtally.operators.events import in_period
@@ -15,6 +16,7 @@ from streamtally.operators.sessions import (
     SESSION_REPORT_WINDOW,
     mean_lengths,
     sessions,
+    windows_reached,
 )
 from streamtally.operators.totals import WINDOW, in_windows, sum_scores
 from streamtally.plans.logs.reading import GameLogs
@@ -68,10 +70,16 @@ def run_mean_session_length(
     gap: timedelta = SESSION_GAP,
     size: timedelta = SESSION_REPORT_WINDOW,
 ) -> dict[str, int]:
-    """Replace the mean session length of every window in which a session of the input ends."""
+    """Replace the mean session length of every window that a session of the input reaches into.
+
+    A window that sessions only pass through loses its row, for a session that seemed to end there
+    has turned out longer. Other windows of the table at ``output`` stay as they are.
+    """
     logs = GameLogs(spark, input_path)
-    played = sessions(in_period(logs.events), ["user"], gap)
-    session_length_table(spark, output).upsert(mean_lengths(played, size))
+    with scratch_folder(spark, "mean_session_length") as folder:
+        played = materialize(sessions(in_period(logs.events), ["user"], gap).drop("user"), folder)
+        reached = played.select(F.explode(windows_reached(size)).alias("window_start")).distinct()
+        session_length_table(spark, output).replace(reached, mean_lengths(played, size))
     return logs.report()
 
 

@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 FORECAST_DAY = date(2024, 11, 5)
 # A forecast is the mean of a team's days, each weighing `decay` times the day after it, less a
 # `trim` per root of that mean: play comes in bursts, so a typical day lies below the mean.
-DECAYS = (0.0, 0.3, 0.5, 0.65, 0.8, 0.9)
-TRIMS = (0.0, 0.5, 1.0, 1.5, 2.0)
+DECAYS = (0.0, 0.4, 0.65, 0.8, 0.9, 0.97)
+TRIMS = (0.0, 0.5, 1.0, 2.0, 3.0)
 BACKTEST_DAYS = 3
 
 

@@ -8,18 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.sketches import percentiles
-from streamtally.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    micros,
-    utc_day,
-    window_of_end,
-    window_start,
-)
+from streamtally.functions.times import HOUR, MINUTE, SECOND, micros, shift, utc_day
 from streamtally.operators.ordered import with_preceding
-from streamtally.operators.sessions import merge_sessions, session_length, sessions
-from streamtally.operators.totals import combine
+from streamtally.operators.sessions import merge_sessions, session_length, sessions, windows_reached
+from streamtally.operators.totals import WINDOW, combine
 from streamtally.plans.events import game_events
 from streamtally.workspace import materialize
 
@@ -87,26 +79,25 @@ def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     Sessions are cut at hour boundaries. Each piece adds one where it begins and takes one away
     where it ends, and the peak is the greatest running sum.
     """
-    first, last = window_start("session_start", HOUR), window_of_end("session_end", HOUR)
-    hours = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(HOUR)))
 
     def edge(at: Column, change: int) -> Column:
         opened = F.lit(max(change, 0)).alias("opened")
         return F.struct(at.alias("at"), F.lit(change).alias("change"), opened)
 
     edges = F.array(
-        edge(F.greatest(F.unix_micros("session_start"), "hour"), 1),
-        edge(F.least(F.unix_micros("session_end"), F.col("hour") + micros(HOUR)), -1),
+        edge(F.greatest("session_start", "window_start"), 1),
+        edge(F.least("session_end", shift("window_start", HOUR)), -1),
     )
-    played = sessions(game_events(spark, data_dir), ["user_name"])
-    pieces = played.withColumn("hour", F.explode(hours))
-    changes = combine(
-        pieces.select("hour", F.inline(edges)), ["hour", "at"], {"change": F.sum, "opened": F.sum}
+    moments = (
+        sessions(game_events(spark, data_dir), ["user_name"])
+        .withColumn("window_start", F.explode(windows_reached(HOUR)))
+        .select(*WINDOW, F.inline(edges))
     )
+    changes = materialize(combine(moments, [*WINDOW, "at"], {"change": F.sum, "opened": F.sum}))
     running = with_preceding(
-        materialize(changes), ["hour"], [F.col("at")], sums={"open_before": F.col("change")}
+        changes, WINDOW, [F.unix_micros("at")], sums={"open_before": F.col("change")}
     )
-    return running.groupBy(F.timestamp_micros("hour").alias("window_start")).agg(
+    return running.groupBy(*WINDOW).agg(
         F.sum("opened").alias("open_sessions"),
         F.max(F.col("open_before") + F.col("change")).alias("peak_sessions"),
     )

@@ -28,9 +28,9 @@ def line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("total_length").alias("total_length"),
         F.min("min_length").alias("min_length"),
         F.max("max_length").alias("max_length"),
-        (F.sum("total_length") / F.sum("line_count")).alias("mean_length"),
     )
-    return files.unionByName(overall, allowMissingColumns=True)
+    rows = files.drop("mean_length").unionByName(overall, allowMissingColumns=True)
+    return rows.withColumn("mean_length", F.try_divide("total_length", "line_count"))
 
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,9 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that best set each file apart, weighted by TF-IDF."""
     lines = TEXT_LINES.read_spread(spark, data_dir)
     all_files = lines.agg(F.count_distinct("file_name")).first()[0]
-    counts = count_words(lines, "line_text", "file_name").withColumn("file_count", F.lit(1))
+    # Always 1, but reading the count lets both sides of the join share one pass over the text.
+    one_file = F.least("word_count", F.lit(1))
+    counts = count_words(lines, "line_text", "file_name").withColumn("file_count", one_file)
     weighted = with_group_totals(counts, ["word"], ["file_name"], {"file_count": F.sum}).withColumn(
         "weight", F.col("word_count") * F.log(all_files / F.col("file_count"))
     )

@@ -73,7 +73,7 @@ def replay_archive(spark: SparkSession, table: InputTable, data_dir: str) -> Ite
         return
     with scratch_folder(spark, table.name) as folder:
         files = _write_in_order(table.read(spark, data_dir), table, folder, batches * cores)
-        stream = follow_folder(spark, table, folder, files_per_batch=cores)
+        stream = follow_folder(spark, table, folder, timedelta(0), files_per_batch=cores)
         yield _ending(stream, F.col("_metadata.file_name") == files[-1])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.session import parallelism
 from streamtally.storage import Location
@@ -41,7 +42,9 @@ class InputTable:
         """Read for costly per-row work, dealing out a table too small to split by itself."""
         rows = self.read(spark, data_dir)
         if _WORTH_SPREADING_BYTES < Location(spark, self.path(data_dir)).size() < _ROW_GROUP_BYTES:
-            return rows.repartition(parallelism(spark))
+            busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+            if 2 * busy_tasks < spark.sparkContext.defaultParallelism:
+                return rows.repartition(parallelism(spark))
         return rows
 
 

@@ -10,15 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import HOUR, micros
+from streamtally.operators.timers import into_panes
 from streamtally.operators.totals import combine, in_windows
-from streamtally.session import ship_with_tasks
-from streamtally.streaming.panes import fold_into_panes
 from streamtally.streaming.steps import Step
 from streamtally.streaming.windows import ALLOWED_LATENESS, NO_LATENESS
 
@@ -52,7 +50,7 @@ def advance_running_totals(
 ) -> tuple[DataFrame, DataFrame]:
     """The firings of all-time totals that fall due in this step, and the state to carry on."""
     arrivals = events.select(key, step.arrival(arrival_time).alias("at"), "score")
-    panes = _panes(step, arrivals, [key], F.col("at") + micros(delay))
+    panes = _panes(step, arrivals, [key], F.col("at") + micros(delay), delay)
     return _fire(step, panes, [key])
 
 
@@ -76,7 +74,7 @@ def advance_window_totals(
     due = F.when(at < end, F.least(at + micros(timing.early_delay), end)).otherwise(
         F.least(at + micros(timing.late_delay), expiry)
     )
-    panes = _panes(step, arrivals, keys, due)
+    panes = _panes(step, arrivals, keys, due, max(timing.early_delay, timing.late_delay))
 
     # A window that had data fires at its end even if nothing is new, so it gets an empty pane.
     ending = panes.where((at < end) & (end > step.previous_clock) & (end <= step.clock))
@@ -88,28 +86,15 @@ def advance_window_totals(
     return firings.withColumn("timing", label), state.where(expiry > step.clock)
 
 
-def _panes(step: Step, arrivals: DataFrame, keys: Sequence[str], due: Column) -> DataFrame:
-    """The carried and the new rows, those behind the clock folded into panes with a ``due`` time.
-
-    Which arrival sets a timer depends on the timer before it, so a key is walked in order. The
-    walk sees one row per instant of arrival, however many events share it, and holds none.
-    """
-    known = step.cache(
-        combine(
-            arrivals.withColumn("fired", F.lit(0)).unionByName(step.carried),
-            [*keys, "at", "fired"],
-            {"score": F.sum},
-        ).withColumn("due", due)
-    )
+def _panes(
+    step: Step, arrivals: DataFrame, keys: Sequence[str], due: Column, longest_delay: timedelta
+) -> DataFrame:
+    """The carried and the new rows with their ``due`` time, those behind the clock as panes."""
+    both = arrivals.withColumn("fired", F.lit(0)).unionByName(step.carried)
+    known = step.cache(both).withColumn("due", due)
     is_ready = (F.col("fired") == 0) & (F.col("at") < step.clock)
-    walk = partial(ship_with_tasks(fold_into_panes), keys)
-    folded = (
-        known.where(is_ready)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, "at")
-        .mapInArrow(walk, known.schema)
-    )
-    return step.cache(folded).unionByName(known.where(~is_ready))
+    panes = step.cache(into_panes(known.where(is_ready).drop("fired"), keys, longest_delay))
+    return panes.withColumn("fired", F.lit(0)).unionByName(known.where(~is_ready))
 
 
 def _fire(step: Step, panes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -14,9 +14,15 @@ from pyspark.sql.streaming.state import GroupState
 
 PARTIAL_SCHEMA = "key string, start bigint, on_time bigint, late bigint, clock bigint"
 STATE_SCHEMA = "total bigint, panes int, owes_on_time boolean, refresh_at bigint, held bigint"
-FIRING_SCHEMA = (
-    "key string, start bigint, pane_index int, timing string, fired_at bigint, total_score bigint"
-)
+FIRING_COLUMNS = {
+    "key": "string",
+    "start": "bigint",
+    "pane_index": "int",
+    "fired_at": "bigint",
+    "timing": "string",
+    "total_score": "bigint",
+}
+FIRING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIRING_COLUMNS.items())
 
 
 def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +84,5 @@ class Refresher:
         elif state.exists:
             state.remove()
         if firings:
-            yield pd.DataFrame(
-                (key, start, panes + index, timing, now, score)
-                for index, (timing, score) in enumerate(firings)
-            )
+            rows = [(key, start, panes + n, now, *firing) for n, firing in enumerate(firings)]
+            yield pd.DataFrame(rows, columns=list(FIRING_COLUMNS))

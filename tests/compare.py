@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from streamtally.plans.sql import with_shared_relations
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on each table in ``data_dir``."""
@@ -19,6 +22,15 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def exact_rows(data_dir: str, statement: str) -> list[tuple]:
+    """DuckDB's answer to a statement that may use the shared relations, with times in UTC."""
+    rows = connect(data_dir).sql(with_shared_relations(statement)).fetchall()
+    return [
+        tuple(v.replace(tzinfo=timezone.utc) if isinstance(v, datetime) else v for v in row)
+        for row in rows
+    ]
+
+
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     found = result.toArrow() if isinstance(result, DataFrame) else result
     assert _layout(found) == _layout(expected)

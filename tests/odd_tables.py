@@ -16,14 +16,14 @@ from streamtally.functions.times import epoch_millis
 from streamtally.sources import tables
 from tests.rows import at, write_table
 
-NAMES = ["", "a", "A", "a ", "é", "～", "\U0001d49c", "x: 1", "50%/", '"q"', "null", "z\x85"]
+NAMES = ["", "a", "A", "a\xa0", "é", "\uff5e", "\U0001d49c", "x: 1", "50%/", '"q"', "null", "z\x85"]
 USERS = NAMES + [f"user{n}" for n in range(110)] + ["busy"] * 60
 TEAMS = NAMES + ["open"] * 6
 SCORES = [*range(20), 0, 0, -7, -60, 100, 2500, 5000, -5000, 12_000] * 12 + [2**31 - 1, -(2**31)]
 DELAYS = [0, 0, 0, 0, 0, 0, 1, 5, 10, 60, 120, 180, -30, 1500, 3000]
 WORDS = ["the"] * 12 + ["The", "Flourish", "flourish", "stomach", "stomachs", "It's", "4x4"]
-WORDS += ["éa", "Straße", "\U0001d49cＡ", "Ａ", "漢字", "😀", "--", "a b", "\\n"]
-BLANKS = ["", " ", "\t\f", "\x00", " ", "　", "..."]
+WORDS += ["e\u0301a", "Straße", "\U0001d49c\uff21", "\uff21", "漢字", "😀", "--", "a\u2028b", "\\n"]
+BLANKS = ["", " ", "\t\f", "\x00", "\xa0", "\u3000", "..."]
 ODD_NUMBERS = ["+5", "007", "-0", " 3\t", "1.5", "1e3", "", "+", "٣", "5\x7f", "1 2", "2147483648"]
 ODD_TIMES = ["28800000", "28800001", "4102473599999", "4102473600000", "-1", "x", ""]
 ODD_TIMES += ["1730589000000", "1730679000000", str(2**63 - 1), str(2**63), str(-(2**63))]
