@@ -27,6 +27,6 @@ def is_one_value(sealed: str, text: str) -> Column:
 
 def strict_field(sealed: str, name: str, field_type: str) -> Column:
     """A top-level ``string``, ``int`` or ``bigint`` field; null if missing or of another kind."""
-    value = F.try_variant_get(sealed, f"$[0].{name}", "variant")
-    has_kind = F.schema_of_variant(value) == _JSON_KINDS[field_type]
-    return F.when(has_kind, value.try_cast(field_type))
+    path = f"$[0].{name}"
+    kind = F.schema_of_variant(F.try_variant_get(sealed, path, "variant"))
+    return F.when(kind == _JSON_KINDS[field_type], F.try_variant_get(sealed, path, field_type))

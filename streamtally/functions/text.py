@@ -20,6 +20,10 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 
 
+def first_word(text: Column | str) -> Column:
+    return F.regexp_substr(text, F.lit(WORD_PATTERN))
+
+
 def decode_utf8(content: Column | str) -> Column:
     """Bytes as text, with U+FFFD in place of each ill-formed sequence."""
     content = F.col(content) if isinstance(content, str) else content

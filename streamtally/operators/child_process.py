@@ -5,12 +5,14 @@ from __future__ import annotations
 import errno
 import os
 import signal
-import subprocess
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
+from subprocess import DEVNULL, PIPE, Popen, TimeoutExpired
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,8 +38,12 @@ def call_for_rows(
     program: str, timeout: float, concurrency: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``_arguments`` by the fields of its ``Call``."""
-    run = partial(call, SparkFiles.get(program), timeout=timeout)
-    with ThreadPoolExecutor(concurrency) as pool:
+    executable = SparkFiles.get(program)
+    # A result file lasts only for its call, in the executor's own working folder. All that is
+    # kept of it goes back to Spark as a row.
+    results = tempfile.TemporaryDirectory(prefix="results-", dir=os.path.dirname(executable))
+    with results as folder, ThreadPoolExecutor(concurrency) as pool:
+        run = partial(call, executable, folder=folder, timeout=timeout)
         for batch in batches:
             for offset in range(0, batch.num_rows, _ROWS_IN_MEMORY):
                 rows = batch.slice(offset, _ROWS_IN_MEMORY)
@@ -48,40 +54,33 @@ def call_for_rows(
                 yield rows
 
 
-def call(executable: str, arguments: Sequence[str], timeout: float) -> Call:
+def call(executable: str, arguments: Sequence[str], folder: str, timeout: float) -> Call:
     """Run ``executable result_file *arguments`` without a shell, and classify how it ended."""
     units = sum(len(argument.encode("utf-16-le")) // 2 for argument in arguments)
     if units > MAX_ARGUMENT_UNITS or any("\0" in argument for argument in arguments):
         return Call("bad_argument")
-    # These files live only for the call; all that is kept of them goes back to Spark as a row.
-    with tempfile.TemporaryDirectory(prefix="streamtally-call-") as folder:
-        result, output_log, error_log = (Path(folder, name) for name in ("result", "out", "err"))
-        command = [executable, result, *(argument.encode() for argument in arguments)]
-        try:
-            with output_log.open("wb") as out, error_log.open("wb") as err:
-                child = subprocess.Popen(
-                    command,
-                    stdin=subprocess.DEVNULL,
-                    stdout=out,
-                    stderr=err,
-                    start_new_session=True,
-                )
-        except OSError as error:
-            if error.errno != errno.E2BIG:
-                raise
-            return Call("bad_argument")
-        exit_code = _wait_or_kill(child, timeout)
+    result = Path(folder, uuid.uuid4().hex)
+    try:
+        exit_code, *logs = _run([executable, result, *map(str.encode, arguments)], timeout)
         if exit_code == 0 and result.is_file():
             return Call("ok", 0, result.read_bytes())
         outcome = {None: "timeout", 0: "no_result"}.get(exit_code, "nonzero_exit")
-        return Call(outcome, exit_code, None, output_log.read_bytes(), error_log.read_bytes())
+        return Call(outcome, exit_code, None, *logs)
+    except OSError as error:
+        if error.errno != errno.E2BIG:
+            raise
+        return Call("bad_argument")
+    finally:
+        result.unlink(missing_ok=True)
 
 
-def _wait_or_kill(child: subprocess.Popen, timeout: float) -> int | None:
-    """The exit code, or nothing if the child and whatever it started had to be ended."""
-    try:
-        return child.wait(timeout)
-    except subprocess.TimeoutExpired:
-        os.killpg(child.pid, signal.SIGKILL)
-        child.wait()
-        return None
+def _run(command: Sequence, timeout: float) -> tuple[int | None, bytes, bytes]:
+    """The exit code and both logs. Out of time, the child and all it started are ended."""
+    with Popen(command, stdin=DEVNULL, stdout=PIPE, stderr=PIPE, start_new_session=True) as child:
+        try:
+            output, errors = child.communicate(timeout=timeout)
+            return child.returncode, output, errors
+        except TimeoutExpired as expired:
+            with suppress(ProcessLookupError):
+                os.killpg(child.pid, signal.SIGKILL)
+            return None, expired.stdout or b"", expired.stderr or b""

@@ -10,13 +10,14 @@ from streamtally.functions.times import HOUR, shift
 from streamtally.operators import words
 from streamtally.operators.events import in_period
 from streamtally.operators.totals import in_windows
-from streamtally.plans.broker.consumers import with_log_line
+from streamtally.plans.broker.consumers import log_records, with_log_line
 from streamtally.plans.broker.topic_tables import SCORES_TOPIC
 from streamtally.plans.events import game_events, logged_events
 from streamtally.plans.logs.scores import CONTEST_START, CONTEST_STOP
 from streamtally.plans.text.word_counts import SPREAD_START
 from streamtally.sources.kafka import topic_as_text
 from streamtally.sources.tables import DOCUMENTS, KAFKA_RECORDS, TEXT_LINES
+from streamtally.workspace import new_folder
 
 CAPITALIZED = r"\p{Lu}\p{Ll}+"
 
@@ -53,9 +54,11 @@ def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the scores topic, unchanged, beside the line that a tap logs for each."""
+    """The records of the scores topic, passed on unchanged after a line is logged for each."""
     records = topic_as_text(KAFKA_RECORDS.read(spark, data_dir), SCORES_TOPIC)
-    return with_log_line(records.select("record_key", "record_value"))
+    logged = with_log_line(records.select("record_key", "record_value"))
+    log_records(logged, new_folder(spark, "tap_log"))
+    return logged
 
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

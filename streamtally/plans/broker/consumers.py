@@ -33,21 +33,25 @@ def with_log_line(records: DataFrame) -> DataFrame:
     return records.withColumn("log_line", F.concat_ws(" ", *parts))
 
 
+def log_records(records: DataFrame, folder: str) -> None:
+    """Write each record's ``log_line`` as text, with line ends inside a record escaped."""
+    write_lines(records.select(on_one_line("log_line").alias("output_line")), folder)
+
+
 def start_tap(
     records: DataFrame, output: LiveOutput, topic: str = CHAT_TOPIC
 ) -> list[StreamingQuery]:
     """Pass the topic's keys and values on to the table ``records``, and log each record.
 
-    The log is text, in ``log/batch-<id>``, with line ends inside a record escaped. Last of all,
-    each batch appends how far it got to the table ``positions``.
+    The log is text, in ``log/batch-<id>``. Last of all, each batch appends how far it got to the
+    table ``positions``.
     """
     passed_on = output.append_table("records", TAPPED_SCHEMA)
     positions = output.append_table("positions", POSITION_SCHEMA)
 
     def tap(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            lines = batch.select(on_one_line("log_line").alias("output_line"))
-            write_lines(lines, output.path(f"log/batch-{batch_id}"))
+            log_records(batch, output.path(f"log/batch-{batch_id}"))
             passed_on.append(batch.select(*passed_on.schema.names), batch_id)
             positions.append(_positions_after(batch), batch_id)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +26,13 @@ from streamtally.workspace import cached
 SCORES_TOPIC = "scores"
 SCORE_FIELDS = {"user": "string", "team": "string", "score": "int", "timestamp_ms": "bigint"}
 RECORD = ["partition_no", "offset_no"]
-SCORE_SCHEMA = (
-    "partition_no bigint, offset_no bigint, user string, team string, score int, "
-    "timestamp_ms bigint"
-)
-QUARANTINE_SCHEMA = (
-    "partition_no bigint, offset_no bigint, status string, record_key string, raw_value binary"
-)
+RECORD_SCHEMA = "partition_no bigint, offset_no bigint"
+# The loader's table for each status, with its columns after those of the record.
+STATUS_TABLES = {
+    "ok": ("scores", "user string, team string, score int, timestamp_ms bigint"),
+    "deleted": ("deletions", "record_key string"),
+    "rejected": ("quarantine", "record_key string, raw_value binary"),
+}
 
 
 def latest_values_table(output: LiveOutput) -> KeyedTable:
@@ -72,15 +72,17 @@ def validate_scores(records: DataFrame) -> DataFrame:
 def start_json_loader(
     records: DataFrame, output: LiveOutput, topic: str = SCORES_TOPIC
 ) -> list[StreamingQuery]:
-    """Append valid score messages to ``scores``, and all others as they came to ``quarantine``."""
-    scores = output.append_table("scores", SCORE_SCHEMA)
-    quarantine = output.append_table("quarantine", QUARANTINE_SCHEMA)
-    is_valid = F.col("status") == "ok"
+    """Append each score message to one of ``scores``, ``deletions`` and ``quarantine``."""
+    tables = {
+        status: output.append_table(name, f"{RECORD_SCHEMA}, {columns}")
+        for status, (name, columns) in STATUS_TABLES.items()
+    }
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            scores.append(batch.where(is_valid).select(*scores.schema.names), batch_id)
-            quarantine.append(batch.where(~is_valid).select(*quarantine.schema.names), batch_id)
+            for status, table in tables.items():
+                rows = batch.where(F.col("status") == status)
+                table.append(rows.select(*table.schema.names), batch_id)
 
     texts = topic_as_text(records.withColumn("raw_value", F.col("record_value")), topic)
     checked = validate_scores(texts)
@@ -89,9 +91,12 @@ def start_json_loader(
 
 def read_json_outcomes(output: LiveOutput) -> DataFrame:
     """One row per record that the loader has seen; only valid ones have fields."""
-    valid = output.read("scores").select(*RECORD, F.lit("ok").alias("status"), *SCORE_FIELDS)
-    others = output.read("quarantine").select(*RECORD, "status")
-    return valid.unionByName(others, allowMissingColumns=True)
+    parts = (
+        output.read(name).withColumn("status", F.lit(status))
+        for status, (name, _) in STATUS_TABLES.items()
+    )
+    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return records.select(*RECORD, "status", *SCORE_FIELDS)
 
 
 def topic_words_table(output: LiveOutput) -> KeyedTable:

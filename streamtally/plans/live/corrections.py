@@ -56,8 +56,11 @@ def start_corrected_totals(
         shares = step.cache(
             combine(fresh.unionByName(step.carried), SHARE_KEY, dict.fromkeys(VIEWS, F.sum))
         )
-        ended = shares.where(end <= step.clock)
-        table.replace(ended.select("window_start").distinct(), _judge(ended, weight), step.batch_id)
+        is_due = F.col("window_start").between(
+            F.timestamp_micros(F.lit(step.previous_clock - micros(size + lateness) + 1)),
+            F.timestamp_micros(F.lit(step.clock - micros(size))),
+        )
+        table.replace(is_due, _judge(shares.where(is_due), weight), step.batch_id)
         return shares.where(expiry > step.clock)
 
     state_schema = f"user_name string, {TOTALS_SCHEMA}"

@@ -50,14 +50,15 @@ def start_user_firings(
 ) -> list[StreamingQuery]:
     """Append a user's all-time total to ``user_firings``, ``delay`` after it got new data."""
     table = output.append_table("user_firings", USER_FIRING_SCHEMA)
+    state_schema = f"user_name string, {FIRING_STATE}"
+    stored = output.keyed_table("_state/user_totals", state_schema, ["user_name"])
 
     def advance(step: Step) -> DataFrame:
-        usable = complete(step.rows)
-        firings, state = advance_running_totals(step, usable, "user_name", "received_at", delay)
-        table.append(firings.drop("pane_index"), step.batch_id)
-        return state
+        progress = advance_running_totals(step, complete(step.rows), "received_at", stored, delay)
+        table.append(progress.results.drop("pane_index"), step.batch_id)
+        stored.upsert(progress.totals, step.batch_id)
+        return progress.waiting
 
-    state_schema = f"user_name string, {FIRING_STATE}"
     return [start_steps(events, output, "user_firings", state_schema, advance)]
 
 

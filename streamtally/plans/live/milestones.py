@@ -35,6 +35,8 @@ def start_team_milestones(
     check_threshold(threshold)
     name = f"{prefix}_team_leader"
     table = output.append_table(name, LEADER_SCHEMA)
+    state_schema = f"team string, {MILESTONE_STATE}"
+    stored = output.keyed_table(f"_state/{name}_totals", state_schema, ["team"])
 
     def advance(step: Step) -> DataFrame:
         events = message_events(step.rows).select(
@@ -43,7 +45,7 @@ def start_team_milestones(
             F.col("message_id").alias("sequence"),
             "score",
         )
-        reached, state = advance_milestones(step, events, ["team"], threshold)
+        reached, totals, waiting = advance_milestones(step, events, ["team"], threshold, stored)
         announced = reached.select(
             "team",
             "total_score",
@@ -51,10 +53,11 @@ def start_team_milestones(
             F.col("sequence").alias("message_id"),
         )
         table.append(announced, step.batch_id)
-        return state
+        stored.upsert(totals, step.batch_id)
+        return waiting
 
     return [
-        start_steps(messages, output, name, f"team string, {MILESTONE_STATE}", advance),
+        start_steps(messages, output, name, state_schema, advance),
         start_quarantine(messages, output, f"{name}_rejects"),
     ]
 
@@ -82,10 +85,10 @@ def start_windowed_milestones(
             "score",
         )
         timely = arrivals.where(F.col("at") < end)
-        reached, state = advance_milestones(step, timely, keys, threshold)
+        reached, totals, waiting = advance_milestones(step, timely, keys, threshold)
         announced = reached.select(F.col("sequence").alias("event_id"), *keys, "total_score")
         table.append(announced, step.batch_id)
-        return state.where(end > step.clock)
+        return waiting.unionByName(totals).where(end > step.clock)
 
     state_schema = f"team_name string, window_start timestamp, {MILESTONE_STATE}"
     return [start_steps(events, output, "window_milestones", state_schema, advance)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import sum_or_zero
 from streamtally.functions.sketches import distinct_sketch
-from streamtally.functions.text import words
+from streamtally.functions.text import WORD_PATTERN, first_word, words
 from streamtally.operators.ordered import with_preceding
 from streamtally.operators.ranking import top_per_group
 from streamtally.operators.totals import with_group_totals
@@ -62,24 +62,28 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often one word directly follows another, across line ends but not across files."""
-    lines = TEXT_LINES.read(spark, data_dir).where(F.col("line_text").rlike(r"\p{L}"))
-    linked = with_preceding(
-        lines,
-        ["file_name"],
-        [F.col("line_id")],
-        previous={"line_before": F.col("line_text")},
+    """How often one word directly follows another, across line ends but not across files.
+
+    Pairs within a line are counted where the line is read. Only each line's first and last word
+    are shuffled, to find the pairs that span a line end.
+    """
+    lines = TEXT_LINES.read_spread(spark, data_dir).where(F.col("line_text").rlike(WORD_PATTERN))
+    length = F.size("words") - 1
+    neighbours = F.arrays_zip(F.slice("words", 1, length), F.slice("words", 2, length))
+    within = lines.select(words("line_text").alias("words")).select(F.inline(neighbours))
+
+    ends = lines.select(
+        "file_name",
+        "line_id",
+        first_word("line_text").alias("first"),
+        F.reverse(first_word(F.reverse("line_text"))).alias("last"),
     )
-    word_before = F.try_element_at(words("line_before"), F.lit(-1))
-    runs = linked.select(F.concat(F.array(word_before), words("line_text")).alias("run"))
-    length = F.size("run") - 1
-    pairs = F.arrays_zip(F.slice("run", 1, length), F.slice("run", 2, length))
-    return (
-        runs.select(F.inline(pairs).alias("first_word", "second_word"))
-        .where(F.col("first_word").isNotNull())
-        .groupBy("first_word", "second_word")
-        .agg(F.count("*").alias("pair_count"))
+    linked = with_preceding(
+        ends, ["file_name"], [F.col("line_id")], previous={"before": F.col("last")}
     )
+    spanning = linked.where(F.isnotnull("before")).select("before", "first")
+    pair = ["first_word", "second_word"]
+    return within.union(spanning).toDF(*pair).groupBy(*pair).agg(F.count("*").alias("pair_count"))
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Live jobs build and compile the same plans in every micro-batch.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -195,13 +195,19 @@ class KeyedTable(_Superseding):
         self.key = list(key)
         self.values = [name for name in self.schema.names if name not in (*key, DELETED)]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key columns agree with some row of ``matching``."""
+    def read(self, matching: DataFrame | Column | None = None) -> DataFrame:
+        """The current rows, or only some keys.
+
+        ``matching`` picks them by rows of key columns, or by a condition on key columns, which
+        lets the scan skip files.
+        """
         base, changes = self._current_commits()
         rows = self._scan(changes)
         if base:
             rows = rows.unionByName(self._base._scan(base))
-        if matching is not None:
+        if isinstance(matching, Column):
+            rows = rows.where(matching)
+        elif matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(base) + len(changes) > 1:
             newest = (F.max_by(name, COMMIT).alias(name) for name in [*self.values, DELETED])
@@ -223,7 +229,9 @@ class KeyedTable(_Superseding):
             stored = self.read(matching=rows.select(*self.key))
             self.upsert(combine(stored.unionByName(rows), self.key, measures), commit)
 
-    def replace(self, scope: DataFrame, rows: DataFrame, commit: int | None = None) -> None:
+    def replace(
+        self, scope: DataFrame | Column, rows: DataFrame, commit: int | None = None
+    ) -> None:
         """Make ``rows`` the only rows that match ``scope``, such as a set of recomputed hours.
 
         Only the differences are written.

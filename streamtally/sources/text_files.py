@@ -6,11 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.sources.streams import NO_FILE_TOO_OLD
 from streamtally.sources.tables import InputTable
 from streamtally.workspace import scratch_folder
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The bits of ``monotonically_increasing_id`` that count the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the file, folder or glob at ``path``."""
@@ -29,6 +34,12 @@ def unpacked_lines(spark: SparkSession, table: InputTable, data_dir: str) -> Ite
 
     Yields their folder, which lasts until the block ends.
     """
+    line = F.col("line_text")
+    # Readers take U+FEFF at the start of a file for a byte order mark, so there it is doubled.
+    opens_file = F.col("_row").bitwiseAND(_ROW_IN_TASK) == 0
+    is_at_risk = opens_file & line.startswith(_BYTE_ORDER_MARK)
+    text = F.when(is_at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    lines = table.read_spread(spark, data_dir).withColumn("_row", F.monotonically_increasing_id())
     with scratch_folder(spark, table.name) as folder:
-        table.read_spread(spark, data_dir).select("line_text").write.text(folder)
+        lines.select(text).write.text(folder)
         yield folder

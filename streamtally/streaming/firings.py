@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from streamtally.functions.times import HOUR, micros
 from streamtally.operators.timers import into_panes
 from streamtally.operators.totals import combine, in_windows
-from streamtally.streaming.steps import Step
+from streamtally.sinks.tables import KeyedTable
+from streamtally.streaming.steps import Progress, Step
 from streamtally.streaming.windows import ALLOWED_LATENESS, NO_LATENESS
 
 EARLY_DELAY = timedelta(minutes=5)
@@ -46,12 +47,21 @@ class WindowTiming:
 
 
 def advance_running_totals(
-    step: Step, events: DataFrame, key: str, arrival_time: str, delay: timedelta = REFRESH_DELAY
-) -> tuple[DataFrame, DataFrame]:
-    """The firings of all-time totals that fall due in this step, and the state to carry on."""
-    arrivals = events.select(key, step.arrival(arrival_time).alias("at"), "score")
-    panes = _panes(step, arrivals, [key], F.col("at") + micros(delay), delay)
-    return _fire(step, panes, [key])
+    step: Step,
+    events: DataFrame,
+    arrival_time: str,
+    stored: KeyedTable,
+    delay: timedelta = REFRESH_DELAY,
+) -> Progress:
+    """The firings that fall due in this step, for all-time totals kept in ``stored``."""
+    keys = stored.key
+    arrivals = events.select(*keys, step.arrival(arrival_time).alias("at"), "score")
+    panes = _panes(step, arrivals, keys, F.col("at") + micros(delay), delay)
+    if stored.commits():
+        firing_keys = panes.where(F.col("due") <= step.clock).select(*keys)
+        so_far = step.cache(stored.read(matching=firing_keys))
+        panes = panes.unionByName(so_far.withColumn("due", F.col("at")))
+    return _fire(step, panes, keys)
 
 
 def advance_window_totals(
@@ -79,11 +89,12 @@ def advance_window_totals(
     # A window that had data fires at its end even if nothing is new, so it gets an empty pane.
     ending = panes.where((at < end) & (end > step.previous_clock) & (end <= step.clock))
     on_time = ending.withColumns({"due": end, "score": F.lit(0), "fired": F.lit(0)})
-    firings, state = _fire(step, panes.unionByName(on_time), keys)
+    firings, totals, waiting = _fire(step, panes.unionByName(on_time), keys)
 
     fired_at = F.unix_micros("fired_at")
     label = F.when(fired_at < end, "EARLY").when(fired_at == end, "ON_TIME").otherwise("LATE")
-    return firings.withColumn("timing", label), state.where(expiry > step.clock)
+    state = totals.unionByName(waiting).where(expiry > step.clock)
+    return firings.withColumn("timing", label), state
 
 
 def _panes(
@@ -97,15 +108,14 @@ def _panes(
     return panes.withColumn("fired", F.lit(0)).unionByName(known.where(~is_ready))
 
 
-def _fire(step: Step, panes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _fire(step: Step, panes: DataFrame, keys: Sequence[str]) -> Progress:
     """Emit the panes that are due, and fold them into one row per key for the next step."""
     is_due = F.col("due") <= step.clock
     is_new = F.col("fired") == 0
     pane_count = F.greatest("fired", F.lit(1))
-    due_panes = combine(
-        panes.where(is_due), [*keys, "due"], {"at": F.min, "score": F.sum, "fired": F.sum}
-    )
-    # A key has at most one pane per delay, so this window stays short.
+    # A key has about one pane per delay at most, so one task can take them all.
+    by_key = panes.where(is_due).repartition(*keys)
+    due_panes = combine(by_key, [*keys, "due"], {"at": F.min, "score": F.sum, "fired": F.sum})
     so_far = Window.partitionBy(*keys).orderBy("due")
     firings = due_panes.select(
         *keys,
@@ -117,5 +127,4 @@ def _fire(step: Step, panes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     emitted = due_panes.groupBy(*keys).agg(
         F.min("at").alias("at"), F.sum("score").alias("score"), F.sum(pane_count).alias("fired")
     )
-    state = emitted.unionByName(panes.where(~is_due).drop("due"))
-    return firings.where(is_new).drop("fired"), state
+    return Progress(firings.where(is_new).drop("fired"), emitted, panes.where(~is_due).drop("due"))

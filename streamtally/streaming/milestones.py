@@ -8,27 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators.milestones import crossings
-from streamtally.streaming.steps import DAWN, Step
+from streamtally.sinks.tables import KeyedTable
+from streamtally.streaming.steps import DAWN, Progress, Step
 
-# The state's columns after the keys. A key's total so far is stored as an event at DAWN.
+# The state's columns after the keys. A key's total so far has the form of an event at DAWN.
 MILESTONE_STATE = "at bigint, sequence bigint, score bigint"
 
 
 def advance_milestones(
-    step: Step, events: DataFrame, keys: Sequence[str], threshold: int
-) -> tuple[DataFrame, DataFrame]:
-    """The milestones that the step's clock makes final, and the state to carry on.
+    step: Step,
+    events: DataFrame,
+    keys: Sequence[str],
+    threshold: int,
+    stored: KeyedTable | None = None,
+) -> Progress:
+    """The milestones that the step's clock makes final.
 
     ``events`` has the keys, the arrival ``at``, a ``sequence`` number that breaks ties, and the
     ``score``. Events the clock has not passed wait, since an earlier one may yet be delivered.
+    The totals so far are looked up in ``stored``, or else found among the carried rows.
     """
+    at = F.col("at")
     # Redelivered events tie in both; the row number lets a run of them span several tasks.
     known = step.cache(
         events.unionByName(step.carried).withColumn("_row", F.monotonically_increasing_id())
     )
-    at = F.col("at")
     ready = known.where(at < step.clock)
+    if stored is not None and stored.commits():
+        so_far = step.cache(stored.read(matching=ready.select(*keys).distinct()))
+        ready = ready.unionByName(so_far.withColumn("_row", F.lit(0)))
     reached = crossings(ready, keys, [at, F.col("sequence"), F.col("_row")], threshold)
-    totals = ready.groupBy(*keys).agg(F.sum("score").alias("score")).withColumn("at", F.lit(DAWN))
-    waiting = known.where(at >= step.clock).drop("_row")
-    return reached.where(at > DAWN), waiting.unionByName(totals, allowMissingColumns=True)
+    totals = ready.groupBy(*keys).agg(
+        F.lit(DAWN).alias("at"), F.max("sequence").alias("sequence"), F.sum("score").alias("score")
+    )
+    return Progress(reached.where(at > DAWN), totals, known.where(at >= step.clock).drop("_row"))

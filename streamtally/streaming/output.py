@@ -34,6 +34,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merges a busy key's events into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # What a micro-batch caches is gone again too soon to be worth compressing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _STARTING = threading.Lock()
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from streamtally.sources.streams import CLOCK
 from streamtally.streaming.output import LiveOutput
 from streamtally.workspace import cached
 
-# Epoch microseconds before any real time, with room to add and subtract window lengths.
-DAWN = -(2**62)
+# Epoch microseconds of a time centuries before any arrival.
+DAWN = -(2**53)
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,19 @@ class Step:
         return self._cleanup.enter_context(cached(rows))
 
 
+class Progress(NamedTuple):
+    """What an order-dependent operator makes of a step.
+
+    ``totals`` sums up what is settled, one row per key. A job with windows carries those of the
+    open ones along with the ``waiting`` rows. All-time totals never expire, so they are upserted
+    into a keyed table instead, after the ``results`` are committed.
+    """
+
+    results: DataFrame
+    totals: DataFrame
+    waiting: DataFrame
+
+
 def start_steps(
     stream: DataFrame,
     output: LiveOutput,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from itertools import count
@@ -56,11 +57,14 @@ class Feed:
         return self.run()
 
     def forget_last_batch(self) -> None:
-        """Leave the checkpoints as a crash would, between a batch's output and its commit."""
+        """Leave checkpoints and carried state as a crash right after a batch's output would."""
         for log in Path(self.output.folder).glob("_checkpoints/*/commits"):
             last = max(int(entry.name) for entry in log.glob("[0-9]*"))
             for name in (str(last), f".{last}.crc"):
                 (log / name).unlink(missing_ok=True)
+            carried = Path(self.output.path(f"_state/{log.parent.name}/commit={last}"))
+            if carried.exists():
+                shutil.rmtree(carried)
 
     def carried_rows(self, name: str) -> int:
         versions = Path(self.output.path(f"_state/{name}")).glob("commit=*")

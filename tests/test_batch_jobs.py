@@ -22,7 +22,7 @@ from streamtally.plans.logs import backfills, ingest, reconcile, scores
 from streamtally.plans.text import word_counts
 from streamtally.sinks.tables import KeyedTable, read_table
 from streamtally.sources.tables import GAME_EVENTS, GAME_LOG_LINES
-from tests.rows import at, play, rows_of
+from tests.rows import at, play, rows_of, write_table
 
 DAY = 24 * 60
 
@@ -98,6 +98,11 @@ def test_user_scores_log_and_count_malformed_lines(spark, tmp_path, caplog):
     assert "too_few_fields" in caplog.text and "u1,t,5,noon" in caplog.text
 
 
+def test_a_name_that_starts_like_a_byte_order_mark_survives_unpacking(spark, tmp_path):
+    data = write_table(tmp_path, GAME_LOG_LINES, [(n, "log", "\ufeffu,t,1,0") for n in range(3)])
+    assert rows_of(scores.user_scores(spark, data), "user", "total_score") == [("\ufeffu", 3)]
+
+
 def test_a_file_of_nothing_but_malformed_lines_is_still_counted(spark, tmp_path):
     source = text_file(tmp_path / "log.csv", "made-up", "junk")
     assert scores.run_user_scores(spark, source, f"{tmp_path}/out")["parse_errors"] == 2

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import subprocess
-import tempfile
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -59,15 +58,15 @@ def test_a_strict_job_fails_and_quotes_the_log(spark, tmp_path):
 
 def test_the_argument_limit_counts_all_arguments_in_utf16_units(tmp_path):
     program = script(tmp_path / "run", ': > "$1"')
-    assert call(program, ["x" * 65_536] * 2, 5) == Call("ok", 0, b"")
-    assert call(program, ["x" * 131_071, "😀"], 5) == Call("bad_argument")
+    assert call(program, ["x" * 65_536] * 2, str(tmp_path), 5) == Call("ok", 0, b"")
+    assert call(program, ["x" * 131_071, "😀"], str(tmp_path), 5) == Call("bad_argument")
 
 
-def test_a_timeout_ends_the_childs_own_children_and_leaves_no_files(tmp_path, monkeypatch):
+def test_a_timeout_ends_the_childs_own_children_and_leaves_no_files(tmp_path):
     scratch = tmp_path / "scratch"
     scratch.mkdir()
-    monkeypatch.setattr(tempfile, "tempdir", str(scratch))
-    ended = call(script(tmp_path / "run", "sleep 60 & echo $!; wait"), [], timeout=0.5)
+    program = script(tmp_path / "run", 'echo partial > "$1"; sleep 60 & echo $!; wait')
+    ended = call(program, [], str(scratch), timeout=0.5)
     assert ended.outcome == "timeout" and not list(scratch.iterdir())
     time.sleep(0.2)
     status = ["ps", "-o", "stat=", "-p", str(int(ended.output_log))]
