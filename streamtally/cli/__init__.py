@@ -6,9 +6,13 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from streamtally.cli import batch, live
 from streamtally.operators.bags import BagsDiffer
 from streamtally.operators.external import ProgramFailed
+from streamtally.session import build_session
+from streamtally.workspace import working_scope
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -23,9 +27,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    command = options.pop("command")
+    if command is batch.list_queries:
+        command()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("streamtally").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        options.pop("command")(**options)
-    except (ValueError, FileExistsError, BagsDiffer, ProgramFailed) as error:
+        with working_scope(spark):
+            command(spark, **options)
+    except (ValueError, OSError, AnalysisException, BagsDiffer, ProgramFailed) as error:
         raise SystemExit(f"streamtally: {error}") from error

@@ -7,17 +7,18 @@ import json
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.cli.options import add_command, summary
 from streamtally.operators.events import complete
+from streamtally.operators.learning import Judged
 from streamtally.plans.catalog import all_queries
 from streamtally.plans.loads import compaction, session_table, team_totals, user_totals
 from streamtally.plans.logs import backfills, ingest, reconcile, scores
+from streamtally.plans.players import returns, segments
 from streamtally.plans.programs import calls
 from streamtally.plans.robots import classifier
-from streamtally.plans.text import word_counts
-from streamtally.session import build_session
+from streamtally.plans.text import topics, word_counts
 from streamtally.sources import tables
 from streamtally.sources.tables import InputTable
 
@@ -42,6 +43,14 @@ TABLE_JOBS = {
     "merge-sessions": (session_table.run_merge_sessions, tables.GAME_EVENTS, "--gap"),
     "compact-log": (compaction.run_compaction, tables.TEAM_SCORE_LOG, ""),
 }
+# Jobs that learn from rows and save a model, with the further options they require.
+MODEL_JOBS = {
+    "classify-robots": (classifier.run_robot_classifier, tables.GAME_EVENTS, "--labels"),
+    "train-robot-scores": (classifier.train_window_model, tables.GAME_EVENTS, "--labels"),
+    "segment-players": (segments.run_segmentation, tables.GAME_EVENTS, ""),
+    "predict-returns": (returns.run_return_prediction, tables.GAME_EVENTS, "--cut-off"),
+    "learn-topics": (topics.run_topic_model, tables.TEXT_LINES, "--topics"),
+}
 _IN_AND_OUT = ("--input", "--output")
 
 
@@ -58,7 +67,7 @@ def add_commands(commands: argparse._SubParsersAction) -> None:
         ("bag-diff", reconcile.bag_diff, "--strict --output"),
         ("team-scores-in-range", scores.team_scores_in_range, "--start --stop --output"),
     ):
-        add(name, partial(run_query, report.__name__), summary(report), ["--data"], options.split())
+        add(name, partial(run_report, report), summary(report), ["--data"], options.split())
     add(
         "filtered-word-count",
         filter_words,
@@ -73,13 +82,9 @@ def add_commands(commands: argparse._SubParsersAction) -> None:
         ["--output"],
         "--input --row --program-folder --programs --concurrency --timeout --strict".split(),
     )
-    add(
-        "train-robot-model",
-        train_robot_model,
-        summary(classifier.train_window_model),
-        ["--input", "--labels", "--model"],
-        ["--window"],
-    )
+    for name, (job, table, more) in MODEL_JOBS.items():
+        required = ["--input", "--model", *more.split()]
+        add(name, partial(run_with_model, job, table), summary(job), required, ["--output"])
 
 
 def list_queries() -> None:
@@ -88,44 +93,69 @@ def list_queries() -> None:
         print(f"{name}: {summary(query)}")
 
 
-def run_query(name: str, data_dir: str, output: str | None = None, **options) -> None:
+def run_query(spark: SparkSession, name: str, **options) -> None:
     """Run a query on the standard tables, and show its first rows or write all as Parquet."""
-    _deliver(all_queries()[name](build_session(), data_dir, **options), output)
+    run_report(all_queries()[name], spark, **options)
 
 
-def run_on_files(job: Callable, input_path: str, output: str, **options) -> None:
-    _print_counters(job(build_session(), input_path, output, **options))
+def run_report(
+    report: Callable, spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> None:
+    _deliver(report(spark, data_dir, **options), output)
+
 
+def run_on_files(
+    job: Callable, spark: SparkSession, input_path: str, output: str, **options
+) -> None:
+    _print_counters(job(spark, input_path, output, **options))
 
-def run_on_table(job: Callable, table: InputTable, input_path: str, output: str, **options) -> None:
-    rows = table.read_from(build_session(), input_path)
-    _print_counters(job(complete(rows) if table is tables.GAME_EVENTS else rows, output, **options))
+
+def run_on_table(
+    job: Callable, table: InputTable, spark: SparkSession, input_path: str, output: str, **options
+) -> None:
+    _print_counters(job(_usable_rows(spark, table, input_path), output, **options))
+
+
+def run_with_model(
+    job: Callable,
+    table: InputTable,
+    spark: SparkSession,
+    input_path: str,
+    output: str | None = None,
+    **options,
+) -> None:
+    if "labels" in options:
+        options["labels"] = tables.USER_LABELS.read_from(spark, options["labels"])
+    result = job(_usable_rows(spark, table, input_path), **options)
+    if result is not None:
+        _deliver(result.rows if isinstance(result, Judged) else result, output)
 
 
 def filter_words(
-    input_path: str, expect: list | None = None, output: str | None = None, **options
+    spark: SparkSession, expect: list | None = None, output: str | None = None, **options
 ) -> None:
-    spark = build_session()
     if expect is not None:
         counts = [(word, int(count)) for word, count in expect]
         options["expected"] = spark.createDataFrame(counts, "word string, word_count bigint")
-    _deliver(word_counts.run_filtered_word_count(spark, input_path, **options), output)
+    _deliver(word_counts.run_filtered_word_count(spark, **options), output)
 
 
 def chain_programs(
-    output: str, input_path: str | None = None, rows: list | None = None, **options
+    spark: SparkSession,
+    output: str,
+    input_path: str | None = None,
+    rows: list | None = None,
+    **options,
 ) -> None:
     if (input_path is None) == (rows is None):
         raise ValueError("give either --input or --row")
-    spark = build_session()
     source = rows or tables.PROGRAM_INPUTS.read_from(spark, input_path)
     calls.run_external_chain(spark, source, output, **options).show(truncate=80)
 
 
-def train_robot_model(input_path: str, labels: str, **options) -> None:
-    spark = build_session()
-    events = complete(tables.GAME_EVENTS.read_from(spark, input_path))
-    classifier.train_window_model(events, tables.USER_LABELS.read_from(spark, labels), **options)
+def _usable_rows(spark: SparkSession, table: InputTable, path: str) -> DataFrame:
+    rows = table.read_from(spark, path)
+    return complete(rows) if table is tables.GAME_EVENTS else rows
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from dataclasses import dataclass, fields, replace
 from datetime import timedelta
 from functools import partial
 
@@ -26,13 +25,12 @@ from streamtally.plans.live import (
 )
 from streamtally.plans.robots import classifier
 from streamtally.plans.text import live_words
-from streamtally.session import build_session
 from streamtally.sources import tables
 from streamtally.sources.kafka import KafkaTopic
-from streamtally.sources.streams import DISORDER, follow_folder, replay_archive
+from streamtally.sources.streams import DISORDER, follow_folder
 from streamtally.sources.tables import InputTable
 from streamtally.streaming.firings import WindowTiming
-from streamtally.streaming.output import LiveOutput, await_all
+from streamtally.streaming.output import LiveOutput, await_all, replay_into
 
 _TIMING = "--window --lateness --early-delay --late-delay"
 _KAFKA = ("--servers", "--topic", "--group", "--offset-reset")
@@ -79,7 +77,6 @@ LIVE_JOBS = {
 # Options that must be given to a job that lists them.
 _REQUIRED = (*_KAFKA, "--labels", "--commits", "--model")
 _TABLE_OPTIONS = {"labels": tables.USER_LABELS, "commits": tables.OFFSET_COMMITS}
-_FOR_REPLAY = {firing_logs.start_wall_clock_scores: firing_logs.drain_wall_clock_scores}
 
 
 @dataclass(frozen=True)
@@ -94,19 +91,14 @@ class Source:
     offset_reset: str = ""
     disorder: timedelta = DISORDER
 
-    @contextmanager
-    def open(self, spark: SparkSession, table: InputTable) -> Iterator[DataFrame]:
-        if self.replay:
-            with replay_archive(spark, table, self.replay) as stream:
-                yield stream
-        elif self.follow:
-            yield follow_folder(spark, table, self.follow, self.disorder)
-        elif not self.servers or table is tables.GAME_EVENTS:
+    def live_stream(self, spark: SparkSession, table: InputTable) -> DataFrame:
+        if self.follow:
+            return follow_folder(spark, table, self.follow, self.disorder)
+        if not self.servers:
             raise ValueError("give a source: --follow, --replay or, for topics, --servers")
-        elif table is tables.KAFKA_RECORDS:
-            yield self._kafka().records(spark)
-        else:
-            yield self._kafka().messages(spark, self.disorder)
+        if table is tables.KAFKA_RECORDS:
+            return self._kafka().records(spark)
+        return self._kafka().messages(spark, self.disorder)
 
     def retained(self, spark: SparkSession) -> DataFrame:
         """The records that are there now, as a batch table."""
@@ -132,24 +124,32 @@ def add_commands(commands: argparse._SubParsersAction) -> None:
 
 
 def run_live(
-    job: Callable, table: InputTable, output: str, every: timedelta | None = None, **options
+    job: Callable,
+    table: InputTable,
+    spark: SparkSession,
+    output: str,
+    every: timedelta | None = None,
+    **options,
 ) -> None:
     source = Source(**_fields_of(Source, options))
     if source.replay and every:
         raise ValueError("a replay ends with its archive, so it takes no --every")
-    spark = build_session()
     wanted = inspect.signature(job).parameters
     if "timing" in wanted:
         options["timing"] = WindowTiming(**_fields_of(WindowTiming, options))
     if "retained" in wanted:
+        # A takeover skips to its own starting points, which may lie anywhere in the topic.
         options["retained"] = source.retained(spark)
+        source = replace(source, offset_reset="earliest")
     for name, layout in _TABLE_OPTIONS.items():
         if name in options:
             options[name] = layout.read_from(spark, options[name])
-    start = _FOR_REPLAY.get(job, job) if source.replay else job
-    arguments = {name: value for name, value in options.items() if name in wanted}
-    with source.open(spark, table) as stream:
-        await_all(start(stream, LiveOutput(spark, output, every), **arguments))
+    start = partial(job, **{name: value for name, value in options.items() if name in wanted})
+    target = LiveOutput(spark, output, every)
+    if source.replay:
+        replay_into(target, table, source.replay, start)
+    else:
+        await_all(start(source.live_stream(spark, table), target))
 
 
 def _fields_of(settings: type, options: dict) -> dict:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from streamtally.functions.times import EPOCH, MILLISECOND
 from streamtally.sources.kafka import OFFSET_RESETS
@@ -23,6 +23,11 @@ def epoch_ms(text: str) -> datetime:
     return EPOCH + int(text) * MILLISECOND
 
 
+def utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or timezone.utc)
+
+
 def pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -59,7 +64,9 @@ OPTIONS = {
     "--load": _option("load", int, "N", "number of this load"),
     "--labels": _option("labels", str, "PATH", "table of the moderators' verdicts"),
     "--commits": _option("commits", str, "PATH", "table of committed offsets"),
-    "--model": _option("model_path", str, "FOLDER", "saved model"),
+    "--model": _option("model_path", str, "FOLDER", "where the model is saved"),
+    "--cut-off": _option("cut_off", utc_time, "ISO_TIME", "predict from this UTC time on"),
+    "--topics": _option("topics", int, "N", "number of themes"),
     "--row": _option("rows", pair, "KEY=VALUE", "a literal input row", action="append"),
     "--program-folder": _option("program_folder", str, "FOLDER", "where the programs lie"),
     "--programs": _option("programs", str, "NAME", "the programs, in order", nargs="+"),
@@ -89,7 +96,7 @@ def add_command(
     required: Sequence[str] = (),
     optional: Sequence[str] = (),
 ) -> argparse.ArgumentParser:
-    """Add a command that calls ``run`` with the given options as keyword arguments."""
+    """Add a command that calls ``run`` with a session, and its options as keyword arguments."""
     parser = commands.add_parser(
         name, help=text, description=text, argument_default=argparse.SUPPRESS
     )

@@ -7,7 +7,11 @@ from pyspark.sql import Column, DataFrame, Observation
 
 
 class Counters:
-    """Named aggregates over ``rows``. Run an action on ``.rows``, then ask for ``.values()``."""
+    """Named aggregates over ``rows``. Run an action on ``.rows``, then ask for ``.values()``.
+
+    They are exact in a job's last stage. Before a shuffle, rows that Spark has to compute again
+    after losing an executor may count twice.
+    """
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
         self._unobserved = rows

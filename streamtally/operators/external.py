@@ -46,8 +46,11 @@ class Program:
 
         Spark keeps shipped files by bare name, so a copy with a name of its own is sent.
         """
+        original = Location(spark, self.path)
+        if not original.exists():
+            raise FileNotFoundError(f"there is no program {self.path}")
         copy = Location(spark, new_folder(spark, "program"))
-        copy.write_bytes(Location(spark, self.path).read_bytes())
+        copy.write_bytes(original.read_bytes())
         spark.sparkContext.addFile(copy.uri)
         return copy.name
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class Judged(NamedTuple):
+    """Predictions, and their area under the ROC curve on held-out rows if it can be told."""
+
+    rows: DataFrame
+    quality: float | None
+
+
 def train_classifier(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:
     """Fit a logistic regression of the boolean ``label`` and save it at ``path``, which is new.
 

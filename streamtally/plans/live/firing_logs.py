@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import SECOND
 from streamtally.operators.events import complete, parse_messages
+from streamtally.plans.live.messages import start_quarantine
 from streamtally.sources.tables import GAME_EVENTS, GAME_MESSAGES
 from streamtally.streaming.firings import (
     FIRING_STATE,
@@ -20,7 +21,7 @@ from streamtally.streaming.firings import (
 )
 from streamtally.streaming.output import LiveOutput, replay
 from streamtally.streaming.steps import Step, start_steps
-from streamtally.streaming.wall_clock import RECHECK, refreshed_totals, stop_when_settled
+from streamtally.streaming.wall_clock import RECHECK, refreshed_totals, stop_when_caught_up
 
 TEAM_FIRING_SCHEMA = (
     "team_name string, window_start timestamp, pane_index int, timing string, "
@@ -70,23 +71,23 @@ def start_wall_clock_scores(
 ) -> list[StreamingQuery]:
     """Append team totals to ``team_refreshes`` by timers that run in real time.
 
-    A query with such timers goes on until it is stopped, whether or not messages come.
+    A query with such timers never ends by itself. If ``output`` asks only to catch up, this call
+    therefore waits until it has, and stops it.
     """
-    usable = F.col("reject_reason").isNull()
+    catches_up = output.every is None
     totals = refreshed_totals(
-        parse_messages(messages), usable, "team", "publish_time", timing, recheck
+        parse_messages(messages),
+        F.isnull("reject_reason"),
+        "team",
+        "publish_time",
+        timing,
+        SECOND if catches_up else recheck,
     )
-    return [output.append(totals, "team_refreshes")]
-
-
-def drain_wall_clock_scores(
-    messages: DataFrame, output: LiveOutput, timing: WindowTiming = WindowTiming()
-) -> list[StreamingQuery]:
-    """Run ``start_wall_clock_scores`` on a stream that ends, until its last window has expired."""
-    queries = start_wall_clock_scores(messages, output, timing, recheck=SECOND)
-    for query in queries:
-        stop_when_settled(query)
-    return queries
+    quarantine = start_quarantine(messages, output, "rejects")
+    refreshes = output.append(totals, "team_refreshes")
+    if catches_up:
+        stop_when_caught_up(refreshes)
+    return [refreshes, quarantine]
 
 
 def live_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +105,4 @@ def wall_clock_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A replay outruns the timers, so most windows show just their ON_TIME and last LATE total.
     """
-    return replay(spark, GAME_MESSAGES, data_dir, drain_wall_clock_scores).read("team_refreshes")
+    return replay(spark, GAME_MESSAGES, data_dir, start_wall_clock_scores).read("team_refreshes")

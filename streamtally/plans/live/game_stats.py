@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.functions.times import HOUR, MICROSECOND, format_time, micros, shift
+from streamtally.functions.times import HOUR, format_time, shift
 from streamtally.operators.outliers import OUTLIER_WEIGHT, clean_totals, outliers_across_teams
-from streamtally.operators.sessions import SESSION_GAP, SESSION_REPORT_WINDOW, session_length
+from streamtally.operators.sessions import SESSION_GAP, SESSION_REPORT_WINDOW
 from streamtally.operators.totals import WINDOW, sum_scores
 from streamtally.plans.live.leaderboard import with_local_window
 from streamtally.plans.live.messages import message_events, start_quarantine
 from streamtally.sources.tables import GAME_MESSAGES
 from streamtally.streaming.output import LiveOutput, replay
-from streamtally.streaming.sessions import closed_sessions
+from streamtally.streaming.sessions import closed_mean_lengths
 from streamtally.streaming.windows import in_open_windows, watermarked
 from streamtally.workspace import cached
 
@@ -42,13 +42,16 @@ def start_game_stats(
 ) -> list[StreamingQuery]:
     """Append each closed window once to ``<prefix>_team`` and ``<prefix>_sessions``.
 
-    The suspected robots go to ``<prefix>_flagged``, malformed messages to ``<prefix>_rejects``.
+    Team totals take the messages published before their window's end, and sessions those published
+    within one gap of their event. The suspected robots go to ``<prefix>_flagged``, and malformed
+    messages to ``<prefix>_rejects``.
     """
     events = message_events(watermarked(messages))
-    lengths = with_local_window(_mean_session_lengths(events, gap, session_window))
+    prompt = events.where(F.col("publish_time") < shift("event_time", gap))
+    lengths = closed_mean_lengths(prompt, ["user"], gap, session_window, lateness=gap)
     return [
         _start_clean_totals(events, output, prefix, size, weight),
-        output.append(lengths, f"{prefix}_sessions"),
+        output.append(with_local_window(lengths), f"{prefix}_sessions"),
         start_quarantine(messages, output, f"{prefix}_rejects"),
     ]
 
@@ -65,6 +68,8 @@ def _start_clean_totals(
 
     def close_windows(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as shares:
+            if not shares.count():
+                return
             suspects.append(outliers_across_teams(shares, WINDOW, "user", weight), batch_id)
             flagged = suspects.read_commit(batch_id)
             totals = with_local_window(clean_totals(shares, flagged, WINDOW, "user", "team"))
@@ -78,21 +83,6 @@ def _start_clean_totals(
     return output.each_batch(sums, f"{prefix}_team", close_windows)
 
 
-def _mean_session_lengths(events: DataFrame, gap: timedelta, size: timedelta) -> DataFrame:
-    """Sessions of the messages published within one gap of their event, averaged by their end."""
-    timely = events.where(F.col("publish_time") < shift("event_time", gap))
-    finished = closed_sessions(timely, ["user"], "event_time", gap, lateness=gap)
-    # The time of Spark's session window lies this far after a session's last instant.
-    lead = gap - MICROSECOND
-    window = F.window(
-        "session_window",
-        f"{micros(size)} microseconds",
-        startTime=f"{lead % size // MICROSECOND} microseconds",
-    )
-    means = finished.groupBy(window).agg(F.avg(session_length()).alias("mean_duration"))
-    return means.select(shift("window.start", -lead).alias("window_start"), "mean_duration")
-
-
 def read_game_stats(output: LiveOutput, prefix: str = GAME_STATS) -> DataFrame:
     """Both result tables as one, told apart by ``kind``."""
     window = F.col("window_start_utc").alias("window_start")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import HOUR
 from streamtally.operators.events import complete
-from streamtally.operators.totals import in_windows, sum_scores, tally
+from streamtally.operators.totals import broadcast_if_small, in_windows, sum_scores, tally
 from streamtally.sinks.tables import KeyedTable, SnapshotTable
 from streamtally.sources.streams import CLOCK
 from streamtally.sources.tables import GAME_EVENTS, USER_LABELS
@@ -104,7 +104,7 @@ def start_banned_user_filter(
     events: DataFrame, output: LiveOutput, labels: DataFrame
 ) -> list[StreamingQuery]:
     """Keep ``fair_totals`` without the users marked as robots, whose events go to a side table."""
-    robots = labels.where("is_robot").select("user_name", "is_robot")
+    robots = broadcast_if_small(labels.where("is_robot").select("user_name", "is_robot"))
     totals = fair_totals_table(output)
     blocked_events = output.append_table("blocked_events", GAME_EVENTS.schema)
     blocked = F.col("is_robot").isNotNull()

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import HOUR, elapsed
-from streamtally.operators.learning import area_under_roc, train_classifier, with_probability
+from streamtally.operators.learning import (
+    Judged,
+    area_under_roc,
+    train_classifier,
+    with_probability,
+)
 from streamtally.plans.events import game_events
 from streamtally.workspace import materialize, new_folder
 
@@ -56,7 +61,7 @@ def with_outcome(
 
 def run_return_prediction(
     events: DataFrame, model_path: str, cut_off: datetime = CUT_OFF, horizon: timedelta = HORIZON
-) -> tuple[DataFrame, float | None]:
+) -> Judged:
     """Predict returns after ``cut_off``, and judge the predictions by what then happened.
 
     The model learns from the same question asked one horizon earlier, whose answers are all in
@@ -71,9 +76,10 @@ def run_return_prediction(
     judged = materialize(with_outcome(predicted, events, cut_off, horizon))
     quality = area_under_roc(judged, "returned", "return_probability")
     log.info("return model %s: area under the ROC curve is %s", model_path, quality)
-    return judged.drop(*FEATURES, "returned"), quality
+    return Judged(judged.drop(*FEATURES, "returned"), quality)
 
 
 def return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's probability of playing again within two days of the cut-off."""
-    return run_return_prediction(game_events(spark, data_dir), new_folder(spark, "return_model"))[0]
+    model_path = new_folder(spark, "return_model")
+    return run_return_prediction(game_events(spark, data_dir), model_path).rows

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.sketches import percentiles
-from streamtally.functions.times import HOUR, MINUTE, SECOND, micros, shift, utc_day
+from streamtally.functions.times import HOUR, MINUTE, SECOND, elapsed, shift, utc_day
 from streamtally.operators.ordered import with_preceding
-from streamtally.operators.sessions import merge_sessions, session_length, sessions, windows_reached
+from streamtally.operators.sessions import session_length, sessions, windows_reached
 from streamtally.operators.totals import WINDOW, combine
 from streamtally.plans.events import game_events
 from streamtally.workspace import materialize
@@ -36,30 +36,36 @@ def session_gap_sweep(
 ) -> DataFrame:
     """Number and length of sessions under several gaps, for choosing one.
 
-    Events are read once, for the least gap; a longer gap only joins those sessions further.
+    Events are read once, for the least gap. A longer gap only joins those sessions further: one
+    of them opens a longer session if the pause before it is long enough, and closes one if the
+    pause after it is.
     """
     least = min(choices)
-    gap = F.col("gap_minutes")
-    longer_end = F.unix_micros("session_end") + (gap - least).cast("bigint") * micros(MINUTE)
-    pieces = (
-        sessions(game_events(spark, data_dir), ["user_name"], least * MINUTE)
-        .withColumn("gap_minutes", F.explode(F.lit(sorted(set(choices)))))
-        .withColumn("session_end", F.timestamp_micros(longer_end))
+    in_order = Window.partitionBy("user_name").orderBy("session_start")
+    start, end = F.col("session_start"), F.col("session_end")
+    pieces = sessions(game_events(spark, data_dir), ["user_name"], least * MINUTE).withColumns(
+        {"end_before": F.lag(end).over(in_order), "next_start": F.lead(start).over(in_order)}
     )
-
-    def summary(minutes: int) -> Column:
-        length, events = (F.when(gap == minutes, F.col(n)) for n in ("length", "event_count"))
-        return F.struct(
-            F.lit(minutes).alias("gap_minutes"),
-            F.count(length).alias("session_count"),
-            F.count_if(events == 1).alias("single_event_sessions"),
-            F.avg(length).alias("mean_minutes"),
-            F.max(length).alias("max_minutes"),
+    closings, summaries = {}, []
+    for minutes in choices:
+        extra = (minutes - least) * MINUTE
+        opens = F.isnull("end_before") | (start >= shift("end_before", extra))
+        closes = F.isnull("next_start") | (F.col("next_start") >= shift(end, extra))
+        opened_at = F.max(F.when(opens, start)).over(in_order)
+        length, is_single = f"length_{minutes}", f"is_single_{minutes}"
+        closings[length] = F.when(closes, elapsed(opened_at, shift(end, extra), MINUTE))
+        closings[is_single] = opens & closes & (F.col("event_count") == 1)
+        summaries.append(
+            F.struct(
+                F.lit(minutes).alias("gap_minutes"),
+                F.count(length).alias("session_count"),
+                F.count_if(is_single).alias("single_event_sessions"),
+                F.avg(length).alias("mean_minutes"),
+                F.max(length).alias("max_minutes"),
+            )
         )
-
-    merged = merge_sessions(pieces, ["user_name", "gap_minutes"])
-    rows = F.array(*map(summary, choices)).alias("rows")
-    return merged.withColumn("length", session_length()).agg(rows).select(F.inline("rows"))
+    rows = pieces.withColumns(closings).agg(F.array(*summaries).alias("rows"))
+    return rows.select(F.inline("rows"))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import HOUR, MILLISECOND, SECOND, elapsed
 from streamtally.operators.events import complete
-from streamtally.operators.learning import area_under_roc, train_classifier, with_probability
+from streamtally.operators.learning import (
+    Judged,
+    area_under_roc,
+    train_classifier,
+    with_probability,
+)
 from streamtally.operators.ordered import with_preceding
 from streamtally.operators.sessions import SESSION_GAP
 from streamtally.operators.totals import in_windows
@@ -75,9 +80,7 @@ def user_features(events: DataFrame) -> DataFrame:
     )
 
 
-def run_robot_classifier(
-    events: DataFrame, labels: DataFrame, model_path: str
-) -> tuple[DataFrame, float | None]:
+def run_robot_classifier(events: DataFrame, labels: DataFrame, model_path: str) -> Judged:
     """Train and save the model, score all users with it, and judge it on the held-out ones."""
     joined = user_features(events).join(with_label_use(labels), "user_name", "left")
     users = materialize(joined.fillna("none", ["label_use"]))
@@ -86,7 +89,7 @@ def run_robot_classifier(
     scored = with_probability(users, PipelineModel.load(model_path), "robot_probability")
     quality = area_under_roc(scored.where(use == "test"), "is_robot", "robot_probability")
     log.info("robot model %s: area under the ROC curve on test users is %s", model_path, quality)
-    return scored.select("user_name", "label_use", "robot_probability"), quality
+    return Judged(scored.select("user_name", "label_use", "robot_probability"), quality)
 
 
 def window_features(windowed: DataFrame, size: timedelta, *keys: str) -> DataFrame:
@@ -147,7 +150,7 @@ def start_robot_scores(
 def robot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's probability of being a robot, and whether their verdict trained the model."""
     events, labels = game_events(spark, data_dir), USER_LABELS.read(spark, data_dir)
-    return run_robot_classifier(events, labels, new_folder(spark, "robot_model"))[0]
+    return run_robot_classifier(events, labels, new_folder(spark, "robot_model")).rows
 
 
 def live_robot_scores(spark: SparkSession, data_dir: str) -> DataFrame:

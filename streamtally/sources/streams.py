@@ -1,4 +1,4 @@
-"""Streams read from Parquet files: a folder that keeps filling, or the replay of an archive.
+"""The clock of a stream, and the stream of a folder that keeps filling.
 
 A stream whose rows have an arrival time also carries ``source_clock``. Once a micro-batch holds
 a row with clock *t*, the source promises that later batches hold nothing that arrived before *t*.
@@ -8,30 +8,19 @@ ahead cannot expire anybody's window.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.functions.times import epoch_millis, shift
+from streamtally.functions.times import shift
 from streamtally.sources.tables import InputTable
-from streamtally.storage import Location
-from streamtally.workspace import scratch_folder
 
 CLOCK = "source_clock"
-END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 # How far out of their order of arrival a live source is taken to deliver rows.
 DISORDER = timedelta(minutes=10)
 # By default the file source skips files dated a week before the newest one it has seen.
 NO_FILE_TOO_OLD = "36500d"
 
-# Session setting: how many bytes of an archive make one micro-batch of its replay.
-REPLAY_BATCH_BYTES = "spark.streamtally.replay.batchBytes"
-_REPLAY_BYTES_PER_CORE = 32 * 1024 * 1024
-
 
 def with_clock(stream: DataFrame, arrival_time: str, disorder: timedelta) -> DataFrame:
     """Let the clock follow arrivals, for rows delivered up to ``disorder`` out of order."""
@@ -41,62 +30,9 @@ def with_clock(stream: DataFrame, arrival_time: str, disorder: timedelta) -> Dat
 
 
 def follow_folder(
-    spark: SparkSession,
-    table: InputTable,
-    folder: str,
-    disorder: timedelta = DISORDER,
-    files_per_batch: int | None = None,
+    spark: SparkSession, table: InputTable, folder: str, disorder: timedelta = DISORDER
 ) -> DataFrame:
     """Stream the Parquet files that appear in ``folder``, with the table's declared schema."""
     reader = spark.readStream.schema(table.schema).option("maxFileAge", NO_FILE_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(folder)
     return with_clock(stream, table.arrival_time, disorder) if table.arrival_time else stream
-
-
-@contextmanager
-def replay_archive(spark: SparkSession, table: InputTable, data_dir: str) -> Iterator[DataFrame]:
-    """Stream an archived table in its order of arrival, in micro-batches of bounded size.
-
-    The last batch moves the clock to the end of time, which closes every window. An archive that
-    fits one batch is read where it lies; a larger one is first sorted into working files.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    batch_bytes = int(spark.conf.get(REPLAY_BATCH_BYTES, None) or _REPLAY_BYTES_PER_CORE * cores)
-    archive = Location(spark, table.path(data_dir))
-    batches = math.ceil(archive.size() / batch_bytes)
-    if batches <= 1:
-        # The file source takes folders and patterns, but not the plain path of one file.
-        path = archive if archive.is_folder() else archive.sibling(f"{{{archive.name}}}")
-        yield _ending(follow_folder(spark, table, str(path)), F.lit(True))
-        return
-    with scratch_folder(spark, table.name) as folder:
-        files = _write_in_order(table.read(spark, data_dir), table, folder, batches * cores)
-        stream = follow_folder(spark, table, folder, timedelta(0), files_per_batch=cores)
-        yield _ending(stream, F.col("_metadata.file_name") == files[-1])
-
-
-def _ending(stream: DataFrame, is_last: Column) -> DataFrame:
-    if CLOCK not in stream.columns:
-        return stream
-    end = F.timestamp_millis(F.lit(epoch_millis(END_OF_TIME)))
-    return stream.withColumn(CLOCK, F.when(is_last, end).otherwise(F.col(CLOCK)))
-
-
-def _write_in_order(rows: DataFrame, table: InputTable, folder: str, count: int) -> list[str]:
-    """Cut the rows into consecutive files, dated in the order the file source should take them."""
-    # The last column lets a run of copies spread over several files.
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    numbered.repartitionByRange(count, *table.arrival_order, "_row").drop("_row").write.parquet(
-        folder
-    )
-    location = Location(rows.sparkSession, folder)
-    files = sorted(
-        (name for name in location.names() if name.startswith("part-")),
-        key=lambda name: (int(name.split("-")[1]), name),
-    )
-    first_ms = epoch_millis(datetime.now(timezone.utc).replace(microsecond=0)) - 1000 * len(files)
-    for index, name in enumerate(files):
-        (location / name).set_modified(first_ms + 1000 * index)
-    return files

@@ -51,11 +51,6 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._system.setTimes(self._path, epoch_ms, -1)
-        if self._system.getFileStatus(self._path).getModificationTime() != epoch_ms:
-            raise OSError(f"the file system of {self} does not keep modification times")
-
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:

@@ -21,7 +21,7 @@ from streamtally.sinks.tables import (
     read_table,
 )
 from streamtally.sinks.text import shard_by_window
-from streamtally.sources.streams import replay_archive
+from streamtally.sources.archives import archive_parts
 from streamtally.sources.tables import InputTable
 from streamtally.workspace import new_folder
 
@@ -120,14 +120,18 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(spark: SparkSession, table: InputTable, data_dir: str, job: LiveJob) -> LiveOutput:
-    """Run a live job over an archived stream from start to end, into a new folder."""
-    output = LiveOutput(spark, new_folder(spark, "replay"))
-    with replay_archive(spark, table, data_dir) as stream:
+def replay_into(output: LiveOutput, table: InputTable, data_dir: str, job: LiveJob) -> LiveOutput:
+    """Run a live job over an archived stream to its end, going on where an earlier run stopped."""
+    for stream in archive_parts(output.spark, table, data_dir, output.path("_replay")):
         await_all(job(stream, output))
     return output
 
 
+def replay(spark: SparkSession, table: InputTable, data_dir: str, job: LiveJob) -> LiveOutput:
+    """``replay_into`` a new working folder."""
+    return replay_into(LiveOutput(spark, new_folder(spark, "replay")), table, data_dir, job)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a query starts; the query keeps its own copy of them."""

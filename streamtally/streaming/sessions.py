@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.times import MICROSECOND, micros, shift
+from streamtally.functions.times import MICROSECOND, shift
+from streamtally.operators.sessions import session_length
 from streamtally.operators.totals import tally
 from streamtally.streaming.windows import NO_LATENESS, with_deadline
 
@@ -22,16 +23,32 @@ def closed_sessions(
 ) -> DataFrame:
     """Each session's bounds, ``event_count`` and ``total_score``, once nothing can join it.
 
-    Rows may arrive up to ``lateness`` after their ``time``. Spark's ``session_window`` therefore
-    runs on times moved ahead by that much, and stays in the result for a further aggregate to
-    window by. Its gap is one microsecond short, because it would merge events exactly one gap
-    apart.
+    Rows may arrive up to ``lateness`` after their ``time``. Spark's ``session_window`` stays in
+    the result, for a further aggregate to window by; it ends ``lateness`` after the session does.
     """
-    held = with_deadline(stream, "_held_time", shift(time, lateness))
-    window = F.session_window("_held_time", f"{micros(gap) - 1} microseconds")
+    if gap <= MICROSECOND:
+        raise ValueError(f"the session gap is too short: {gap}")
+    # Spark would merge events exactly one gap apart, so a microsecond of the gap goes in front.
+    lead = lateness + MICROSECOND
+    held = with_deadline(stream, "_held_time", shift(time, lead))
+    window = F.session_window("_held_time", _interval(gap - MICROSECOND))
     return tally(held, *keys, window).withColumns(
         {
-            "session_start": shift("session_window.start", -lateness),
-            "session_end": shift("session_window.end", MICROSECOND - lateness),
+            "session_start": shift("session_window.start", -lead),
+            "session_end": shift("session_window.end", -lateness),
         }
     )
+
+
+def closed_mean_lengths(
+    stream: DataFrame, keys: Sequence[str], gap: timedelta, size: timedelta, lateness: timedelta
+) -> DataFrame:
+    """``mean_duration`` of the sessions that end in each window, once no more can end there."""
+    finished = closed_sessions(stream, keys, "event_time", gap, lateness)
+    window = F.window("session_window", _interval(size), startTime=_interval(lateness % size))
+    means = finished.groupBy(window).agg(F.avg(session_length()).alias("mean_duration"))
+    return means.select(shift("window.start", -lateness).alias("window_start"), "mean_duration")
+
+
+def _interval(length: timedelta) -> str:
+    return f"{length // MICROSECOND} microseconds"

@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from streamtally.functions.times import MILLISECOND
 from streamtally.operators.totals import in_windows
 from streamtally.session import ship_with_tasks
+from streamtally.sources.archives import END_OF_TIME
 from streamtally.sources.streams import CLOCK
 from streamtally.streaming import wall_clock_tasks as tasks
 from streamtally.streaming.firings import WindowTiming
@@ -73,10 +74,17 @@ def refreshed_totals(
     )
 
 
-def stop_when_settled(query: StreamingQuery) -> None:
-    """Stop a query once it has run out of input and keeps no window open."""
+def stop_when_caught_up(query: StreamingQuery) -> None:
+    """Stop a query once it has run out of input and, if its stream has ended, of open windows."""
+    batches_seen = set()
     while not query.awaitTermination(0.1):
         progress = query.lastProgress
-        if progress and not progress.numInputRows:
-            if not any(operator.numRowsTotal for operator in progress.stateOperators):
-                query.stop()
+        if progress is None:
+            continue
+        batches_seen.add(progress.batchId)
+        # The first batch says nothing: it may be an empty one that the last run left unfinished.
+        is_idle = len(batches_seen) > 1 and not progress.numInputRows
+        has_ended = progress.eventTime.get("watermark", "").startswith(str(END_OF_TIME.year))
+        has_windows = any(state.numRowsTotal for state in progress.stateOperators)
+        if is_idle and not (has_ended and has_windows):
+            query.stop()

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.storage import Draft, Location
 
+_SCOPE_FOLDER = "spark.streamtally.scopeFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -32,20 +34,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for results that are read after the call returns."""
-    return str(Draft(Location(spark, shared_folder(spark)), label))
+    """An unused working path, for results that are read after the call returns."""
+    return str(_new_draft(spark, label))
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """An unused path in the shared folder, removed when the block ends."""
-    draft = Draft(Location(spark, shared_folder(spark)), label)
+    """An unused working path that is removed when the block ends."""
+    draft = _new_draft(spark, label)
     try:
         yield str(draft)
     finally:
         draft.discard()
 
 
+@contextmanager
+def working_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all working data that the session makes inside the block, when the block ends.
+
+    Results are read lazily from working data, so use or save them inside the block.
+    """
+    outer = spark.conf.get(_SCOPE_FOLDER, None) or ""
+    with scratch_folder(spark, "scope") as folder:
+        spark.conf.set(_SCOPE_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_FOLDER, outer)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared table and read them from there.
 
@@ -66,3 +83,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_draft(spark: SparkSession, label: str) -> Draft:
+    parent = spark.conf.get(_SCOPE_FOLDER, None) or shared_folder(spark)
+    return Draft(Location(spark, parent), label)

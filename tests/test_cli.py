@@ -85,6 +85,19 @@ def test_a_live_job_needs_a_source(tmp_path):
         run(f"game-stats --output {tmp_path}")
 
 
+def test_a_learning_job_keeps_its_model(spark, tmp_path):
+    plays = [play(f"u{n}", "t", 1, 10 * session) for n in range(1, 7) for session in range(n)]
+    events = GAME_EVENTS.path(write_events(tmp_path, plays))
+    run(f"segment-players --input {events} --model {tmp_path}/model --output {tmp_path}/out")
+    assert (tmp_path / "model" / "stages").is_dir()
+    assert spark.read.parquet(f"{tmp_path}/out").select("segment").distinct().count() == 4
+
+
+def test_a_missing_program_is_named(tmp_path):
+    with pytest.raises(SystemExit, match="no program .*absent.sh"):
+        run(f"external-chain --row k=v --output {tmp_path} --programs absent.sh")
+
+
 def test_the_program_chain_takes_literal_rows(tmp_path, capsys):
     run(f"external-chain --row key=a=b --output {tmp_path} --concurrency 2 --timeout 30")
     assert "a=b" in capsys.readouterr().out

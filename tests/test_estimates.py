@@ -18,7 +18,7 @@ from streamtally.plans.live.tuning import approx_delay_quantiles
 from streamtally.plans.players.sessions import approx_session_quantiles
 from streamtally.plans.standings.summaries import approx_rolling_team_users
 from streamtally.plans.text import live_words, reports, word_counts
-from streamtally.sources.streams import REPLAY_BATCH_BYTES
+from streamtally.sources.archives import REPLAY_BATCH_BYTES
 from streamtally.sources.tables import TEXT_MESSAGES
 from tests.compare import exact_rows
 from tests.feeds import Feed

@@ -16,7 +16,7 @@ from streamtally.plans.events import game_events
 from streamtally.plans.players import forecast, returns, segments
 from streamtally.plans.robots import classifier
 from streamtally.plans.text import topics
-from streamtally.sources.streams import REPLAY_BATCH_BYTES
+from streamtally.sources.archives import REPLAY_BATCH_BYTES
 from streamtally.sources.tables import TEXT_LINES, USER_LABELS
 from tests.compare import assert_same_table, exact_rows
 from tests.rows import play, rows_of, settings, write_events, write_table

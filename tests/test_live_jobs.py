@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pytest
 
-from streamtally.functions.times import HOUR, MINUTE, SECOND
+from streamtally.functions.times import EPOCH, HOUR, MINUTE, SECOND
 from streamtally.plans.basics.streams import timed_totals, windowed_table_append
 from streamtally.plans.live import (
     closing_windows,
@@ -22,11 +24,13 @@ from streamtally.plans.live import (
     serving,
 )
 from streamtally.plans.text import live_words
+from streamtally.sources.archives import REPLAY_BATCH_BYTES
 from streamtally.sources.tables import GAME_EVENTS, GAME_MESSAGES, TEXT_MESSAGES, USER_LABELS
 from streamtally.streaming.firings import WindowTiming
 from streamtally.streaming.output import replay
+from tests.compare import exact_rows
 from tests.feeds import Feed, state_rows
-from tests.rows import as_message, at, play, rows_of, write_events, write_table
+from tests.rows import as_message, at, play, rows_of, settings, write_events, write_table
 
 SHORT_WINDOWS = WindowTiming(size=20 * MINUTE, lateness=HOUR)
 
@@ -73,6 +77,48 @@ def test_timers_at_the_edges_of_a_window(spark, tmp_path):
     ]
 
 
+def simulated_firings(events: list[tuple], timing: WindowTiming) -> list[tuple]:
+    """The firings for rows of (team, event time, arrival, score), found one event at a time."""
+    windows = defaultdict(list)
+    for team, moment, arrival, score in events:
+        windows[team, moment - (moment - EPOCH) % timing.size].append((arrival, score))
+    firings = []
+    for (team, start), arrivals in windows.items():
+        end = start + timing.size
+        timers, pending = {}, None
+        for arrival, _ in sorted(arrivals):
+            if arrival >= end + timing.lateness or (pending and arrival < pending):
+                continue
+            if arrival < end:
+                pending = min(arrival + timing.early_delay, end)
+                timers.update({pending: "EARLY", end: "ON_TIME"})
+            else:
+                pending = min(arrival + timing.late_delay, end + timing.lateness)
+                timers[pending] = "LATE"
+        for index, due in enumerate(sorted(timers)):
+            total = sum(score for arrival, score in arrivals if arrival < due)
+            firings.append((team, start, index, timers[due], due, total))
+    return sorted(firings)
+
+
+def test_short_windows_fire_as_an_event_by_event_simulation_does(spark, odd_tables):
+    statement = "SELECT team_name, event_time, received_at, score FROM complete_events"
+    expected = simulated_firings(exact_rows(odd_tables, statement), SHORT_WINDOWS)
+    assert rows_of(timed_totals(spark, odd_tables)) == expected
+
+
+def test_the_team_table_holds_every_firing_in_local_time(spark, odd_tables):
+    def local(moment):
+        return f"{moment.astimezone(ZoneInfo('America/Los_Angeles')):%Y-%m-%d %H:%M:%S.%f}"[:-3]
+
+    statement = "SELECT team, event_time, publish_time, score FROM message_events"
+    firings = simulated_firings(exact_rows(odd_tables, statement), WindowTiming())
+    assert rows_of(windowed_table_append(spark, odd_tables)) == sorted(
+        (team, total, local(start), local(due), timing, start, index)
+        for team, start, index, timing, due, total in firings
+    )
+
+
 def test_an_event_from_behind_the_clock_counts_as_arriving_now(feed):
     live = feed(GAME_EVENTS, firing_logs.start_user_firings)
     live.deliver(play("x", "t", 12, 0), clock=at(800))
@@ -105,11 +151,11 @@ def test_real_time_timers_fire_while_the_stream_is_silent(feed):
     live = feed(GAME_MESSAGES, firing_logs.start_wall_clock_scores)
     timing = WindowTiming(early_delay=SECOND, late_delay=SECOND)
     running = replace(live.output, every=SECOND / 4)
-    (query,) = firing_logs.start_wall_clock_scores(live.stream, running, timing, recheck=SECOND)
+    queries = firing_logs.start_wall_clock_scores(live.stream, running, timing, recheck=SECOND)
 
     def next_firing(index: int) -> tuple:
         deadline = time.monotonic() + 90
-        while time.monotonic() < deadline and not query.awaitTermination(0.5):
+        while time.monotonic() < deadline and not queries[0].awaitTermination(0.5):
             rows = rows_of(running.read("team_refreshes"), "pane_index", "timing", "total_score")
             if len(rows) > index:
                 return rows[index][1:]
@@ -123,11 +169,14 @@ def test_real_time_timers_fire_while_the_stream_is_silent(feed):
         live.put(live.rows_for(play("u", "t", 5, 3, received=70)))
         assert next_firing(2) == ("LATE", 2**31 + 5)
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
-def test_real_time_totals_end_where_the_leaderboard_ends(spark, odd_tables):
-    log = firing_logs.wall_clock_team_scores(spark, odd_tables).drop("fired_at")
+@pytest.mark.parametrize("batch_bytes", [10_000, 10**9])
+def test_real_time_totals_end_where_the_leaderboard_ends(spark, odd_tables, batch_bytes):
+    with settings(spark, {REPLAY_BATCH_BYTES: batch_bytes}):
+        log = firing_logs.wall_clock_team_scores(spark, odd_tables).drop("fired_at")
     last = {(team, start): (total, timing) for team, start, _, timing, total in rows_of(log)}
     board = rows_of(leaderboard.leaderboard_job(spark, odd_tables).where("board = 'team'"))
     assert last == {(team, start): (total, timing) for _, team, start, total, timing in board}

@@ -13,9 +13,10 @@ from streamtally.functions.times import MINUTE
 from streamtally.operators import timers
 from streamtally.plans.catalog import all_queries
 from streamtally.plans.sql import equivalent_sql
-from streamtally.sources.streams import CLOCK, END_OF_TIME, REPLAY_BATCH_BYTES
+from streamtally.sources.archives import END_OF_TIME, REPLAY_BATCH_BYTES
+from streamtally.sources.streams import CLOCK
 from streamtally.sources.tables import GAME_EVENTS, InputTable
-from streamtally.streaming.output import LiveJob, LiveOutput, replay
+from streamtally.streaming.output import LiveJob, LiveOutput, replay_into
 from tests.compare import assert_same_table, connect
 from tests.feeds import Feed
 from tests.rows import rows_of, settings
@@ -57,16 +58,27 @@ def test_stops_repeats_and_disorder_change_nothing(spark, odd_tables, tmp_path,
     assert_same_table(query(spark, odd_tables), expected)
 
 
-def test_a_large_archive_is_replayed_in_ordered_batches(spark, small_tables):
-    batches = []
+def test_a_large_archive_is_replayed_in_order_and_once_across_a_failure(
+    spark, small_tables, tmp_path
+):
+    batches, failures = [], [1]
 
-    def note(batch, _):
+    def note(batch, batch_id):
+        if batch_id in failures:
+            raise RuntimeError(f"planned failure of batch {failures.pop()}")
         extent = (F.min("received_at"), F.max("received_at"), F.max(CLOCK), F.count("*"))
         batches.extend(rows_of(batch.agg(*extent)))
 
+    def job(events, output):
+        return [output.each_batch(events, "note", note)]
+
+    run = partial(replay_into, LiveOutput(spark, str(tmp_path)), GAME_EVENTS, small_tables, job)
     size = Path(GAME_EVENTS.path(small_tables)).stat().st_size
     with settings(spark, {REPLAY_BATCH_BYTES: size // 3 + 1}):
-        replay(spark, GAME_EVENTS, small_tables, lambda rows, to: [to.each_batch(rows, "n", note)])
+        with pytest.raises(Exception, match="planned failure"):
+            run()
+        run()
+        run()
     firsts, lasts, clocks, counts = zip(*batches)
     assert clocks == (*lasts[:2], END_OF_TIME)
     assert all(last <= first for last, first in zip(lasts, firsts[1:]))

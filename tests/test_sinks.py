@@ -146,6 +146,15 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     assert not Path(scratch.removeprefix("file:")).exists()
 
 
+def test_a_scope_removes_its_own_working_data_and_no_other(spark):
+    outside = workspace.materialize(spark.range(3))
+    with workspace.working_scope(spark):
+        inside = workspace.materialize(spark.range(3))
+        assert inside.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in inside.inputFiles())
+    assert outside.count() == workspace.materialize(spark.range(3)).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_has_to_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
