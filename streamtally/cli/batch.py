@@ -56,35 +56,35 @@ _IN_AND_OUT = ("--input", "--output")
 
 def add_commands(commands: argparse._SubParsersAction) -> None:
     add = partial(add_command, commands)
-    add("list", list_queries, summary(list_queries))
-    query = add("query", run_query, summary(run_query), ["--data"], ["--output"])
+    add("list", list_queries, list_queries)
+    query = add("query", run_query, run_query, ["--data"], ["--output"])
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
     for name, (job, options) in FILE_JOBS.items():
-        add(name, partial(run_on_files, job), summary(job), _IN_AND_OUT, options.split())
+        add(name, partial(run_on_files, job), job, _IN_AND_OUT, options.split())
     for name, (job, table, options) in TABLE_JOBS.items():
-        add(name, partial(run_on_table, job, table), summary(job), _IN_AND_OUT, options.split())
+        add(name, partial(run_on_table, job, table), job, _IN_AND_OUT, options.split())
     for name, report, options in (
         ("bag-diff", reconcile.bag_diff, "--strict --output"),
         ("team-scores-in-range", scores.team_scores_in_range, "--start --stop --output"),
     ):
-        add(name, partial(run_report, report), summary(report), ["--data"], options.split())
+        add(name, partial(run_report, report), report, ["--data"], options.split())
     add(
         "filtered-word-count",
         filter_words,
-        summary(word_counts.run_filtered_word_count),
+        word_counts.run_filtered_word_count,
         ["--input"],
         ["--pattern", "--expect", "--output"],
     )
     add(
         "external-chain",
         chain_programs,
-        summary(calls.run_external_chain),
+        calls.run_external_chain,
         ["--output"],
         "--input --row --program-folder --programs --concurrency --timeout --strict".split(),
     )
     for name, (job, table, more) in MODEL_JOBS.items():
         required = ["--input", "--model", *more.split()]
-        add(name, partial(run_with_model, job, table), summary(job), required, ["--output"])
+        add(name, partial(run_with_model, job, table), job, required, ["--output"])
 
 
 def list_queries() -> None:

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.cli.options import add_command, summary
+from streamtally.cli.options import add_command
 from streamtally.plans.broker import consumers, topic_tables
 from streamtally.plans.live import (
     closing_windows,
@@ -120,7 +120,7 @@ def add_commands(commands: argparse._SubParsersAction) -> None:
         for name, (job, options) in jobs.items():
             required = ["--output", *(flag for flag in options.split() if flag in _REQUIRED)]
             run = partial(run_live, job, table)
-            add_command(commands, name, run, summary(job), required, [*options.split(), *sources])
+            add_command(commands, name, run, job, required, [*options.split(), *sources])
 
 
 def run_live(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import datetime, timedelta, timezone
 
 from streamtally.functions.times import EPOCH, MILLISECOND
@@ -85,22 +86,40 @@ OPTIONS = {
 
 
 def summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _description(function).splitlines()[0]
+
+
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
 
 
 def add_command(
     commands: argparse._SubParsersAction,
     name: str,
     run: Callable,
-    text: str,
+    job: Callable,
     required: Sequence[str] = (),
     optional: Sequence[str] = (),
 ) -> argparse.ArgumentParser:
-    """Add a command that calls ``run`` with a session, and its options as keyword arguments."""
+    """Add a command that is described by ``job``, and calls ``run`` with a session and options."""
     parser = commands.add_parser(
-        name, help=text, description=text, argument_default=argparse.SUPPRESS
+        name, help=summary(job), description=_description(job), argument_default=argparse.SUPPRESS
     )
     parser.set_defaults(command=run)
+    defaults = _defaults_of(job)
     for flag in dict.fromkeys([*required, *optional]):
-        parser.add_argument(flag, required=flag in required, **OPTIONS[flag])
+        option = parser.add_argument(flag, required=flag in required, **OPTIONS[flag])
+        if option.dest in defaults and not option.required:
+            default = defaults[option.dest]
+            shown = f"{default / option.type(1):g}" if isinstance(default, timedelta) else default
+            option.help += f" (default: {shown})"
     return parser
+
+
+def _defaults_of(job: Callable) -> dict:
+    """The job's plain default values, including those inside a default of several settings."""
+    defaults = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        value = parameter.default
+        defaults.update(vars(value) if is_dataclass(value) else {name: value})
+    return {n: v for n, v in defaults.items() if type(v) in (str, int, float, timedelta)}

@@ -20,8 +20,6 @@ from streamtally.session import parallelism
 MIN_CUTS = 256
 MAX_CUTS = 32_768
 _CUTS_PER_TASK = 8
-# A key that is drawn less often holds well under one task's share of the rows.
-_MIN_DRAWS_TO_SPLIT = 3
 
 
 def with_preceding(
@@ -38,7 +36,7 @@ def with_preceding(
     ``order`` is a list of non-null integers that together are unique within a key. Each mapping
     goes from a new column's name to a value: ``sums`` gives its sum over the earlier rows (0 for
     the first row), ``maxima`` its maximum and ``previous`` its value in the row directly before
-    (both null for the first row). ``rows`` is read three times, so it should be a plain scan,
+    (both null for the first row). ``rows`` is read up to three times, so it should be a plain scan,
     cached or materialized.
     """
     sums, maxima, previous = sums or {}, maxima or {}, previous or {}
@@ -48,7 +46,8 @@ def with_preceding(
     if not cuts:
         return rows.withColumns(_over_earlier(keys, order, sums, maxima, previous))
 
-    is_split = F.expr(f"_key_hash IN ({', '.join(sorted({f'{cut[0]}L' for cut in cuts}))})")
+    split_keys = ", ".join(sorted({f"{cut[0]}L" for cut in cuts}))
+    is_split = F.expr(f"_key_hash IN ({split_keys})")
     sliced = (
         hashed.withColumn("_position", F.when(is_split, F.array(*position)))
         .withColumn("_slice", F.when(is_split, _slice_of(F.col("_position"), cuts)).otherwise(0))
@@ -106,12 +105,13 @@ def _over_earlier(
 
 
 def _draw_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, ...]]:
-    """Sorted positions at which to cut the large keys.
+    """Sorted positions at which to cut the keys with over a quarter of one task's share.
 
     Rows are hashed into a fixed number of lots and each lot gives its row with the least hash,
     which makes a uniform sample in one pass without knowing the row count.
     """
-    lots = min(max(_CUTS_PER_TASK * parallelism(rows.sparkSession), MIN_CUTS), MAX_CUTS)
+    tasks = parallelism(rows.sparkSession)
+    lots = min(max(_CUTS_PER_TASK * tasks, MIN_CUTS), MAX_CUTS)
     names = [f"p{index}" for index in range(len(position))]
     tickets = rows.select(*position).toDF(*names).withColumn("ticket", F.xxhash64(*names))
     sample = (
@@ -121,7 +121,7 @@ def _draw_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, .
         .collect()
     )
     draws = Counter(row[0] for row in sample)
-    return sorted(tuple(row) for row in sample if draws[row[0]] >= _MIN_DRAWS_TO_SPLIT)
+    return sorted(tuple(row) for row in sample if 4 * tasks * draws[row[0]] > lots)
 
 
 def _slice_of(position: Column, cuts: list[tuple[int, ...]]) -> Column:

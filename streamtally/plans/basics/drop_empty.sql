@@ -1,3 +1 @@
-SELECT doc_id, (len(regexp_extract_all(coalesce(text, ''), '\P{L}+')) + 1)::INTEGER AS piece_count,
-       len(regexp_extract_all(coalesce(text, ''), '\p{L}+'))::INTEGER AS word_count
-FROM documents
+SELECT message_id, word FROM message_words

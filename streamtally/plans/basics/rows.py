@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import matches_whole
+from streamtally.functions.text import decode_utf8, matches_whole
 from streamtally.functions.times import HOUR, shift
 from streamtally.operators import words
 from streamtally.operators.events import in_period
@@ -16,7 +16,7 @@ from streamtally.plans.events import game_events, logged_events
 from streamtally.plans.logs.scores import CONTEST_START, CONTEST_STOP
 from streamtally.plans.text.word_counts import SPREAD_START
 from streamtally.sources.kafka import topic_as_text
-from streamtally.sources.tables import DOCUMENTS, KAFKA_RECORDS, TEXT_LINES
+from streamtally.sources.tables import KAFKA_RECORDS, TEXT_LINES, TEXT_MESSAGES
 from streamtally.workspace import new_folder
 
 CAPITALIZED = r"\p{Lu}\p{Ll}+"
@@ -28,13 +28,10 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the pieces between its non-letters, and how many remain without empty ones."""
-    pieces = F.split(F.coalesce("text", F.lit("")), r"\P{L}+")
-    return DOCUMENTS.read_spread(spark, data_dir).select(
-        "doc_id",
-        F.size(pieces).alias("piece_count"),
-        F.size(F.array_remove(pieces, "")).alias("word_count"),
-    )
+    """The text messages split at non-letters, without the empty pieces that this leaves."""
+    pieces = F.explode(F.split(decode_utf8("payload"), r"\P{L}+")).alias("word")
+    messages = TEXT_MESSAGES.read_spread(spark, data_dir)
+    return messages.select("message_id", pieces).where(F.col("word") != "")
 
 
 def regex_filter(spark: SparkSession, data_dir: str) -> DataFrame:

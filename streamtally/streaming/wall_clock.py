@@ -37,21 +37,19 @@ def refreshed_totals(
     """
     counts = usable & in_time(arrival_time, timing.size, timing.lateness)
     on_time = in_time(arrival_time, timing.size)
-    score = F.col("score").cast("bigint")
-    partials = (
-        in_windows(stream, timing.size)
-        .select(
-            F.when(counts, F.col(key)).alias("key"),
-            F.when(counts, F.unix_millis("window_start")).otherwise(0).alias("start"),
-            F.when(on_time, score).alias("on_time"),
-            F.when(~on_time, score).alias("late"),
-            F.unix_millis(CLOCK).alias("clock"),
-        )
-        .mapInArrow(ship_with_tasks(tasks.add_up), tasks.PARTIAL_SCHEMA)
-        # pandas would turn 64-bit sums with nulls among them into floats.
-        .withColumns({f"has_{name}": F.col(name).isNotNull() for name in ("on_time", "late")})
-        .fillna(0, ["on_time", "late"])
-        .withColumn(CLOCK, F.timestamp_millis("clock"))
+    sums = (
+        F.when(side, value).otherwise(0).cast("bigint")
+        for side in (on_time, ~on_time)
+        for value in (F.lit(1), F.col("score"))
+    )
+    singles = in_windows(stream, timing.size).select(
+        F.when(counts, F.col(key)).alias("key"),
+        F.when(counts, F.unix_millis("window_start")).otherwise(0).alias("start"),
+        *(value.alias(name) for name, value in zip(tasks.SUMS, sums)),
+        F.unix_millis(CLOCK).alias("clock"),
+    )
+    partials = singles.mapInArrow(ship_with_tasks(tasks.add_up), singles.schema).withColumn(
+        CLOCK, F.timestamp_millis("clock")
     )
     # The clock goes to the tasks as a number, since pandas has no timestamps beyond 2262.
     partials = with_deadline(watermarked(partials), "clock", F.unix_millis(CLOCK))

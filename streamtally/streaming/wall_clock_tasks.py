@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
-PARTIAL_SCHEMA = "key string, start bigint, on_time bigint, late bigint, clock bigint"
+SUMS = ("on_time_events", "on_time_score", "late_events", "late_score")
 STATE_SCHEMA = "total bigint, panes int, owes_on_time boolean, refresh_at bigint, held bigint"
 FIRING_COLUMNS = {
     "key": "string",
@@ -27,7 +28,7 @@ FIRING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIRING_COLUMNS.item
 
 def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each batch to one row per key and window, ahead of the shuffle."""
-    merges = [("on_time", "sum"), ("late", "sum"), ("clock", "max")]
+    merges = [*((name, "sum") for name in SUMS), ("clock", "max")]
     for batch in batches:
         merged = pa.Table.from_batches([batch]).group_by(["key", "start"]).aggregate(merges)
         names = {f"{name}_{merge}": name for name, merge in merges}
@@ -54,14 +55,14 @@ class Refresher:
         total, panes, owes_on_time, refresh_at, held = (
             state.get if state.exists else (0, 0, False, None, None)
         )
-        for frame in frames:
-            if frame["has_on_time"].any():
-                total += int(frame["on_time"].sum())
-                owes_on_time = True
+        for row in chain.from_iterable(frame.to_numpy(object).tolist() for frame in frames):
+            _, _, on_time_events, on_time_score, late_events, late_score, row_clock = row
+            if on_time_events:
+                total, owes_on_time = total + on_time_score, True
                 refresh_at = refresh_at or now + self.early_delay
-            if frame["has_late"].any():
-                held = (held or 0) + int(frame["late"].sum())
-            clock = max([clock, *frame["clock"].tolist()])
+            if late_events:
+                held = (held or 0) + late_score
+            clock = max(clock, row_clock)
 
         end = int(start) + self.size
         expired = clock >= end + self.lateness

@@ -17,6 +17,7 @@ from streamtally.sources.archives import END_OF_TIME, REPLAY_BATCH_BYTES
 from streamtally.sources.streams import CLOCK
 from streamtally.sources.tables import GAME_EVENTS, InputTable
 from streamtally.streaming.output import LiveJob, LiveOutput, replay_into
+from tests.ahead import run_ahead
 from tests.compare import assert_same_table, connect
 from tests.feeds import Feed
 from tests.rows import rows_of, settings
@@ -49,15 +50,6 @@ def replay_with_crashes(
     return feed.output
 
 
-@pytest.mark.parametrize("name", REPLAYED)
-def test_stops_repeats_and_disorder_change_nothing(spark, odd_tables, tmp_path, monkeypatch, name):
-    query = QUERIES[name]
-    monkeypatch.setattr(f"{query.__module__}.replay", partial(replay_with_crashes, tmp_path))
-    monkeypatch.setattr(timers, "BUSY_ARRIVALS", 50)
-    expected = connect(odd_tables).sql(STATEMENTS[name]).to_arrow_table()
-    assert_same_table(query(spark, odd_tables), expected)
-
-
 def test_a_large_archive_is_replayed_in_order_and_once_across_a_failure(
     spark, small_tables, tmp_path
 ):
@@ -83,3 +75,24 @@ def test_a_large_archive_is_replayed_in_order_and_once_across_a_failure(
     assert clocks == (*lasts[:2], END_OF_TIME)
     assert all(last <= first for last, first in zip(lasts, firsts[1:]))
     assert sum(counts) == GAME_EVENTS.read(spark, small_tables).count()
+
+
+@pytest.fixture(scope="module")
+def troubled_results(request, spark, odd_tables, tmp_path_factory):
+    folders = [tmp_path_factory.mktemp("troubled") for _ in REPLAYED]
+
+    def troubled_replay(*arguments) -> LiveOutput:
+        return replay_with_crashes(folders.pop(), *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(timers, "BUSY_ARRIVALS", 50)
+        for name in REPLAYED:
+            patch.setattr(f"{QUERIES[name].__module__}.replay", troubled_replay)
+        with run_ahead(request, lambda name: QUERIES[name](spark, odd_tables).toArrow()) as results:
+            yield results
+
+
+@pytest.mark.parametrize("name", REPLAYED)
+def test_stops_repeats_and_disorder_change_nothing(request, troubled_results, odd_tables, name):
+    expected = connect(odd_tables).sql(STATEMENTS[name]).to_arrow_table()
+    assert_same_table(troubled_results[request.node.nodeid].result(), expected)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import product
+
+import pyarrow as pa
 import pytest
 
 from streamtally.plans.catalog import all_queries
 from streamtally.plans.sql import equivalent_sql
+from tests.ahead import run_ahead
 from tests.compare import assert_same_table, connect
-from tests.rows import settings
 
 QUERIES = all_queries()
 STATEMENTS = equivalent_sql()
@@ -31,28 +34,36 @@ SENSITIVE_TO_NO_INPUT = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    expected = connect(data_dir).sql(STATEMENTS[name]).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def folders(small_tables, odd_tables, empty_tables) -> dict[str, str]:
+    return {"standard": small_tables, "odd": odd_tables, "empty": empty_tables}
+
 
+def expected_for(name: str, data_dir: str) -> pa.Table:
+    return connect(data_dir).sql(STATEMENTS[name]).to_arrow_table()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_standard_tables(spark, small_tables, name):
-    assert check(spark, name, small_tables) > 0
 
+@pytest.fixture(scope="module")
+def query_results(request, spark, folders):
+    def run(name: str, tables: str) -> pa.Table:
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_tables, name):
-    assert check(spark, name, odd_tables) > 0
+    with run_ahead(request, run) as results:
+        yield results
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_NO_INPUT)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [*product(STATEMENTS, ["standard", "odd"]), *product(SENSITIVE_TO_NO_INPUT, ["empty"])],
+)
+def test_the_query_equals_its_statement(request, query_results, folders, name, tables):
+    expected = expected_for(name, folders[tables])
+    assert expected.num_rows or tables == "empty"
+    assert_same_table(query_results[request.node.nodeid].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["ingest_events", "kafka_json_to_table", "team_top_scorers"])
-def test_without_ansi_mode(spark, odd_tables, name):
-    with settings(spark, {"spark.sql.ansi.enabled": False}):
-        check(spark, name, odd_tables)
+def test_ansi_mode_makes_no_difference(spark, odd_tables, name):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", False)
+    assert_same_table(QUERIES[name](lenient, odd_tables), expected_for(name, odd_tables))
