@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import HOUR
 from streamtally.operators.events import complete
-from streamtally.operators.totals import broadcast_if_small, in_windows, sum_scores, tally
+from streamtally.operators.totals import broadcast_if_small, combine, in_windows, sum_scores, tally
 from streamtally.sinks.tables import KeyedTable, SnapshotTable
 from streamtally.sources.streams import CLOCK
 from streamtally.sources.tables import GAME_EVENTS, USER_LABELS
@@ -73,22 +73,26 @@ def start_top_users(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
             totals.upsert(changed, batch_id)
-            listed = top.read(before=batch_id).withColumnRenamed("total_score", "was")
-            known = listed.join(changed, "user_name", "full")
-            if known.where(F.col("total_score") < F.col("was")).isEmpty():
-                current = F.coalesce("total_score", "was").alias("total_score")
-                candidates = known.select("user_name", current)
+            listed = top.read(before=batch_id).drop("place")
+            # The list has at most `count` rows.
+            moves = changed.join(F.broadcast(listed.toDF("user_name", "was")), "user_name")
+            if moves.where(F.col("total_score") < F.col("was")).isEmpty():
+                contenders = listed.unionByName(_best(changed, count))
+                candidates = combine(contenders, ["user_name"], {"total_score": F.max})
             else:
                 candidates = totals.read()
-            top.replace(_best(candidates, count), batch_id)
+            top.replace(_with_places(_best(candidates, count)), batch_id)
 
     changes = sum_scores(complete(events), "user_name")
     return [output.each_batch(changes, "top_users", refresh, "update")]
 
 
 def _best(totals: DataFrame, count: int) -> DataFrame:
+    return totals.orderBy(F.desc("total_score"), "user_name").limit(count)
+
+
+def _with_places(best: DataFrame) -> DataFrame:
     entry = F.struct(F.bitwise_not("total_score").alias("behind"), "user_name", "total_score")
-    best = totals.orderBy(F.desc("total_score"), "user_name").limit(count)
     listed = best.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return listed.select(F.posexplode("entries").alias("index", "entry")).select(
         (F.col("index") + 1).alias("place"), "entry.user_name", "entry.total_score"

@@ -6,8 +6,7 @@ All times are epoch milliseconds.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import chain
+from dataclasses import astuple, dataclass
 
 import pandas as pd
 import pyarrow as pa
@@ -35,6 +34,18 @@ def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from merged.rename_columns(names).select(batch.schema.names).to_batches()
 
 
+@dataclass
+class OpenWindow:
+    """What is remembered of one key and window, in the order of ``STATE_SCHEMA``."""
+
+    total: int = 0
+    panes: int = 0
+    owes_on_time: bool = False
+    refresh_at: int | None = None
+    # Late scores stay out of the total until the ON_TIME row is out.
+    held: int | None = None
+
+
 @dataclass(frozen=True)
 class Refresher:
     """The state function of one key and window."""
@@ -51,39 +62,50 @@ class Refresher:
         key, start = group
         if key is None:
             return
-        now, clock = state.getCurrentProcessingTimeMs(), state.getCurrentWatermarkMs()
-        total, panes, owes_on_time, refresh_at, held = (
-            state.get if state.exists else (0, 0, False, None, None)
-        )
-        for row in chain.from_iterable(frame.to_numpy(object).tolist() for frame in frames):
-            _, _, on_time_events, on_time_score, late_events, late_score, row_clock = row
-            if on_time_events:
-                total, owes_on_time = total + on_time_score, True
-                refresh_at = refresh_at or now + self.early_delay
-            if late_events:
-                held = (held or 0) + late_score
-            clock = max(clock, row_clock)
-
         end = int(start) + self.size
-        expired = clock >= end + self.lateness
-        firings = []
-        if owes_on_time and clock >= end:
-            firings.append(("ON_TIME", total))
-            owes_on_time, refresh_at = False, None
-        # Late scores are held back until the ON_TIME total is out.
-        if held is not None and clock >= end:
-            total, held = total + held, None
-            refresh_at = refresh_at or now + self.late_delay
-        if refresh_at is not None and (now >= refresh_at or expired):
-            firings.append(("EARLY" if clock < end else "LATE", total))
-            refresh_at = None
+        now, watermark = state.getCurrentProcessingTimeMs(), state.getCurrentWatermarkMs()
+        window = OpenWindow(*state.get) if state.exists else OpenWindow()
+        clock = watermark
+        for frame in frames:
+            for _, _, *sums, row_clock in frame.to_numpy(object).tolist():
+                clock = max(clock, row_clock)
+                if watermark < end + self.lateness:
+                    self._add(window, sums, now, has_ended=watermark >= end)
 
+        expired = clock >= end + self.lateness
+        firings = enumerate(self._fire(window, now, clock >= end, expired), window.panes)
+        rows = [(key, start, index, now, timing, window.total) for index, timing in firings]
+        window.panes += len(rows)
         if not expired:
-            state.update((total, panes + len(firings), owes_on_time, refresh_at, held))
-            wait = self.recheck if refresh_at is None else min(self.recheck, refresh_at - now)
-            state.setTimeoutDuration(wait)
+            state.update(astuple(window))
+            until_refresh = self.recheck if window.refresh_at is None else window.refresh_at - now
+            state.setTimeoutDuration(min(self.recheck, until_refresh))
         elif state.exists:
             state.remove()
-        if firings:
-            rows = [(key, start, panes + n, now, *firing) for n, firing in enumerate(firings)]
+        if rows:
             yield pd.DataFrame(rows, columns=list(FIRING_COLUMNS))
+
+    def _add(self, window: OpenWindow, sums: list[int], now: int, has_ended: bool) -> None:
+        """Once the window has ended, even scores that were published in time come too late."""
+        on_time_events, on_time_score, late_events, late_score = sums
+        if has_ended:
+            window.held = (window.held or 0) + on_time_score + late_score
+            return
+        if on_time_events:
+            window.total += on_time_score
+            window.owes_on_time = True
+            window.refresh_at = window.refresh_at or now + self.early_delay
+        if late_events:
+            window.held = (window.held or 0) + late_score
+
+    def _fire(self, window: OpenWindow, now: int, has_ended: bool, expired: bool) -> Iterator[str]:
+        """Yield the timing of each firing that is due, with ``window.total`` set for it."""
+        if has_ended and window.owes_on_time:
+            window.owes_on_time, window.refresh_at = False, None
+            yield "ON_TIME"
+        if has_ended and window.held is not None:
+            window.total, window.held = window.total + window.held, None
+            window.refresh_at = window.refresh_at or now + self.late_delay
+        if window.refresh_at is not None and (now >= window.refresh_at or expired):
+            window.refresh_at = None
+            yield "LATE" if has_ended else "EARLY"

@@ -5,18 +5,23 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
+from streamtally.cli import main
 from streamtally.functions.json_fields import REPEATED_FIELDS_ALLOWED
 from streamtally.plans.broker import consumers, topic_tables
+from streamtally.sinks.tables import read_table
 from streamtally.sources.kafka import KafkaTopic, as_messages, as_records
 from streamtally.sources.tables import GAME_MESSAGES, KAFKA_RECORDS, OFFSET_COMMITS
 from tests.feeds import Feed
-from tests.rows import at, rows_of, settings
+from tests.rows import at, rows_of, settings, write_rows
 
 CONNECTOR_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
     "timestampType int, headers array<struct<key: string, value: binary>>"
 )
+TOPIC = "--servers broker:9092 --topic chat --group tap"
 GOOD_SCORE = '{"user": " \\u00e9", "team": "", "score": -0, "timestamp_ms": 9223372036854775807}'
 
 
@@ -54,6 +59,39 @@ def test_connector_rows_take_the_layouts_of_the_tables(spark):
     assert attributes == [None, {"timestamp_ms": "2", "other": None}]
 
 
+@pytest.fixture
+def broker(spark, tmp_path, monkeypatch) -> list[dict]:
+    """Files in the connector's layout stand in for a topic. Collects each stream's options."""
+    line, headers = b"u,t,5000,0", [("timestamp_ms", b"0")]
+    rows = [(None, line, "chat", n % 2, n, at(20 * n), 0, headers) for n in range(4)]
+    folder, asked = f"{tmp_path}/topic", []
+    spark.createDataFrame(rows, CONNECTOR_SCHEMA).write.parquet(folder)
+
+    def note_options(reader, **options):
+        asked.append(options)
+        return reader
+
+    monkeypatch.setattr(DataStreamReader, "options", note_options)
+    for kind in (DataStreamReader, DataFrameReader):
+        monkeypatch.setattr(kind, "load", lambda r: r.schema(CONNECTOR_SCHEMA).parquet(folder))
+    return asked
+
+
+def test_a_message_job_runs_on_the_connectors_rows(spark, tmp_path, broker):
+    main(f"team-milestones {TOPIC} --offset-reset earliest --output {tmp_path}/out".split())
+    reached = read_table(spark, f"{tmp_path}/out/leaderboard_team_leader")
+    assert rows_of(reached, "total_score") == [(5000,), (10_000,), (15_000,)]
+    assert broker[0]["groupIdPrefix"] == "tap"
+
+
+def test_a_takeover_goes_back_to_a_commit_even_with_reset_latest(spark, tmp_path, broker):
+    write_rows(tmp_path / "commits", OFFSET_COMMITS, [(1, "tap", "chat", 0, 1, at(0))])
+    options = f"--offset-reset latest --commits {tmp_path}/commits --output {tmp_path}/out"
+    main(f"kafka-resume {TOPIC} {options}".split())
+    assert rows_of(read_table(spark, f"{tmp_path}/out/records"), "offset_no") == [(2,)]
+    assert broker[0]["startingOffsets"] == "earliest"
+
+
 def test_the_tap_logs_one_line_per_record_and_notes_its_positions(spark, tmp_path):
     live = Feed(spark, tmp_path, KAFKA_RECORDS, consumers.start_tap)
     live.put([record(0, 5, b"two\nlines"), record(0, 9, None)])

@@ -173,6 +173,13 @@ def test_real_time_timers_fire_while_the_stream_is_silent(feed):
             query.stop()
 
 
+def test_a_straggler_does_not_restart_an_expired_real_time_total(feed):
+    live = feed(GAME_MESSAGES, firing_logs.start_wall_clock_scores, timing=SHORT_WINDOWS)
+    live.deliver(clock=at(80))
+    query, _ = live.deliver(play("u", "t", 5, 1))
+    assert (rows_of(live.output.read("team_refreshes")), state_rows(query)) == ([], 0)
+
+
 @pytest.mark.parametrize("batch_bytes", [10_000, 10**9])
 def test_real_time_totals_end_where_the_leaderboard_ends(spark, odd_tables, batch_bytes):
     with settings(spark, {REPLAY_BATCH_BYTES: batch_bytes}):
