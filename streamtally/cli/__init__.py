@@ -26,6 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Mistakes in its options or input end it with a short message."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     if command is batch.list_queries:

@@ -131,6 +131,7 @@ def run_live(
     every: timedelta | None = None,
     **options,
 ) -> None:
+    """Start a live job on the chosen source, passing on the options that it has parameters for."""
     source = Source(**_fields_of(Source, options))
     if source.replay and every:
         raise ValueError("a replay ends with its archive, so it takes no --every")

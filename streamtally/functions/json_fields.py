@@ -22,6 +22,7 @@ def parse_sealed(text: str) -> Column:
 
 
 def is_one_value(sealed: str, text: str) -> Column:
+    """Whether ``sealed``, made by ``parse_sealed``, shows ``text`` to be exactly one value."""
     return F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
 
 

@@ -21,6 +21,7 @@ def words(text: Column | str) -> Column:
 
 
 def first_word(text: Column | str) -> Column:
+    """The first word of a text, or null if it has none."""
     return F.regexp_substr(text, F.lit(WORD_PATTERN))
 
 
@@ -47,6 +48,7 @@ def utf16_length(text: Column | str) -> Column:
 
 
 def matches_whole(text: Column | str, pattern: str) -> Column:
+    """Whether the Java regular expression matches all of the text, not just a part."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 

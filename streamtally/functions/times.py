@@ -50,6 +50,7 @@ def parse_local_minute(text: str, zone: str = GAME_ZONE) -> datetime:
 
 
 def shift(time: Column | str, by: timedelta) -> Column:
+    """An instant moved by elapsed time; adding an interval would follow the session's calendar."""
     return F.timestamp_micros(F.unix_micros(time) + by // MICROSECOND)
 
 
@@ -82,6 +83,7 @@ def utc_day(time: Column | str) -> Column:
 
 
 def local_day(time: Column | str, zone: str = GAME_ZONE) -> Column:
+    """The date of an instant in ``zone``, where a day can last 23 or 25 hours."""
     return utc_day(F.from_utc_timestamp(time, zone))
 
 

@@ -24,6 +24,8 @@ _ROWS_IN_MEMORY = 256
 
 
 class Call(NamedTuple):
+    """How a call ended. A good one has a result, and a failed one its logs."""
+
     outcome: str
     exit_code: int | None = None
     result: bytes | None = None

@@ -65,10 +65,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that have no fault."""
     return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that have a ``reject_reason``."""
     return parsed.where(F.col("reject_reason").isNotNull())
 
 

@@ -21,6 +21,7 @@ from streamtally.session import parallelism, ship_with_tasks
 from streamtally.storage import Location
 from streamtally.workspace import new_folder
 
+# How long one call may take, by default.
 CALL_TIMEOUT = timedelta(seconds=3600)
 CALL_SCHEMA = "outcome string, exit_code int, result binary, output_log binary, error_log binary"
 
@@ -85,6 +86,7 @@ def result_lines(calls: DataFrame, *keep: str) -> DataFrame:
 
 
 def first_line(log: str) -> Column:
+    """The first line of a stored log as text, or null if it is empty."""
     return F.get(lines_of(decode_utf8(log)), 0)
 
 

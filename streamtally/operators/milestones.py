@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.numbers import truncating_div
 from streamtally.operators.ordered import with_preceding
 
+# The default distance between milestones, in points.
 MILESTONE_THRESHOLD = 5000
 
 

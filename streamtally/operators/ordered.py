@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from streamtally.session import parallelism
 
+# The sample grows with the cluster, within these bounds, and never with the data.
 MIN_CUTS = 256
 MAX_CUTS = 32_768
 _CUTS_PER_TASK = 8

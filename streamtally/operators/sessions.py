@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.times import MINUTE, elapsed, micros, shift, window_of_end, window_start
 from streamtally.operators.totals import Measures, combine
 
+# Defaults: the pause that ends a session, and the window that lengths are averaged over.
 SESSION_GAP = timedelta(minutes=5)
 SESSION_REPORT_WINDOW = timedelta(minutes=30)
 

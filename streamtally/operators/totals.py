@@ -13,6 +13,7 @@ from streamtally.session import parallelism
 from streamtally.workspace import materialize
 
 BROADCAST_ROWS = 100_000
+_MAX_SALTS = 2048
 # The key of a tumbling window, as added by ``in_windows``.
 WINDOW = ["window_start"]
 
@@ -56,7 +57,7 @@ def with_group_totals(
     totals are joined to every salt that occurs in it. ``derive`` can add columns to the table of
     totals first. Keys must not be null.
     """
-    salts = 1 << (2 * parallelism(rows.sparkSession)).bit_length()
+    salts = min(1 << (2 * parallelism(rows.sparkSession)).bit_length(), _MAX_SALTS)
     # A remainder could be null. Spark would filter one side for that, and then compute the input
     # twice instead of sharing its shuffle between the sides.
     salted = rows.withColumn("_salt", F.xxhash64(*member).bitwiseAND(salts - 1))

@@ -29,6 +29,7 @@ RESUMED_SCHEMA = (
 
 
 def with_log_line(records: DataFrame) -> DataFrame:
+    """Add the ``log_line`` ``received <key> <value>``."""
     parts = (F.lit("received"), null_as_word("record_key"), null_as_word("record_value"))
     return records.withColumn("log_line", F.concat_ws(" ", *parts))
 

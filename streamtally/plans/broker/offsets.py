@@ -64,7 +64,11 @@ def kafka_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kafka_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offset gaps, resent records and records out of time order, per partition."""
+    """Offset gaps, resent records and records out of time order, per partition.
+
+    A record is resent if an earlier one has its time, key and value, and out of order if an earlier
+    one has a later time.
+    """
     records = KAFKA_RECORDS.read(spark, data_dir)
     offset, time = F.col("offset_no"), F.col("record_time")
     in_order = with_preceding(

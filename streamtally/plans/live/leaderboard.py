@@ -33,7 +33,11 @@ def start_leaderboard(
     prefix: str = LEADERBOARD,
     timing: WindowTiming = WindowTiming(),
 ) -> list[StreamingQuery]:
-    """Keep the tables ``<prefix>_team``, ``<prefix>_user`` and ``<prefix>_rejects``."""
+    """Keep the tables ``<prefix>_team``, ``<prefix>_user`` and ``<prefix>_rejects``.
+
+    Team totals per window are emitted early, on time, and again after late events until the window
+    expires. User totals cover all time, and no event is too late for them.
+    """
     return [
         start_team_board(messages, output, f"{prefix}_team", timing),
         start_user_board(messages, output, f"{prefix}_user"),
@@ -78,6 +82,7 @@ def with_local_window(rows: DataFrame) -> DataFrame:
 
 
 def latest_user_totals(output: LiveOutput, name: str) -> DataFrame:
+    """Each user's total from the last micro-batch that appended one to the table ``name``."""
     rows = output.append_table(name, USER_SCHEMA).read_with_commits()
     return rows.groupBy("user").agg(F.max_by("total_score", COMMIT).alias("total_score"))
 

@@ -19,6 +19,7 @@ from streamtally.streaming.milestones import MILESTONE_STATE, advance_milestones
 from streamtally.streaming.output import LiveOutput, replay
 from streamtally.streaming.steps import Step, start_steps
 
+# The default window of totals that start anew, and the distance between their milestones.
 SPRINT = timedelta(minutes=5)
 SPRINT_THRESHOLD = 100
 LEADER_SCHEMA = "team string, total_score bigint, processing_time string, message_id bigint"

@@ -15,13 +15,17 @@ from streamtally.plans.events import game_events
 from streamtally.sources.tables import GAME_EVENTS
 from streamtally.streaming.windows import in_time
 
+# Allowed lateness to compare, in minutes.
 LATENESS_CHOICES = (0, 5, 10, 30, 60, 120, 360, 1440)
 
 
 def lateness_tradeoff(
     spark: SparkSession, data_dir: str, choices: Sequence[int] = LATENESS_CHOICES
 ) -> DataFrame:
-    """The events, points and hourly team results that each allowed lateness would lose."""
+    """The events, points and hourly team results that each allowed lateness would lose.
+
+    Waiting longer loses less but keeps more windows open. All choices are judged in one pass.
+    """
     dropped = {minutes: ~in_time("received_at", HOUR, minutes * MINUTE) for minutes in choices}
     score = F.col("score")
     results = (
@@ -47,7 +51,10 @@ def lateness_tradeoff(
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the delay from event to arrival, per hour of arrival."""
+    """Estimated percentiles of the delay from event to arrival, per hour of arrival.
+
+    They show the stream's health, and what allowed lateness it calls for.
+    """
     timed = GAME_EVENTS.read(spark, data_dir).where(F.col("event_time").isNotNull())
     delays = percentiles(elapsed("event_time", "received_at", MILLISECOND))
     return (

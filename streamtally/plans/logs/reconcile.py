@@ -33,7 +33,11 @@ def bag_diff(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
 
 
 def live_vs_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly team totals on which the live leaderboard and the log files disagree."""
+    """Hourly team totals on which the live leaderboard and the log files disagree.
+
+    The live side drops what is published two hours or more after its hour's end, and each side
+    loses or repeats some events of its own. A side without events is null.
+    """
     key = ["window_start", "team"]
     batch = team_totals(logged_events(spark, data_dir)).toDF(*key, "batch_total")
     messages = in_windows(accepted(parse_messages(GAME_MESSAGES.read(spark, data_dir))))

@@ -23,6 +23,7 @@ from streamtally.sources.tables import GAME_LOG_LINES
 from streamtally.sources.text_files import unpacked_lines
 from streamtally.workspace import new_folder
 
+# The default contest, in the game's zone; it lasts 25 hours because the clocks go back.
 CONTEST_START = "2024-11-02-16-10"
 CONTEST_STOP = "2024-11-03-16-10"
 

@@ -50,7 +50,10 @@ def team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each UTC day's new users who play on each later day."""
+    """The share of each UTC day's new users who play on each later day.
+
+    A user is new on the first day they have an event for. Days without play give no row.
+    """
     days = game_events(spark, data_dir).select("user_name", utc_day("event_time").alias("day"))
     # Both windows hold one row per calendar day.
     active = (

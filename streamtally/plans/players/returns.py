@@ -21,6 +21,7 @@ from streamtally.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+# Defaults: when the prediction is made, and how far ahead it looks.
 CUT_OFF = datetime(2024, 11, 4, tzinfo=timezone.utc)
 HORIZON = timedelta(hours=48)
 FEATURES = ["days_away", "log_hours_away", "recent_hours", "recent_days"]

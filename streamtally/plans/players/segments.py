@@ -18,6 +18,7 @@ MEASURES = ["session_count", "events_per_session", "mean_minutes"]
 
 
 def engagement(events: DataFrame) -> DataFrame:
+    """Each user's number of sessions, and their mean events and whole minutes."""
     return (
         sessions(events, ["user_name"])
         .groupBy("user_name")

@@ -15,11 +15,16 @@ from streamtally.operators.totals import WINDOW, combine
 from streamtally.plans.events import game_events
 from streamtally.workspace import materialize
 
+# Session gaps to compare, in minutes.
 GAP_CHOICES = (1, 5, 15, 30, 60)
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions over all teams, with their bounds, length, events and score."""
+    """Each user's sessions over all teams, with their bounds, length, events and score.
+
+    A session goes on while events are less than five minutes apart, and ends five minutes after its
+    last, so a lone event lasts five minutes.
+    """
     events = game_events(spark, data_dir).withColumnRenamed("score", "total_score")
     return sessions(events, ["user_name"], measures={"total_score": F.sum}).select(
         "user_name",
@@ -69,7 +74,10 @@ def session_gap_sweep(
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of session seconds, per UTC day on which sessions start."""
+    """Estimated percentiles of session seconds, per UTC day on which sessions start.
+
+    The mean hides how short most sessions are and how long a few.
+    """
     return (
         sessions(game_events(spark, data_dir), ["user_name"])
         .groupBy(utc_day("session_start").alias("play_day"))

@@ -16,7 +16,11 @@ SUSPICION_DAMPING = 0.85
 
 
 def team_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's network: all teams linked to it through shared users, over any chain."""
+    """Each team's network: all teams linked to it through shared users, over any chain.
+
+    Robots hop between teams, so a ring of them shows as one network. A network is named after its
+    first team, and events without a user or team name are left out.
+    """
     named = (F.col("user_name") != "") & (F.col("team_name") != "")
     events = GAME_EVENTS.read(spark, data_dir).where(named)
     memberships = materialize(events.select("user_name", "team_name").distinct())
@@ -31,7 +35,11 @@ def team_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robot_suspicion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much suspicion reaches each user from known robots, by way of shared teams."""
+    """How much suspicion reaches each user from known robots, by way of shared teams.
+
+    Known robots share a suspicion of 1, which flows to teams and back to users in proportion to
+    their events, ten times over. The result orders the moderators' queue.
+    """
     played = game_events(spark, data_dir).groupBy("user_name", "team_name").count()
     labels = USER_LABELS.read(spark, data_dir)
     known_robot = F.coalesce("is_robot", F.lit(False)).alias("known_robot")

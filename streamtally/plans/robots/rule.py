@@ -26,6 +26,7 @@ from streamtally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Weights to compare, in percent of the mean.
 WEIGHT_PERCENTS = (150, 200, 250, 300, 400, 600)
 
 
@@ -42,7 +43,11 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suspected robots of each hour, with the mean they were measured against."""
+    """The suspected robots of each hour, with the mean they were measured against.
+
+    Robots score far more than people do. A user is suspected in an hour if their total over all
+    teams is strictly above 2.5 times the mean of that hour's user totals, their own included.
+    """
     flagged = materialize(find_outliers(hourly_user_totals(spark, data_dir), WINDOW, "user_name"))
     log.info("flagged %d users, counting each once per hour", flagged.count())
     return flagged
@@ -56,12 +61,18 @@ def outlier_users_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterated_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users flagged when each hour's test is repeated without those already flagged."""
+    """The users flagged when each hour's test is repeated without those already flagged.
+
+    A big robot lifts the mean and so hides smaller ones; repeating the test uncovers them.
+    """
     return peel_outliers(hourly_user_totals(spark, data_dir), "user_name")
 
 
 def click_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with far more events in an hour than others, and whether the score rule has them."""
+    """Users with far more events in an hour than others, and whether the score rule has them.
+
+    A robot that plays fast for few points slips past a rule that looks only at scores.
+    """
     totals = tally(in_windows(game_events(spark, data_dir)), *WINDOW, "user_name")
     sums = {
         "all_users": F.lit(1),
@@ -84,7 +95,10 @@ def click_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the users and points that the rule removes, and the winner before and after."""
+    """Per hour, the users and points that the rule removes, and the winner before and after.
+
+    This shows whether removing robots matters. Tied teams are ordered by name.
+    """
     flagged, score = F.col("is_flagged"), F.col("total_score")
     judged = with_verdict(hourly_shares(spark, data_dir), WINDOW, "user_name", "team_name")
     teams = judged.groupBy(*WINDOW, "team_name").agg(
@@ -106,7 +120,10 @@ def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users flagged in two hours or more, with their longest run and the teams they helped."""
+    """Users flagged in two hours or more, with their longest run and the teams they helped.
+
+    One flag may be a lucky hour; these are the users worth a moderator's time.
+    """
     flagged = F.col("is_flagged")
     judged = materialize(
         with_verdict(hourly_shares(spark, data_dir), WINDOW, "user_name", "team_name")
@@ -135,7 +152,10 @@ def repeat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_weight_sweep(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = WEIGHT_PERCENTS
 ) -> DataFrame:
-    """How the rule does against the moderators' verdicts, for several weights."""
+    """How the rule does against the moderators' verdicts, for several weights.
+
+    A user counts as suspected if flagged in any hour. Undecided verdicts count for neither side.
+    """
     totals = with_population(hourly_user_totals(spark, data_dir), WINDOW, "user_name")
     ever = (F.bool_or(is_outlier(Fraction(p, 100))).alias(f"at_{p}") for p in percents)
     users = totals.groupBy("user_name").agg(*ever)

@@ -16,7 +16,10 @@ TOP_SCORERS = 3
 
 
 def hourly_team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best ranks of every hour, ties included, with each team's rank an hour before."""
+    """The ten best ranks of every hour, ties included, with each team's rank an hour before.
+
+    The earlier rank is among all teams, and null if the team did not play in that hour.
+    """
     totals = sum_scores(in_windows(game_events(spark, data_dir)), "window_start", "team_name")
     placed = with_standing(materialize(totals), ["window_start"], "team_name", "total_score")
     rank = F.col("ahead") + 1

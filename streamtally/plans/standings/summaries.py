@@ -16,7 +16,10 @@ from streamtally.workspace import new_folder
 
 
 def score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, scores and distinct users by local day and team, with subtotals and a grand total."""
+    """Events, scores and distinct users by local day and team, with subtotals and a grand total.
+
+    ``grain`` says what a row is grouped by. Events and scores add up across grains; users do not.
+    """
     day, team = "local_day", "team_name"
     events = game_events(spark, data_dir).withColumn(day, local_day("event_time"))
     shares = tally(events, day, team, "user_name")
@@ -67,7 +70,11 @@ def rolling_users(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 
 def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that took each team past a multiple of 5000, in order of event time."""
+    """The events that took each team past a multiple of 5000, in order of event time.
+
+    The live job goes by arrival; this replay of history tells who really scored the deciding
+    points. Events at one instant are taken by id.
+    """
     order = [F.unix_micros("event_time"), F.col("event_id")]
     return crossings(game_events(spark, data_dir), ["team_name"], order).select(
         "event_id", "team_name", "user_name", "event_time", "total_score"

@@ -20,6 +20,7 @@ from streamtally.streaming.output import LiveOutput, replay
 from streamtally.streaming.windows import in_open_windows, watermarked, with_deadline
 from streamtally.workspace import cached
 
+# Defaults: the window length, and the count and the growth from which a word is trending.
 MESSAGE_WINDOW = timedelta(minutes=5)
 TREND_MINIMUM = 5
 TREND_FACTOR = 3

@@ -19,7 +19,10 @@ KEYWORDS = 10
 
 
 def line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank lines and line lengths per file, and under a null file name for all files."""
+    """Blank lines and line lengths per file, and under a null file name for all files.
+
+    Lengths are in UTF-16 units. The profile shows up empty, cut or unwrapped files.
+    """
     statistics = [value.alias(name) for name, value in line_statistics().items()]
     files = TEXT_LINES.read(spark, data_dir).groupBy("file_name").agg(*statistics)
     overall = files.agg(
@@ -45,7 +48,10 @@ def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that best set each file apart, weighted by TF-IDF."""
+    """The ten words that best set each file apart, weighted by TF-IDF.
+
+    A word's weight is its count in the file times ``ln(files / files that hold it)``.
+    """
     lines = TEXT_LINES.read_spread(spark, data_dir)
     all_files = lines.agg(F.count_distinct("file_name")).first()[0]
     # Always 1, but reading the count lets both sides of the join share one pass over the text.

@@ -32,6 +32,7 @@ from streamtally.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+# Defaults: the words to keep, the window length, and where the query's random hour begins.
 FILTER_PATTERN = "Flourish|stomach"
 COUNT_WINDOW = timedelta(minutes=10)
 SPREAD_START = datetime(2024, 11, 1, tzinfo=timezone.utc)

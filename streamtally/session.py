@@ -8,6 +8,8 @@ from collections.abc import Callable, Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     name: str = "streamtally", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,10 +29,19 @@ def build_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the chosen shuffle width, or else the cores."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    """How many tasks to spread work over: the chosen shuffle width, or else the cores.
+
+    A cluster may still be growing, so there it is never less than Spark's default width.
+    """
+    if chosen := spark.conf.get(SHUFFLE_WIDTH, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_WIDTH)))
 
 
 def ship_with_tasks(function: Callable) -> Callable:

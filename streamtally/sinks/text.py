@@ -49,6 +49,7 @@ def shard_by_window(lines: DataFrame, size: timedelta, shards: int | None) -> Da
 
 
 def read_output_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Read text output back as rows of ``output_line``."""
     return spark.read.text(output).select(F.col("value").alias("output_line"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import truncating_div
 from streamtally.functions.times import epoch_millis
+from streamtally.session import parallelism
 from streamtally.sources.streams import CLOCK, follow_folder
 from streamtally.sources.tables import InputTable
 from streamtally.storage import Location, draft_beside
@@ -18,7 +19,7 @@ from streamtally.storage import Location, draft_beside
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 # Session setting: how many bytes of an archive make one micro-batch of its replay.
 REPLAY_BATCH_BYTES = "spark.streamtally.replay.batchBytes"
-_BYTES_PER_CORE = 32 * 1024 * 1024
+_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def archive_parts(
@@ -30,8 +31,8 @@ def archive_parts(
     the end of time, which closes every window. An archive of one part is read where it lies. A
     larger one is first sorted into ``folder``, from where an interrupted replay can go on.
     """
-    cores = spark.sparkContext.defaultParallelism
-    part_bytes = int(spark.conf.get(REPLAY_BATCH_BYTES, None) or _BYTES_PER_CORE * cores)
+    tasks = parallelism(spark)
+    part_bytes = int(spark.conf.get(REPLAY_BATCH_BYTES, None) or _BYTES_PER_TASK * tasks)
     archive = Location(spark, table.path(data_dir))
     count = math.ceil(archive.size() / part_bytes)
     parts, finished = Location(spark, f"{folder}/parts"), Location(spark, f"{folder}/finished")
@@ -46,7 +47,7 @@ def archive_parts(
     own_copy = None
     if not parts.exists():
         with draft_beside(parts) as own_copy:
-            _write_in_order(table.read(spark, data_dir), table, str(own_copy), count, cores)
+            _write_in_order(table.read(spark, data_dir), table, str(own_copy), count, tasks)
             own_copy.rename(parts)
     yield from _release(spark, table, parts)
     finished.write_bytes(b"")

@@ -21,6 +21,7 @@ from streamtally.sinks.tables import KeyedTable
 from streamtally.streaming.steps import Progress, Step
 from streamtally.streaming.windows import ALLOWED_LATENESS, NO_LATENESS
 
+# Default waits between new data and an early, a late and an all-time total.
 EARLY_DELAY = timedelta(minutes=5)
 LATE_DELAY = timedelta(minutes=10)
 REFRESH_DELAY = timedelta(minutes=10)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtally.functions.times import MILLISECOND
-from streamtally.session import parallelism
+from streamtally.session import SHUFFLE_WIDTH, parallelism
 from streamtally.sinks.tables import (
     AppendTable,
     KeyedTable,
@@ -101,7 +101,7 @@ class LiveOutput:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every // MILLISECOND} milliseconds")
-        width = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        width = {SHUFFLE_WIDTH: str(parallelism(self.spark))}
         with _defaults(self.spark, {**_STREAM_DEFAULTS, **width, **settings}):
             return writer.option("checkpointLocation", self.path(f"_checkpoints/{name}")).start()
 

@@ -16,6 +16,7 @@ from streamtally.functions.times import shift
 from streamtally.operators.totals import in_windows
 from streamtally.sources.streams import CLOCK
 
+# How long after its end a window takes late events, by default.
 ALLOWED_LATENESS = timedelta(minutes=120)
 NO_LATENESS = timedelta(0)
 

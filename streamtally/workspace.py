@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally.session import is_single_machine
 from streamtally.storage import Draft, Location
 
 _SCOPE_FOLDER = "spark.streamtally.scopeFolder"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="streamtally-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import datetime, time, timezone
+from datetime import datetime, time, timedelta, timezone
+from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -21,6 +22,7 @@ from streamtally.sources.tables import TEXT_LINES, USER_LABELS
 from tests.compare import assert_same_table, exact_rows
 from tests.rows import play, rows_of, settings, write_events, write_table
 
+DAY = 24 * 60
 HELD_OUT = (
     "SELECT user_name, is_robot FROM user_labels "
     "WHERE is_robot IS NOT NULL AND labelled_at >= TIMESTAMPTZ '2024-11-10 00:00:00+00'"
@@ -44,6 +46,36 @@ def test_the_robot_model_ranks_held_out_users(spark, large_tables, tmp_path):
     assert scored.count() == events.select("user_name").distinct().count()
 
 
+@pytest.fixture
+def planted_robots(tmp_path) -> str:
+    """Even-numbered users tick like clockwork; only the first half of the verdicts may be used."""
+    random = Random(8)
+    plays = [play(None, "t", 1, 0), play("", "", -(2**31), 0), play("0", "t", 1, 0, received=900)]
+    for user in range(40):
+        pauses = [random.expovariate(1) if user % 2 else 0.1 for _ in range(30)]
+        plays += [play(str(user), "t", 9, minute) for minute in accumulate(pauses)]
+    held_out = classifier.HOLD_OUT_FROM
+    verdicts = [(str(n), n % 2 == 0, held_out + timedelta(hours=n - 20)) for n in range(40)]
+    verdicts += [("", None, held_out), ("absent", True, held_out)]
+    write_table(tmp_path, USER_LABELS, verdicts)
+    return write_events(tmp_path, plays)
+
+
+def test_planted_robots_are_told_from_humans(spark, planted_robots):
+    nameless, *users = rows_of(classifier.robot_classifier(spark, planted_robots))
+    assert nameless[:2] == ("", "none") and len(users) == 40
+    for user, use, chance in users:
+        assert use == ("train" if int(user) < 20 else "test")
+        assert (chance > 0.5) == (int(user) % 2 == 0)
+
+
+def test_planted_robots_are_told_from_humans_by_one_hour(spark, planted_robots):
+    nameless, *hours = rows_of(classifier.live_robot_scores(spark, planted_robots))
+    assert nameless[1:3] == ("", 1) and len(hours) == 40
+    for _, user, events, chance in hours:
+        assert (events, chance > 0.5) == (30, int(user) % 2 == 0)
+
+
 def test_held_out_verdicts_do_not_move_any_probability(spark, odd_tables, tmp_path):
     labels = USER_LABELS.read(spark, odd_tables)
     is_held_out = F.col("labelled_at") >= classifier.HOLD_OUT_FROM
@@ -117,6 +149,15 @@ def test_returns_are_predicted(spark, large_tables):
     assert roc_area([(fact[3], row[3]) for fact, row in zip(facts, predicted)]) >= 0.75
 
 
+def test_daily_players_are_expected_back_and_lapsed_ones_are_not(spark, tmp_path):
+    plays = [play(f"daily{n}", "t", 1, DAY * day + n) for n in range(9) for day in range(-4, 3)]
+    plays += [play(f"lapsed{n}", "t", 1, -4 * DAY + n) for n in range(9)]
+    plays += [play("at the cut-off", "t", 1, 0, received=DAY), play("daily0", None, 1, 5)]
+    predicted = returns.return_prediction(spark, write_events(tmp_path, plays))
+    verdicts = {(user[:-1], events, chance > 0.5) for user, events, _, chance in rows_of(predicted)}
+    assert verdicts == {("daily", 5, True), ("lapsed", 1, False)}
+
+
 def test_the_future_does_not_move_any_return_probability(spark, odd_tables, tmp_path):
     past = game_events(spark, odd_tables).where(F.col("received_at") < returns.CUT_OFF)
     blind, _ = returns.run_return_prediction(past, f"{tmp_path}/model")
@@ -139,6 +180,13 @@ def test_the_forecast_beats_repeating_the_last_day(spark, large_tables):
     assert report == pytest.approx({"forecast_error": error, "repeat_last_day_error": naive})
 
 
+def test_a_steady_team_is_forecast_to_stay_steady(spark, tmp_path):
+    days = {"steady": [*range(-3, 2)] * 7, "": [-9000], "too new": [2]}
+    plays = [play("u", team, 1, DAY * day) for team in days for day in days[team]]
+    teams = forecast.team_activity_forecast(spark, write_events(tmp_path, plays))
+    assert rows_of(teams) == [("", 0, pytest.approx(0)), ("steady", 7, pytest.approx(7))]
+
+
 def test_the_forecast_day_does_not_move_its_forecast(spark, small_tables):
     start = datetime.combine(forecast.FORECAST_DAY, time(), timezone.utc)
     past = game_events(spark, small_tables).where(F.col("received_at") < start)
