@@ -15,7 +15,7 @@ from streamtally.operators.learning import Judged
 from streamtally.plans.catalog import all_queries
 from streamtally.plans.loads import compaction, session_table, team_totals, user_totals
 from streamtally.plans.logs import backfills, ingest, reconcile, scores
-from streamtally.plans.players import returns, segments
+from streamtally.plans.players import forecast, returns, segments
 from streamtally.plans.programs import calls
 from streamtally.plans.robots import classifier
 from streamtally.plans.text import topics, word_counts
@@ -24,15 +24,18 @@ from streamtally.sources.tables import InputTable
 
 # Jobs of (spark, input path, output path), with their further options.
 FILE_JOBS = {
-    "word-count": (word_counts.run_word_count, "--shards"),
+    "word-count": (word_counts.run_word_count, "[--shards]"),
     "windowed-word-count": (
         word_counts.run_windowed_word_count,
-        "--window --from-ms --until-ms --shards",
+        "[--window] [--from-ms] [--until-ms] [--shards]",
     ),
-    "user-scores": (scores.run_user_scores, "--shards"),
-    "hourly-team-scores": (scores.run_hourly_team_scores, "--window --start --stop --shards"),
-    "clean-team-scores": (backfills.run_clean_team_scores, "--window --weight"),
-    "mean-session-length": (backfills.run_mean_session_length, "--gap --window"),
+    "user-scores": (scores.run_user_scores, "[--shards]"),
+    "hourly-team-scores": (
+        scores.run_hourly_team_scores,
+        "[--window] [--start] [--stop] [--shards]",
+    ),
+    "clean-team-scores": (backfills.run_clean_team_scores, "[--window] [--weight]"),
+    "mean-session-length": (backfills.run_mean_session_length, "[--gap] [--window]"),
     "merge-user-scores": (user_totals.run_merge_user_scores, ""),
 }
 # Jobs of (rows, output path), with the table that their input is laid out like.
@@ -40,51 +43,55 @@ TABLE_JOBS = {
     "ingest-events": (ingest.run_ingest_events, tables.GAME_LOG_LINES, "--load"),
     "daily-totals": (team_totals.run_daily_totals, tables.GAME_EVENTS, ""),
     "restate": (team_totals.run_restatement, tables.GAME_EVENTS, ""),
-    "merge-sessions": (session_table.run_merge_sessions, tables.GAME_EVENTS, "--gap"),
+    "merge-sessions": (session_table.run_merge_sessions, tables.GAME_EVENTS, "[--gap]"),
     "compact-log": (compaction.run_compaction, tables.TEAM_SCORE_LOG, ""),
 }
-# Jobs that learn from rows and save a model, with the further options they require.
+# Jobs that learn from rows and save a model.
 MODEL_JOBS = {
-    "classify-robots": (classifier.run_robot_classifier, tables.GAME_EVENTS, "--labels"),
-    "train-robot-scores": (classifier.train_window_model, tables.GAME_EVENTS, "--labels"),
-    "segment-players": (segments.run_segmentation, tables.GAME_EVENTS, ""),
-    "predict-returns": (returns.run_return_prediction, tables.GAME_EVENTS, "--cut-off"),
-    "learn-topics": (topics.run_topic_model, tables.TEXT_LINES, "--topics"),
+    "classify-robots": (classifier.run_robot_classifier, tables.GAME_EVENTS, "--labels [--output]"),
+    "train-robot-scores": (
+        classifier.train_window_model,
+        tables.GAME_EVENTS,
+        "--labels [--window]",
+    ),
+    "segment-players": (segments.run_segmentation, tables.GAME_EVENTS, "[--output]"),
+    "predict-returns": (returns.run_return_prediction, tables.GAME_EVENTS, "--cut-off [--output]"),
+    "learn-topics": (topics.run_topic_model, tables.TEXT_LINES, "[--topics] [--output]"),
+}
+# Queries that take options of their own.
+REPORTS = {
+    "bag-diff": (reconcile.bag_diff, "[--strict]"),
+    "team-scores-in-range": (scores.team_scores_in_range, "[--start] [--stop]"),
+    "forecast": (forecast.team_activity_forecast, "--day"),
 }
-_IN_AND_OUT = ("--input", "--output")
 
 
 def add_commands(commands: argparse._SubParsersAction) -> None:
     add = partial(add_command, commands)
-    add("list", list_queries, list_queries)
-    query = add("query", run_query, run_query, ["--data"], ["--output"])
+    add("list", list_queries, list_queries, "")
+    query = add("query", run_query, run_query, "--data [--output]")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
-    for name, (job, options) in FILE_JOBS.items():
-        add(name, partial(run_on_files, job), job, _IN_AND_OUT, options.split())
-    for name, (job, table, options) in TABLE_JOBS.items():
-        add(name, partial(run_on_table, job, table), job, _IN_AND_OUT, options.split())
-    for name, report, options in (
-        ("bag-diff", reconcile.bag_diff, "--strict --output"),
-        ("team-scores-in-range", scores.team_scores_in_range, "--start --stop --output"),
-    ):
-        add(name, partial(run_report, report), report, ["--data"], options.split())
+    for name, (job, usage) in FILE_JOBS.items():
+        add(name, partial(run_on_files, job), job, f"--input --output {usage}")
+    for name, (job, table, usage) in TABLE_JOBS.items():
+        add(name, partial(run_on_table, job, table), job, f"--input --output {usage}")
+    for name, (job, table, usage) in MODEL_JOBS.items():
+        add(name, partial(run_with_model, job, table), job, f"--input --model {usage}")
+    for name, (report, usage) in REPORTS.items():
+        add(name, partial(run_report, report), report, f"--data [--output] {usage}")
     add(
         "filtered-word-count",
         filter_words,
         word_counts.run_filtered_word_count,
-        ["--input"],
-        ["--pattern", "--expect", "--output"],
+        "--input [--pattern] [--expect] [--output]",
     )
     add(
         "external-chain",
         chain_programs,
         calls.run_external_chain,
-        ["--output"],
-        "--input --row --program-folder --programs --concurrency --timeout --strict".split(),
+        "--output [--input] [--row] [--program-folder] [--programs] [--concurrency] [--timeout] "
+        "[--strict]",
     )
-    for name, (job, table, more) in MODEL_JOBS.items():
-        required = ["--input", "--model", *more.split()]
-        add(name, partial(run_with_model, job, table), job, required, ["--output"])
 
 
 def list_queries() -> None:

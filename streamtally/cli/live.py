@@ -32,50 +32,54 @@ from streamtally.sources.tables import InputTable
 from streamtally.streaming.firings import WindowTiming
 from streamtally.streaming.output import LiveOutput, await_all, replay_into
 
-_TIMING = "--window --lateness --early-delay --late-delay"
-_KAFKA = ("--servers", "--topic", "--group", "--offset-reset")
+_TIMING = "[--window] [--lateness] [--early-delay] [--late-delay]"
+_KAFKA = "--servers --topic --group --offset-reset"
 
 # The live jobs with their options, by the kind of stream they read.
 LIVE_JOBS = {
     tables.TEXT_MESSAGES: {
-        "streaming-word-count": (live_words.start_streaming_word_count, "--window --shards"),
-        "trending-words": (live_words.start_trending_words, "--window"),
+        "streaming-word-count": (live_words.start_streaming_word_count, "[--window] [--shards]"),
+        "trending-words": (live_words.start_trending_words, "[--window]"),
         "frequent-words": (live_words.start_frequent_words, ""),
     },
     tables.GAME_MESSAGES: {
         "ingest-messages": (messages.start_message_ingest, ""),
-        "leaderboard": (leaderboard.start_leaderboard, f"--prefix {_TIMING}"),
+        "leaderboard": (leaderboard.start_leaderboard, f"[--prefix] {_TIMING}"),
         "game-stats": (
             game_stats.start_game_stats,
-            "--prefix --window --gap --session-window --weight",
+            "[--prefix] [--window] [--gap] [--session-window] [--weight]",
+        ),
+        "team-milestones": (milestones.start_team_milestones, "[--prefix] [--threshold]"),
+        "deduplicated-scores": (
+            closing_windows.start_deduplicated_scores,
+            "[--window] [--lateness]",
         ),
-        "team-milestones": (milestones.start_team_milestones, "--prefix --threshold"),
-        "deduplicated-scores": (closing_windows.start_deduplicated_scores, "--window --lateness"),
         "wall-clock-scores": (firing_logs.start_wall_clock_scores, _TIMING),
     },
     tables.GAME_EVENTS: {
         "team-firings": (firing_logs.start_team_firings, _TIMING),
-        "user-firings": (firing_logs.start_user_firings, "--delay"),
-        "windowed-milestones": (milestones.start_windowed_milestones, "--window --threshold"),
-        "hourly-totals": (serving.start_hourly_totals, "--window --lateness"),
-        "top-users": (serving.start_top_users, "--count"),
+        "user-firings": (firing_logs.start_user_firings, "[--delay]"),
+        "windowed-milestones": (milestones.start_windowed_milestones, "[--window] [--threshold]"),
+        "hourly-totals": (serving.start_hourly_totals, "[--window] [--lateness]"),
+        "top-users": (serving.start_top_users, "[--count]"),
         "banned-user-filter": (serving.start_banned_user_filter, "--labels"),
-        "corrected-totals": (corrections.start_corrected_totals, "--window --lateness --weight"),
-        "sliding-scores": (closing_windows.start_sliding_scores, "--window --slide"),
-        "idle-alerts": (closing_windows.start_idle_alerts, "--idle-after"),
-        "active-users": (closing_windows.start_active_users, "--window --lateness"),
-        "robot-scores": (classifier.start_robot_scores, "--model --window"),
+        "corrected-totals": (
+            corrections.start_corrected_totals,
+            "[--window] [--lateness] [--weight]",
+        ),
+        "sliding-scores": (closing_windows.start_sliding_scores, "[--window] [--slide]"),
+        "idle-alerts": (closing_windows.start_idle_alerts, "[--idle-after]"),
+        "active-users": (closing_windows.start_active_users, "[--window] [--lateness]"),
+        "robot-scores": (classifier.start_robot_scores, "--model [--window]"),
     },
     tables.KAFKA_RECORDS: {
-        "kafka-tap": (consumers.start_tap, " ".join(_KAFKA)),
+        "kafka-tap": (consumers.start_tap, _KAFKA),
         "kafka-resume": (consumers.start_takeover, "--topic --group --offset-reset --commits"),
         "kafka-latest": (topic_tables.start_latest_by_key, "--topic"),
         "kafka-json": (topic_tables.start_json_loader, "--topic"),
         "kafka-word-count": (topic_tables.start_topic_word_count, "--topic"),
     },
 }
-# Options that must be given to a job that lists them.
-_REQUIRED = (*_KAFKA, "--labels", "--commits", "--model")
 _TABLE_OPTIONS = {"labels": tables.USER_LABELS, "commits": tables.OFFSET_COMMITS}
 
 
@@ -116,11 +120,11 @@ def add_commands(commands: argparse._SubParsersAction) -> None:
     for table, jobs in LIVE_JOBS.items():
         sources = ["--follow", "--replay", "--every"]
         sources += ["--disorder"] if table.arrival_time else []
-        sources += [] if table is tables.GAME_EVENTS else _KAFKA
-        for name, (job, options) in jobs.items():
-            required = ["--output", *(flag for flag in options.split() if flag in _REQUIRED)]
+        sources += [] if table is tables.GAME_EVENTS else _KAFKA.split()
+        source_usage = " ".join(f"[{flag}]" for flag in sources)
+        for name, (job, usage) in jobs.items():
             run = partial(run_live, job, table)
-            add_command(commands, name, run, job, required, [*options.split(), *sources])
+            add_command(commands, name, run, job, f"--output {usage} {source_usage}")
 
 
 def run_live(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import is_dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from streamtally.functions.times import EPOCH, MILLISECOND
 from streamtally.sources.kafka import OFFSET_RESETS
@@ -67,6 +67,7 @@ OPTIONS = {
     "--commits": _option("commits", str, "PATH", "table of committed offsets"),
     "--model": _option("model_path", str, "FOLDER", "where the model is saved"),
     "--cut-off": _option("cut_off", utc_time, "ISO_TIME", "predict from this UTC time on"),
+    "--day": _option("day", date.fromisoformat, "YYYY-MM-DD", "the UTC day to forecast"),
     "--topics": _option("topics", int, "N", "number of themes"),
     "--row": _option("rows", pair, "KEY=VALUE", "a literal input row", action="append"),
     "--program-folder": _option("program_folder", str, "FOLDER", "where the programs lie"),
@@ -94,21 +95,19 @@ def _description(function: Callable) -> str:
 
 
 def add_command(
-    commands: argparse._SubParsersAction,
-    name: str,
-    run: Callable,
-    job: Callable,
-    required: Sequence[str] = (),
-    optional: Sequence[str] = (),
+    commands: argparse._SubParsersAction, name: str, run: Callable, job: Callable, usage: str
 ) -> argparse.ArgumentParser:
-    """Add a command that is described by ``job``, and calls ``run`` with a session and options."""
+    """Add a command that is described by ``job``, and calls ``run`` with a session and options.
+
+    ``usage`` lists the flags, the optional ones in brackets.
+    """
     parser = commands.add_parser(
         name, help=summary(job), description=_description(job), argument_default=argparse.SUPPRESS
     )
     parser.set_defaults(command=run)
     defaults = _defaults_of(job)
-    for flag in dict.fromkeys([*required, *optional]):
-        option = parser.add_argument(flag, required=flag in required, **OPTIONS[flag])
+    for flag in dict.fromkeys(word.strip("[]") for word in usage.split()):
+        option = parser.add_argument(flag, required=flag in usage.split(), **OPTIONS[flag])
         if option.dest in defaults and not option.required:
             default = defaults[option.dest]
             shown = f"{default / option.type(1):g}" if isinstance(default, timedelta) else default

@@ -27,8 +27,7 @@ def first_word(text: Column | str) -> Column:
 
 def decode_utf8(content: Column | str) -> Column:
     """Bytes as text, with U+FFFD in place of each ill-formed sequence."""
-    content = F.col(content) if isinstance(content, str) else content
-    return F.make_valid_utf8(content.cast("string"))
+    return F.make_valid_utf8(_as_text(content))
 
 
 def trim_padding(text: Column) -> Column:
@@ -65,16 +64,16 @@ def on_one_line(text: Column | str) -> Column:
     return text
 
 
-def null_as_word(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit("null"))
+def null_as_word(value: Column | str) -> Column:
+    """Any value as text, with the word ``null`` for none."""
+    return F.coalesce(_as_text(value), F.lit("null"))
 
 
 def labelled_fields(fields: Mapping[str, Column]) -> Column:
     """A record as one line: ``name: value, name: value``."""
-    return F.concat_ws(
-        ", ",
-        *(
-            F.concat(F.lit(f"{name}: "), null_as_word(value.cast("string")))
-            for name, value in fields.items()
-        ),
-    )
+    parts = (F.concat(F.lit(f"{name}: "), null_as_word(value)) for name, value in fields.items())
+    return F.concat_ws(", ", *parts)
+
+
+def _as_text(value: Column | str) -> Column:
+    return (F.col(value) if isinstance(value, str) else value).cast("string")

@@ -16,7 +16,7 @@ from subprocess import DEVNULL, PIPE, Popen, TimeoutExpired
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 
 # The most that a call's arguments may hold together, in UTF-16 code units.
 MAX_ARGUMENT_UNITS = 131_072
@@ -37,15 +37,17 @@ _CALL_TYPES = (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
 
 
 def call_for_rows(
-    program: str, timeout: float, concurrency: int, batches: Iterable[pa.RecordBatch]
+    program: Broadcast, timeout: float, concurrency: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``_arguments`` by the fields of its ``Call``."""
-    executable = SparkFiles.get(program)
-    # A result file lasts only for its call, in the executor's own working folder. All that is
-    # kept of it goes back to Spark as a row.
-    results = tempfile.TemporaryDirectory(prefix="results-", dir=os.path.dirname(executable))
-    with results as folder, ThreadPoolExecutor(concurrency) as pool:
-        run = partial(call, executable, folder=folder, timeout=timeout)
+    # The program and its result files last only for the task, in the executor's working folder.
+    # All that is kept of a call goes back to Spark as a row.
+    work = tempfile.TemporaryDirectory(prefix="calls-", dir=SparkFiles.getRootDirectory())
+    with work as folder, ThreadPoolExecutor(concurrency) as pool:
+        executable = Path(folder, "program")
+        executable.write_bytes(program.value)
+        executable.chmod(0o700)
+        run = partial(call, str(executable), folder=folder, timeout=timeout)
         for batch in batches:
             for offset in range(0, batch.num_rows, _ROWS_IN_MEMORY):
                 rows = batch.slice(offset, _ROWS_IN_MEMORY)

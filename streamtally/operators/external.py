@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,10 +20,10 @@ from streamtally.functions.text import decode_utf8, lines_of, null_as_word
 from streamtally.operators.child_process import call_for_rows
 from streamtally.session import parallelism, ship_with_tasks
 from streamtally.storage import Location
-from streamtally.workspace import new_folder
 
 # How long one call may take, by default.
 CALL_TIMEOUT = timedelta(seconds=3600)
+MAX_PROGRAM_BYTES = 256 * 1024 * 1024
 CALL_SCHEMA = "outcome string, exit_code int, result binary, output_log binary, error_log binary"
 
 
@@ -42,18 +43,18 @@ class Program:
         if self.timeout <= timedelta(0) or self.concurrency < 1:
             raise ValueError("the timeout and the concurrency must be positive")
 
-    def ship(self, spark: SparkSession) -> str:
-        """Send the program to all executors, present and future, and return its name there.
+    def ship(self, spark: SparkSession) -> Broadcast:
+        """Send the program's bytes to the executors that will run it.
 
-        Spark keeps shipped files by bare name, so a copy with a name of its own is sent.
+        A file added to the application would be fetched by every later executor, for any job, and
+        would clash with other programs of its name.
         """
-        original = Location(spark, self.path)
-        if not original.exists():
+        file = Location(spark, self.path)
+        if not file.exists():
             raise FileNotFoundError(f"there is no program {self.path}")
-        copy = Location(spark, new_folder(spark, "program"))
-        copy.write_bytes(original.read_bytes())
-        spark.sparkContext.addFile(copy.uri)
-        return copy.name
+        if file.size() > MAX_PROGRAM_BYTES:
+            raise ValueError(f"{self.path} is too large to ship; install it and ship a launcher")
+        return spark.sparkContext.broadcast(file.read_bytes())
 
 
 def call_program(rows: DataFrame, program: Program, arguments: Sequence[Column | str]) -> DataFrame:
@@ -74,7 +75,7 @@ def call_program(rows: DataFrame, program: Program, arguments: Sequence[Column |
     # A call costs far more than its row's bytes suggest, so rows are dealt out evenly.
     return (
         rows.repartition(parallelism(spark))
-        .withColumn("_arguments", F.array(*map(null_as_word, arguments)).cast("array<string>"))
+        .withColumn("_arguments", F.array(*map(null_as_word, arguments)))
         .mapInArrow(run, StructType([*rows.schema, *StructType.fromDDL(CALL_SCHEMA)]))
     )
 

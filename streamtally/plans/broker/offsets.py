@@ -94,3 +94,18 @@ def kafka_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("record_count") - F.col("count")).alias("resent_records"),
         "out_of_order",
     )
+
+
+def kafka_commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits that moved a consumer group back, and by how many offsets.
+
+    After each of them the group reads records again, so its output may hold repeats from then on.
+    """
+    commits = with_preceding(
+        OFFSET_COMMITS.read(spark, data_dir),
+        ["group_name", *PARTITION],
+        [F.col("commit_id")],
+        previous={"offset_before": F.col("next_offset")},
+    )
+    rewound = commits.withColumn("offsets_back", F.col("offset_before") - F.col("next_offset"))
+    return rewound.where(F.col("offsets_back") > 0).drop("offset_before")

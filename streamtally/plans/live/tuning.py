@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import sum_or_zero
 from streamtally.functions.sketches import percentiles
-from streamtally.functions.times import HOUR, MILLISECOND, MINUTE, elapsed
+from streamtally.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND, elapsed, shift
 from streamtally.operators.totals import in_windows
 from streamtally.plans.events import game_events
 from streamtally.sources.tables import GAME_EVENTS
@@ -17,6 +17,9 @@ from streamtally.streaming.windows import in_time
 
 # Allowed lateness to compare, in minutes.
 LATENESS_CHOICES = (0, 5, 10, 30, 60, 120, 360, 1440)
+# How far from its arrival an event may be dated before its device's clock is blamed.
+CLOCK_AHEAD = MINUTE
+CLOCK_RESET = 30 * DAY
 
 
 def lateness_tradeoff(
@@ -64,3 +67,24 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("*", F.explode("delays").alias("percent", "approx_delay_ms"))
         .select("window_start", "percent", "event_count", "approx_delay_ms")
     )
+
+
+def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose events are dated over a minute after their arrival, or over 30 days before it.
+
+    A clock that runs ahead keeps windows open, and one that was reset loses its user's points as
+    late data. No choice of allowed lateness helps with either.
+    """
+    time, arrival = F.col("event_time"), F.col("received_at")
+    is_ahead = time > shift(arrival, CLOCK_AHEAD)
+    return (
+        game_events(spark, data_dir)
+        .groupBy("user_name")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(is_ahead).alias("events_ahead"),
+            F.max(F.when(is_ahead, elapsed(arrival, time, SECOND))).alias("most_seconds_ahead"),
+            F.count_if(time < shift(arrival, -CLOCK_RESET)).alias("events_after_reset"),
+        )
+        .where(F.col("events_ahead") + F.col("events_after_reset") > 0)
+    )

@@ -18,7 +18,7 @@ EVENT_SCHEMA = "line_id bigint, user string, team string, score int, timestamp_m
 QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reject_reason string"
 
 
-def run_ingest_events(lines: DataFrame, folder: str, load: int = 0) -> dict[str, int]:
+def run_ingest_events(lines: DataFrame, folder: str, load: int) -> dict[str, int]:
     """Split a load of lines between the tables ``events`` and ``quarantine`` in ``folder``.
 
     Running a ``load`` number again adds only what a failed run left unwritten.
@@ -36,7 +36,7 @@ def run_ingest_events(lines: DataFrame, folder: str, load: int = 0) -> dict[str,
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed log lines as typed events, read back from the written table."""
     folder = new_folder(spark, "ingest_events")
-    run_ingest_events(GAME_LOG_LINES.read(spark, data_dir), folder)
+    run_ingest_events(GAME_LOG_LINES.read(spark, data_dir), folder, load=0)
     return read_table(spark, f"{folder}/events")
 
 

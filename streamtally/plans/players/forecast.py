@@ -72,6 +72,8 @@ def _forecast(decay_index: int, trim: float) -> Column:
     return F.greatest(level - trim * F.sqrt(level), F.lit(0.0))
 
 
-def team_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_activity_forecast(
+    spark: SparkSession, data_dir: str, day: date = FORECAST_DAY
+) -> DataFrame:
     """Each team's events on the last known day, and its forecast for the next."""
-    return run_forecast(game_events(spark, data_dir))[0]
+    return run_forecast(game_events(spark, data_dir), day)[0]

@@ -1,4 +1,4 @@
-"""Play looked back on: by calendar day, by week, and by the milestones that teams passed."""
+"""Play looked back on: by day and week, the milestones passed, and the points counted twice."""
 
 from __future__ import annotations
 
@@ -79,3 +79,21 @@ def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     return crossings(game_events(spark, data_dir), ["team_name"], order).select(
         "event_id", "team_name", "user_name", "event_time", "total_score"
     )
+
+
+def resent_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's total beside what it would be if events that were sent again counted once.
+
+    A resent event gets a new id, so it is known only by its user, team, score and time.
+    """
+    copies, score = F.col("count"), F.col("score")
+    originals = game_events(spark, data_dir).groupBy("team_name", "user_name", "event_time", score)
+    return (
+        originals.count()
+        .groupBy("team_name")
+        .agg(
+            F.sum(copies - 1).alias("resent_events"),
+            F.sum(copies * score).alias("total_score"),
+            F.sum(score).alias("total_without_resent"),
+        )
+    )

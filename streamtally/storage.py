@@ -27,10 +27,6 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
-    @property
-    def uri(self) -> str:
-        return self._system.makeQualified(self._path).toUri().toString()
-
     def sibling(self, name: str) -> Location:
         parent = self._system.makeQualified(self._path).getParent().toString()
         return Location(self._spark, f"{parent}/{name}")

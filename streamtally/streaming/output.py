@@ -37,6 +37,8 @@ _STREAM_DEFAULTS = {
     # What a micro-batch caches is gone again too soon to be worth compressing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+# A window closes in the batch after the one that moved the clock, even if no more data comes.
+_STREAM_NEEDS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 _STARTING = threading.Lock()
 
 
@@ -102,7 +104,7 @@ class LiveOutput:
         else:
             writer = writer.trigger(processingTime=f"{self.every // MILLISECOND} milliseconds")
         width = {SHUFFLE_WIDTH: str(parallelism(self.spark))}
-        with _defaults(self.spark, {**_STREAM_DEFAULTS, **width, **settings}):
+        with _starting(self.spark, {**_STREAM_DEFAULTS, **width}, {**_STREAM_NEEDS, **settings}):
             return writer.option("checkpointLocation", self.path(f"_checkpoints/{name}")).start()
 
 
@@ -133,14 +135,20 @@ def replay(spark: SparkSession, table: InputTable, data_dir: str, job: LiveJob)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a query starts; the query keeps its own copy of them."""
+def _starting(
+    spark: SparkSession, defaults: Mapping[str, str], needs: Mapping[str, str]
+) -> Iterator[None]:
+    """Change the session's settings while a query starts; the query keeps its own copy of them."""
     with _STARTING:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in (*defaults, *needs)}
+        changes = {**{key: value for key, value in defaults.items() if not before[key]}, **needs}
+        for key, value in changes.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key in changes:
+                if before[key]:
+                    spark.conf.set(key, before[key])
+                else:
+                    spark.conf.unset(key)

@@ -11,6 +11,7 @@ import pytest
 
 from streamtally.functions.times import epoch_millis
 from streamtally.operators.bags import BagsDiffer
+from streamtally.operators.words import with_random_times
 from streamtally.plans.loads.session_table import run_merge_sessions
 from streamtally.plans.loads.team_totals import (
     restated_totals_table,
@@ -22,6 +23,7 @@ from streamtally.plans.logs import backfills, ingest, reconcile, scores
 from streamtally.plans.text import word_counts
 from streamtally.sinks.tables import KeyedTable, read_table
 from streamtally.sources.tables import GAME_EVENTS, GAME_LOG_LINES
+from streamtally.sources.text_files import read_lines
 from tests.rows import at, play, rows_of, write_table
 
 DAY = 24 * 60
@@ -84,6 +86,12 @@ def test_random_times_keep_a_line_together_and_spread_equal_lines(spark, tmp_pat
     assert (len(sizes), sum(sizes)) == (6, 3000)
 
 
+def test_lines_that_are_read_again_draw_the_same_times(spark, tmp_path):
+    lines = read_lines(spark, text_file(tmp_path / "in.txt", *map(str, range(50))))
+    timed = with_random_times(lines, at(0), at(60))
+    assert rows_of(timed) == rows_of(timed.where("line_text != ''"))
+
+
 def test_user_scores_log_and_count_malformed_lines(spark, tmp_path, caplog):
     # The last two lines are made-up corruptions.
     lines = [log_line("u1", "t", 12, 0), log_line("u1", "s", 11, 9), log_line("", "t", -3, 0)]
@@ -123,7 +131,7 @@ def test_hourly_scores_leave_out_both_bounds_and_keep_like_named_hours_apart(spa
 
 def test_every_line_is_either_an_event_or_in_quarantine(spark, odd_tables, tmp_path):
     lines = GAME_LOG_LINES.read(spark, odd_tables)
-    reports = [ingest.run_ingest_events(lines, str(tmp_path)) for _ in range(2)]
+    reports = [ingest.run_ingest_events(lines, str(tmp_path), load=1) for _ in range(2)]
     events, quarantined = (
         rows_of(read_table(spark, f"{tmp_path}/{name}"), "line_id")
         for name in ("events", "quarantine")

@@ -24,12 +24,14 @@ def run(command: str) -> None:
 def test_every_option_has_a_parameter_to_go_to():
     jobs = [(job, options, set()) for job, options in batch.FILE_JOBS.values()]
     jobs += [(job, options, set()) for job, _, options in batch.TABLE_JOBS.values()]
+    jobs += [(job, options, {"output"}) for job, _, options in batch.MODEL_JOBS.values()]
+    jobs += [(job, options, set()) for job, options in batch.REPORTS.values()]
     for group in live.LIVE_JOBS.values():
         jobs += [(job, options, set(vars(live.Source()))) for job, options in group.values()]
     for job, options, known in jobs:
         known |= set(inspect.signature(job).parameters)
         known |= set(vars(WindowTiming())) if "timing" in known else set()
-        for flag in options.split():
+        for flag in (word.strip("[]") for word in options.split()):
             assert OPTIONS[flag].get("dest", flag[2:].replace("-", "_")) in known, (job, flag)
 
 

@@ -278,6 +278,14 @@ def test_an_idle_alert_does_not_wait_for_the_team(feed):
     assert state_rows(query) == 1
 
 
+def test_windows_close_whatever_the_session_says_and_its_settings_stay(spark, tmp_path):
+    data = write_events(tmp_path, [play("u", "t", 1, 0)])
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        before = dict(spark.conf.getAll)
+        assert closing_windows.team_idle_alerts(spark, data).count() == 1
+        assert dict(spark.conf.getAll) == before
+
+
 def test_a_redelivery_is_recognized_after_a_restart(feed):
     live = feed(GAME_MESSAGES, closing_windows.start_deduplicated_scores)
     first = live.rows_for(play("u", "t", 5, 1), play("u", "t", 5, 1), clock=at(100))

@@ -34,6 +34,12 @@ def test_programs_of_the_same_name_do_not_get_mixed_up(spark, tmp_path):
         assert rows_of(result_lines(calls)) == [(1, f"{word} x")]
 
 
+def test_numbers_and_nulls_are_passed_as_text(spark):
+    rows = spark.createDataFrame([(7,), (None,)], "number int")
+    calls = call_program(rows, Program(f"{SAMPLE_PROGRAMS}/echo.sh"), ["number"])
+    assert rows_of(result_lines(calls), "result_line") == [("7",), ("null",)]
+
+
 def test_failures_are_classified_and_stored_with_their_logs(spark, tmp_path):
     values = ["fine", "!", "?", "~", "x" * 131_073]
     rows = spark.createDataFrame(list(enumerate(values)), "id int, value string")
