@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.session import parallelism
+from streamtally.session import shuffle_width
 
 # The sample grows with the cluster, within these bounds, and never with the data.
 MIN_CUTS = 256
@@ -111,7 +111,7 @@ def _draw_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, .
     Rows are hashed into a fixed number of lots and each lot gives its row with the least hash,
     which makes a uniform sample in one pass without knowing the row count.
     """
-    tasks = parallelism(rows.sparkSession)
+    tasks = shuffle_width(rows.sparkSession)
     lots = min(max(_CUTS_PER_TASK * tasks, MIN_CUTS), MAX_CUTS)
     names = [f"p{index}" for index in range(len(position))]
     tickets = rows.select(*position).toDF(*names).withColumn("ticket", F.xxhash64(*names))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import HOUR, window_start
-from streamtally.session import parallelism
+from streamtally.session import shuffle_width
 from streamtally.workspace import materialize
 
 BROADCAST_ROWS = 100_000
@@ -57,7 +57,7 @@ def with_group_totals(
     totals are joined to every salt that occurs in it. ``derive`` can add columns to the table of
     totals first. Keys must not be null.
     """
-    salts = min(1 << (2 * parallelism(rows.sparkSession)).bit_length(), _MAX_SALTS)
+    salts = min(1 << (2 * shuffle_width(rows.sparkSession)).bit_length(), _MAX_SALTS)
     # A remainder could be null. Spark would filter one side for that, and then compute the input
     # twice instead of sharing its shuffle between the sides.
     salted = rows.withColumn("_salt", F.xxhash64(*member).bitwiseAND(salts - 1))

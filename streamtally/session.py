@@ -33,10 +33,10 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the chosen shuffle width, or else the cores.
+def shuffle_width(spark: SparkSession) -> int:
+    """The chosen number of shuffle partitions, or else the cores.
 
-    A cluster may still be growing, so there it is never less than Spark's default width.
+    A cluster may still be growing, so there it is never less than Spark's default.
     """
     if chosen := spark.conf.get(SHUFFLE_WIDTH, None):
         return int(chosen)
@@ -44,6 +44,15 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_WIDTH)))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to use where Spark cannot merge small ones, as in a stream with state.
+
+    Each has a fixed cost, so on a single machine there are no more than it has cores.
+    """
+    width = shuffle_width(spark)
+    return min(width, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else width
+
+
 def ship_with_tasks(function: Callable) -> Callable:
     """Send the function's code along with the tasks, so workers need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

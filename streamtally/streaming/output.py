@@ -104,7 +104,7 @@ class LiveOutput:
         else:
             writer = writer.trigger(processingTime=f"{self.every // MILLISECOND} milliseconds")
         width = {SHUFFLE_WIDTH: str(parallelism(self.spark))}
-        with _starting(self.spark, {**_STREAM_DEFAULTS, **width}, {**_STREAM_NEEDS, **settings}):
+        with _starting(self.spark, _STREAM_DEFAULTS, {**_STREAM_NEEDS, **width, **settings}):
             return writer.option("checkpointLocation", self.path(f"_checkpoints/{name}")).start()
 
 

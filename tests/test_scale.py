@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from streamtally.operators.sessions import session_pieces
 from streamtally.operators.timers import into_panes
 from streamtally.operators.totals import BROADCAST_ROWS, broadcast_if_small, with_group_totals
 from streamtally.plans.catalog import all_queries
+from streamtally.session import parallelism
 from tests.rows import rows_of, settings
 
 QUERIES = all_queries()
@@ -77,6 +79,12 @@ def test_a_hot_user_brings_one_row_per_gap_to_the_session_window(spark):
     assert session_pieces(events, ["user"]).count() == 12
 
 
+@pytest.mark.parametrize(("master", "tasks"), [("local[4]", 4), ("yarn", 16)])
+def test_fixed_task_counts_are_capped_only_on_a_single_machine(spark, master, tasks):
+    context = SimpleNamespace(master=master, defaultParallelism=4)
+    assert parallelism(SimpleNamespace(sparkContext=context, conf=spark.conf)) == tasks
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark, final_plan):
     for size, is_broadcast in ((10, True), (BROADCAST_ROWS + 1, False)):
         joined = spark.range(5).join(broadcast_if_small(spark.range(size)), "id")
