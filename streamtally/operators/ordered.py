@@ -51,7 +51,7 @@ def with_preceding(
     is_split = F.expr(f"_key_hash IN ({split_keys})")
     sliced = (
         hashed.withColumn("_position", F.when(is_split, F.array(*position)))
-        .withColumn("_slice", F.when(is_split, _slice_of(F.col("_position"), cuts)).otherwise(0))
+        .withColumn("_slice", F.when(is_split, slice_of(F.col("_position"), cuts)).otherwise(0))
         .drop("_position")
     )
     slice_keys = [*keys, "_slice"]
@@ -125,7 +125,7 @@ def _draw_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, .
     return sorted(tuple(row) for row in sample if 4 * tasks * draws[row[0]] > lots)
 
 
-def _slice_of(position: Column, cuts: list[tuple[int, ...]]) -> Column:
+def slice_of(position: Column, cuts: list[tuple[int, ...]]) -> Column:
     """The number of cuts at or before ``position``, by binary search."""
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])

@@ -27,6 +27,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The full address, for libraries that do not know Spark's default file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def sibling(self, name: str) -> Location:
         parent = self._system.makeQualified(self._path).getParent().toString()
         return Location(self._spark, f"{parent}/{name}")
