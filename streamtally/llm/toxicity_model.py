@@ -2,11 +2,12 @@
 
 A word enters the recurrent network as the embedding of the word itself, beside the summed
 embeddings of its first and last characters, through which unseen forms of known stems count too.
-A text is read in overlapping windows and is as toxic as its worst one.
+A text is read in overlapping windows, and is toxic if any of its few worst ones is. So one bad
+passage is enough, several doubtful ones add up, and length alone does not count against a text.
 
 Labels belong to whole documents, while the offence is often two words in a thousand. So fitting
 first finds the few features that explain the labels and starts their embeddings from that. Then
-the network and the embeddings learn by gradient descent, on each document's worst window so far.
+the network and the embeddings learn by gradient descent, on the worst windows so far.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ _WINDOWS_AT_ONCE = 512
 # in the end it must explain more than this many toxic ones.
 _DOUBT = 2.0
 _LEAST_SUPPORT = 1.0
+# A feature keeps its evidence even if others explain the same documents, provided that this share
+# of them is toxic and that chance would give as many less than once in a few hundred thousand.
+_PLAIN_SHARE = 0.9
+_PLAIN_NATS = 13.0
 _EVIDENCE_STEPS = 100
 _EVIDENCE_SCALE = 4.0
 
@@ -41,12 +46,13 @@ class Training:
 
     window: int = 32
     stride: int = 24
+    worst_windows: int = 4
     embedding_size: int = 8
     hidden_size: int = 12
     max_features: int = 65_536
-    passes: int = 3
-    steps_per_pass: int = 120
-    batch_size: int = 64
+    passes: int = 2
+    steps_per_pass: int = 100
+    batch_size: int = 48
     rate: float = 0.01
     embedding_rate: float = 0.02
     seed: int = 0
@@ -66,7 +72,8 @@ class Windows:
         self.words = Ragged(bare.indices.to_numpy()[words.codes.values], words.codes.offsets)
         overhang = np.maximum(self.words.lengths - training.window, 0)
         numbers = Ragged.ranges(np.zeros_like(overhang), 1 - (-overhang // training.stride))
-        self.firsts, self.owners = numbers.starts, numbers.owners()
+        self.owners = numbers.owners()
+        self._bounds, self._ranks = numbers.offsets, np.arange(training.worst_windows)
         self.starts = numbers.values * training.stride
         self._steps = np.arange(training.window)[:, None]
         self._codes = np.append(self.words.values, np.int32(len(self.distinct)))
@@ -82,9 +89,11 @@ class Windows:
         firsts = range(0, len(self.owners), _WINDOWS_AT_ONCE)
         return [slice(first, first + _WINDOWS_AT_ONCE) for first in firsts]
 
-    def worst(self, values: np.ndarray) -> np.ndarray:
-        """Each text's window with the greatest value."""
-        return np.lexsort((-values, self.owners))[self.firsts]
+    def worst(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows with the greatest values by (text, rank), and which of these ranks exist."""
+        places = self._bounds[:-1, None] + self._ranks
+        ranked = np.lexsort((-values, self.owners))
+        return ranked.take(places, mode="clip"), places < self._bounds[1:, None]
 
     def features(self) -> np.ndarray:
         """Hashes by (feature, distinct word): the word, then its affixes; 0 where there is none.
@@ -140,8 +149,8 @@ class ToxicityModel:
         """Each text's probability of being toxic, and the word at which its worst window starts."""
         windows = Windows(texts, self.training)
         logits = self._logits(windows, self._vectors(self._rows(windows.features())))
-        worst = windows.worst(logits)
-        return sigmoid(logits[worst].astype(np.float64)), windows.starts[worst]
+        worst, exists = windows.worst(logits)
+        return _any_of(logits[worst], exists), windows.starts[worst[:, 0]]
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -177,14 +186,17 @@ class ToxicityModel:
         for number in range(training.passes):
             if number:
                 values = self._logits(windows, self._vectors(rows))
-            worst = windows.worst(values)
+            worst, exists = windows.worst(values)
             for _ in range(training.steps_per_pass):
                 texts = random.integers(len(worst), size=training.batch_size)
-                codes, is_real = windows.codes(worst[texts])
+                codes, is_real = windows.codes(worst[texts].ravel())
                 used = rows[:, codes]
                 done = Pass(self.weights, self._vectors(used).swapaxes(1, 2), is_real, True)
-                errors = (sigmoid(done.logits) - is_toxic[texts]) * shares[texts] / len(texts)
-                by_weights, by_inputs = done.gradients(errors.astype(np.float32))
+                logits = done.logits.reshape(len(texts), -1)
+                errors = 1 - is_toxic[texts] / np.maximum(_any_of(logits, exists[texts]), 1e-6)
+                errors *= shares[texts] / len(texts)
+                by_logits = errors[:, None] * sigmoid(logits) * exists[texts]
+                by_weights, by_inputs = done.gradients(by_logits.ravel().astype(np.float32))
                 optimizer.step(by_weights, training.rate / 2**number)
                 self._move_embeddings(used, training.embedding_rate * by_inputs.swapaxes(1, 2))
 
@@ -197,6 +209,11 @@ class ToxicityModel:
             np.subtract.at(column, rows, move)
 
 
+def _any_of(logits: np.ndarray, exists: np.ndarray) -> np.ndarray:
+    """Per row, the chance that at least one of the windows is toxic."""
+    return -np.expm1(-(np.logaddexp(0, logits.astype(np.float64)) * exists).sum(axis=1))
+
+
 def _vocabulary(
     windows: Windows, hashes: np.ndarray, is_toxic: np.ndarray, shares: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -204,22 +221,28 @@ def _vocabulary(
     shares = shares / shares[is_toxic].mean()
     prior = is_toxic.sum() / shares.sum()
     words = windows.words.as_sets()
-    names, totals, suspects, owners = [], [], [], []
+    names, totals, plain, suspects, owners = [], [], [], [], []
     for row in hashes:
         codes, found = pd.factorize(row)
-        present = Ragged(codes.astype(np.int32)[words.values], words.offsets).as_sets()
-        feature, text = present.values, present.owners()
-        total = np.bincount(feature, shares[text], len(found))
-        toxic = np.bincount(feature, is_toxic[text], len(found))
-        is_kept = (np.bincount(feature, minlength=len(found)) > 1) & (found != 0)
+        forms = Ragged(codes.astype(np.int32)[words.values], words.offsets)
+        present = forms.as_sets()
+        total, toxic, count = (
+            np.bincount(present.values, weight[present.owners()], len(found))
+            for weight in (shares, is_toxic, np.ones(len(shares)))
+        )
+        is_kept = (count > 1) & (found != 0)
         is_suspect = is_kept & (toxic > prior * total + np.sqrt(prior * total) + _LEAST_SUPPORT)
+        is_plain = (toxic * -np.log(prior) > _PLAIN_NATS) & (toxic >= _PLAIN_SHARE * total)
+        plain.append((is_plain * toxic / (total + _DOUBT))[is_kept])
+        # From here on an affix occurs once for each different word of a text that has it.
+        feature, text = forms.values, forms.owners()
         chosen = is_suspect[feature] & is_toxic[text]
         suspects.append(sum(map(len, names)) + (is_kept.cumsum() - 1)[feature[chosen]])
         owners.append(text[chosen])
         names.append(found[is_kept])
-        totals.append(total[is_kept])
+        totals.append(np.bincount(feature, shares[text], len(found))[is_kept])
     names, totals, suspects, owners = map(np.concatenate, (names, totals, suspects, owners))
-    evidence = _evidence(suspects, owners, totals, leak=prior / 20)
+    evidence = np.maximum(np.concatenate(plain), _evidence(suspects, owners, totals, prior / 20))
     best = np.lexsort((names, -totals, -evidence))[:size]
     return names[best], evidence[best]
 
