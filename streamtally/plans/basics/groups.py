@@ -22,7 +22,7 @@ from streamtally.workspace import materialize
 
 def count_per_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in each hour of the text messages."""
-    messages = in_windows(TEXT_MESSAGES.read_spread(spark, data_dir), HOUR, "publish_time")
+    messages = in_windows(TEXT_MESSAGES.read(spark, data_dir), HOUR, "publish_time")
     return count_words(messages, decode_utf8("payload"), *WINDOW)
 
 
@@ -66,7 +66,7 @@ def anti_join_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs' counters side by side: matched words, parse errors and flagged users."""
     matches = matches_whole("word", FILTER_PATTERN)
-    counts = count_words(TEXT_LINES.read_spread(spark, data_dir), "line_text")
+    counts = count_words(TEXT_LINES.read(spark, data_dir), "line_text")
     malformed = rejected(parse_lines(GAME_LOG_LINES.read(spark, data_dir)))
     outliers = find_outliers(hourly_user_totals(spark, data_dir), WINDOW, "user_name")
     counters = [

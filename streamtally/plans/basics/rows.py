@@ -24,19 +24,19 @@ CAPITALIZED = r"\p{Lu}\p{Ll}+"
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word in the text collection, with the line it is in."""
-    return words.tokenize(TEXT_LINES.read_spread(spark, data_dir), "line_text", "line_id")
+    return words.tokenize(TEXT_LINES.read(spark, data_dir), "line_text", "line_id")
 
 
 def drop_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text messages split at non-letters, without the empty pieces that this leaves."""
     pieces = F.explode(F.split(decode_utf8("payload"), r"\P{L}+")).alias("word")
-    messages = TEXT_MESSAGES.read_spread(spark, data_dir)
+    messages = TEXT_MESSAGES.read(spark, data_dir)
     return messages.select("message_id", pieces).where(F.col("word") != "")
 
 
 def regex_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the words that are, as a whole, one capital followed by small letters."""
-    counts = words.count_words(TEXT_LINES.read_spread(spark, data_dir), "line_text")
+    counts = words.count_words(TEXT_LINES.read(spark, data_dir), "line_text")
     return counts.where(matches_whole("word", CAPITALIZED))
 
 

@@ -38,7 +38,7 @@ def line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred commonest words of each language, and their share of all its words."""
-    counts = count_words(DOCUMENTS.read_spread(spark, data_dir), "text", "lang")
+    counts = count_words(DOCUMENTS.read(spark, data_dir), "text", "lang")
     top = top_per_group(counts, ["lang"], [F.desc("word_count"), "word"], TOP_WORDS, "word_rank")
     sizes = counts.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("word_count").alias("size"))
     share = F.col("word_count") / F.col("size")
@@ -52,7 +52,7 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A word's weight is its count in the file times ``ln(files / files that hold it)``.
     """
-    lines = TEXT_LINES.read_spread(spark, data_dir)
+    lines = TEXT_LINES.read(spark, data_dir)
     all_files = lines.agg(F.count_distinct("file_name")).first()[0]
     # Always 1, but reading the count lets both sides of the join share one pass over the text.
     one_file = F.least("word_count", F.lit(1))
@@ -73,7 +73,7 @@ def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs within a line are counted where the line is read. Only each line's first and last word
     are shuffled, to find the pairs that span a line end.
     """
-    lines = TEXT_LINES.read_spread(spark, data_dir).where(F.col("line_text").rlike(WORD_PATTERN))
+    lines = TEXT_LINES.read(spark, data_dir).where(F.col("line_text").rlike(WORD_PATTERN))
     length = F.size("words") - 1
     neighbours = F.arrays_zip(F.slice("words", 1, length), F.slice("words", 2, length))
     within = lines.select(words("line_text").alias("words")).select(F.inline(neighbours))
@@ -95,7 +95,7 @@ def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and estimated distinct words per file, and under a null file name for all files."""
     files = (
-        TEXT_LINES.read_spread(spark, data_dir)
+        TEXT_LINES.read(spark, data_dir)
         .select("file_name", F.explode_outer(words("line_text")).alias("word"))
         .groupBy("file_name")
         .agg(F.count("word").alias("word_total"), distinct_sketch("word").alias("sketch"))

@@ -102,11 +102,9 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filtered_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the matching words in the text files, checked against those in their table."""
-    counts = count_words(TEXT_LINES.read_spread(spark, data_dir), "line_text")
-    expected = counts.where(matches_whole("word", FILTER_PATTERN))
+    """Counts of the matching words in the text files, with the job's counters."""
     with unpacked_lines(spark, TEXT_LINES, data_dir) as files:
-        return run_filtered_word_count(spark, files, FILTER_PATTERN, expected)
+        return run_filtered_word_count(spark, files)
 
 
 def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from streamtally.session import parallelism
-from streamtally.storage import Location
-
-# Spark never splits a Parquet row group, so tables up to this size may be read by one task.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-_WORTH_SPREADING_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -38,15 +30,6 @@ class InputTable:
         """Read Parquet files of this layout from anywhere."""
         return spark.read.schema(self.schema).parquet(path)
 
-    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read for costly per-row work, dealing out a table too small to split by itself."""
-        rows = self.read(spark, data_dir)
-        if _WORTH_SPREADING_BYTES < Location(spark, self.path(data_dir)).size() < _ROW_GROUP_BYTES:
-            busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
-            if 2 * busy_tasks < spark.sparkContext.defaultParallelism:
-                return rows.repartition(parallelism(spark))
-        return rows
-
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
 MESSAGE_SCHEMA = (

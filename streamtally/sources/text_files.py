@@ -39,7 +39,7 @@ def unpacked_lines(spark: SparkSession, table: InputTable, data_dir: str) -> Ite
     opens_file = F.col("_row").bitwiseAND(_ROW_IN_TASK) == 0
     is_at_risk = opens_file & line.startswith(_BYTE_ORDER_MARK)
     text = F.when(is_at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    lines = table.read_spread(spark, data_dir).withColumn("_row", F.monotonically_increasing_id())
+    lines = table.read(spark, data_dir).withColumn("_row", F.monotonically_increasing_id())
     with scratch_folder(spark, table.name) as folder:
         lines.select(text).write.text(folder)
         yield folder

@@ -30,14 +30,20 @@ def spark():
     return session
 
 
+def _standard_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _standard_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _standard_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
