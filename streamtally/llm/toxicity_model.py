@@ -28,6 +28,7 @@ from streamtally.llm.words import RunHasher, Words, scramble
 _PREFIX_LENGTHS = range(2, 11)
 _SUFFIX_LENGTHS = range(3, 6)
 _WINDOWS_AT_ONCE = 512
+_COPY_SHINGLE_WORDS = 3
 # A feature's evidence is counted as if it had been seen in this many more harmless documents, and
 # in the end it must explain more than this many toxic ones.
 _DOUBT = 2.0
@@ -138,7 +139,10 @@ class ToxicityModel:
 
         windows = Windows(texts, training)
         hashes = windows.features()
-        features, evidence = _vocabulary(windows, hashes, is_toxic, shares, training.max_features)
+        own = _independent(texts, is_toxic)
+        features, evidence = _vocabulary(
+            windows.words.take(own), hashes, is_toxic[own], shares[own], training.max_features
+        )
         embeddings = np.zeros((len(features) + 1, training.embedding_size), np.float32)
         embeddings[:-1, 0] = _EVIDENCE_SCALE * evidence
         model = cls(training, features, embeddings, weights)
@@ -214,13 +218,28 @@ def _any_of(logits: np.ndarray, exists: np.ndarray) -> np.ndarray:
     return -np.expm1(-(np.logaddexp(0, logits.astype(np.float64)) * exists).sum(axis=1))
 
 
+def _independent(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
+    """The texts that are no near copy of an earlier one of their class, judged by two shingles.
+
+    Otherwise every rare word of a much copied toxic text would pass for evidence.
+    """
+    hashes = Words.of(texts).shingle_hashes(_COPY_SHINGLE_WORDS).as_sets()
+    padded = np.append(hashes.values, 0)
+    is_copy = np.zeros(len(texts), bool)
+    for place in (hashes.starts, hashes.offsets[1:] - 1):
+        extreme = np.where(hashes.lengths > 0, padded[place], 0)
+        is_copy |= pd.MultiIndex.from_arrays([extreme, is_toxic]).duplicated()
+    return np.flatnonzero(~is_copy)
+
+
 def _vocabulary(
-    windows: Windows, hashes: np.ndarray, is_toxic: np.ndarray, shares: np.ndarray, size: int
+    words: Ragged, hashes: np.ndarray, is_toxic: np.ndarray, shares: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features with evidence and then the most widespread ones, and the evidence of each."""
     shares = shares / shares[is_toxic].mean()
     prior = is_toxic.sum() / shares.sum()
-    words = windows.words.as_sets()
+    beyond_chance = _PLAIN_NATS / -np.log(is_toxic.mean())
+    words = words.as_sets()
     names, totals, plain, suspects, owners = [], [], [], [], []
     for row in hashes:
         codes, found = pd.factorize(row)
@@ -232,7 +251,7 @@ def _vocabulary(
         )
         is_kept = (count > 1) & (found != 0)
         is_suspect = is_kept & (toxic > prior * total + np.sqrt(prior * total) + _LEAST_SUPPORT)
-        is_plain = (toxic * -np.log(prior) > _PLAIN_NATS) & (toxic >= _PLAIN_SHARE * total)
+        is_plain = (toxic > beyond_chance) & (toxic >= _PLAIN_SHARE * total)
         plain.append((is_plain * toxic / (total + _DOUBT))[is_kept])
         # From here on an affix occurs once for each different word of a text that has it.
         feature, text = forms.values, forms.owners()
