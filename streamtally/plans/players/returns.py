@@ -26,6 +26,8 @@ CUT_OFF = datetime(2024, 11, 4, tzinfo=timezone.utc)
 HORIZON = timedelta(hours=48)
 FEATURES = ["days_away", "log_hours_away", "recent_hours", "recent_days"]
 _RECENT_DAYS = 3
+# From here on ``days_away`` stays level, so that a few users long gone do not set its scale.
+_LONG_ABSENCE_DAYS = 30
 
 
 def habits(events: DataFrame, cut_off: datetime) -> DataFrame:
@@ -43,7 +45,7 @@ def habits(events: DataFrame, cut_off: datetime) -> DataFrame:
     return hours.groupBy("user_name").agg(
         F.sum("events").alias("past_events"),
         F.max("latest").alias("last_received_at"),
-        (F.min(hours_ago) / 24).alias("days_away"),
+        F.least(F.min(hours_ago) / 24, F.lit(_LONG_ABSENCE_DAYS)).alias("days_away"),
         F.log1p(F.min(hours_ago)).alias("log_hours_away"),
         F.log1p(F.count_if(hours_ago < 24 * _RECENT_DAYS)).alias("recent_hours"),
         sum(on_day).alias("recent_days"),
@@ -66,11 +68,10 @@ def run_return_prediction(
     """Predict returns after ``cut_off``, and judge the predictions by what then happened.
 
     The model learns from the same question asked one horizon earlier, whose answers are all in
-    before the cut-off. Users long gone by then are left out, lest their absence outweigh all else.
+    before the cut-off. Every user who had played by then is an example.
     """
     earlier = cut_off - horizon
-    recent = habits(events, earlier).where(F.col("days_away") < 10 * _RECENT_DAYS)
-    examples = materialize(with_outcome(recent, events, earlier, horizon))
+    examples = materialize(with_outcome(habits(events, earlier), events, earlier, horizon))
     train_classifier(examples, FEATURES, "returned", model_path)
     model = PipelineModel.load(model_path)
     predicted = with_probability(habits(events, cut_off), model, "return_probability")

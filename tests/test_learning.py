@@ -216,6 +216,23 @@ def test_planted_themes_are_recovered(spark, tmp_path):
         assert mix[main] > 0.9 and set(main.split()) <= set(files[file])
 
 
+def test_a_theme_made_only_of_the_rarest_words_is_recovered(spark, tmp_path):
+    # Made-up files: two themes of 1,331 common words each, and one of 125 far rarer words.
+    random = Random(7)
+    sizes = {"sea": ("abcdefghijk", 1500), "war": ("abcdefghijk", 1500), "art": ("abcde", 45)}
+    lines = [
+        (0, f"{name}-{number}", " ".join(name + "".join(random.choices(letters, k=3)) for _ in uses))
+        for name, (letters, length) in sizes.items()
+        for number, uses in enumerate([range(length)] * 10)
+    ]
+    data = write_table(tmp_path, TEXT_LINES, lines)
+    mixes = topics.run_topic_model(TEXT_LINES.read(spark, data), f"{tmp_path}/model", topics=6)
+    main = rows_of(mixes.where("file_name LIKE 'art%' AND share > 0.5"), "topic", "file_name")
+    assert len(main) == 10 and len({topic for topic, _ in main}) == 1
+    vocabulary = spark.read.parquet(f"{tmp_path}/model/vocabulary")
+    assert vocabulary.count() == len({word for *_, text in lines for word in text.split()}) > 2700
+
+
 def test_every_file_gets_a_mix_of_themes(spark, odd_tables, empty_tables):
     mixes = topics.file_topics(spark, odd_tables).groupBy("file_name").sum("share")
     files = exact_rows(odd_tables, "SELECT DISTINCT file_name, 1 FROM text_lines")
