@@ -12,15 +12,20 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import partial
 from pathlib import Path
-from subprocess import DEVNULL, PIPE, Popen, TimeoutExpired
-from typing import NamedTuple
+from subprocess import DEVNULL, Popen
+from threading import Event, Timer
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast, SparkFiles
 
 # The most that a call's arguments may hold together, in UTF-16 code units.
 MAX_ARGUMENT_UNITS = 131_072
-_ROWS_IN_MEMORY = 256
+# Of a longer log, a failed call keeps this much, half from its start and half from its end.
+MAX_LOG_BYTES = 1024 * 1024
+# Results go back to Spark as soon as they take up this much memory.
+_HELD_BYTES = 16 * 1024 * 1024
+_CALLS_AHEAD = 4
 
 
 class Call(NamedTuple):
@@ -49,13 +54,22 @@ def call_for_rows(
         executable.chmod(0o700)
         run = partial(call, str(executable), folder=folder, timeout=timeout)
         for batch in batches:
-            for offset in range(0, batch.num_rows, _ROWS_IN_MEMORY):
-                rows = batch.slice(offset, _ROWS_IN_MEMORY)
-                fields = zip(*pool.map(run, rows["_arguments"].to_pylist()))
-                rows = rows.drop_columns("_arguments")
-                for name, kind, values in zip(Call._fields, _CALL_TYPES, fields):
-                    rows = rows.append_column(name, pa.array(values, kind))
-                yield rows
+            arguments, held, size = batch["_arguments"], [], 0
+            rows = batch.drop_columns("_arguments")
+            lot = _CALLS_AHEAD * concurrency
+            for offset in range(0, len(arguments), lot):
+                ended = list(pool.map(run, arguments[offset : offset + lot].to_pylist()))
+                held += ended
+                size += sum(len(field) for each in ended for field in each[2:] if field)
+                if size >= _HELD_BYTES or len(held) == len(rows):
+                    yield _with_calls(rows[: len(held)], held)
+                    rows, held, size = rows[len(held) :], [], 0
+
+
+def _with_calls(rows: pa.RecordBatch, calls: Sequence[Call]) -> pa.RecordBatch:
+    for name, kind, values in zip(Call._fields, _CALL_TYPES, zip(*calls)):
+        rows = rows.append_column(name, pa.array(values, kind))
+    return rows
 
 
 def call(executable: str, arguments: Sequence[str], folder: str, timeout: float) -> Call:
@@ -65,11 +79,12 @@ def call(executable: str, arguments: Sequence[str], folder: str, timeout: float)
         return Call("bad_argument")
     result = Path(folder, uuid.uuid4().hex)
     try:
-        exit_code, *logs = _run([executable, result, *map(str.encode, arguments)], timeout)
-        if exit_code == 0 and result.is_file():
-            return Call("ok", 0, result.read_bytes())
-        outcome = {None: "timeout", 0: "no_result"}.get(exit_code, "nonzero_exit")
-        return Call(outcome, exit_code, None, *logs)
+        with tempfile.TemporaryFile(dir=folder) as out, tempfile.TemporaryFile(dir=folder) as err:
+            exit_code = _run([executable, result, *map(str.encode, arguments)], out, err, timeout)
+            if exit_code == 0 and result.is_file():
+                return Call("ok", 0, result.read_bytes())
+            outcome = {None: "timeout", 0: "no_result"}.get(exit_code, "nonzero_exit")
+            return Call(outcome, exit_code, None, _excerpt(out), _excerpt(err))
     except OSError as error:
         if error.errno != errno.E2BIG:
             raise
@@ -78,13 +93,33 @@ def call(executable: str, arguments: Sequence[str], folder: str, timeout: float)
         result.unlink(missing_ok=True)
 
 
-def _run(command: Sequence, timeout: float) -> tuple[int | None, bytes, bytes]:
-    """The exit code and both logs. Out of time, the child and all it started are ended."""
-    with Popen(command, stdin=DEVNULL, stdout=PIPE, stderr=PIPE, start_new_session=True) as child:
-        try:
-            output, errors = child.communicate(timeout=timeout)
-            return child.returncode, output, errors
-        except TimeoutExpired as expired:
+def _run(command: Sequence, out: BinaryIO, err: BinaryIO, timeout: float) -> int | None:
+    """The exit code, or nothing if time ran out; then the child and all it started are ended.
+
+    The logs go to files, so the call ends with the child even if something that it left running
+    still holds them open.
+    """
+    expired = Event()
+    with Popen(command, stdin=DEVNULL, stdout=out, stderr=err, start_new_session=True) as child:
+
+        def end() -> None:
+            expired.set()
             with suppress(ProcessLookupError):
                 os.killpg(child.pid, signal.SIGKILL)
-            return None, expired.stdout or b"", expired.stderr or b""
+
+        # A wait with a timeout polls, which would slow every short call.
+        limit = Timer(timeout, end)
+        limit.start()
+        try:
+            exit_code = child.wait()
+        finally:
+            limit.cancel()
+    return None if expired.is_set() and exit_code == -signal.SIGKILL else exit_code
+
+
+def _excerpt(log: BinaryIO) -> bytes:
+    size, half = os.fstat(log.fileno()).st_size, MAX_LOG_BYTES // 2
+    if size <= MAX_LOG_BYTES:
+        return os.pread(log.fileno(), size, 0)
+    gap = f"\n[{size - MAX_LOG_BYTES} bytes left out]\n".encode()
+    return os.pread(log.fileno(), half, 0) + gap + os.pread(log.fileno(), half, size - half)

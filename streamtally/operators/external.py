@@ -6,6 +6,7 @@ what it prints is only a log. Spark may run a task again, so calls must be safe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -23,6 +24,8 @@ from streamtally.storage import Location
 
 # How long one call may take, by default.
 CALL_TIMEOUT = timedelta(seconds=3600)
+# The most calls that a lost task has to repeat.
+CALLS_PER_TASK = 10_000
 MAX_PROGRAM_BYTES = 256 * 1024 * 1024
 CALL_SCHEMA = "outcome string, exit_code int, result binary, output_log binary, error_log binary"
 
@@ -63,7 +66,7 @@ def call_program(rows: DataFrame, program: Program, arguments: Sequence[Column |
     A null argument is passed as the word ``null``. ``outcome`` is ``bad_argument`` (too long or
     refused by the system; never started), ``timeout``, ``nonzero_exit``, ``no_result`` or ``ok``.
     Good calls have a ``result`` and failed ones their logs. Every action on the returned table
-    makes the calls anew, so store it before using it twice.
+    makes the calls anew, so store it before using it twice or passing it to another program.
     """
     spark = rows.sparkSession
     run = partial(
@@ -73,8 +76,9 @@ def call_program(rows: DataFrame, program: Program, arguments: Sequence[Column |
         program.concurrency,
     )
     # A call costs far more than its row's bytes suggest, so rows are dealt out evenly.
+    tasks = max(parallelism(spark), math.ceil(rows.count() / CALLS_PER_TASK))
     return (
-        rows.repartition(parallelism(spark))
+        rows.repartition(tasks)
         .withColumn("_arguments", F.array(*map(null_as_word, arguments)))
         .mapInArrow(run, StructType([*rows.schema, *StructType.fromDDL(CALL_SCHEMA)]))
     )

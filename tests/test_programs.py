@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import subprocess
 import time
+import tracemalloc
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from streamtally.operators.child_process import Call, call
+from streamtally.operators import external
+from streamtally.operators.child_process import MAX_LOG_BYTES, Call, call
 from streamtally.operators.external import Program, ProgramFailed, call_program, result_lines
 from streamtally.plans.programs.calls import SAMPLE_PROGRAMS, run_external_chain, run_program
 from tests.rows import rows_of
@@ -79,6 +81,34 @@ def test_a_timeout_ends_the_childs_own_children_and_leaves_no_files(tmp_path):
     assert subprocess.run(status, capture_output=True, text=True).stdout[:1] in ("", "Z")
 
 
+def test_a_program_that_leaves_a_background_process_is_done_at_once(tmp_path):
+    program = script(tmp_path / "run", 'echo done > "$1"; sleep 4 & exit 0')
+    assert call(program, [], str(tmp_path), timeout=2) == Call("ok", 0, b"done\n")
+
+
+def test_a_talkative_program_does_not_fill_the_memory(tmp_path):
+    program = script(tmp_path / "run", "echo first; head -c 30000000 /dev/zero; echo last; exit 1")
+    tracemalloc.start()
+    log = call(program, [], str(tmp_path), timeout=30).output_log
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert log.startswith(b"first") and b"bytes left out" in log and log.endswith(b"last\n")
+    assert peak < 4 * MAX_LOG_BYTES
+
+
+def test_large_results_all_come_back_with_their_rows(spark, tmp_path):
+    program = Program(script(tmp_path / "run", 'head -c "$2" /dev/zero > "$1"'))
+    rows = spark.range(2_000_000, 2_000_100).selectExpr("id AS size")
+    calls = call_program(rows, program, ["size"])
+    assert calls.where("length(result) = size").count() == 100
+
+
+def test_the_number_of_tasks_follows_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(external, "CALLS_PER_TASK", 10)
+    calls = call_program(spark.range(995), Program(f"{SAMPLE_PROGRAMS}/echo.sh"), ["id"])
+    assert calls.rdd.getNumPartitions() == 100
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError):
         Program("any", concurrency=0)
