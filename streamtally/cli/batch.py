@@ -41,9 +41,9 @@ FILE_JOBS = {
 # Jobs of (rows, output path), with the table that their input is laid out like.
 TABLE_JOBS = {
     "ingest-events": (ingest.run_ingest_events, tables.GAME_LOG_LINES, "--load"),
-    "daily-totals": (team_totals.run_daily_totals, tables.GAME_EVENTS, ""),
-    "restate": (team_totals.run_restatement, tables.GAME_EVENTS, ""),
-    "merge-sessions": (session_table.run_merge_sessions, tables.GAME_EVENTS, "[--gap]"),
+    "daily-totals": (team_totals.run_daily_totals, tables.GAME_EVENTS, "[--before]"),
+    "restate": (team_totals.run_restatement, tables.GAME_EVENTS, "[--before]"),
+    "merge-sessions": (session_table.run_merge_sessions, tables.GAME_EVENTS, "[--gap] [--before]"),
     "compact-log": (compaction.run_compaction, tables.TEAM_SCORE_LOG, ""),
 }
 # Jobs that learn from rows and save a model.

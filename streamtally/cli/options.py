@@ -68,6 +68,7 @@ OPTIONS = {
     "--model": _option("model_path", str, "FOLDER", "where the model is saved"),
     "--cut-off": _option("cut_off", utc_time, "ISO_TIME", "predict from this UTC time on"),
     "--day": _option("day", date.fromisoformat, "YYYY-MM-DD", "the UTC day to forecast"),
+    "--before": _option("before", date.fromisoformat, "YYYY-MM-DD", "load only earlier UTC days"),
     "--topics": _option("topics", int, "N", "number of themes"),
     "--row": _option("rows", pair, "KEY=VALUE", "a literal input row", action="append"),
     "--program-folder": _option("program_folder", str, "FOLDER", "where the programs lie"),

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import utc_day
-from streamtally.storage import Location
+from streamtally.storage import Location, write_once
 from streamtally.workspace import scratch_folder
 
 
-def with_load_day(events: DataFrame) -> DataFrame:
+class LoadChanged(ValueError):
+    """A day was offered again with other content than it was loaded with."""
+
+
+def with_load_day(events: DataFrame, before: date | None = None) -> DataFrame:
+    """Add ``load_day``, and leave the days from ``before`` on for a later run."""
+    if before:
+        events = events.where(F.col("received_at") < datetime.combine(before, time(), timezone.utc))
     return events.withColumn("load_day", utc_day("received_at"))
 
 
@@ -22,16 +29,28 @@ def commit_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
-def for_each_day(rows: DataFrame, apply: Callable[[DataFrame, date], None]) -> None:
+def for_each_day(rows: DataFrame, target: str, apply: Callable[[DataFrame, date], None]) -> None:
     """Call ``apply`` with the rows of each ``load_day``, in date order.
 
     The rows are split by day in one pass, so catching up on many days reads the input once.
+    Each load's row count and checksum are recorded in the folder ``target``. If a day differs from
+    its record, as when only its start was loaded, ``LoadChanged`` is raised and no day is applied.
     """
     spark = rows.sparkSession
+    records = Location(spark, f"{target}/_loads")
     with scratch_folder(spark, "loads") as folder:
         rows.write.partitionBy("load_day").parquet(folder)
-        reader = spark.read.schema(rows.drop("load_day").schema)
-        for name in Location(spark, folder).names():
-            if name.startswith("load_day="):
-                day = date.fromisoformat(name.removeprefix("load_day="))
-                apply(reader.parquet(f"{folder}/{name}").withColumn("load_day", F.lit(day)), day)
+        loads = spark.read.schema(rows.schema).parquet(folder)
+        checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))
+        summary = F.format_string("%d rows with checksum %s", F.count("*"), checksum)
+        days = sorted(loads.groupBy("load_day").agg(summary).collect())
+        for day, offered in days:
+            record = records / str(day)
+            if record.exists() and (loaded := record.read_bytes().decode()) != offered:
+                raise LoadChanged(
+                    f"{day} was loaded into {target} as {loaded}, but is now {offered}; "
+                    "load a day only when it is complete, and rebuild this output"
+                )
+        for day, offered in days:
+            write_once(records / str(day), offered.encode())
+            apply(loads.where(F.col("load_day") == day), day)

@@ -21,8 +21,14 @@ SESSION_SCHEMA = (
 LOAD_DAYS: Measures = {"first_load_day": F.min, "last_load_day": F.max}
 
 
-def run_merge_sessions(events: DataFrame, path: str, gap: timedelta = SESSION_GAP) -> KeyedTable:
-    """Merge whole days of events into the session table at ``path``, each day once."""
+def run_merge_sessions(
+    events: DataFrame, path: str, gap: timedelta = SESSION_GAP, before: date | None = None
+) -> KeyedTable:
+    """Merge whole days of events into the session table at ``path``, each day once.
+
+    ``before`` leaves out the days that are still filling. A day that comes again with other
+    sessions is refused.
+    """
     table = KeyedTable(events.sparkSession, path, SESSION_SCHEMA, ["user_name", "session_start"])
 
     def merge(load: DataFrame, day: date) -> None:
@@ -33,7 +39,8 @@ def run_merge_sessions(events: DataFrame, path: str, gap: timedelta = SESSION_GA
         stored = table.read(matching=load.select("user_name"))
         table.upsert(_changes(stored, fresh), days=[*merged_days, day.isoformat()])
 
-    for_each_day(sessions(with_load_day(events), ["user_name", "load_day"], gap), merge)
+    loads = sessions(with_load_day(events, before), ["user_name", "load_day"], gap)
+    for_each_day(loads, path, merge)
     return table
 
 

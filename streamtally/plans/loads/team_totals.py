@@ -21,14 +21,15 @@ CHANGE_SCHEMA = (
 )
 
 
-def run_daily_totals(events: DataFrame, path: str) -> AppendTable:
+def run_daily_totals(events: DataFrame, path: str, before: date | None = None) -> AppendTable:
     """Append each day's team totals to the table at ``path``, which is created on first use.
 
-    ``events`` holds whole days. A day that is already in the table is left as it is.
+    Days must be whole; ``before`` leaves out those that are still filling. A day that comes again
+    changes nothing, and is refused if its totals differ.
     """
     table = AppendTable(events.sparkSession, path, DAILY_SCHEMA)
-    totals = tally(with_load_day(events), "load_day", "team_name")
-    for_each_day(totals, lambda load, day: table.append(load, commit_of(day)))
+    totals = tally(with_load_day(events, before), "load_day", "team_name")
+    for_each_day(totals, path, lambda load, day: table.append(load, commit_of(day)))
     return table
 
 
@@ -36,10 +37,11 @@ def restated_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/hourly_totals", HOURLY_SCHEMA, HOURLY_KEY)
 
 
-def run_restatement(events: DataFrame, folder: str) -> AppendTable:
+def run_restatement(events: DataFrame, folder: str, before: date | None = None) -> AppendTable:
     """Merge whole days of events into ``hourly_totals``, and return the log of the changes.
 
-    Days must come in date order; one that has been applied before changes nothing.
+    Days must come in date order; ``before`` leaves out those that are still filling. A day that
+    comes again changes nothing, and is refused if its totals differ.
     """
     totals = restated_totals_table(events.sparkSession, folder)
     changes = AppendTable(events.sparkSession, f"{folder}/changes", CHANGE_SCHEMA)
@@ -58,7 +60,8 @@ def run_restatement(events: DataFrame, folder: str) -> AppendTable:
         logged = changes.read_commit(commit)
         totals.upsert(logged.select(*HOURLY_KEY, F.col("new_total").alias("total_score")), commit)
 
-    for_each_day(sum_scores(in_windows(with_load_day(events)), "load_day", *HOURLY_KEY), restate)
+    loads = sum_scores(in_windows(with_load_day(events, before)), "load_day", *HOURLY_KEY)
+    for_each_day(loads, folder, restate)
     return changes
 
 

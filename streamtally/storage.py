@@ -52,6 +52,18 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes in the file, or in each file below the folder, by its path from here."""
+        root = self._system.makeQualified(self._path).toString()
+        sizes, files = {}, self._system.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next()
+            sizes[file.getPath().toString().removeprefix(root)] = file.getLen()
+        return sizes
+
+    def set_modified(self, epoch_ms: int) -> None:
+        self._system.setTimes(self._path, epoch_ms, -1)
+
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
@@ -101,3 +113,11 @@ def draft_beside(target: Location) -> Iterator[Draft]:
     except BaseException:
         draft.discard()
         raise
+
+
+def write_once(target: Location, content: bytes) -> None:
+    """Make a small file appear whole, unless it is there already."""
+    if not target.exists():
+        with draft_beside(target) as draft:
+            draft.write_bytes(content)
+            draft.rename(target)

@@ -12,6 +12,7 @@ import pytest
 from streamtally.functions.times import epoch_millis
 from streamtally.operators.bags import BagsDiffer
 from streamtally.operators.words import with_random_times
+from streamtally.plans.loads.days import LoadChanged
 from streamtally.plans.loads.session_table import run_merge_sessions
 from streamtally.plans.loads.team_totals import (
     restated_totals_table,
@@ -179,6 +180,22 @@ def test_each_day_is_appended_once(spark, tmp_path):
     assert rows_of(table.read()) == [(date(2024, 11, 3), "t", 2, 3), (date(2024, 11, 4), "t", 1, 4)]
 
 
+@pytest.mark.parametrize("run", [run_daily_totals, run_restatement, run_merge_sessions])
+def test_a_day_that_was_loaded_in_part_is_refused_when_it_comes_whole(spark, tmp_path, run):
+    plays = [play("u", "t", 1, 0), play("u", "t", 100, 1), play("u", "t", 5, DAY)]
+    before = rows_of(run(events_of(spark, plays[0]), str(tmp_path)).read())
+    with pytest.raises(LoadChanged, match="2024-11-03"):
+        run(events_of(spark, *plays), str(tmp_path))
+    assert rows_of(run(events_of(spark, plays[0]), str(tmp_path)).read()) == before
+
+
+def test_a_day_that_is_still_filling_can_wait_for_a_later_run(spark, tmp_path):
+    plays = [play("u", "t", 1, DAY - 1), play("u", "t", 2, DAY), play("u", "t", 100, DAY + 1)]
+    run_daily_totals(events_of(spark, *plays[:2]), str(tmp_path), before=date(2024, 11, 4))
+    table = run_daily_totals(events_of(spark, *plays), str(tmp_path))
+    assert rows_of(table.read(), "total_score") == [(1,), (102,)]
+
+
 def test_a_restatement_that_was_cut_short_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
     run_restatement(events_of(spark, play("u", "t", 1, 0), play("u", "t", 7, 60)), folder)
