@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,13 +29,31 @@ def train_toxicity(
     """Fit a model to the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
     Of each class, whole texts are drawn by a hash of their id, up to ``sample_documents`` and
-    ``sample_bytes``. Only that sample leaves the cluster. It is weighted back to the true sizes
-    of the classes, and the same rows always give the same model, which sees nothing but text.
+    ``sample_bytes``. One task fits the model to that sample, weighted back to the true sizes of
+    the classes. The same rows always give the same model, which sees nothing but text.
 
     An id counts once, as toxic if any of its labels says so. Rows with a null id or label are
     left out, and so are ids that stand for several texts. Without examples of both classes the
     model gives every text the same score, which is near 0 unless all examples were toxic.
     """
+
+    def fit(batches: Batches) -> Batches:
+        rows = pa.Table.from_batches(batches).sort_by("doc_id")
+        is_toxic, shares = rows["is_toxic"].to_numpy(), rows["share"].to_numpy()
+        model = ToxicityModel.fit(rows["text"].combine_chunks(), is_toxic, shares, training)
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    sample = labelled_sample(docs, labels, sample_documents, sample_bytes)
+    if sample is None:
+        return ToxicityModel.fit(pa.array([], pa.string()), np.zeros(0, bool), np.zeros(0), training)
+    ((fitted,),) = map_batches(sample.repartition(1), fit, "model binary").collect()
+    return pickle.loads(fitted)
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int
+) -> DataFrame | None:
+    """``(doc_id, text, is_toxic, share)``, where a row stands for ``share`` documents, if any."""
     verdicts = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy(long_id().alias("doc_id"))
@@ -53,15 +73,10 @@ def train_toxicity(
             count = int(np.searchsorted(np.cumsum([r.size for r in rows]), sample_bytes, "right"))
             drawn += [(row.doc_id, is_toxic, total / count) for row in rows[:count]]
 
-    kinds = pa.struct({"doc_id": pa.int64(), "is_toxic": pa.bool_(), "share": pa.float64()})
-    chosen = docs.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(drawn, kinds)))
-    sample = texts.join(F.broadcast(chosen), "doc_id").distinct().toArrow().sort_by("doc_id")
-    return ToxicityModel.fit(
-        sample["text"].combine_chunks(),
-        sample["is_toxic"].to_numpy(),
-        sample["share"].to_numpy(),
-        training,
-    )
+    if not drawn:
+        return None
+    table = pa.table(list(map(list, zip(*drawn))), names=["doc_id", "is_toxic", "share"])
+    return texts.join(F.broadcast(docs.sparkSession.createDataFrame(table)), "doc_id").distinct()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
