@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -46,7 +47,8 @@ def final_plan(capsys):
 
 def half_in_one_key(spark) -> DataFrame:
     number = F.col("id")
-    return spark.range(ROWS).withColumn("key", F.when(number % 2 == 0, -1).otherwise(number % 9999))
+    key = F.when(number % 2 == 0, -1).otherwise(number % 9999)
+    return spark.range(ROWS, numPartitions=8).withColumn("key", key)
 
 
 def largest_task_share(rows: DataFrame, weight: str | None = None) -> float:
@@ -91,6 +93,20 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, final_plan):
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize("how", ["left_anti", "left_semi"])
+def test_a_hot_user_is_split_when_the_flagged_are_too_many_to_broadcast(spark, how):
+    first = -1 if how == "left_semi" else 0
+    flagged = broadcast_if_small(spark.range(first, BROADCAST_ROWS + 1).toDF("key"))
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    joined = half_in_one_key(spark).join(flagged, "key", how)
+    with settings(spark, small_tasks):
+        tasks = joined.select("id", F.spark_partition_id().alias("task")).toArrow()["task"]
+    assert max(Counter(tasks.to_pylist()).values()) < 0.15 * ROWS
+
+
 @pytest.mark.parametrize(
     "name",
     [
