@@ -29,13 +29,13 @@ FILE_JOBS = {
         word_counts.run_windowed_word_count,
         "[--window] [--from-ms] [--until-ms] [--shards]",
     ),
-    "user-scores": (scores.run_user_scores, "[--shards]"),
+    "user-scores": (scores.run_user_scores, "[--shards] [--rejects]"),
     "hourly-team-scores": (
         scores.run_hourly_team_scores,
-        "[--window] [--start] [--stop] [--shards]",
+        "[--window] [--start] [--stop] [--shards] [--rejects]",
     ),
-    "clean-team-scores": (backfills.run_clean_team_scores, "[--window] [--weight]"),
-    "mean-session-length": (backfills.run_mean_session_length, "[--gap] [--window]"),
+    "clean-team-scores": (backfills.run_clean_team_scores, "[--window] [--weight] [--rejects]"),
+    "mean-session-length": (backfills.run_mean_session_length, "[--gap] [--window] [--rejects]"),
     "merge-user-scores": (user_totals.run_merge_user_scores, ""),
 }
 # Jobs of (rows, output path), with the table that their input is laid out like.

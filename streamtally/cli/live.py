@@ -6,19 +6,21 @@ import argparse
 import inspect
 from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.cli.options import add_command
-from streamtally.plans.broker import consumers, topic_tables
+from streamtally.plans.broker import consumers, scoring, topic_tables
 from streamtally.plans.live import (
     closing_windows,
     corrections,
+    cut_over,
     firing_logs,
     game_stats,
     leaderboard,
+    ledger,
     messages,
     milestones,
     serving,
@@ -27,7 +29,7 @@ from streamtally.plans.robots import classifier
 from streamtally.plans.text import live_words
 from streamtally.sources import tables
 from streamtally.sources.kafka import KafkaTopic
-from streamtally.sources.streams import DISORDER, follow_folder
+from streamtally.sources.streams import DISORDER, Source, follow_folder
 from streamtally.sources.tables import InputTable
 from streamtally.streaming.firings import WindowTiming
 from streamtally.streaming.output import LiveOutput, await_all, replay_into
@@ -44,12 +46,18 @@ LIVE_JOBS = {
     },
     tables.GAME_MESSAGES: {
         "ingest-messages": (messages.start_message_ingest, ""),
-        "leaderboard": (leaderboard.start_leaderboard, f"[--prefix] {_TIMING}"),
+        "leaderboard": (leaderboard.start_leaderboard, f"[--prefix] {_TIMING} [--delay]"),
         "game-stats": (
             game_stats.start_game_stats,
             "[--prefix] [--window] [--gap] [--session-window] [--weight]",
         ),
         "team-milestones": (milestones.start_team_milestones, "[--prefix] [--threshold]"),
+        "all-game-tables": (
+            ledger.start_all_tables,
+            f"[--prefix] [--stats-prefix] {_TIMING} [--delay] [--stats-window] [--gap] "
+            "[--session-window] [--weight] [--threshold]",
+        ),
+        "cut-over": (cut_over.start_cut_over, "--input [--cut-over]"),
         "deduplicated-scores": (
             closing_windows.start_deduplicated_scores,
             "[--window] [--lateness]",
@@ -77,14 +85,14 @@ LIVE_JOBS = {
         "kafka-resume": (consumers.start_takeover, "--topic --group --offset-reset --commits"),
         "kafka-latest": (topic_tables.start_latest_by_key, "--topic"),
         "kafka-json": (topic_tables.start_json_loader, "--topic"),
+        "kafka-scores": (scoring.start_topic_scoring, "--topic [--window] [--lateness]"),
         "kafka-word-count": (topic_tables.start_topic_word_count, "--topic"),
     },
 }
-_TABLE_OPTIONS = {"labels": tables.USER_LABELS, "commits": tables.OFFSET_COMMITS}
 
 
 @dataclass(frozen=True)
-class Source:
+class SourceOptions:
     """Where the stream comes from. An archive or a folder takes precedence over the broker."""
 
     replay: str | None = None
@@ -94,32 +102,33 @@ class Source:
     group: str = ""
     offset_reset: str = ""
     disorder: timedelta = DISORDER
+    complete_until: datetime | None = None
 
-    def live_stream(self, spark: SparkSession, table: InputTable) -> DataFrame:
+    def open(self, spark: SparkSession, table: InputTable, commits: DataFrame | None) -> Source:
         if self.follow:
-            return follow_folder(spark, table, self.follow, self.disorder)
+            source = follow_folder(spark, table, self.follow, self.disorder)
+            return replace(source, complete_until=self.complete_until)
         if not self.servers:
             raise ValueError("give a source: --follow, --replay or, for topics, --servers")
-        if table is tables.KAFKA_RECORDS:
-            return self._kafka().records(spark)
-        return self._kafka().messages(spark, self.disorder)
-
-    def retained(self, spark: SparkSession) -> DataFrame:
-        """The records that are there now, as a batch table."""
+        topic = KafkaTopic(self.servers, self.topic, self.group, self.offset_reset)
+        if table is not tables.KAFKA_RECORDS:
+            source = topic.messages(spark, table, self.disorder)
+            return replace(source, complete_until=self.complete_until)
+        if commits is None:
+            return topic.records(spark)
+        return topic.records(spark, consumers.committed_offsets(commits, self.topic, self.group))
+
+    def retained(self, spark: SparkSession) -> DataFrame | None:
+        """The records that the files hold now, as a batch table."""
         if self.replay:
             return tables.KAFKA_RECORDS.read(spark, self.replay)
-        if self.follow:
-            return tables.KAFKA_RECORDS.read_from(spark, self.follow)
-        return self._kafka().retained(spark)
-
-    def _kafka(self) -> KafkaTopic:
-        return KafkaTopic(self.servers, self.topic, self.group, self.offset_reset)
+        return tables.KAFKA_RECORDS.read_from(spark, self.follow) if self.follow else None
 
 
 def add_commands(commands: argparse._SubParsersAction) -> None:
     for table, jobs in LIVE_JOBS.items():
         sources = ["--follow", "--replay", "--every"]
-        sources += ["--disorder"] if table.arrival_time else []
+        sources += ["--disorder", "--complete-until"] if table.arrival_time else []
         sources += [] if table is tables.GAME_EVENTS else _KAFKA.split()
         source_usage = " ".join(f"[{flag}]" for flag in sources)
         for name, (job, usage) in jobs.items():
@@ -136,25 +145,24 @@ def run_live(
     **options,
 ) -> None:
     """Start a live job on the chosen source, passing on the options that it has parameters for."""
-    source = Source(**_fields_of(Source, options))
+    source = SourceOptions(**_fields_of(SourceOptions, options))
     if source.replay and every:
         raise ValueError("a replay ends with its archive, so it takes no --every")
     wanted = inspect.signature(job).parameters
     if "timing" in wanted:
         options["timing"] = WindowTiming(**_fields_of(WindowTiming, options))
     if "retained" in wanted:
-        # A takeover skips to its own starting points, which may lie anywhere in the topic.
         options["retained"] = source.retained(spark)
-        source = replace(source, offset_reset="earliest")
-    for name, layout in _TABLE_OPTIONS.items():
-        if name in options:
-            options[name] = layout.read_from(spark, options[name])
+    if "commits" in options:
+        options["commits"] = tables.OFFSET_COMMITS.read_from(spark, options["commits"])
+    if "labels" in options:
+        options["labels"] = partial(tables.USER_LABELS.read_from, path=options["labels"])
     start = partial(job, **{name: value for name, value in options.items() if name in wanted})
     target = LiveOutput(spark, output, every)
     if source.replay:
         replay_into(target, table, source.replay, start)
     else:
-        await_all(start(source.live_stream(spark, table), target))
+        await_all(start(source.open(spark, table, options.get("commits")), target))
 
 
 def _fields_of(settings: type, options: dict) -> dict:

@@ -43,6 +43,7 @@ OPTIONS = {
     "--output": _option("output", str, "FOLDER", "where to write"),
     "--data": _option("data_dir", str, "FOLDER", "folder of the standard tables"),
     "--shards": _option("shards", int, "N", "files per output or window"),
+    "--rejects": _option("rejects", str, "FOLDER", "table for the malformed lines"),
     "--pattern": _option("pattern", str, "REGEX", "what a whole word has to match"),
     "--expect": _option("expect", pair, "WORD=COUNT", "fail on any other result", nargs="*"),
     "--window": _option("size", minutes, "MINUTES", "window length"),
@@ -62,11 +63,14 @@ OPTIONS = {
     "--threshold": _option("threshold", int, "SCORE", "distance between milestones"),
     "--count": _option("count", int, "N", "length of the list"),
     "--prefix": _option("prefix", str, "NAME", "start of the table names"),
+    "--stats-prefix": _option("stats_prefix", str, "NAME", "start of the statistics' table names"),
+    "--stats-window": _option("stats_window", minutes, "MINUTES", "window of robot-free totals"),
     "--load": _option("load", int, "N", "number of this load"),
     "--labels": _option("labels", str, "PATH", "table of the moderators' verdicts"),
     "--commits": _option("commits", str, "PATH", "table of committed offsets"),
     "--model": _option("model_path", str, "FOLDER", "where the model is saved"),
     "--cut-off": _option("cut_off", utc_time, "ISO_TIME", "predict from this UTC time on"),
+    "--cut-over": _option("cut_over", utc_time, "ISO_TIME", "use the stream from this UTC time on"),
     "--day": _option("day", date.fromisoformat, "YYYY-MM-DD", "the UTC day to forecast"),
     "--before": _option("before", date.fromisoformat, "YYYY-MM-DD", "load only earlier UTC days"),
     "--topics": _option("topics", int, "N", "number of themes"),
@@ -84,6 +88,9 @@ OPTIONS = {
     "--offset-reset": {"choices": OFFSET_RESETS, "help": "where to start without a position"},
     "--every": _option("every", seconds, "SECONDS", "keep running; otherwise catch up and stop"),
     "--disorder": _option("disorder", minutes, "MINUTES", "how far out of order deliveries come"),
+    "--complete-until": _option(
+        "complete_until", utc_time, "ISO_TIME", "after catching up, close windows up to this time"
+    ),
 }
 
 

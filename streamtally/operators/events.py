@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +88,10 @@ def in_period(
     return events.where(inside).withColumn("event_time", F.timestamp_millis(F.when(inside, time)))
 
 
+def is_complete() -> Column:
+    """Whether a typed game event has a user, a team, a score and a time."""
+    return reduce(and_, map(F.isnotnull, ("user_name", "team_name", "score", "event_time")))
+
+
 def complete(events: DataFrame) -> DataFrame:
-    """The typed game events that have a user, a team, a score and a time."""
-    for name in ("user_name", "team_name", "score", "event_time"):
-        events = events.where(F.col(name).isNotNull())
-    return events
+    return events.where(is_complete())

@@ -89,6 +89,23 @@ def with_preceding(
     )
 
 
+def sorted_into_parts(
+    rows: DataFrame, order: Sequence[Column], count: int, like: DataFrame
+) -> DataFrame:
+    """Deal ``rows`` into at most ``count`` partitions that are consecutive in ``order``.
+
+    ``repartitionByRange`` would compute the rows twice. Here the bounds are drawn from ``like``, a
+    table that is cheap to read and has the same integers of ``order``.
+    """
+    # The row number lets a run of ties spread over several partitions.
+    position = [*order, F.col("_row")]
+    numbered, like = (t.withColumn("_row", F.monotonically_increasing_id()) for t in (rows, like))
+    drawn = sorted(_sample(like, position, _CUTS_PER_TASK * count)) if count > 1 else []
+    cuts = drawn[_CUTS_PER_TASK::_CUTS_PER_TASK]
+    placed = numbered.withColumn("_part", slice_of(F.array(*position), cuts) if cuts else F.lit(0))
+    return placed.repartitionById(len(cuts) + 1, "_part").drop("_row", "_part")
+
+
 def _over_earlier(
     keys: Sequence[str],
     order: Sequence[Column],
@@ -106,23 +123,28 @@ def _over_earlier(
 
 
 def _draw_cuts(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, ...]]:
-    """Sorted positions at which to cut the keys with over a quarter of one task's share.
-
-    Rows are hashed into a fixed number of lots and each lot gives its row with the least hash,
-    which makes a uniform sample in one pass without knowing the row count.
-    """
+    """Sorted positions at which to cut the keys with over a quarter of one task's share."""
     tasks = shuffle_width(rows.sparkSession)
     lots = min(max(_CUTS_PER_TASK * tasks, MIN_CUTS), MAX_CUTS)
+    sample = _sample(rows, position, lots)
+    draws = Counter(row[0] for row in sample)
+    return sorted(row for row in sample if 4 * tasks * draws[row[0]] > lots)
+
+
+def _sample(rows: DataFrame, position: Sequence[Column], lots: int) -> list[tuple[int, ...]]:
+    """Up to ``lots`` positions.
+
+    Rows are hashed into the lots and each lot gives its row with the least hash, which makes a
+    uniform sample in one pass without knowing the row count.
+    """
     names = [f"p{index}" for index in range(len(position))]
     tickets = rows.select(*position).toDF(*names).withColumn("ticket", F.xxhash64(*names))
     sample = (
         tickets.groupBy(F.pmod("ticket", F.lit(lots)))
         .agg(*(F.min_by(name, "ticket").alias(name) for name in names))
         .select(*names)
-        .collect()
     )
-    draws = Counter(row[0] for row in sample)
-    return sorted(tuple(row) for row in sample if 4 * tasks * draws[row[0]] > lots)
+    return list(map(tuple, sample.collect()))
 
 
 def slice_of(position: Column, cuts: list[tuple[int, ...]]) -> Column:

@@ -6,19 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.text import decode_utf8
 from streamtally.functions.times import HOUR, MINUTE
-from streamtally.operators.events import attribute_time, complete
+from streamtally.operators.events import attribute_time
 from streamtally.operators.totals import tally
 from streamtally.plans.broker.topic_tables import SCORES_TOPIC
 from streamtally.plans.live.firing_logs import start_team_firings
-from streamtally.plans.live.leaderboard import (
-    latest_user_totals,
-    start_team_board,
-    start_user_board,
-)
+from streamtally.plans.live.leaderboard import LEADERBOARD, team_board, user_board
+from streamtally.plans.live.messages import EVENTS, MESSAGES
 from streamtally.sources.kafka import topic_as_text
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import (
     GAME_EVENTS,
     GAME_MESSAGES,
@@ -27,8 +26,9 @@ from streamtally.sources.tables import (
     InputTable,
 )
 from streamtally.streaming.firings import WindowTiming
-from streamtally.streaming.output import replay
-from streamtally.streaming.windows import in_open_windows, watermarked
+from streamtally.streaming.intake import appending, start_branch
+from streamtally.streaming.output import LiveOutput, replay
+from streamtally.streaming.windows import expiry, for_watermark, in_open_windows
 
 
 def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +63,14 @@ def closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly team totals emitted once, at the hour's end, without the events that come later."""
 
     def add_up(events: DataFrame) -> DataFrame:
-        windowed = in_open_windows(complete(watermarked(events)), "received_at", HOUR)
+        windowed = in_open_windows(events, HOUR)
         return tally(windowed, "closes_at", "window_start", "team_name").drop("closes_at")
 
-    return _land(spark, GAME_EVENTS, data_dir, add_up)
+    def job(events: Source, output: LiveOutput) -> list[StreamingQuery]:
+        branch = appending(output, "totals", add_up, for_watermark(expiry(HOUR)))
+        return start_branch(events, output, EVENTS, branch)
+
+    return replay(spark, GAME_EVENTS, data_dir, job).read("totals")
 
 
 def timed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,23 +83,28 @@ def timed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last all-time total that the game's topic emits for each user."""
-    output = replay(
-        spark, GAME_MESSAGES, data_dir, lambda stream, to: [start_user_board(stream, to, "users")]
-    )
-    return latest_user_totals(output, "users")
+    """Every all-time user total that the game's topic emits, ten minutes after new data."""
+
+    def job(messages: Source, output: LiveOutput) -> list[StreamingQuery]:
+        return start_branch(messages, output, MESSAGES, user_board(output, LEADERBOARD))
+
+    log = replay(spark, GAME_MESSAGES, data_dir, job).read(f"{LEADERBOARD}_user")
+    return log.select("user", "fired_at", "total_score")
 
 
 def windowed_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows that the game's topic appends to the leaderboard's team table."""
-    output = replay(
-        spark, GAME_MESSAGES, data_dir, lambda stream, to: [start_team_board(stream, to, "teams")]
-    )
-    return output.read("teams")
+
+    def job(messages: Source, output: LiveOutput) -> list[StreamingQuery]:
+        return start_branch(messages, output, MESSAGES, team_board(output, LEADERBOARD))
+
+    return replay(spark, GAME_MESSAGES, data_dir, job).read(f"{LEADERBOARD}_team")
 
 
 def _land(
     spark: SparkSession, table: InputTable, data_dir: str, step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    output = replay(spark, table, data_dir, lambda stream, to: [to.append(step(stream), "rows")])
-    return output.read("rows")
+    def job(source: Source, output: LiveOutput) -> list[StreamingQuery]:
+        return [output.append(step(source.stream), "rows")]
+
+    return replay(spark, table, data_dir, job).read("rows")

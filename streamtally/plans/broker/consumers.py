@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.text import null_as_word, on_one_line
-from streamtally.operators.totals import broadcast_if_small
+from streamtally.operators.totals import broadcast_if_small, combine
 from streamtally.plans.broker.offsets import commits_in_force
 from streamtally.sinks.text import write_lines
+from streamtally.sources.archives import Archive
 from streamtally.sources.kafka import check_offset_reset, topic_as_text
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import KAFKA_RECORDS, OFFSET_COMMITS
-from streamtally.streaming.output import LiveOutput, replay
+from streamtally.streaming.output import LiveOutput, await_all, replay
 from streamtally.workspace import cached
 
 CHAT_TOPIC = "chat"
@@ -40,76 +43,106 @@ def log_records(records: DataFrame, folder: str) -> None:
 
 
 def start_tap(
-    records: DataFrame, output: LiveOutput, topic: str = CHAT_TOPIC
+    records: Source, output: LiveOutput, topic: str = CHAT_TOPIC
 ) -> list[StreamingQuery]:
     """Pass the topic's keys and values on to the table ``records``, and log each record.
 
-    The log is text, in ``log/batch-<id>``. Last of all, each batch appends how far it got to the
-    table ``positions``.
+    The log is text, in ``log/batch-<id>``. How far the job has got goes to the table ``positions``.
     """
     passed_on = output.append_table("records", TAPPED_SCHEMA)
-    positions = output.append_table("positions", POSITION_SCHEMA)
 
     def tap(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            log_records(batch, output.path(f"log/batch-{batch_id}"))
-            passed_on.append(batch.select(*passed_on.schema.names), batch_id)
-            positions.append(_positions_after(batch), batch_id)
+        log_records(batch, output.path(f"log/batch-{batch_id}"))
+        passed_on.append(batch.select(*passed_on.schema.names), batch_id)
 
-    return [output.each_batch(with_log_line(topic_as_text(records, topic)), "tap", tap)]
+    logged = with_log_line(topic_as_text(records.stream, topic))
+    return _start_consumer(records, logged, output, "tap", tap)
 
 
 def start_takeover(
-    records: DataFrame,
+    records: Source,
     output: LiveOutput,
     commits: DataFrame,
-    retained: DataFrame,
+    retained: DataFrame | None = None,
     topic: str = CHAT_TOPIC,
     group: str = TAP_GROUP,
     offset_reset: str = "earliest",
 ) -> list[StreamingQuery]:
     """Go on where ``group`` stopped, appending what it has not read to the table ``records``.
 
-    ``records`` streams the topic from its start. A partition without a commit is read from its
-    start too, or with ``latest`` from the end of what is ``retained`` now. The starting points
-    are fixed by the first run; the positions reached follow each batch into ``positions``.
+    A partition without a commit is read from its start, or with ``latest`` from the end of what is
+    ``retained`` now. A broker seeks to these places itself when given the ``committed_offsets``,
+    and needs no such table. The starting points are fixed by the first run, and how far the job
+    has got goes to the table ``positions``.
     """
     check_offset_reset(offset_reset)
     fixed = output.snapshot_table("starting_points", START_SCHEMA)
     if not fixed.commits():
         fixed.replace(_starting_points(commits, retained, topic, group, offset_reset))
-    starts = broadcast_if_small(fixed.read())
+    unread = (
+        topic_as_text(records.stream, topic)
+        .join(broadcast_if_small(fixed.read()), "partition_no", "left")
+        .where(F.isnull("next_offset") | (F.col("offset_no") >= F.col("next_offset")))
+        .fillna("reset", ["started_from"])
+    )
     read = output.append_table("records", RESUMED_SCHEMA)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        read.append(batch.select(*read.schema.names), batch_id)
+
+    return _start_consumer(records, unread, output, "takeover", keep)
+
+
+def committed_offsets(commits: DataFrame, topic: str, group: str) -> dict[int, int]:
+    """The offset that ``group`` would read next, for each partition in which it has a commit."""
+    starts = _starting_points(commits, None, topic, group, "earliest")
+    return dict(starts.select("partition_no", "next_offset").collect())
+
+
+def _start_consumer(
+    source: Source,
+    stream: DataFrame,
+    output: LiveOutput,
+    name: str,
+    write: Callable[[DataFrame, int], None],
+) -> list[StreamingQuery]:
+    """``write`` each batch, and record a position once all records below it are written.
+
+    An archive's files are in no order, so there that is so only when the last has been read.
+    """
     positions = output.append_table("positions", POSITION_SCHEMA)
+    is_ordered = not isinstance(source, Archive)
+    reached = positions if is_ordered else output.append_table("_state/reached", POSITION_SCHEMA)
 
     def consume(batch: DataFrame, batch_id: int) -> None:
-        unread = (
-            batch.join(starts, "partition_no", "left")
-            .where(F.isnull("next_offset") | (F.col("offset_no") >= F.col("next_offset")))
-            .fillna("reset", ["started_from"])
-        )
-        with cached(unread):
-            read.append(unread.select(*read.schema.names), batch_id)
-            positions.append(_positions_after(unread), batch_id)
+        with cached(batch):
+            write(batch, batch_id)
+            reached.append(positions_after(batch), batch_id)
 
-    return [output.each_batch(topic_as_text(records, topic), "takeover", consume)]
+    query = output.each_batch(stream, name, consume)
+    if not is_ordered:
+        await_all([query])
+        furthest = combine(reached.read(), ["topic", "partition_no"], {"next_offset": F.max})
+        if reached.commits():
+            positions.append(furthest, reached.latest())
+    return [query]
 
 
 def _starting_points(
-    commits: DataFrame, retained: DataFrame, topic: str, group: str, offset_reset: str
+    commits: DataFrame, retained: DataFrame | None, topic: str, group: str, offset_reset: str
 ) -> DataFrame:
     own = commits.where((F.col("topic") == topic) & (F.col("group_name") == group))
     committed = commits_in_force(own).select(
         "partition_no", "next_offset", F.lit("commit").alias("started_from")
     )
-    if offset_reset == "earliest":
+    if offset_reset == "earliest" or retained is None:
         return committed
-    ends = _positions_after(retained.where(F.col("topic") == topic)).drop("topic")
+    ends = positions_after(retained.where(F.col("topic") == topic)).drop("topic")
     others = ends.join(committed, "partition_no", "left_anti")
     return committed.unionByName(others.withColumn("started_from", F.lit("reset")))
 
 
-def _positions_after(records: DataFrame) -> DataFrame:
+def positions_after(records: DataFrame) -> DataFrame:
     next_offset = (F.max("offset_no") + 1).alias("next_offset")
     return records.groupBy("topic", "partition_no").agg(next_offset)
 

@@ -1,20 +1,7 @@
-WITH valid AS (
-    SELECT * FROM (
-        SELECT partition_no, offset_no,
-               if(json_type(body, '$.user') = 'VARCHAR', body ->> '$.user', NULL) AS "user",
-               if(json_type(body, '$.team') = 'VARCHAR', body ->> '$.team', NULL) AS team,
-               TRY_CAST(regexp_extract(body -> '$.score', '^-?[0-9]+$') AS INTEGER) AS score,
-               TRY_CAST(regexp_extract(body -> '$.timestamp_ms', '^-?[0-9]+$') AS BIGINT)
-                   AS timestamp_ms
-        FROM (SELECT *, TRY_CAST(record_value AS JSON) AS body FROM text_records)
-        WHERE topic = 'scores'
-    )
-    WHERE COLUMNS(*) IS NOT NULL
-)
 SELECT partition_no, offset_no,
        CASE WHEN record_value IS NULL THEN 'deleted'
             WHEN score IS NULL THEN 'rejected'
             ELSE 'ok' END AS status,
        "user", team, score, timestamp_ms
-FROM text_records LEFT JOIN valid USING (partition_no, offset_no)
+FROM text_records LEFT JOIN valid_scores USING (partition_no, offset_no)
 WHERE topic = 'scores'

@@ -19,6 +19,7 @@ from streamtally.operators.words import tokenize
 from streamtally.plans.broker.consumers import CHAT_TOPIC
 from streamtally.sinks.tables import DELETED, KeyedTable
 from streamtally.sources.kafka import topic_as_text
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import KAFKA_RECORDS
 from streamtally.streaming.output import LiveOutput, replay
 from streamtally.workspace import cached
@@ -41,7 +42,7 @@ def latest_values_table(output: LiveOutput) -> KeyedTable:
 
 
 def start_latest_by_key(
-    records: DataFrame, output: LiveOutput, topic: str = SCORES_TOPIC
+    records: Source, output: LiveOutput, topic: str = SCORES_TOPIC
 ) -> list[StreamingQuery]:
     """Keep each key's latest value in ``latest_values``; a null value erases the key.
 
@@ -49,7 +50,7 @@ def start_latest_by_key(
     """
     version = F.struct("record_time", *RECORD, "record_value")
     changes = (
-        topic_as_text(records, topic)
+        topic_as_text(records.stream, topic)
         .where(F.col("record_key").isNotNull())
         .groupBy("record_key")
         .agg(F.max(version).alias("latest"))
@@ -70,7 +71,7 @@ def validate_scores(records: DataFrame) -> DataFrame:
 
 
 def start_json_loader(
-    records: DataFrame, output: LiveOutput, topic: str = SCORES_TOPIC
+    records: Source, output: LiveOutput, topic: str = SCORES_TOPIC
 ) -> list[StreamingQuery]:
     """Append each score message to one of ``scores``, ``deletions`` and ``quarantine``."""
     tables = {
@@ -84,7 +85,7 @@ def start_json_loader(
                 rows = batch.where(F.col("status") == status)
                 table.append(rows.select(*table.schema.names), batch_id)
 
-    texts = topic_as_text(records.withColumn("raw_value", F.col("record_value")), topic)
+    texts = topic_as_text(records.stream.withColumn("raw_value", F.col("record_value")), topic)
     checked = validate_scores(texts)
     return [output.each_batch(checked, "scores", load, settings=REPEATED_FIELDS_ALLOWED)]
 
@@ -105,11 +106,11 @@ def topic_words_table(output: LiveOutput) -> KeyedTable:
 
 
 def start_topic_word_count(
-    records: DataFrame, output: LiveOutput, topic: str = CHAT_TOPIC
+    records: Source, output: LiveOutput, topic: str = CHAT_TOPIC
 ) -> list[StreamingQuery]:
     """Keep the all-time count of each word of the topic's values current in ``topic_words``."""
     counts = (
-        tokenize(topic_as_text(records, topic), "record_value", "record_time")
+        tokenize(topic_as_text(records.stream, topic), "record_value", "record_time")
         .groupBy("word")
         .agg(
             F.count("*").alias("word_count"),

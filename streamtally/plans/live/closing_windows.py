@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.sketches import distinct_sketch
-from streamtally.functions.times import HOUR, shift, sliding_window_starts
-from streamtally.operators.events import complete
+from streamtally.functions.times import HOUR, shift, sliding_window_starts, window_start
 from streamtally.operators.totals import tally
-from streamtally.plans.live.messages import message_events
+from streamtally.plans.live.messages import EVENTS, MESSAGES
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_EVENTS, GAME_MESSAGES
+from streamtally.streaming.clock import ARRIVED
+from streamtally.streaming.intake import Branch, appending, start_branch
 from streamtally.streaming.output import LiveOutput, replay
 from streamtally.streaming.sessions import closed_sessions
 from streamtally.streaming.windows import (
     ALLOWED_LATENESS,
+    expiry,
+    for_watermark,
     in_open_windows,
     in_time,
     watermarked,
@@ -29,7 +33,7 @@ IDLE_AFTER = timedelta(minutes=20)
 
 
 def start_deduplicated_scores(
-    messages: DataFrame,
+    messages: Source,
     output: LiveOutput,
     size: timedelta = HOUR,
     lateness: timedelta = ALLOWED_LATENESS,
@@ -49,64 +53,80 @@ def start_deduplicated_scores(
         totals = tally(batch, "window_start", "team")
         table.append(totals.withColumnRenamed("event_count", "message_count"), batch_id)
 
-    unique = (
-        in_open_windows(message_events(watermarked(messages)), "publish_time", size, lateness)
-        .groupBy("closes_at", "window_start", "team", "message_id")
-        .agg(F.max("score").alias("score"))
-    )
-    return [output.each_batch(unique, "deduplicated_scores", add_up)]
+    def start(stream: DataFrame) -> StreamingQuery:
+        unique = (
+            in_open_windows(stream, size, lateness)
+            .groupBy("closes_at", "window_start", "team", "message_id")
+            .agg(F.max("score").alias("score"))
+        )
+        return output.each_batch(unique, "deduplicated_scores", add_up)
+
+    branch = Branch("deduplicated_scores", start, expiry(size, lateness))
+    return start_branch(messages, output, MESSAGES, branch)
 
 
 def start_sliding_scores(
-    events: DataFrame, output: LiveOutput, size: timedelta = HOUR, slide: timedelta = SLIDE
+    events: Source, output: LiveOutput, size: timedelta = HOUR, slide: timedelta = SLIDE
 ) -> list[StreamingQuery]:
-    """Append team totals of overlapping windows to ``sliding_scores``, each when it ends."""
-    windowed = (
-        complete(watermarked(events))
-        .withColumn("window_start", F.explode(sliding_window_starts("event_time", size, slide)))
-        .where(in_time("received_at", size))
-    )
-    closing = with_deadline(windowed, "closes_at", shift("window_start", size))
-    totals = tally(closing, "closes_at", "window_start", "team_name")
-    return [output.append(totals.drop("closes_at"), "sliding_scores")]
+    """Append team totals of overlapping windows to ``sliding_scores``, each when it ends.
+
+    An event counts in those of its windows that are still open, and is set aside if none is.
+    """
+
+    def add_up(stream: DataFrame) -> DataFrame:
+        starts = F.explode(sliding_window_starts("event_time", size, slide))
+        windowed = watermarked(stream).withColumn("window_start", starts)
+        still_open = windowed.where(in_time(ARRIVED, size))
+        closing = with_deadline(still_open, "closes_at", shift("window_start", size))
+        return tally(closing, "closes_at", "window_start", "team_name").drop("closes_at")
+
+    deadline = for_watermark(shift(window_start("event_time", slide), size))
+    branch = appending(output, "sliding_scores", add_up, deadline)
+    return start_branch(events, output, EVENTS, branch)
 
 
 def start_idle_alerts(
-    events: DataFrame, output: LiveOutput, idle_after: timedelta = IDLE_AFTER
+    events: Source, output: LiveOutput, idle_after: timedelta = IDLE_AFTER
 ) -> list[StreamingQuery]:
     """Append a summary of a team's last stretch of play to ``idle_alerts`` when it goes quiet.
 
     The arrivals of any team move the clock, so an alert does not wait for the team's return.
     """
-    stretches = closed_sessions(
-        complete(watermarked(events)), ["team_name"], "received_at", idle_after
-    )
-    alerts = stretches.select(
-        "team_name",
-        F.col("session_end").alias("alert_at"),
-        F.col("session_start").alias("active_since"),
-        "event_count",
-        "total_score",
-    )
-    return [output.append(alerts, "idle_alerts")]
+
+    def alerts(stream: DataFrame) -> DataFrame:
+        return closed_sessions(watermarked(stream), ["team_name"], ARRIVED, idle_after).select(
+            "team_name",
+            F.col("session_end").alias("alert_at"),
+            F.col("session_start").alias("active_since"),
+            "event_count",
+            "total_score",
+        )
+
+    deadline = for_watermark(shift(ARRIVED, idle_after))
+    return start_branch(events, output, EVENTS, appending(output, "idle_alerts", alerts, deadline))
 
 
 def start_active_users(
-    events: DataFrame,
+    events: Source,
     output: LiveOutput,
     size: timedelta = HOUR,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
     """Append each expired window's estimated users to ``active_users``; its state is one sketch."""
-    estimates = (
-        in_open_windows(complete(watermarked(events)), "received_at", size, lateness)
-        .groupBy("closes_at", "window_start")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.hll_sketch_estimate(distinct_sketch("user_name")).alias("approx_users"),
+
+    def estimates(stream: DataFrame) -> DataFrame:
+        return (
+            in_open_windows(stream, size, lateness)
+            .groupBy("closes_at", "window_start")
+            .agg(
+                F.count("*").alias("event_count"),
+                F.hll_sketch_estimate(distinct_sketch("user_name")).alias("approx_users"),
+            )
+            .drop("closes_at")
         )
-    )
-    return [output.append(estimates.drop("closes_at"), "active_users")]
+
+    branch = appending(output, "active_users", estimates, for_watermark(expiry(size, lateness)))
+    return start_branch(events, output, EVENTS, branch)
 
 
 def deduplicated_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:

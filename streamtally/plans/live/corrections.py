@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import HOUR, micros
-from streamtally.operators.events import complete
 from streamtally.operators.outliers import OUTLIER_WEIGHT, clean_totals, outliers_across_teams
-from streamtally.operators.totals import combine, in_windows
+from streamtally.operators.totals import broadcast_if_small, combine, in_windows
+from streamtally.plans.live.messages import EVENTS
 from streamtally.sinks.tables import KeyedTable
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_EVENTS
+from streamtally.streaming.intake import start_branch
 from streamtally.streaming.output import LiveOutput, replay
-from streamtally.streaming.steps import Step, start_steps
-from streamtally.streaming.windows import ALLOWED_LATENESS
+from streamtally.streaming.steps import Step, stepwise
+from streamtally.streaming.windows import ALLOWED_LATENESS, expiry
 
 # A window is judged twice: on the events that came before its end, and on all accepted so far.
 VIEWS = ("on_time_total", "final_total")
@@ -29,7 +31,7 @@ def corrected_totals_table(output: LiveOutput) -> KeyedTable:
 
 
 def start_corrected_totals(
-    events: DataFrame,
+    events: Source,
     output: LiveOutput,
     size: timedelta = HOUR,
     lateness: timedelta = ALLOWED_LATENESS,
@@ -37,34 +39,30 @@ def start_corrected_totals(
 ) -> list[StreamingQuery]:
     """Publish each window to ``corrected_totals`` at its end, and correct it until it expires.
 
-    One late event can move the mean and so set or lift the flags of other users. Every window
-    between its end and its expiry is therefore judged anew in each micro-batch, from its users'
-    sums, and the rows that changed are updated or withdrawn.
+    One late event can move the mean and so set or lift the flags of other users. A window that has
+    ended is therefore judged anew whenever it gains an event, from its users' sums, and the rows
+    that changed are updated or withdrawn.
     """
     table = corrected_totals_table(output)
     end = F.unix_micros("window_start") + micros(size)
-    expiry = F.unix_micros("window_start") + micros(size + lateness)
+    expires = F.unix_micros("window_start") + micros(size + lateness)
 
     def advance(step: Step) -> DataFrame:
-        arrival = step.arrival("received_at")
-        fresh = (
-            in_windows(complete(step.rows), size)
-            .where(arrival < expiry)
-            .select(*SHARE_KEY, F.when(arrival < end, F.col("score")), "score")
-            .toDF(*SHARE_KEY, *VIEWS)
-        )
-        shares = step.cache(
-            combine(fresh.unionByName(step.carried), SHARE_KEY, dict.fromkeys(VIEWS, F.sum))
-        )
-        is_due = F.col("window_start").between(
-            F.timestamp_micros(F.lit(step.previous_clock - micros(size + lateness) + 1)),
-            F.timestamp_micros(F.lit(step.clock - micros(size))),
-        )
-        table.replace(is_due, _judge(shares.where(is_due), weight), step.batch_id)
-        return shares.where(expiry > step.clock)
+        scores = (F.when(F.col("at") < end, F.col("score")), "score", F.lit(True))
+        fresh = in_windows(step.rows, size).select(*SHARE_KEY, *scores)
+        both = fresh.toDF(*SHARE_KEY, *VIEWS, "is_new").unionByName(step.carried, True)
+        merges = {**dict.fromkeys(VIEWS, F.sum), "is_new": F.max}
+        shares = step.cache(combine(both, SHARE_KEY, merges))
+        is_due = (end <= step.clock) & (F.col("is_new") | (end > step.previous_clock))
+        due = step.cache(shares.where(is_due).select("window_start").distinct())
+        if not due.isEmpty():
+            judged = _judge(shares.join(broadcast_if_small(due), "window_start"), weight)
+            table.replace(due, judged, step.batch_id)
+        return shares.where(expires > step.clock).drop("is_new")
 
     state_schema = f"user_name string, {TOTALS_SCHEMA}"
-    return [start_steps(events, output, "corrected_totals", state_schema, advance)]
+    branch = stepwise(output, "corrected_totals", state_schema, advance, expiry(size, lateness))
+    return start_branch(events, output, EVENTS, branch)
 
 
 def _judge(shares: DataFrame, weight: float) -> DataFrame:

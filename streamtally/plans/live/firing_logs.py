@@ -5,23 +5,22 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import SECOND
-from streamtally.operators.events import complete, parse_messages
-from streamtally.plans.live.messages import start_quarantine
+from streamtally.plans.live.messages import EVENTS, MESSAGES
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_EVENTS, GAME_MESSAGES
 from streamtally.streaming.firings import (
-    FIRING_STATE,
     REFRESH_DELAY,
     WindowTiming,
-    advance_running_totals,
-    advance_window_totals,
+    running_firings,
+    window_firings,
 )
+from streamtally.streaming.intake import Branch, start_branch
 from streamtally.streaming.output import LiveOutput, replay
-from streamtally.streaming.steps import Step, start_steps
 from streamtally.streaming.wall_clock import RECHECK, refreshed_totals, stop_when_caught_up
+from streamtally.streaming.windows import expiry
 
 TEAM_FIRING_SCHEMA = (
     "team_name string, window_start timestamp, pane_index int, timing string, "
@@ -31,40 +30,25 @@ USER_FIRING_SCHEMA = "user_name string, fired_at timestamp, total_score bigint"
 
 
 def start_team_firings(
-    events: DataFrame, output: LiveOutput, timing: WindowTiming = WindowTiming()
+    events: Source, output: LiveOutput, timing: WindowTiming = WindowTiming()
 ) -> list[StreamingQuery]:
     """Append every EARLY, ON_TIME and LATE total of a team and window to ``team_firings``."""
     table = output.append_table("team_firings", TEAM_FIRING_SCHEMA)
-
-    def advance(step: Step) -> DataFrame:
-        usable = complete(step.rows)
-        firings, state = advance_window_totals(step, usable, "team_name", "received_at", timing)
-        table.append(firings, step.batch_id)
-        return state
-
-    state_schema = f"team_name string, window_start timestamp, {FIRING_STATE}"
-    return [start_steps(events, output, "team_firings", state_schema, advance)]
+    firings = window_firings(output, "team_firings", "team_name", timing, table.append)
+    return start_branch(events, output, EVENTS, firings)
 
 
 def start_user_firings(
-    events: DataFrame, output: LiveOutput, delay: timedelta = REFRESH_DELAY
+    events: Source, output: LiveOutput, delay: timedelta = REFRESH_DELAY
 ) -> list[StreamingQuery]:
     """Append a user's all-time total to ``user_firings``, ``delay`` after it got new data."""
     table = output.append_table("user_firings", USER_FIRING_SCHEMA)
-    state_schema = f"user_name string, {FIRING_STATE}"
-    stored = output.keyed_table("_state/user_totals", state_schema, ["user_name"])
-
-    def advance(step: Step) -> DataFrame:
-        progress = advance_running_totals(step, complete(step.rows), "received_at", stored, delay)
-        table.append(progress.results.drop("pane_index"), step.batch_id)
-        stored.upsert(progress.totals, step.batch_id)
-        return progress.waiting
-
-    return [start_steps(events, output, "user_firings", state_schema, advance)]
+    firings = running_firings(output, "user_firings", "user_name", delay, table.append)
+    return start_branch(events, output, EVENTS, firings)
 
 
 def start_wall_clock_scores(
-    messages: DataFrame,
+    messages: Source,
     output: LiveOutput,
     timing: WindowTiming = WindowTiming(),
     recheck: timedelta = RECHECK,
@@ -75,19 +59,16 @@ def start_wall_clock_scores(
     therefore waits until it has, and stops it.
     """
     catches_up = output.every is None
-    totals = refreshed_totals(
-        parse_messages(messages),
-        F.isnull("reject_reason"),
-        "team",
-        "publish_time",
-        timing,
-        SECOND if catches_up else recheck,
-    )
-    quarantine = start_quarantine(messages, output, "rejects")
-    refreshes = output.append(totals, "team_refreshes")
-    if catches_up:
-        stop_when_caught_up(refreshes)
-    return [refreshes, quarantine]
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        totals = refreshed_totals(stream, "team", timing, SECOND if catches_up else recheck)
+        refreshes = output.append(totals, "team_refreshes")
+        if catches_up:
+            stop_when_caught_up(refreshes)
+        return refreshes
+
+    branch = Branch("team_refreshes", start, expiry(timing.size, timing.lateness))
+    return start_branch(messages, output, MESSAGES, branch)
 
 
 def live_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.functions.times import HOUR, format_time, shift
+from streamtally.functions.times import HOUR, shift
 from streamtally.operators.outliers import OUTLIER_WEIGHT, clean_totals, outliers_across_teams
 from streamtally.operators.sessions import SESSION_GAP, SESSION_REPORT_WINDOW
 from streamtally.operators.totals import WINDOW, sum_scores
-from streamtally.plans.live.leaderboard import with_local_window
-from streamtally.plans.live.messages import message_events, start_quarantine
+from streamtally.plans.live.leaderboard import with_local_window, with_processing_time
+from streamtally.plans.live.messages import MESSAGES
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_MESSAGES
+from streamtally.streaming.intake import Branch, appending, start_branches
 from streamtally.streaming.output import LiveOutput, replay
 from streamtally.streaming.sessions import closed_mean_lengths
-from streamtally.streaming.windows import in_open_windows, watermarked
+from streamtally.streaming.windows import expiry, in_open_windows, watermarked
 from streamtally.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -32,7 +34,7 @@ FLAGGED_SCHEMA = "window_start timestamp, user string, total_score bigint, mean_
 
 
 def start_game_stats(
-    messages: DataFrame,
+    messages: Source,
     output: LiveOutput,
     prefix: str = GAME_STATS,
     size: timedelta = HOUR,
@@ -43,22 +45,25 @@ def start_game_stats(
     """Append each closed window once to ``<prefix>_team`` and ``<prefix>_sessions``.
 
     Team totals take the messages published before their window's end, and sessions those published
-    within one gap of their event. The suspected robots go to ``<prefix>_flagged``, and malformed
-    messages to ``<prefix>_rejects``.
+    within one gap of their event; later ones go to ``<prefix>_too_late``. The suspected robots go
+    to ``<prefix>_flagged``, and malformed messages to ``<prefix>_rejects``.
     """
-    events = message_events(watermarked(messages))
-    prompt = events.where(F.col("publish_time") < shift("event_time", gap))
-    lengths = closed_mean_lengths(prompt, ["user"], gap, session_window, lateness=gap)
-    return [
-        _start_clean_totals(events, output, prefix, size, weight),
-        output.append(with_local_window(lengths), f"{prefix}_sessions"),
-        start_quarantine(messages, output, f"{prefix}_rejects"),
+    branches = [
+        clean_team_totals(output, prefix, size, weight),
+        session_lengths(output, prefix, gap, session_window),
     ]
+    return start_branches(messages, output, prefix, MESSAGES, branches)
 
 
-def _start_clean_totals(
-    events: DataFrame, output: LiveOutput, prefix: str, size: timedelta, weight: float
-) -> StreamingQuery:
+def session_lengths(output: LiveOutput, prefix: str, gap: timedelta, size: timedelta) -> Branch:
+    def mean_lengths(stream: DataFrame) -> DataFrame:
+        lengths = closed_mean_lengths(watermarked(stream), ["user"], gap, size, lateness=gap)
+        return with_local_window(lengths)
+
+    return appending(output, f"{prefix}_sessions", mean_lengths, shift("event_time", gap))
+
+
+def clean_team_totals(output: LiveOutput, prefix: str, size: timedelta, weight: float) -> Branch:
     """The robot rule needs a window's final mean, so the stream only adds up users' scores.
 
     All sums of a window come out in the micro-batch that closes it, where the batch rule applies.
@@ -73,14 +78,15 @@ def _start_clean_totals(
             suspects.append(outliers_across_teams(shares, WINDOW, "user", weight), batch_id)
             flagged = suspects.read_commit(batch_id)
             totals = with_local_window(clean_totals(shares, flagged, WINDOW, "user", "team"))
-            now = format_time(F.current_timestamp())
-            teams.append(totals.withColumn("processing_time", now), batch_id)
+            teams.append(with_processing_time(totals), batch_id)
         if count := flagged.count():
             log.info("batch %d: %d flagged users went to %s", batch_id, count, suspects.path)
 
-    windowed = in_open_windows(events, "publish_time", size)
-    sums = sum_scores(windowed, "closes_at", *WINDOW, "user", "team").drop("closes_at")
-    return output.each_batch(sums, f"{prefix}_team", close_windows)
+    def start(stream: DataFrame) -> StreamingQuery:
+        sums = sum_scores(in_open_windows(stream, size), "closes_at", *WINDOW, "user", "team")
+        return output.each_batch(sums.drop("closes_at"), f"{prefix}_team", close_windows)
+
+    return Branch(f"{prefix}_team", start, expiry(size))
 
 
 def read_game_stats(output: LiveOutput, prefix: str = GAME_STATS) -> DataFrame:

@@ -6,69 +6,73 @@ would count scores many times.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import format_time
-from streamtally.operators.totals import sum_scores
-from streamtally.plans.live.messages import message_events, start_quarantine
-from streamtally.sinks.tables import COMMIT
+from streamtally.plans.live.messages import MESSAGES
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_MESSAGES
-from streamtally.streaming.firings import FIRING_STATE, WindowTiming, advance_window_totals
+from streamtally.streaming.firings import (
+    REFRESH_DELAY,
+    WindowTiming,
+    running_firings,
+    window_firings,
+)
+from streamtally.streaming.intake import Branch, start_branches
 from streamtally.streaming.output import LiveOutput, replay
-from streamtally.streaming.steps import Step, start_steps
 
 LEADERBOARD = "leaderboard"
+# ``processing_time`` is when a row was made, and ``fired_at`` when it fell due by the topic's clock.
 TEAM_SCHEMA = (
     "team string, total_score bigint, window_start string, processing_time string, timing string, "
-    "window_start_utc timestamp, pane_index int"
+    "window_start_utc timestamp, pane_index int, fired_at timestamp"
 )
-USER_SCHEMA = "user string, total_score bigint, processing_time string"
+USER_SCHEMA = "user string, total_score bigint, processing_time string, fired_at timestamp"
 
 
 def start_leaderboard(
-    messages: DataFrame,
+    messages: Source,
     output: LiveOutput,
     prefix: str = LEADERBOARD,
     timing: WindowTiming = WindowTiming(),
+    delay: timedelta = REFRESH_DELAY,
 ) -> list[StreamingQuery]:
-    """Keep the tables ``<prefix>_team``, ``<prefix>_user`` and ``<prefix>_rejects``.
+    """Keep the tables ``<prefix>_team`` and ``<prefix>_user``.
 
     Team totals per window are emitted early, on time, and again after late events until the window
-    expires. User totals cover all time, and no event is too late for them.
+    expires. User totals cover all time, and no event is too late for them. What is set aside goes
+    to ``<prefix>_rejects`` and ``<prefix>_too_late``.
     """
-    return [
-        start_team_board(messages, output, f"{prefix}_team", timing),
-        start_user_board(messages, output, f"{prefix}_user"),
-        start_quarantine(messages, output, f"{prefix}_rejects"),
-    ]
+    boards = [team_board(output, prefix, timing), user_board(output, prefix, delay)]
+    return start_branches(messages, output, prefix, MESSAGES, boards)
+
+
+def team_board(output: LiveOutput, prefix: str, timing: WindowTiming = WindowTiming()) -> Branch:
+    """Appends each team's EARLY, ON_TIME and LATE window totals to ``<prefix>_team``."""
+    table = output.append_table(f"{prefix}_team", TEAM_SCHEMA)
+
+    def emit(firings: DataFrame, batch_id: int) -> None:
+        table.append(with_processing_time(with_local_window(firings)), batch_id)
+
+    return window_firings(output, f"{prefix}_team", "team", timing, emit)
 
 
-def start_team_board(
-    messages: DataFrame, output: LiveOutput, name: str, timing: WindowTiming = WindowTiming()
-) -> StreamingQuery:
-    """Append each team's EARLY, ON_TIME and LATE window totals to the table ``name``."""
-    table = output.append_table(name, TEAM_SCHEMA)
+def user_board(output: LiveOutput, prefix: str, delay: timedelta = REFRESH_DELAY) -> Branch:
+    """Appends a user's all-time total to ``<prefix>_user``, ``delay`` after it got new data."""
+    table = output.append_table(f"{prefix}_user", USER_SCHEMA)
 
-    def advance(step: Step) -> DataFrame:
-        events = message_events(step.rows)
-        firings, state = advance_window_totals(step, events, "team", "publish_time", timing)
-        rows = with_local_window(firings).withColumn("processing_time", format_time("fired_at"))
-        table.append(rows.drop("fired_at"), step.batch_id)
-        return state
+    def emit(firings: DataFrame, batch_id: int) -> None:
+        table.append(with_processing_time(firings), batch_id)
 
-    state_schema = f"team string, window_start timestamp, {FIRING_STATE}"
-    return start_steps(messages, output, name, state_schema, advance)
+    return running_firings(output, f"{prefix}_user", "user", delay, emit)
 
 
-def start_user_board(messages: DataFrame, output: LiveOutput, name: str) -> StreamingQuery:
-    """Append a user's all-time total to the table ``name`` whenever a micro-batch adds to it."""
-    totals = sum_scores(message_events(messages), "user")
-    now = format_time(F.current_timestamp())
-    table = output.append_table(name, USER_SCHEMA)
-    stamped = totals.withColumn("processing_time", now)
-    return output.each_batch(stamped, name, table.append, "update")
+def with_processing_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("processing_time", format_time(F.current_timestamp()))
 
 
 def with_local_window(rows: DataFrame) -> DataFrame:
@@ -82,9 +86,9 @@ def with_local_window(rows: DataFrame) -> DataFrame:
 
 
 def latest_user_totals(output: LiveOutput, name: str) -> DataFrame:
-    """Each user's total from the last micro-batch that appended one to the table ``name``."""
-    rows = output.append_table(name, USER_SCHEMA).read_with_commits()
-    return rows.groupBy("user").agg(F.max_by("total_score", COMMIT).alias("total_score"))
+    """Each user's total from their last row in the table ``name``."""
+    latest = F.max_by("total_score", "fired_at").alias("total_score")
+    return output.read(name).groupBy("user").agg(latest)
 
 
 def read_leaderboard(output: LiveOutput, prefix: str = LEADERBOARD) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Landing the game's message stream, and setting its malformed messages aside."""
+"""Typing the game's deliveries, and landing its message stream in a table."""
 
 from __future__ import annotations
 
@@ -8,43 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.operators.events import accepted, parse_messages, rejected
+from streamtally.operators.events import accepted, is_complete, parse_messages, rejected
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_MESSAGES, MESSAGE_SCHEMA
+from streamtally.streaming.intake import Parser
 from streamtally.streaming.output import LiveOutput, replay
+from streamtally.workspace import cached
 
 log = logging.getLogger(__name__)
 
+EVENT_SCHEMA = (
+    "message_id bigint, publish_time timestamp, user string, team string, score int, "
+    "payload_ms bigint, event_time timestamp"
+)
+MESSAGES = Parser(parse_messages, raw=("payload", "attributes"))
+EVENTS = Parser(lambda rows: rows.withColumn("reject_reason", F.when(~is_complete(), "incomplete")))
 
-def message_events(messages: DataFrame) -> DataFrame:
-    """The well-formed messages as events, timed by their attribute."""
-    return accepted(parse_messages(messages)).drop("payload", "attributes")
 
-
-def start_quarantine(messages: DataFrame, output: LiveOutput, name: str) -> StreamingQuery:
-    """Append each malformed message and its reason to the table ``name``, and log their number."""
-    table = output.append_table(name, f"{MESSAGE_SCHEMA}, reject_reason string")
-
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-        if count := table.read_commit(batch_id).count():
-            log.warning("batch %d: %d malformed messages went to %s", batch_id, count, table.path)
-
-    malformed = rejected(parse_messages(messages)).select(*table.schema.names)
-    return output.each_batch(malformed, name, set_aside)
-
-
-def start_message_ingest(messages: DataFrame, output: LiveOutput) -> list[StreamingQuery]:
+def start_message_ingest(messages: Source, output: LiveOutput) -> list[StreamingQuery]:
     """Put every delivery in either the typed table ``events`` or the table ``rejects``."""
-    events = message_events(messages).select(
-        "message_id",
-        "publish_time",
-        "user",
-        "team",
-        "score",
-        F.col("timestamp_ms").alias("payload_ms"),
-        "event_time",
-    )
-    return [output.append(events, "events"), start_quarantine(messages, output, "rejects")]
+    events = output.append_table("events", EVENT_SCHEMA)
+    rejects = output.append_table("rejects", f"{MESSAGE_SCHEMA}, reject_reason string")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            events.append(accepted(batch).select(*events.schema.names), batch_id)
+            rejects.append(rejected(batch).select(*rejects.schema.names), batch_id)
+        if count := rejects.read_commit(batch_id).count():
+            log.warning("batch %d: %d malformed messages went to %s", batch_id, count, rejects.path)
+
+    parsed = parse_messages(messages.stream).withColumnRenamed("timestamp_ms", "payload_ms")
+    return [output.each_batch(parsed, "events", land)]
 
 
 def ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.functions.times import format_time, micros
-from streamtally.operators.events import complete
+from streamtally.functions.times import micros
 from streamtally.operators.milestones import MILESTONE_THRESHOLD, check_threshold
 from streamtally.operators.totals import in_windows
-from streamtally.plans.live.leaderboard import LEADERBOARD
-from streamtally.plans.live.messages import message_events, start_quarantine
+from streamtally.plans.live.leaderboard import LEADERBOARD, with_processing_time
+from streamtally.plans.live.messages import EVENTS, MESSAGES
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_EVENTS, GAME_MESSAGES
+from streamtally.streaming.intake import Branch, start_branch
 from streamtally.streaming.milestones import MILESTONE_STATE, advance_milestones
 from streamtally.streaming.output import LiveOutput, replay
-from streamtally.streaming.steps import Step, start_steps
+from streamtally.streaming.steps import Step, stepwise
+from streamtally.streaming.windows import expiry
 
 # The default window of totals that start anew, and the distance between their milestones.
 SPRINT = timedelta(minutes=5)
@@ -27,12 +29,16 @@ WINDOWED_SCHEMA = "event_id bigint, team_name string, window_start timestamp, to
 
 
 def start_team_milestones(
-    messages: DataFrame,
+    messages: Source,
     output: LiveOutput,
     prefix: str = LEADERBOARD,
     threshold: int = MILESTONE_THRESHOLD,
 ) -> list[StreamingQuery]:
     """Append the milestones of all-time team totals to ``<prefix>_team_leader``."""
+    return start_branch(messages, output, MESSAGES, team_leaders(output, prefix, threshold))
+
+
+def team_leaders(output: LiveOutput, prefix: str, threshold: int) -> Branch:
     check_threshold(threshold)
     name = f"{prefix}_team_leader"
     table = output.append_table(name, LEADER_SCHEMA)
@@ -40,38 +46,25 @@ def start_team_milestones(
     stored = output.keyed_table(f"_state/{name}_totals", state_schema, ["team"])
 
     def advance(step: Step) -> DataFrame:
-        events = message_events(step.rows).select(
-            "team",
-            step.arrival("publish_time").alias("at"),
-            F.col("message_id").alias("sequence"),
-            "score",
-        )
+        events = step.rows.select("team", "at", F.col("message_id").alias("sequence"), "score")
         reached, totals, waiting = advance_milestones(step, events, ["team"], threshold, stored)
-        announced = reached.select(
-            "team",
-            "total_score",
-            format_time(F.current_timestamp()).alias("processing_time"),
-            F.col("sequence").alias("message_id"),
-        )
-        table.append(announced, step.batch_id)
+        announced = reached.select("team", "total_score", F.col("sequence").alias("message_id"))
+        table.append(with_processing_time(announced), step.batch_id)
         stored.upsert(totals, step.batch_id)
         return waiting
 
-    return [
-        start_steps(messages, output, name, state_schema, advance),
-        start_quarantine(messages, output, f"{name}_rejects"),
-    ]
+    return stepwise(output, name, state_schema, advance)
 
 
 def start_windowed_milestones(
-    events: DataFrame,
+    events: Source,
     output: LiveOutput,
     size: timedelta = SPRINT,
     threshold: int = SPRINT_THRESHOLD,
 ) -> list[StreamingQuery]:
     """Append to ``window_milestones`` the milestones of totals that start anew in each window.
 
-    An event that arrives after its window's end is dropped, and so is the window's state.
+    An event that arrives after its window's end is set aside, and the window's state is dropped.
     """
     check_threshold(threshold)
     table = output.append_table("window_milestones", WINDOWED_SCHEMA)
@@ -79,20 +72,16 @@ def start_windowed_milestones(
     end = F.unix_micros("window_start") + micros(size)
 
     def advance(step: Step) -> DataFrame:
-        arrivals = in_windows(complete(step.rows), size).select(
-            *keys,
-            step.arrival("received_at").alias("at"),
-            F.col("event_id").alias("sequence"),
-            "score",
-        )
-        timely = arrivals.where(F.col("at") < end)
+        sequence = F.col("event_id").alias("sequence")
+        timely = in_windows(step.rows, size).select(*keys, "at", sequence, "score")
         reached, totals, waiting = advance_milestones(step, timely, keys, threshold)
         announced = reached.select(F.col("sequence").alias("event_id"), *keys, "total_score")
         table.append(announced, step.batch_id)
         return waiting.unionByName(totals).where(end > step.clock)
 
     state_schema = f"team_name string, window_start timestamp, {MILESTONE_STATE}"
-    return [start_steps(events, output, "window_milestones", state_schema, advance)]
+    branch = stepwise(output, "window_milestones", state_schema, advance, expiry(size))
+    return start_branch(events, output, EVENTS, branch)
 
 
 def team_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -12,12 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.times import HOUR
 from streamtally.operators.events import complete
 from streamtally.operators.totals import broadcast_if_small, combine, in_windows, sum_scores, tally
+from streamtally.plans.live.messages import EVENTS
 from streamtally.sinks.tables import KeyedTable, SnapshotTable
-from streamtally.sources.streams import CLOCK
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_EVENTS, USER_LABELS
+from streamtally.streaming.clock import ARRIVED
+from streamtally.streaming.intake import Branch, start_branches
 from streamtally.streaming.output import LiveOutput, replay
-from streamtally.streaming.windows import ALLOWED_LATENESS, in_open_windows, in_time, watermarked
-from streamtally.workspace import cached
+from streamtally.streaming.windows import (
+    ALLOWED_LATENESS,
+    expiry,
+    for_watermark,
+    in_open_windows,
+    in_time,
+)
+from streamtally.workspace import cached, working_scope
 
 TOP_USERS = 100
 USER_TOTAL_SCHEMA = "user_name string, total_score bigint"
@@ -32,27 +42,28 @@ def hourly_totals_table(output: LiveOutput) -> KeyedTable:
 
 
 def start_hourly_totals(
-    events: DataFrame,
+    events: Source,
     output: LiveOutput,
     size: timedelta = HOUR,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
-    """Keep ``hourly_totals`` current until a window expires; later events go to a side table."""
-    totals = (
-        in_open_windows(complete(watermarked(events)), "received_at", size, lateness)
-        .groupBy("closes_at", "team_name", "window_start")
-        .agg(
-            F.sum("score").alias("total_score"),
-            F.count("*").alias("event_count"),
-            F.count_if(~in_time("received_at", size)).alias("late_events"),
+    """Keep ``hourly_totals`` current until a window expires; later events are ``dropped_events``."""
+    table = hourly_totals_table(output)
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        totals = (
+            in_open_windows(stream, size, lateness)
+            .groupBy("closes_at", "team_name", "window_start")
+            .agg(
+                F.sum("score").alias("total_score"),
+                F.count("*").alias("event_count"),
+                F.count_if(~in_time(ARRIVED, size)).alias("late_events"),
+            )
         )
-        .drop("closes_at")
-    )
-    dropped = in_windows(complete(events), size).where(~in_time("received_at", size, lateness))
-    return [
-        output.each_batch(totals, "hourly_totals", hourly_totals_table(output).upsert, "update"),
-        output.append(dropped.drop(CLOCK), "dropped_events"),
-    ]
+        return output.each_batch(totals.drop("closes_at"), "hourly_totals", table.upsert, "update")
+
+    branch = Branch("hourly_totals", start, for_watermark(expiry(size, lateness)))
+    return start_branches(events, output, branch.name, EVENTS, [branch], too_late="dropped_events")
 
 
 def top_users_table(output: LiveOutput) -> SnapshotTable:
@@ -60,7 +71,7 @@ def top_users_table(output: LiveOutput) -> SnapshotTable:
 
 
 def start_top_users(
-    events: DataFrame, output: LiveOutput, count: int = TOP_USERS
+    events: Source, output: LiveOutput, count: int = TOP_USERS
 ) -> list[StreamingQuery]:
     """Keep all totals in ``user_totals``, and replace the list ``top_users`` after each batch.
 
@@ -83,7 +94,7 @@ def start_top_users(
                 candidates = totals.read()
             top.replace(_with_places(_best(candidates, count)), batch_id)
 
-    changes = sum_scores(complete(events), "user_name")
+    changes = sum_scores(complete(events.stream), "user_name")
     return [output.each_batch(changes, "top_users", refresh, "update")]
 
 
@@ -105,10 +116,12 @@ def fair_totals_table(output: LiveOutput) -> KeyedTable:
 
 
 def start_banned_user_filter(
-    events: DataFrame, output: LiveOutput, labels: DataFrame
+    events: Source, output: LiveOutput, labels: Callable[[SparkSession], DataFrame]
 ) -> list[StreamingQuery]:
-    """Keep ``fair_totals`` without the users marked as robots, whose events go to a side table."""
-    robots = broadcast_if_small(labels.where("is_robot").select("user_name", "is_robot"))
+    """Keep ``fair_totals`` without the users marked as robots, whose events go to a side table.
+
+    ``labels`` reads the verdicts. It is called for each micro-batch, so a new one applies at once.
+    """
     totals = fair_totals_table(output)
     blocked_events = output.append_table("blocked_events", GAME_EVENTS.schema)
     blocked = F.col("is_robot").isNotNull()
@@ -119,12 +132,15 @@ def start_banned_user_filter(
     }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        blocked_events.append(batch.join(robots, "user_name", "left_semi"), batch_id)
-        judged = tally(batch, "team_name", "user_name").join(robots, "user_name", "left")
-        gains = judged.groupBy("team_name").agg(*(F.sum(v).alias(n) for n, v in parts.items()))
-        totals.accumulate(gains, dict.fromkeys(parts, F.sum), batch_id)
+        with working_scope(batch.sparkSession), cached(batch):
+            verdicts = labels(batch.sparkSession).where("is_robot")
+            robots = broadcast_if_small(verdicts.select("user_name", "is_robot"))
+            blocked_events.append(batch.join(robots, "user_name", "left_semi"), batch_id)
+            judged = tally(batch, "team_name", "user_name").join(robots, "user_name", "left")
+            gains = judged.groupBy("team_name").agg(*(F.sum(v).alias(n) for n, v in parts.items()))
+            totals.accumulate(gains, dict.fromkeys(parts, F.sum), batch_id)
 
-    return [output.each_batch(complete(events).drop(CLOCK), "fair_totals", apply)]
+    return [output.each_batch(complete(events.stream), "fair_totals", apply)]
 
 
 def allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +155,5 @@ def live_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def banned_user_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time team totals without the users whom moderators have marked as robots."""
-    job = partial(start_banned_user_filter, labels=USER_LABELS.read(spark, data_dir))
+    job = partial(start_banned_user_filter, labels=partial(USER_LABELS.read, data_dir=data_dir))
     return fair_totals_table(replay(spark, GAME_EVENTS, data_dir, job)).read()

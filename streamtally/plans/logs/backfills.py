@@ -44,6 +44,7 @@ def run_clean_team_scores(
     output: str,
     size: timedelta = HOUR,
     weight: float = OUTLIER_WEIGHT,
+    rejects: str | None = None,
 ) -> dict[str, int]:
     """Replace the robot-free team totals of every window that the input has events for.
 
@@ -58,7 +59,7 @@ def run_clean_team_scores(
         flagged = materialize(outliers, f"{folder}/flagged")
         totals = clean_totals(shares, flagged, WINDOW, "user", "team")
         clean_scores_table(spark, output).replace(shares.select(*WINDOW).distinct(), totals)
-        counts = {**logs.report(), "flagged_users": flagged.count()}
+        counts = {**logs.report(rejects), "flagged_users": flagged.count()}
     log.info("recomputed %s: %s", output, counts)
     return counts
 
@@ -69,6 +70,7 @@ def run_mean_session_length(
     output: str,
     gap: timedelta = SESSION_GAP,
     size: timedelta = SESSION_REPORT_WINDOW,
+    rejects: str | None = None,
 ) -> dict[str, int]:
     """Replace the mean session length of every window that a session of the input reaches into.
 
@@ -80,7 +82,7 @@ def run_mean_session_length(
         played = materialize(sessions(in_period(logs.events), ["user"], gap).drop("user"), folder)
         reached = played.select(F.explode(windows_reached(size)).alias("window_start")).distinct()
         session_length_table(spark, output).replace(reached, mean_lengths(played, size))
-    return logs.report()
+    return logs.report(rejects)
 
 
 def clean_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:

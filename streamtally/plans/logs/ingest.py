@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.events import EVENT_FIELDS, LINE_FAULTS, accepted, parse_lines, rejected
+from streamtally.operators.totals import broadcast_if_small
+from streamtally.plans.logs.reading import save_rejects
 from streamtally.sinks.tables import AppendTable, read_table
 from streamtally.sources.tables import GAME_LOG_LINES, LINE_SCHEMA
+from streamtally.sources.text_files import unpacked_files
 from streamtally.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -40,6 +43,17 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{folder}/events")
 
 
+def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed line of the log files, with its file, its place there and its fault."""
+    digest = F.regexp_extract("file_path", r"/file=(\w+)/piece=", 1)
+    with unpacked_files(spark, GAME_LOG_LINES, data_dir) as files:
+        rejects = save_rejects(spark, files, new_folder(spark, "rejects"), digest)
+    log.info("%d lines of the log files are malformed", rejects.count())
+    names = GAME_LOG_LINES.read(spark, data_dir).select("file_name").distinct()
+    named = broadcast_if_small(names.withColumn("digest", F.md5("file_name")))
+    return rejects.withColumnRenamed("file_name", "digest").join(named, "digest")[rejects.columns]
+
+
 def parse_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and malformed lines per log file and cause, to find broken collectors."""
     reason = F.col("reject_reason")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.counters import Counters
-from streamtally.operators.events import EVENT_FIELDS, LINE_FAULTS, accepted, parse_lines
+from streamtally.operators.events import EVENT_FIELDS, LINE_FAULTS, accepted, parse_lines, rejected
+from streamtally.operators.totals import combine
+from streamtally.sinks.tables import save_snapshot
 from streamtally.sources.text_files import read_lines
+from streamtally.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +21,7 @@ class GameLogs:
     """The ``events`` of the log files at ``path``. Malformed lines are dropped and counted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self._spark, self._path = spark, path
         has = {fault: F.col("reject_reason") == fault for fault in LINE_FAULTS}
         self._counters = Counters(
             parse_lines(read_lines(spark, path)),
@@ -28,8 +31,11 @@ class GameLogs:
         )
         self.events = accepted(self._counters.rows).select(*EVENT_FIELDS)
 
-    def report(self) -> dict[str, int]:
-        """After an action on ``events``, log each kind of fault and return the line counts."""
+    def report(self, rejects: str | None = None) -> dict[str, int]:
+        """After an action on ``events``, log each kind of fault and return the line counts.
+
+        Every malformed line goes to the table at ``rejects``, if one is named.
+        """
         found = self._counters.values()
         for fault in LINE_FAULTS:
             if found[fault]:
@@ -40,4 +46,49 @@ class GameLogs:
                     fault,
                     found[f"{fault}_example"],
                 )
-        return {"lines": found["lines"], "parse_errors": sum(found[f] for f in LINE_FAULTS)}
+        errors = sum(found[fault] for fault in LINE_FAULTS)
+        if rejects:
+            errors = save_rejects(self._spark, self._path, rejects).count()
+        return {"lines": found["lines"], "parse_errors": errors}
+
+
+def save_rejects(
+    spark: SparkSession, input_path: str, table: str, log_name: Column | None = None
+) -> DataFrame:
+    """Make the malformed lines of the files the content of the snapshot table at ``table``.
+
+    Its rows are ``(file_name, line_no, reason, line_text)``, and they are returned as read back.
+    ``log_name`` can derive the name from a ``file_path``; files that share one are numbered
+    through, in the order of their paths.
+
+    Tasks read splits of a file without knowing how many lines came before. So good lines are
+    only counted, per split, and these counts then place the bad ones.
+    """
+    path = F.col("file_path")
+    lines = spark.read.text(input_path).select(
+        F.col("value").alias("line_text"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row"),
+    )
+    split = ["file_path", "file_block_start"]
+    is_bad = F.isnotnull("reject_reason")
+    own = {"line_text": F.when(is_bad, F.col("line_text")), "own": F.when(is_bad, F.col("row"))}
+    reduced = (
+        parse_lines(lines)
+        .withColumns(own)
+        .groupBy(*split, "reject_reason", *own)
+        .agg(F.count("*").alias("lines"), F.min("row").alias("row"))
+    )
+    with scratch_folder(spark, "rejects") as folder:
+        reduced = materialize(reduced, folder)
+        so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*split))
+        splits = (
+            combine(reduced, split, {"lines": F.sum, "row": F.min})
+            .withColumn("file_name", path if log_name is None else log_name)
+            .select(*split, "file_name", (so_far - F.col("lines") - F.col("row")).alias("shift"))
+        )
+        placed = rejected(reduced).join(splits, split)
+        line_no = (F.col("row") + F.col("shift") + 1).alias("line_no")
+        reason = F.col("reject_reason").alias("reason")
+        return save_snapshot(placed.select("file_name", line_no, reason, "line_text"), table)

@@ -29,13 +29,17 @@ CONTEST_STOP = "2024-11-03-16-10"
 
 
 def run_user_scores(
-    spark: SparkSession, input_path: str, output: str, shards: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    shards: int | None = None,
+    rejects: str | None = None,
 ) -> dict[str, int]:
     """Write each user's total score as a labelled line, and return the line counts."""
     logs = GameLogs(spark, input_path)
     line = labelled_fields({"total_score": F.col("total_score"), "user": F.col("user")})
     write_lines(sum_scores(logs.events, "user").withColumn("output_line", line), output, shards)
-    return logs.report()
+    return logs.report(rejects)
 
 
 def run_hourly_team_scores(
@@ -46,6 +50,7 @@ def run_hourly_team_scores(
     start: str = EARLIEST_MINUTE,
     stop: str = LATEST_MINUTE,
     shards: int = 3,
+    rejects: str | None = None,
 ) -> dict[str, int]:
     """Write the team totals of each window to its own folder, and return the line counts.
 
@@ -61,7 +66,7 @@ def run_hourly_team_scores(
         }
     )
     write_window_lines(totals.withColumn("output_line", line), output, size, shards)
-    return logs.report()
+    return logs.report(rejects)
 
 
 def team_totals(

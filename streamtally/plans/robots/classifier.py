@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import HOUR, MILLISECOND, SECOND, elapsed
-from streamtally.operators.events import complete
 from streamtally.operators.learning import (
     Judged,
     area_under_roc,
@@ -23,9 +22,12 @@ from streamtally.operators.ordered import with_preceding
 from streamtally.operators.sessions import SESSION_GAP
 from streamtally.operators.totals import in_windows
 from streamtally.plans.events import game_events
+from streamtally.plans.live.messages import EVENTS
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import GAME_EVENTS, USER_LABELS
+from streamtally.streaming.intake import Branch, start_branch
 from streamtally.streaming.output import LiveOutput, replay
-from streamtally.streaming.windows import in_open_windows, in_time, watermarked
+from streamtally.streaming.windows import expiry, for_watermark, in_open_windows, in_time
 from streamtally.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -130,7 +132,7 @@ def train_window_model(
 
 
 def start_robot_scores(
-    events: DataFrame, output: LiveOutput, model_path: str, size: timedelta = HOUR
+    events: Source, output: LiveOutput, model_path: str, size: timedelta = HOUR
 ) -> list[StreamingQuery]:
     """As each window ends, append the saved model's score for each user to ``robot_scores``."""
     model = PipelineModel.load(model_path)
@@ -143,8 +145,12 @@ def start_robot_scores(
         scored = with_probability(batch, model, "robot_probability")
         table.append(scored.drop(*HOUR_FEATURES), batch_id)
 
-    windowed = in_open_windows(complete(watermarked(events)), "received_at", size)
-    return [output.each_batch(window_features(windowed, size, "closes_at"), "robot_scores", score)]
+    def start(stream: DataFrame) -> StreamingQuery:
+        features = window_features(in_open_windows(stream, size), size, "closes_at")
+        return output.each_batch(features, "robot_scores", score)
+
+    branch = Branch("robot_scores", start, for_watermark(expiry(size)))
+    return start_branch(events, output, EVENTS, branch)
 
 
 def robot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.text import decode_utf8
-from streamtally.functions.times import shift
-from streamtally.operators.totals import combine, in_windows
+from streamtally.functions.times import EPOCH, MILLISECOND, shift
+from streamtally.operators.totals import broadcast_if_small, combine, in_windows
 from streamtally.operators.words import count_words, format_counts, parse_counts, tokenize
-from streamtally.sinks.tables import SnapshotTable
-from streamtally.sinks.text import read_window_lines
-from streamtally.sources.streams import CLOCK
+from streamtally.sinks.tables import KeyedTable, SnapshotTable
+from streamtally.sinks.text import read_window_lines, replace_window_lines
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import TEXT_MESSAGES
+from streamtally.streaming.clock import ARRIVED, CLOCK
+from streamtally.streaming.intake import Branch, Parser, start_branch
 from streamtally.streaming.output import LiveOutput, replay
-from streamtally.streaming.windows import in_open_windows, watermarked, with_deadline
+from streamtally.streaming.windows import watermarked, with_deadline
 from streamtally.workspace import cached
 
 # Defaults: the window length, and the count and the growth from which a word is trending.
@@ -27,19 +30,36 @@ TREND_FACTOR = 3
 # A word is frequent if it makes up one in this many words.
 FREQUENT_ONE_IN = 1000
 _COUNTERS_PER_FREQUENT_WORD = 4
+_WORD_KEY = ["window_start", "word"]
+_COUNT_SCHEMA = "window_start timestamp, word string, word_count bigint"
+_TREND_SCHEMA = f"{_COUNT_SCHEMA}, previous_count bigint"
 
 
 def start_streaming_word_count(
-    messages: DataFrame, output: LiveOutput, size: timedelta = MESSAGE_WINDOW, shards: int = 1
+    messages: Source, output: LiveOutput, size: timedelta = MESSAGE_WINDOW, shards: int = 1
 ) -> list[StreamingQuery]:
-    """As each window of publish time closes, write its counts to a folder in ``word_counts``."""
-    windowed = in_open_windows(watermarked(messages), "publish_time", size, time="publish_time")
-    counts = count_words(windowed, decode_utf8("payload"), "closes_at", "window_start")
-    return [output.append_window_lines(format_counts(counts), "word_counts", size, shards)]
+    """As each window of publish time closes, write its counts to a folder in ``word_counts``.
+
+    A message that is delivered after that counts too: its window's folder is written anew.
+    """
+
+    def occurrences(windowed: DataFrame) -> DataFrame:
+        words = tokenize(windowed, "text", CLOCK, ARRIVED, "window_start")
+        return words.withColumn("word_count", F.lit(1))
+
+    def publish(counts: DataFrame, batch_id: int, is_revision: bool) -> None:
+        replace_window_lines(format_counts(counts), output.path("word_counts"), size, shards)
+
+    name = "word_counts"
+    return _start_window_sums(messages, output, name, _COUNT_SCHEMA, size, occurrences, publish)
+
+
+def trending_words_table(output: LiveOutput) -> KeyedTable:
+    return output.keyed_table("trending_words", _TREND_SCHEMA, _WORD_KEY)
 
 
 def start_trending_words(
-    messages: DataFrame,
+    messages: Source,
     output: LiveOutput,
     size: timedelta = MESSAGE_WINDOW,
     minimum: int = TREND_MINIMUM,
@@ -48,29 +68,83 @@ def start_trending_words(
     """As each window closes, append the words whose use jumped in it to ``trending_words``.
 
     Each occurrence counts in its own window and, as history, in the next. One aggregate then
-    holds both numbers, and no join of the stream with its own past is needed.
+    holds both numbers, and no join of the stream with its own past is needed. A message that is
+    delivered after its window has closed revises that window and the next.
     """
-    windowed = in_windows(watermarked(messages), size, "publish_time")
-    occurrences = tokenize(windowed, decode_utf8("payload"), CLOCK, "window_start").withColumn(
-        "is_history", F.explode(F.lit([False, True]))
-    )
-    is_history = F.col("is_history")
-    counted_in = F.when(is_history, shift("window_start", size)).otherwise(F.col("window_start"))
-    moved = occurrences.withColumn("window_start", counted_in)
-    trending = (
-        with_deadline(moved, "closes_at", shift("window_start", size))
-        .groupBy("closes_at", "window_start", "word")
-        .agg(
-            F.count_if(~is_history).alias("word_count"),
-            F.count_if(is_history).alias("previous_count"),
+    table = trending_words_table(output)
+
+    def occurrences(windowed: DataFrame) -> DataFrame:
+        words = tokenize(windowed, "text", CLOCK, ARRIVED, "window_start")
+        history = F.col("previous_count")
+        start = F.when(history == 1, shift("window_start", size)).otherwise(F.col("window_start"))
+        return words.withColumn("previous_count", F.explode(F.lit([0, 1]))).withColumns(
+            {"window_start": start, "word_count": 1 - history}
         )
-        .where(F.col("word_count") >= F.greatest(F.lit(minimum), factor * F.col("previous_count")))
-    )
-    return [output.append(trending.drop("closes_at"), "trending_words")]
+
+    def publish(counts: DataFrame, batch_id: int, is_revision: bool) -> None:
+        needed = F.greatest(F.lit(minimum), factor * F.col("previous_count"))
+        trending = counts.where(F.col("word_count") >= needed)
+        if is_revision:
+            table.replace(counts.select("window_start").distinct(), trending, batch_id)
+        else:
+            table.upsert(trending, batch_id)
+
+    name = "trending_words"
+    return _start_window_sums(messages, output, name, _TREND_SCHEMA, size, occurrences, publish)
+
+
+def _start_window_sums(
+    messages: Source,
+    output: LiveOutput,
+    name: str,
+    schema: str,
+    size: timedelta,
+    occurrences: Callable[[DataFrame], DataFrame],
+    publish: Callable[[DataFrame, int, bool], None],
+) -> list[StreamingQuery]:
+    """Add up ``occurrences`` per window and word, and ``publish`` whole windows as they close.
+
+    No message is too late. One from behind the clock forms a sum of its own, which is then added
+    to those that the table ``<name>_parts`` has for its window.
+    """
+    parts = output.append_table(f"{name}_parts", schema)
+    sums = {column: F.sum for column in parts.schema.names if column not in _WORD_KEY}
+    end = shift("window_start", size)
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            reopened = F.when(F.col("closes_at") > end, F.unix_micros("window_start"))
+            count, first = batch.agg(F.count("*"), F.min(reopened)).first()
+            if not count:
+                return
+            whole = batch.drop("closes_at")
+            parts.append(whole, batch_id)
+            if first is not None:
+                since = F.col("window_start") >= F.timestamp_micros(F.lit(first))
+                windows = broadcast_if_small(batch.select("window_start").distinct())
+                touched = parts.read().where(since).join(windows, "window_start")
+                whole = combine(touched, _WORD_KEY, sums).unionByName(whole.where(~since))
+            publish(whole, batch_id, first is not None)
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        words = occurrences(in_windows(watermarked(stream), size, "publish_time"))
+        # Spark's watermark starts out at 1970, so nothing can close before then.
+        arrived = F.greatest(ARRIVED, F.lit(EPOCH))
+        closes = F.when(arrived < end, end).otherwise(shift(arrived, MILLISECOND))
+        totals = combine(with_deadline(words, "closes_at", closes), ["closes_at", *_WORD_KEY], sums)
+        return output.each_batch(totals, name, close)
+
+    def decode(rows: DataFrame) -> DataFrame:
+        text, no_fault = decode_utf8("payload"), F.lit(None).cast("string")
+        return rows.select(
+            "message_id", "publish_time", text.alias("text"), no_fault.alias("reject_reason")
+        )
+
+    return start_branch(messages, output, Parser(decode), Branch(name, start))
 
 
 def start_frequent_words(
-    messages: DataFrame, output: LiveOutput, one_in: int = FREQUENT_ONE_IN
+    messages: Source, output: LiveOutput, one_in: int = FREQUENT_ONE_IN
 ) -> list[StreamingQuery]:
     """Keep a Misra-Gries summary of all words so far, with a fixed number of counters.
 
@@ -100,7 +174,7 @@ def start_frequent_words(
                 slack=before.get("slack", 0) + taken,
             )
 
-    return [output.each_batch(messages, "word_summary", merge)]
+    return [output.each_batch(messages.stream, "word_summary", merge)]
 
 
 def read_frequent_words(output: LiveOutput, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
@@ -128,7 +202,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words used at least five times in a window, and three times as often as in the one before."""
-    return replay(spark, TEXT_MESSAGES, data_dir, start_trending_words).read("trending_words")
+    return trending_words_table(replay(spark, TEXT_MESSAGES, data_dir, start_trending_words)).read()
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

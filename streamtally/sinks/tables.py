@@ -10,16 +10,20 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from streamtally.operators.totals import Measures, combine
-from streamtally.storage import Draft, Location, draft_beside
+from streamtally.storage import Draft, Location, draft_beside, write_once
 from streamtally.workspace import cached
 
 COMMIT = "commit"
 DELETED = "deleted"
+_BUCKET = "bucket"
+_BUCKETS = 1 << 20
+# A lookup that touches more buckets reads most of a table anyway.
+_MOST_BUCKETS_NAMED = 1024
 _SCHEMA_FILE = "_schema.json"
 _NOTES_FILE = "_notes.json"
 
@@ -36,9 +40,7 @@ def declare_table(spark: SparkSession, path: str, schema: str | StructType) -> S
     if declaration.exists():
         _require_same_columns(path, wanted, _declared_schema(spark, path))
     else:
-        with draft_beside(declaration) as draft:
-            draft.write_bytes(wanted.json().encode())
-            draft.rename(declaration)
+        write_once(declaration, wanted.json().encode())
     return wanted
 
 
@@ -76,6 +78,9 @@ class _CommitFolder:
     def latest(self, before: int | None = None) -> int | None:
         return max((n for n in self.commits() if before is None or n < before), default=None)
 
+    def _size(self, commits: Sequence[int]) -> int:
+        return sum(self._location(commit).size() for commit in commits)
+
     def _following(self) -> int:
         return max(self.commits(), default=-1) + 1
 
@@ -173,12 +178,18 @@ def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+# The commits to read from each of some folders.
+_Layers = dict[_CommitFolder, list[int]]
+
+
 class KeyedTable(_Superseding):
     """A table with one row per key, changed by inserts, updates and deletes.
 
-    A commit stores only the changed rows, so its cost follows the change and not the table.
-    Reading picks each key's newest row, and every ``compact_every`` commits that result is
-    stored as the new base. Commit numbers must rise, and keys must not be null.
+    A commit stores only the changed rows, and reading picks each key's newest row. Every
+    ``compact_every`` commits the changes are merged, but into the base only once they have grown
+    to a good part of it. Files are sorted by a hash of the first key column, so that Parquet's
+    statistics let a lookup skip the rest. Both costs thus follow the change and not the table.
+    Commit numbers must rise, and keys must not be null.
     """
 
     def __init__(
@@ -189,49 +200,35 @@ class KeyedTable(_Superseding):
         key: Sequence[str],
         compact_every: int = 16,
     ):
-        super().__init__(spark, f"{path}/changes", f"{schema}, {DELETED} boolean")
+        super().__init__(spark, f"{path}/changes", f"{schema}, {DELETED} boolean, {_BUCKET} bigint")
         self._base = SnapshotTable(spark, f"{path}/base", self.schema)
+        self._merged = SnapshotTable(spark, f"{path}/merged", self.schema)
         self._compact_every = compact_every
         self.key = list(key)
-        self.values = [name for name in self.schema.names if name not in (*key, DELETED)]
+        self.values = [name for name in self.schema.names if name not in (*key, DELETED, _BUCKET)]
+        self._bucket = F.pmod(F.xxhash64(key[0]), F.lit(_BUCKETS))
 
-    def read(self, matching: DataFrame | Column | None = None) -> DataFrame:
-        """The current rows, or only some keys.
-
-        ``matching`` picks them by rows of key columns, or by a condition on key columns, which
-        lets the scan skip files.
-        """
-        base, changes = self._current_commits()
-        rows = self._scan(changes)
-        if base:
-            rows = rows.unionByName(self._base._scan(base))
-        if isinstance(matching, Column):
-            rows = rows.where(matching)
-        elif matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(base) + len(changes) > 1:
-            newest = (F.max_by(name, COMMIT).alias(name) for name in [*self.values, DELETED])
-            rows = rows.groupBy(*self.key).agg(*newest)
-        return rows.where(~F.col(DELETED)).select(*self.schema.names).drop(DELETED)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those ``matching`` some rows of leading key columns."""
+        rows = self._newest(self._layers(), matching)
+        return rows.where(~F.col(DELETED)).drop(DELETED, _BUCKET)
 
     def upsert(self, rows: DataFrame, commit: int | None = None, **notes) -> None:
         """Write one row per key. A row whose optional ``deleted`` column is true erases its key."""
-        self._store(rows if DELETED in rows.columns else _marked(rows, False), commit, notes)
-        base, changes = self._current_commits()
-        if len(changes) >= self._compact_every:
-            self._base.replace(_marked(self.read(), False), changes[-1])
-            if base:
-                self._drop_before(base[0] + 1)
-
-    def accumulate(self, rows: DataFrame, measures: Measures, commit: int) -> None:
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        bucketed = marked.withColumn(_BUCKET, self._bucket)
+        self._store(bucketed.sortWithinPartitions(_BUCKET), commit, notes)
+        layers = self._layers()
+        if len(layers[self]) >= self._compact_every:
+            self._compact(layers)
+
+    def accumulate(self, rows: DataFrame, measures: Measures, commit: int, **notes) -> None:
         """Fold one row per key into the stored rows, such as new counts into running counts."""
         with cached(rows):
             stored = self.read(matching=rows.select(*self.key))
-            self.upsert(combine(stored.unionByName(rows), self.key, measures), commit)
+            self.upsert(combine(stored.unionByName(rows), self.key, measures), commit, **notes)
 
-    def replace(
-        self, scope: DataFrame | Column, rows: DataFrame, commit: int | None = None
-    ) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame, commit: int | None = None) -> None:
         """Make ``rows`` the only rows that match ``scope``, such as a set of recomputed hours.
 
         Only the differences are written.
@@ -243,11 +240,38 @@ class KeyedTable(_Superseding):
         changed = old.join(new, self.key, "full").where(~F.equal_null("old", "new"))
         self.upsert(changed.select(*self.key, "new.*", F.isnull("new").alias(DELETED)), commit)
 
-    def _current_commits(self) -> tuple[list[int], list[int]]:
-        """The newest base, if there is one, and the changes made since."""
-        base = self._base.commits()[-1:]
-        return base, [number for number in self.commits() if not base or number > base[0]]
-
-
-def _marked(rows: DataFrame, deleted: bool) -> DataFrame:
-    return rows.withColumn(DELETED, F.lit(deleted))
+    def _layers(self) -> _Layers:
+        """The commits in force: a base, a merge of the changes after it, and the changes since."""
+        layers, covered = {}, -1
+        for folder in (self._base, self._merged, self):
+            newer = [number for number in folder.commits() if number > covered]
+            layers[folder] = newer if folder is self else newer[-1:]
+            covered = max(newer, default=covered)
+        return layers
+
+    def _newest(self, layers: _Layers, matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(layers[self])
+        for folder in (self._merged, self._base):
+            if layers[folder]:
+                rows = rows.unionByName(folder._scan(layers[folder]))
+        count = sum(map(len, layers.values()))
+        if matching is not None and count:
+            buckets = matching.select(self._bucket).distinct().take(_MOST_BUCKETS_NAMED + 1)
+            if len(buckets) <= _MOST_BUCKETS_NAMED:
+                named = ", ".join(f"{bucket}L" for (bucket,) in buckets) or "NULL"
+                rows = rows.where(f"{_BUCKET} IN ({named})")
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if count > 1:
+            others = [*self.values, DELETED, _BUCKET]
+            rows = rows.groupBy(*self.key).agg(*(F.max_by(n, COMMIT).alias(n) for n in others))
+        return rows.select(*self.schema.names)
+
+    def _compact(self, layers: _Layers) -> None:
+        base, *others = (folder._size(commits) for folder, commits in layers.items())
+        if 4 * sum(others) >= base:
+            rows, target = self._newest(layers).where(~F.col(DELETED)), self._base
+        else:
+            rows, target = self._newest(layers | {self._base: []}), self._merged
+        in_order = rows.repartitionByRange(_BUCKET).sortWithinPartitions(_BUCKET)
+        target.replace(in_order, layers[self][-1])
+        self._drop_before(layers[self][0])

@@ -32,6 +32,25 @@ def write_window_lines(
     _publish(lines.sparkSession, writer, output)
 
 
+def replace_window_lines(
+    lines: DataFrame, output: str, size: timedelta, shards: int | None = None
+) -> None:
+    """As ``write_window_lines``, but the windows that ``lines`` lacks stay as they are.
+
+    Each window appears whole, through a rename; one that it replaces is kept under a hidden name.
+    """
+    target = Location(lines.sparkSession, output)
+    with draft_beside(target) as draft:
+        shard_by_window(lines, size, shards).write.partitionBy("window").text(str(draft))
+        if not target.exists():
+            draft.rename(target)
+            return
+        for name in draft.names():
+            if name.startswith("window="):
+                _put_in_place(draft / name, target / name)
+        draft.discard()
+
+
 def shard_by_window(lines: DataFrame, size: timedelta, shards: int | None) -> DataFrame:
     """Name each line's ``window`` and gather a window's lines in at most ``shards`` tasks.
 
@@ -79,6 +98,10 @@ def _publish(spark: SparkSession, writer: DataFrameWriter, output: str) -> None:
         raise FileExistsError(f"{output} exists and is not the output of a finished job")
     with draft_beside(target) as draft:
         writer.text(str(draft))
-        if target.exists():
-            target.rename(target.sibling(f"_{target.name}.replaced-{time.time_ns()}"))
-        draft.rename(target)
+        _put_in_place(draft, target)
+
+
+def _put_in_place(folder: Location, target: Location) -> None:
+    if target.exists():
+        target.rename(target.sibling(f"_{target.name.replace('=', '-')}.replaced-{time.time_ns()}"))
+    folder.rename(target)

@@ -1,83 +1,107 @@
-"""Replaying an archived stream in its order of arrival, in parts of bounded size."""
+"""An archived stream as the source of a live job.
+
+Its files are in no particular order. A job that needs none streams them where they lie, and on a
+later run reads just those that are new. A job that does need one gets a sorted copy of the columns
+it uses. That copy ends the stream, so such a job refuses an archive that has grown since.
+"""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.numbers import truncating_div
-from streamtally.functions.times import epoch_millis
+from streamtally.operators.ordered import sorted_into_parts
 from streamtally.session import parallelism
-from streamtally.sources.streams import CLOCK, follow_folder
+from streamtally.sources.streams import Source, batch_bytes, follow_folder
 from streamtally.sources.tables import InputTable
-from streamtally.storage import Location, draft_beside
+from streamtally.storage import Draft, Location, draft_beside, write_once
 
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
-# Session setting: how many bytes of an archive make one micro-batch of its replay.
-REPLAY_BATCH_BYTES = "spark.streamtally.replay.batchBytes"
-_BYTES_PER_TASK = 32 * 1024 * 1024
+# Beyond this many, the files of a sorted copy grow instead.
+MAX_SORTED_FILES = 32_768
+
+
+class ArchiveChanged(ValueError):
+    """An archive differs from what was replayed into an output, in a way the job cannot follow."""
+
+
+@dataclass(frozen=True, kw_only=True)
+class Archive(Source):
+    """``rows`` is the archive as a table, and ``files`` has the size of each of its files."""
+
+    rows: DataFrame
+    files: dict[str, int]
+    _copies: list[Draft] = field(default_factory=list)
 
+    def sort_into(self, target: Location, prepare: Callable[[DataFrame], DataFrame]) -> None:
+        """Write what ``prepare`` makes of the rows, as files that a stream reads in their order.
 
-def archive_parts(
+        ``prepare`` has to keep the columns that give the order.
+        """
+        record = target.sibling("_archive.json")
+        write_once(record, json.dumps(self.files).encode())
+        if json.loads(record.read_bytes()) != self.files:
+            raise ArchiveChanged(
+                f"{self.table.name} has gained files since its replay, which has closed all "
+                "windows; replay it into a new output, or follow its folder instead"
+            )
+        if target.exists() or target.sibling("_finished").exists():
+            return
+        spark = self.rows.sparkSession
+        batches = sum(self.files.values()) / batch_bytes(spark)
+        count = min(max(math.ceil(batches * parallelism(spark)), 1), MAX_SORTED_FILES)
+        first, second, *_ = self.table.arrival_order
+        order = [F.unix_micros(first) if self.table.arrival_time else F.col(first), F.col(second)]
+        with draft_beside(target) as copy:
+            sorted_into_parts(prepare(self.rows), order, count, self.rows).write.parquet(str(copy))
+            # The file source takes the oldest files first.
+            for number, name in enumerate(copy.names(), 1):
+                (copy / name).set_modified(1000 * number)
+            copy.rename(target)
+        self._copies.append(copy)
+
+
+@contextmanager
+def open_archive(
     spark: SparkSession, table: InputTable, data_dir: str, folder: str
-) -> Iterator[DataFrame]:
-    """Yield the archive as a stream, once for each further part that has been released into it.
+) -> Iterator[Archive]:
+    """The archive of ``table``, for a job that runs to its end inside the block.
 
-    The caller works off what is there before asking for more. The last part moves the clock to
-    the end of time, which closes every window. An archive of one part is read where it lies. A
-    larger one is first sorted into ``folder``, from where an interrupted replay can go on.
+    Its files are recorded in ``folder``. One that was rewritten since an earlier run is refused,
+    because a stream would not read it again.
     """
-    tasks = parallelism(spark)
-    part_bytes = int(spark.conf.get(REPLAY_BATCH_BYTES, None) or _BYTES_PER_TASK * tasks)
-    archive = Location(spark, table.path(data_dir))
-    count = math.ceil(archive.size() / part_bytes)
-    parts, finished = Location(spark, f"{folder}/parts"), Location(spark, f"{folder}/finished")
-    if finished.exists():
-        return
-    if count <= 1 and not parts.exists():
-        # The file source takes folders and patterns, but not the plain path of one file.
-        path = archive if archive.is_folder() else archive.sibling(f"{{{archive.name}}}")
-        yield _ending(follow_folder(spark, table, str(path)), F.lit(True))
-        return
-
-    own_copy = None
-    if not parts.exists():
-        with draft_beside(parts) as own_copy:
-            _write_in_order(table.read(spark, data_dir), table, str(own_copy), count, tasks)
-            own_copy.rename(parts)
-    yield from _release(spark, table, parts)
-    finished.write_bytes(b"")
-    if own_copy:
-        own_copy.discard()
-
-
-def _write_in_order(rows: DataFrame, table: InputTable, path: str, parts: int, files: int) -> None:
-    """Cut the rows into consecutive folders ``waiting=<number>`` of several files each."""
-    # The row number lets a run of copies spread over several files.
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    in_order = numbered.repartitionByRange(parts * files, *table.arrival_order, "_row").drop("_row")
-    part = truncating_div(F.spark_partition_id(), files)
-    in_order.withColumn("waiting", part).write.partitionBy("waiting").parquet(path)
-
-
-def _release(spark: SparkSession, table: InputTable, parts: Location) -> Iterator[DataFrame]:
-    numbers = sorted(int(name.partition("=")[2]) for name in parts.names() if "=" in name)
-    for number in numbers:
-        waiting = parts / f"waiting={number}"
-        if waiting.exists():
-            waiting.rename(parts / f"released={number}")
-        elif number < numbers[-1]:
-            continue
-        stream = follow_folder(spark, table, f"{parts}/released=*/*.parquet", timedelta(0))
-        yield _ending(stream, F.col("_metadata.file_path").contains(f"/released={numbers[-1]}/"))
-
-
-def _ending(stream: DataFrame, is_last: Column) -> DataFrame:
-    if CLOCK not in stream.columns:
-        return stream
-    end = F.timestamp_millis(F.lit(epoch_millis(END_OF_TIME)))
-    return stream.withColumn(CLOCK, F.when(is_last, end).otherwise(F.col(CLOCK)))
+    place = Location(spark, table.path(data_dir))
+    files = {name: size for name, size in place.file_sizes().items() if _is_data(name)}
+    records = Location(spark, folder)
+    numbers = [int(name.partition(".")[0]) for name in records.names() if name.endswith(".json")]
+    known = json.loads((records / f"{max(numbers)}.json").read_bytes()) if numbers else {}
+    if rewritten := [name for name, size in known.items() if files.get(name, size) != size]:
+        raise ArchiveChanged(f"{place}{rewritten[0]} has changed since it was replayed")
+    if files.keys() - known.keys():
+        write_once(records / f"{len(numbers)}.json", json.dumps(known | files).encode())
+
+    # The file source takes folders and patterns, but not the plain path of one file.
+    pattern = place if place.is_folder() else place.sibling(f"{{{place.name}}}")
+    archive = Archive(
+        follow_folder(spark, table, str(pattern)).stream,
+        table,
+        disorder=timedelta(0),
+        complete_until=END_OF_TIME,
+        rows=table.read(spark, data_dir),
+        files=files,
+    )
+    yield archive
+    for copy in archive._copies:
+        write_once(copy.sibling("_finished"), b"")
+        copy.discard()
+
+
+def _is_data(path: str) -> bool:
+    return not any(part.startswith(("_", ".")) for part in path.split("/"))

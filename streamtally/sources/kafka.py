@@ -6,6 +6,8 @@ out with the columns of the ``kafka_records`` table, so a job runs unchanged on
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
-from streamtally.sources.streams import with_clock
+from streamtally.sources.streams import Source
+from streamtally.sources.tables import KAFKA_RECORDS, InputTable
 
-OFFSET_RESETS = ("earliest", "latest")
+# Where to start without a position, and the offset by which the connector knows that place.
+OFFSET_RESETS = {"earliest": -2, "latest": -1}
 SESSION_TIMEOUT_MS = 30_000
 _PARTITION_BITS = 16
 
@@ -41,33 +45,38 @@ class KafkaTopic:
                 raise ValueError(f"the Kafka {name} must be given")
         check_offset_reset(self.offset_reset)
 
-    def options(self, shared: bool = False) -> dict[str, str]:
-        """Settings for Spark's Kafka source.
-
-        Queries under one group id would take partitions from each other, so a source that is
-        ``shared`` by several queries uses the group only as a prefix.
-        """
+    def options(self) -> dict[str, str]:
+        """Settings for Spark's Kafka source."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
-            "groupIdPrefix" if shared else "kafka.group.id": self.group,
+            "kafka.group.id": self.group,
             "startingOffsets": self.offset_reset,
             "kafka.session.timeout.ms": str(SESSION_TIMEOUT_MS),
             "maxOffsetsPerTrigger": str(self.records_per_batch),
             "includeHeaders": "true",
         }
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        return as_records(spark.readStream.format("kafka").options(**self.options()).load())
-
-    def messages(self, spark: SparkSession, disorder: timedelta) -> DataFrame:
-        raw = spark.readStream.format("kafka").options(**self.options(shared=True)).load()
-        return with_clock(as_messages(raw), "publish_time", disorder)
-
-    def retained(self, spark: SparkSession) -> DataFrame:
-        """All that the broker holds of the topic now, as a batch table."""
+    def records(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> Source:
+        """The records from each partition's offset in ``starts``, or else from the reset."""
+        options = self.options()
+        if starts:
+            reset = OFFSET_RESETS[self.offset_reset]
+            offsets = {n: starts.get(n, reset) for n in range(self._partition_count(spark))}
+            options["startingOffsets"] = json.dumps({self.topic: offsets})
+        raw = spark.readStream.format("kafka").options(**options).load()
+        return Source(as_records(raw), KAFKA_RECORDS)
+
+    def messages(self, spark: SparkSession, table: InputTable, disorder: timedelta) -> Source:
+        """The records as messages, with each partition as a lane of its own."""
+        raw = spark.readStream.format("kafka").options(**self.options()).load()
+        partition = F.col("message_id") % (1 << _PARTITION_BITS)
+        return Source(as_messages(raw), table, disorder, lane=partition)
+
+    def _partition_count(self, spark: SparkSession) -> int:
+        """A batch read plans one task per partition, from the broker's metadata alone."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
-        return as_records(spark.read.format("kafka").options(**options).load())
+        return spark.read.format("kafka").options(**options).load().rdd.getNumPartitions()
 
 
 def as_records(raw: DataFrame) -> DataFrame:

@@ -1,38 +1,62 @@
-"""The clock of a stream, and the stream of a folder that keeps filling.
-
-A stream whose rows have an arrival time also carries ``source_clock``. Once a micro-batch holds
-a row with clock *t*, the source promises that later batches hold nothing that arrived before *t*.
-Live jobs close windows and fire timers by this clock alone, so a device whose own clock runs
-ahead cannot expire anybody's window.
-"""
+"""Sources of live jobs, and the stream of a folder that keeps filling."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from streamtally.functions.times import shift
+from streamtally.session import parallelism
 from streamtally.sources.tables import InputTable
 
-CLOCK = "source_clock"
 # How far out of their order of arrival a live source is taken to deliver rows.
 DISORDER = timedelta(minutes=10)
+# How long a lane may stay silent before the clock stops waiting for it.
+PATIENCE = timedelta(minutes=10)
+# Session setting: how many bytes of files make one micro-batch.
+BATCH_BYTES = "spark.streamtally.batchBytes"
+_BYTES_PER_TASK = 32 * 1024 * 1024
 # By default the file source skips files dated a week before the newest one it has seen.
-NO_FILE_TOO_OLD = "36500d"
+_NO_FILE_TOO_OLD = "36500d"
+
+
+@dataclass(frozen=True)
+class Source:
+    """A ``stream`` with the columns of ``table``, and what it promises about its order.
+
+    Rows come at most ``disorder`` out of their order of arrival within each ``lane``, such as a
+    partition of a topic, while lanes may lag each other by any amount. ``complete_until`` says
+    that all rows that arrived before that time are there by now.
+    """
+
+    stream: DataFrame
+    table: InputTable
+    disorder: timedelta = DISORDER
+    lane: Column | None = None
+    patience: timedelta = PATIENCE
+    complete_until: datetime | None = None
+
+    def __post_init__(self) -> None:
+        if self.disorder < timedelta(0):
+            raise ValueError("the tolerated disorder cannot be negative")
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES, None) or _BYTES_PER_TASK * parallelism(spark))
 
 
-def with_clock(stream: DataFrame, arrival_time: str, disorder: timedelta) -> DataFrame:
-    """Let the clock follow arrivals, for rows delivered up to ``disorder`` out of order."""
-    if disorder < timedelta(0):
-        raise ValueError("the tolerated disorder cannot be negative")
-    return stream.withColumn(CLOCK, shift(arrival_time, -disorder))
+def file_reader(spark: SparkSession, files: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in batches of a bounded size, or of that many ``files``."""
+    reader = spark.readStream.option("maxFileAge", _NO_FILE_TOO_OLD)
+    if files:
+        return reader.option("maxFilesPerTrigger", files)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def follow_folder(
     spark: SparkSession, table: InputTable, folder: str, disorder: timedelta = DISORDER
-) -> DataFrame:
+) -> Source:
     """Stream the Parquet files that appear in ``folder``, with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", NO_FILE_TOO_OLD)
-    stream = reader.parquet(folder)
-    return with_clock(stream, table.arrival_time, disorder) if table.arrival_time else stream
+    return Source(file_reader(spark).schema(table.schema).parquet(folder), table, disorder)

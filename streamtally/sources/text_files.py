@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.sources.streams import NO_FILE_TOO_OLD
+from streamtally.operators.ordered import with_preceding
+from streamtally.sources.streams import file_reader
 from streamtally.sources.tables import InputTable
 from streamtally.workspace import scratch_folder
 
 _BYTE_ORDER_MARK = "\ufeff"
 # The bits of ``monotonically_increasing_id`` that count the rows of a task.
 _ROW_IN_TASK = 2**33 - 1
+_LINES_PER_PIECE = 1_000_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +26,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def follow_lines(spark: SparkSession, path: str) -> DataFrame:
     """Stream the lines of the files that appear at ``path``, each with its ``file_path``."""
-    lines = spark.readStream.option("maxFileAge", NO_FILE_TOO_OLD).text(path)
+    lines = file_reader(spark).text(path)
     return lines.select("_metadata.file_path", lines["value"].alias("line_text"))
 
 
@@ -34,12 +36,36 @@ def unpacked_lines(spark: SparkSession, table: InputTable, data_dir: str) -> Ite
 
     Yields their folder, which lasts until the block ends.
     """
-    line = F.col("line_text")
-    # Readers take U+FEFF at the start of a file for a byte order mark, so there it is doubled.
-    opens_file = F.col("_row").bitwiseAND(_ROW_IN_TASK) == 0
-    is_at_risk = opens_file & line.startswith(_BYTE_ORDER_MARK)
-    text = F.when(is_at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
     lines = table.read(spark, data_dir).withColumn("_row", F.monotonically_increasing_id())
     with scratch_folder(spark, table.name) as folder:
-        lines.select(text).write.text(folder)
+        lines.select(_as_written(F.col("_row").bitwiseAND(_ROW_IN_TASK) == 0)).write.text(folder)
         yield folder
+
+
+@contextmanager
+def unpacked_files(spark: SparkSession, table: InputTable, data_dir: str) -> Iterator[str]:
+    """As ``unpacked_lines``, but each archived file stays apart and in order.
+
+    It becomes a folder ``file=<MD5 of its name>`` of pieces whose paths sort in their order, so
+    that a huge file is written by many tasks.
+    """
+    before = F.col("before")
+    lines = with_preceding(
+        table.read(spark, data_dir), ["file_name"], [F.col("line_id")], sums={"before": F.lit(1)}
+    ).select(
+        F.md5("file_name").alias("file"),
+        F.format_string("%012d", F.floor(before / _LINES_PER_PIECE)).alias("piece"),
+        _as_written(before % _LINES_PER_PIECE == 0),
+        before,
+    )
+    pieces = lines.repartition("file", "piece").sortWithinPartitions("file", "piece", before)
+    with scratch_folder(spark, table.name) as folder:
+        pieces.drop("before").write.partitionBy("file", "piece").text(folder)
+        yield folder
+
+
+def _as_written(opens_file: Column) -> Column:
+    """Readers take U+FEFF at the start of a file for a byte order mark, so there it is doubled."""
+    line = F.col("line_text")
+    is_at_risk = opens_file & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(is_at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line).alias("line")

@@ -7,7 +7,7 @@ arrival times, a replay gives the same log as the live run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,8 +18,10 @@ from streamtally.functions.times import HOUR, micros
 from streamtally.operators.timers import into_panes
 from streamtally.operators.totals import combine, in_windows
 from streamtally.sinks.tables import KeyedTable
-from streamtally.streaming.steps import Progress, Step
-from streamtally.streaming.windows import ALLOWED_LATENESS, NO_LATENESS
+from streamtally.streaming.intake import Branch
+from streamtally.streaming.output import LiveOutput
+from streamtally.streaming.steps import Progress, Step, stepwise
+from streamtally.streaming.windows import ALLOWED_LATENESS, NO_LATENESS, expiry
 
 # Default waits between new data and an early, a late and an all-time total.
 EARLY_DELAY = timedelta(minutes=5)
@@ -30,6 +32,9 @@ REFRESH_DELAY = timedelta(minutes=10)
 # that have been emitted; any other is a pending pane or an arrival ahead of the clock.
 FIRING_STATE = "at bigint, score bigint, fired bigint"
 
+# Commits the firings of a micro-batch under its id.
+Emit = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class WindowTiming:
@@ -47,16 +52,40 @@ class WindowTiming:
             raise ValueError("the allowed lateness cannot be negative")
 
 
-def advance_running_totals(
-    step: Step,
-    events: DataFrame,
-    arrival_time: str,
-    stored: KeyedTable,
-    delay: timedelta = REFRESH_DELAY,
-) -> Progress:
+def window_firings(
+    output: LiveOutput, name: str, key: str, timing: WindowTiming, emit: Emit
+) -> Branch:
+    """A branch that emits the EARLY, ON_TIME and LATE totals of each ``key`` and window."""
+
+    def advance(step: Step) -> DataFrame:
+        firings, state = advance_window_totals(step, key, timing)
+        emit(firings, step.batch_id)
+        return state
+
+    state_schema = f"{key} string, window_start timestamp, {FIRING_STATE}"
+    return stepwise(output, name, state_schema, advance, expiry(timing.size, timing.lateness))
+
+
+def running_firings(
+    output: LiveOutput, name: str, key: str, delay: timedelta, emit: Emit
+) -> Branch:
+    """A branch that emits the all-time total of each ``key``, ``delay`` after it got new data."""
+    state_schema = f"{key} string, {FIRING_STATE}"
+    stored = output.keyed_table(f"_state/{name}_totals", state_schema, [key])
+
+    def advance(step: Step) -> DataFrame:
+        progress = advance_running_totals(step, stored, delay)
+        emit(progress.results.drop("pane_index"), step.batch_id)
+        stored.upsert(progress.totals, step.batch_id)
+        return progress.waiting
+
+    return stepwise(output, name, state_schema, advance)
+
+
+def advance_running_totals(step: Step, stored: KeyedTable, delay: timedelta) -> Progress:
     """The firings that fall due in this step, for all-time totals kept in ``stored``."""
     keys = stored.key
-    arrivals = events.select(*keys, step.arrival(arrival_time).alias("at"), "score")
+    arrivals = step.rows.select(*keys, "at", "score")
     panes = _panes(step, arrivals, keys, F.col("at") + micros(delay), delay)
     if stored.commits():
         firing_keys = panes.where(F.col("due") <= step.clock).select(*keys)
@@ -66,7 +95,7 @@ def advance_running_totals(
 
 
 def advance_window_totals(
-    step: Step, events: DataFrame, key: str, arrival_time: str, timing: WindowTiming
+    step: Step, key: str, timing: WindowTiming
 ) -> tuple[DataFrame, DataFrame]:
     """The EARLY, ON_TIME and LATE firings that fall due in this step, and the state to carry on.
 
@@ -76,14 +105,10 @@ def advance_window_totals(
     keys = [key, "window_start"]
     at = F.col("at")
     end = F.unix_micros("window_start") + micros(timing.size)
-    expiry = F.unix_micros("window_start") + micros(timing.size + timing.lateness)
-    arrivals = (
-        in_windows(events, timing.size)
-        .select(*keys, step.arrival(arrival_time).alias("at"), "score")
-        .where(at < expiry)
-    )
+    expires = F.unix_micros("window_start") + micros(timing.size + timing.lateness)
+    arrivals = in_windows(step.rows, timing.size).select(*keys, "at", "score")
     due = F.when(at < end, F.least(at + micros(timing.early_delay), end)).otherwise(
-        F.least(at + micros(timing.late_delay), expiry)
+        F.least(at + micros(timing.late_delay), expires)
     )
     panes = _panes(step, arrivals, keys, due, max(timing.early_delay, timing.late_delay))
 
@@ -94,7 +119,7 @@ def advance_window_totals(
 
     fired_at = F.unix_micros("fired_at")
     label = F.when(fired_at < end, "EARLY").when(fired_at == end, "ON_TIME").otherwise("LATE")
-    state = totals.unionByName(waiting).where(expiry > step.clock)
+    state = totals.unionByName(waiting).where(expires > step.clock)
     return firings.withColumn("timing", label), state
 
 

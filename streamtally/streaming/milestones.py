@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.milestones import crossings
 from streamtally.sinks.tables import KeyedTable
-from streamtally.streaming.steps import DAWN, Progress, Step
+from streamtally.streaming.clock import DAWN
+from streamtally.streaming.steps import Progress, Step
 
 # The state's columns after the keys. A key's total so far has the form of an event at DAWN.
 MILESTONE_STATE = "at bigint, sequence bigint, score bigint"

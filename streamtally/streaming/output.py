@@ -20,8 +20,8 @@ from streamtally.sinks.tables import (
     declare_table,
     read_table,
 )
-from streamtally.sinks.text import shard_by_window
-from streamtally.sources.archives import archive_parts
+from streamtally.sources.archives import open_archive
+from streamtally.sources.streams import Source
 from streamtally.sources.tables import InputTable
 from streamtally.workspace import new_folder
 
@@ -77,13 +77,6 @@ class LiveOutput:
         writer = stream.writeStream.format("parquet").option("path", self.path(name))
         return self._start(writer, name, {})
 
-    def append_window_lines(
-        self, lines: DataFrame, name: str, size: timedelta, shards: int
-    ) -> StreamingQuery:
-        """Write ``output_line`` to one text folder per ``window_start``, each line exactly once."""
-        writer = shard_by_window(lines, size, shards).writeStream.partitionBy("window")
-        return self._start(writer.format("text").option("path", self.path(name)), name, {})
-
     def each_batch(
         self,
         stream: DataFrame,
@@ -108,7 +101,7 @@ class LiveOutput:
             return writer.option("checkpointLocation", self.path(f"_checkpoints/{name}")).start()
 
 
-LiveJob = Callable[[DataFrame, LiveOutput], Sequence[StreamingQuery]]
+LiveJob = Callable[[Source, LiveOutput], Sequence[StreamingQuery]]
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -124,8 +117,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def replay_into(output: LiveOutput, table: InputTable, data_dir: str, job: LiveJob) -> LiveOutput:
     """Run a live job over an archived stream to its end, going on where an earlier run stopped."""
-    for stream in archive_parts(output.spark, table, data_dir, output.path("_replay")):
-        await_all(job(stream, output))
+    with open_archive(output.spark, table, data_dir, output.path("_replay")) as archive:
+        await_all(job(archive, output))
     return output
 
 

@@ -14,19 +14,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.sources.streams import CLOCK
+from streamtally.streaming.clock import ARRIVED, CLOCK, DAWN, TAKEN
+from streamtally.streaming.intake import Branch
 from streamtally.streaming.output import LiveOutput
 from streamtally.workspace import cached
 
-# Epoch microseconds of a time centuries before any arrival.
-DAWN = -(2**53)
-
 
 @dataclass(frozen=True)
 class Step:
-    """One micro-batch. Both clocks are epoch microseconds."""
+    """One micro-batch. Both clocks, and the arrival ``at`` of its rows, are epoch microseconds."""
 
     batch_id: int
     rows: DataFrame
@@ -35,10 +32,6 @@ class Step:
     clock: int
     _cleanup: ExitStack
 
-    def arrival(self, arrival_time: str) -> Column:
-        """A row's arrival in epoch microseconds; one from behind the clock arrives at the clock."""
-        return F.greatest(F.unix_micros(arrival_time), F.lit(self.previous_clock))
-
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the step ends."""
         return self._cleanup.enter_context(cached(rows))
@@ -57,14 +50,14 @@ class Progress(NamedTuple):
     waiting: DataFrame
 
 
-def start_steps(
-    stream: DataFrame,
+def stepwise(
     output: LiveOutput,
     name: str,
     state_schema: str,
     advance: Callable[[Step], DataFrame],
-) -> StreamingQuery:
-    """Call ``advance`` for each micro-batch and store the rows it returns for the next.
+    deadline: Column | None = None,
+) -> Branch:
+    """A branch that calls ``advance`` for each micro-batch and keeps what it returns for the next.
 
     ``advance`` commits its results under the step's ``batch_id``. The state is stored last, so
     a step that was cut short runs again on the same state and adds only what is missing.
@@ -76,8 +69,9 @@ def start_steps(
             return
         previous = state.notes().get("clock", DAWN)
         clock = batch.agg(F.greatest(F.max(F.unix_micros(CLOCK)), F.lit(previous))).first()[0]
+        rows = batch.where(TAKEN).withColumn("at", F.unix_micros(ARRIVED))
         with ExitStack() as cleanup:
-            step = Step(batch_id, batch, state.read(), previous, clock, cleanup)
+            step = Step(batch_id, rows, state.read(), previous, clock, cleanup)
             state.replace(advance(step), batch_id, clock=clock)
 
-    return output.each_batch(stream, name, run_step)
+    return Branch(name, lambda stream: output.each_batch(stream, name, run_step), deadline)

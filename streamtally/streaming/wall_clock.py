@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -13,30 +13,25 @@ from streamtally.functions.times import MILLISECOND
 from streamtally.operators.totals import in_windows
 from streamtally.session import ship_with_tasks
 from streamtally.sources.archives import END_OF_TIME
-from streamtally.sources.streams import CLOCK
 from streamtally.streaming import wall_clock_tasks as tasks
+from streamtally.streaming.clock import ARRIVED, CLOCK, TAKEN
 from streamtally.streaming.firings import WindowTiming
-from streamtally.streaming.windows import in_time, watermarked, with_deadline
+from streamtally.streaming.windows import in_time, with_deadline
 
 RECHECK = timedelta(minutes=1)
 
 
 def refreshed_totals(
-    stream: DataFrame,
-    usable: Column,
-    key: str,
-    arrival_time: str,
-    timing: WindowTiming,
-    recheck: timedelta = RECHECK,
+    stream: DataFrame, key: str, timing: WindowTiming, recheck: timedelta = RECHECK
 ) -> DataFrame:
     """A log of cumulative ``total_score`` per key and window, labelled by ``timing``.
 
     EARLY and LATE rows follow new data by their delay in real time. The ON_TIME row and the
     window's expiry follow the source's clock, which a window without new data looks at every
-    ``recheck``. Rows that are not ``usable`` only move that clock.
+    ``recheck``.
     """
-    counts = usable & in_time(arrival_time, timing.size, timing.lateness)
-    on_time = in_time(arrival_time, timing.size)
+    counts = F.col(TAKEN)
+    on_time = in_time(ARRIVED, timing.size)
     sums = (
         F.when(side, value).otherwise(0).cast("bigint")
         for side in (on_time, ~on_time)
@@ -51,8 +46,9 @@ def refreshed_totals(
     partials = singles.mapInArrow(ship_with_tasks(tasks.add_up), singles.schema).withColumn(
         CLOCK, F.timestamp_millis("clock")
     )
+    marked = partials.withWatermark(CLOCK, "0 seconds")
     # The clock goes to the tasks as a number, since pandas has no timestamps beyond 2262.
-    partials = with_deadline(watermarked(partials), "clock", F.unix_millis(CLOCK))
+    partials = with_deadline(marked, "clock", F.unix_millis(CLOCK))
     lengths = (timing.size, timing.lateness, timing.early_delay, timing.late_delay, recheck)
     refresher = tasks.Refresher(*(length // MILLISECOND for length in lengths))
     firings = partials.groupBy("key", "start").applyInPandasWithState(

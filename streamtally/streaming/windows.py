@@ -1,8 +1,8 @@
 """Windows of event time that close by the source's clock.
 
-Whether a row is too late is decided by comparing its own arrival time with its window's
-deadline, so results do not depend on how the stream is cut into batches. Spark's watermark only
-decides when a finished window is emitted and its state is freed.
+Whether a row is too late is decided when it is taken in, by comparing its arrival with its
+window's deadline. Spark's watermark only decides when a finished window is emitted and its state
+is freed.
 """
 
 from __future__ import annotations
@@ -12,22 +12,35 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.times import shift
+from streamtally.functions.times import EPOCH, shift, window_start
 from streamtally.operators.totals import in_windows
-from streamtally.sources.streams import CLOCK
+from streamtally.streaming.clock import CLOCK, DAWN, TAKEN
 
 # How long after its end a window takes late events, by default.
 ALLOWED_LATENESS = timedelta(minutes=120)
 NO_LATENESS = timedelta(0)
 
 
+def expiry(size: timedelta, lateness: timedelta = NO_LATENESS) -> Column:
+    """When the window of a row's ``event_time`` stops taking rows."""
+    if lateness < NO_LATENESS:
+        raise ValueError("the allowed lateness cannot be negative")
+    return shift(window_start("event_time", size), size + lateness)
+
+
+def for_watermark(deadline: Column) -> Column:
+    """The deadline of a branch that uses Spark's watermark, which starts out past 1970."""
+    return F.when(deadline > EPOCH, deadline).otherwise(F.timestamp_micros(F.lit(DAWN)))
+
+
 def watermarked(stream: DataFrame) -> DataFrame:
-    """Let the source's clock drive the watermark. Call this before filtering any row out.
+    """The rows that a branch takes, under a watermark that the clock of all rows drives.
 
-    The row count in the progress reports also keeps Spark from moving later filters ahead of the
-    watermark, so that unusable rows still advance it.
+    The row count in the progress reports also keeps Spark from moving filters ahead of the
+    watermark.
     """
-    return stream.withWatermark(CLOCK, "0 seconds").observe("source", F.count("*").alias("rows"))
+    marked = stream.withWatermark(CLOCK, "0 seconds")
+    return marked.observe("source", F.count("*").alias("rows")).where(TAKEN)
 
 
 def with_deadline(stream: DataFrame, name: str, deadline: Column) -> DataFrame:
@@ -41,19 +54,12 @@ def with_deadline(stream: DataFrame, name: str, deadline: Column) -> DataFrame:
 
 
 def in_time(arrival_time: str, size: timedelta, lateness: timedelta = NO_LATENESS) -> Column:
-    """Whether a row arrived before the end of its window, plus ``lateness``."""
-    if lateness < NO_LATENESS:
-        raise ValueError("the allowed lateness cannot be negative")
+    """Whether a row arrived before the end of its ``window_start``'s window, plus ``lateness``."""
     return F.col(arrival_time) < shift("window_start", size + lateness)
 
 
 def in_open_windows(
-    stream: DataFrame,
-    arrival_time: str,
-    size: timedelta,
-    lateness: timedelta = NO_LATENESS,
-    time: str = "event_time",
+    stream: DataFrame, size: timedelta, lateness: timedelta = NO_LATENESS
 ) -> DataFrame:
-    """Add ``window_start`` and the deadline ``closes_at``, and drop rows that came too late."""
-    kept = in_windows(stream, size, time).where(in_time(arrival_time, size, lateness))
-    return with_deadline(kept, "closes_at", shift("window_start", size + lateness))
+    """The rows that a branch takes, with ``window_start`` and the deadline ``closes_at``."""
+    return with_deadline(in_windows(watermarked(stream), size), "closes_at", expiry(size, lateness))

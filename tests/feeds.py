@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -31,7 +32,7 @@ class Feed:
         self.output = LiveOutput(spark, str(folder / "output"))
         self._inbox = folder / "inbox"
         self._inbox.mkdir()
-        self.stream = follow_folder(spark, table, str(self._inbox), disorder)
+        self.source = follow_folder(spark, table, str(self._inbox), disorder)
         self._table, self._job, self._numbers = table, job, count()
 
     def put(self, rows: Iterable[tuple]) -> None:
@@ -39,22 +40,21 @@ class Feed:
         write_rows(hidden, self._table, rows)
         hidden.rename(self._inbox / f"{next(self._numbers)}.parquet")
 
-    def run(self) -> list[StreamingQuery]:
-        queries = list(self._job(self.stream, self.output))
+    def run(self, clock: datetime | None = None) -> list[StreamingQuery]:
+        """Catch up, and then take the source to be complete until ``clock``."""
+        queries = list(self._job(replace(self.source, complete_until=clock), self.output))
         await_all(queries)
         return queries
 
-    def rows_for(self, *plays: tuple, clock: datetime | None = None) -> list[tuple]:
-        """The plays as rows of the table, and an unusable row that moves the ``clock``."""
+    def rows_for(self, *plays: tuple) -> list[tuple]:
         if self._table is GAME_EVENTS:
-            ticks = [(None, None, None, None, clock)] if clock else []
-            return [(next(self._numbers), *each) for each in (*plays, *ticks)]
-        ticks = [(-next(self._numbers) - 10, clock, None, None)] if clock else []
-        return [*(as_message(next(self._numbers), each) for each in plays), *ticks]
+            return [(next(self._numbers), *each) for each in plays]
+        return [as_message(next(self._numbers), each) for each in plays]
 
     def deliver(self, *plays: tuple, clock: datetime | None = None) -> list[StreamingQuery]:
-        self.put(self.rows_for(*plays, clock=clock))
-        return self.run()
+        if plays:
+            self.put(self.rows_for(*plays))
+        return self.run(clock)
 
     def forget_last_batch(self) -> None:
         """Leave checkpoints and carried state as a crash right after a batch's output would."""

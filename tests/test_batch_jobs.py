@@ -25,7 +25,7 @@ from streamtally.plans.text import word_counts
 from streamtally.sinks.tables import KeyedTable, read_table
 from streamtally.sources.tables import GAME_EVENTS, GAME_LOG_LINES
 from streamtally.sources.text_files import read_lines
-from tests.rows import at, play, rows_of, write_table
+from tests.rows import at, play, rows_of, settings, write_table
 
 DAY = 24 * 60
 
@@ -107,6 +107,22 @@ def test_user_scores_log_and_count_malformed_lines(spark, tmp_path, caplog):
     assert "too_few_fields" in caplog.text and "u1,t,5,noon" in caplog.text
 
 
+def test_each_malformed_line_can_be_found_in_its_file(spark, tmp_path):
+    # Every 97th line is a made-up corruption.
+    lines = ["u,t,1,0" if number % 97 else f" junk {number}" for number in range(1, 1001)]
+    files = [text_file(tmp_path / "logs" / name, *lines) for name in ("a.csv", "b.csv")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        report = scores.run_user_scores(
+            spark, f"{tmp_path}/logs", f"{tmp_path}/out", rejects=f"{tmp_path}/rejects"
+        )
+    assert report == {"lines": 2000, "parse_errors": 20}
+    assert rows_of(read_table(spark, f"{tmp_path}/rejects")) == [
+        (f"file:{file}", number, "too_few_fields", f" junk {number}")
+        for file in files
+        for number in range(97, 1001, 97)
+    ]
+
+
 def test_a_name_that_starts_like_a_byte_order_mark_survives_unpacking(spark, tmp_path):
     data = write_table(tmp_path, GAME_LOG_LINES, [(n, "log", "\ufeffu,t,1,0") for n in range(3)])
     assert rows_of(scores.user_scores(spark, data), "user", "total_score") == [("\ufeffu", 3)]

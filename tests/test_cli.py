@@ -27,7 +27,7 @@ def test_every_option_has_a_parameter_to_go_to():
     jobs += [(job, options, {"output"}) for job, _, options in batch.MODEL_JOBS.values()]
     jobs += [(job, options, set()) for job, options in batch.REPORTS.values()]
     for group in live.LIVE_JOBS.values():
-        jobs += [(job, options, set(vars(live.Source()))) for job, options in group.values()]
+        jobs += [(job, options, set(vars(live.SourceOptions()))) for job, options in group.values()]
     for job, options, known in jobs:
         known |= set(inspect.signature(job).parameters)
         known |= set(vars(WindowTiming())) if "timing" in known else set()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 import pytest
@@ -10,12 +11,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from streamtally.cli import main
 from streamtally.functions.json_fields import REPEATED_FIELDS_ALLOWED
-from streamtally.plans.broker import consumers, topic_tables
+from streamtally.plans.broker import consumers, scoring, topic_tables
 from streamtally.sinks.tables import read_table
 from streamtally.sources.kafka import KafkaTopic, as_messages, as_records
+from streamtally.sources.streams import BATCH_BYTES
 from streamtally.sources.tables import GAME_MESSAGES, KAFKA_RECORDS, OFFSET_COMMITS
+from streamtally.streaming.output import replay
 from tests.feeds import Feed
-from tests.rows import at, rows_of, settings, write_rows
+from tests.rows import as_message, at, play, rows_of, settings, write_rows
 
 CONNECTOR_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -38,7 +41,6 @@ def test_source_settings():
         ("startingOffsets", "latest"),
         ("kafka.session.timeout.ms", "30000"),
     }
-    assert "kafka.group.id" not in topic.options(shared=True)
 
 
 @pytest.mark.parametrize("missing", range(4))
@@ -65,7 +67,7 @@ def broker(spark, tmp_path, monkeypatch) -> list[dict]:
     line, headers = b"u,t,5000,0", [("timestamp_ms", b"0")]
     rows = [(None, line, "chat", n % 2, n, at(20 * n), 0, headers) for n in range(4)]
     folder, asked = f"{tmp_path}/topic", []
-    spark.createDataFrame(rows, CONNECTOR_SCHEMA).write.parquet(folder)
+    spark.createDataFrame(rows, CONNECTOR_SCHEMA).coalesce(2).write.parquet(folder)
 
     def note_options(reader, **options):
         asked.append(options)
@@ -80,16 +82,59 @@ def broker(spark, tmp_path, monkeypatch) -> list[dict]:
 def test_a_message_job_runs_on_the_connectors_rows(spark, tmp_path, broker):
     main(f"team-milestones {TOPIC} --offset-reset earliest --output {tmp_path}/out".split())
     reached = read_table(spark, f"{tmp_path}/out/leaderboard_team_leader")
-    assert rows_of(reached, "total_score") == [(5000,), (10_000,), (15_000,)]
-    assert broker[0]["groupIdPrefix"] == "tap"
+    # The slower partition has reached minute 40, so the clock stands at 30.
+    assert rows_of(reached, "total_score") == [(5000,), (10_000,)]
+    assert [options["kafka.group.id"] for options in broker] == ["tap"]
 
 
 def test_a_takeover_goes_back_to_a_commit_even_with_reset_latest(spark, tmp_path, broker):
     write_rows(tmp_path / "commits", OFFSET_COMMITS, [(1, "tap", "chat", 0, 1, at(0))])
     options = f"--offset-reset latest --commits {tmp_path}/commits --output {tmp_path}/out"
     main(f"kafka-resume {TOPIC} {options}".split())
-    assert rows_of(read_table(spark, f"{tmp_path}/out/records"), "offset_no") == [(2,)]
-    assert broker[0]["startingOffsets"] == "earliest"
+    committed = read_table(spark, f"{tmp_path}/out/records").where("partition_no = 0")
+    assert rows_of(committed, "offset_no") == [(2,)]
+    assert json.loads(broker[0]["startingOffsets"]) == {"chat": {"0": 1, "1": -1}}
+
+
+def test_a_lagging_partition_holds_back_the_clock(spark, tmp_path, broker):
+    def send(partition: int, offset: int, minute: int) -> None:
+        _, time, line, attributes = as_message(0, play("u", f"team {partition}", 1, minute))
+        headers = [(name, value.encode()) for name, value in attributes.items()]
+        row = (None, line, "chat", partition, offset, time, 0, headers)
+        spark.createDataFrame([row], CONNECTOR_SCHEMA).write.parquet(f"{tmp_path}/topic", "append")
+        main(f"game-stats {TOPIC} --offset-reset earliest --output {tmp_path}/out".split())
+
+    send(1, 10, minute=600)
+    send(0, 10, minute=45)
+    send(0, 11, minute=75)
+    closed = read_table(spark, f"{tmp_path}/out/game_stats_team")
+    assert rows_of(closed, "team", "window_start_utc", "total_score") == [("team 0", at(0), 1)]
+
+
+def test_a_replay_records_positions_only_when_all_files_are_read(spark, tmp_path):
+    archive = tmp_path / "kafka_records.parquet"
+    archive.mkdir()
+    for offset in (9, 5):
+        write_rows(archive / f"{offset}.parquet", KAFKA_RECORDS, [record(0, offset)])
+    with settings(spark, {BATCH_BYTES: 1}):
+        output = replay(spark, KAFKA_RECORDS, str(tmp_path), consumers.start_tap)
+    assert output.append_table("records", consumers.TAPPED_SCHEMA).commits() == [0, 1]
+    assert rows_of(output.read("positions")) == [("chat", 0, 10)]
+
+
+def test_each_partition_is_scored_by_its_own_clock(spark, tmp_path):
+    def score(partition: int, offset: int, minute: int, value: str = GOOD_SCORE) -> tuple:
+        return "scores", partition, offset, at(minute), None, value.replace("-0", "1").encode()
+
+    live = Feed(spark, tmp_path, KAFKA_RECORDS, scoring.start_topic_scoring)
+    centuries_on = 10**8
+    live.put([score(0, 0, 60), score(0, 1, centuries_on), score(0, 2, 999, "{"), score(1, 0, 180)])
+    live.run()
+    live.put([score(0, 3, 0), score(1, 1, 59), score(2, 0, 1)])
+    live.run()
+    totals = rows_of(scoring.partition_totals_table(live.output).read())
+    assert totals[0] == (at(0), "", 2, 1, 1, 1)
+    assert rows_of(live.output.read("set_aside")) == [(0, 2, "rejected"), (1, 1, "expired")]
 
 
 def test_the_tap_logs_one_line_per_record_and_notes_its_positions(spark, tmp_path):

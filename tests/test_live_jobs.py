@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections import defaultdict
 from dataclasses import replace
+from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
 from zoneinfo import ZoneInfo
@@ -24,7 +25,7 @@ from streamtally.plans.live import (
     serving,
 )
 from streamtally.plans.text import live_words
-from streamtally.sources.archives import REPLAY_BATCH_BYTES
+from streamtally.sources.streams import BATCH_BYTES
 from streamtally.sources.tables import GAME_EVENTS, GAME_MESSAGES, TEXT_MESSAGES, USER_LABELS
 from streamtally.streaming.firings import WindowTiming
 from streamtally.streaming.output import replay
@@ -113,10 +114,13 @@ def test_the_team_table_holds_every_firing_in_local_time(spark, odd_tables):
 
     statement = "SELECT team, event_time, publish_time, score FROM message_events"
     firings = simulated_firings(exact_rows(odd_tables, statement), WindowTiming())
-    assert rows_of(windowed_table_append(spark, odd_tables)) == sorted(
-        (team, total, local(start), local(due), timing, start, index)
+    began = datetime.now(timezone.utc)
+    table = windowed_table_append(spark, odd_tables)
+    assert rows_of(table.drop("processing_time")) == sorted(
+        (team, total, local(start), timing, start, index, due)
         for team, start, index, timing, due, total in firings
     )
+    assert rows_of(table, "processing_time")[0] >= (local(began - HOUR),)
 
 
 def test_an_event_from_behind_the_clock_counts_as_arriving_now(feed):
@@ -130,17 +134,18 @@ def test_the_team_table_keeps_hours_apart_that_print_alike(spark, tmp_path):
     plays = [play("u", "t", 1, 8 * 60 + 58), play("u", "t", 2, 9 * 60)]
     data = write_table(tmp_path, GAME_MESSAGES, [as_message(*each) for each in enumerate(plays)])
     one = "2024-11-03 01:00:00.000"
-    assert rows_of(windowed_table_append(spark, data)) == [
-        ("t", 1, one, one, "ON_TIME", at(8 * 60), 0),
-        ("t", 2, one, "2024-11-03 01:05:00.000", "EARLY", at(9 * 60), 0),
-        ("t", 2, one, "2024-11-03 02:00:00.000", "ON_TIME", at(9 * 60), 1),
+    assert rows_of(windowed_table_append(spark, data).drop("processing_time")) == [
+        ("t", 1, one, "ON_TIME", at(8 * 60), 0, at(9 * 60)),
+        ("t", 2, one, "EARLY", at(9 * 60), 0, at(9 * 60 + 5)),
+        ("t", 2, one, "ON_TIME", at(9 * 60), 1, at(10 * 60)),
     ]
 
 
-def test_the_user_table_is_a_log_of_cumulative_totals(feed):
+def test_the_user_table_gets_one_cumulative_total_ten_minutes_after_new_data(feed):
     live = feed(GAME_MESSAGES, leaderboard.start_leaderboard, prefix="board")
     live.deliver(play("x", "t", 15, 0), play("y", "t", 7, 2), clock=at(780))
-    live.deliver(play("y", "t", -5, 7, received=781))
+    live.deliver(play("y", "t", -1, 7, received=781))
+    live.deliver(play("y", "t", -4, 7, received=790), clock=at(791))
     log = live.output.read("board_user")
     assert rows_of(log, "user", "total_score") == [("x", 15), ("y", 2), ("y", 7)]
     latest = leaderboard.latest_user_totals(live.output, "board_user")
@@ -151,7 +156,7 @@ def test_real_time_timers_fire_while_the_stream_is_silent(feed):
     live = feed(GAME_MESSAGES, firing_logs.start_wall_clock_scores)
     timing = WindowTiming(early_delay=SECOND, late_delay=SECOND)
     running = replace(live.output, every=SECOND / 4)
-    queries = firing_logs.start_wall_clock_scores(live.stream, running, timing, recheck=SECOND)
+    queries = firing_logs.start_wall_clock_scores(live.source, running, timing, recheck=SECOND)
 
     def next_firing(index: int) -> tuple:
         deadline = time.monotonic() + 90
@@ -164,7 +169,7 @@ def test_real_time_timers_fire_while_the_stream_is_silent(feed):
     try:
         live.put(live.rows_for(play("u", "t", 2**31 - 1, 1), play("u", "t", 1, 2)))
         assert next_firing(0) == ("EARLY", 2**31)
-        live.put(live.rows_for(clock=at(60)))
+        live.put(live.rows_for(play("u", "long gone", 1, -600, received=60)))
         assert next_firing(1) == ("ON_TIME", 2**31)
         live.put(live.rows_for(play("u", "t", 5, 3, received=70)))
         assert next_firing(2) == ("LATE", 2**31 + 5)
@@ -176,13 +181,14 @@ def test_real_time_timers_fire_while_the_stream_is_silent(feed):
 def test_a_straggler_does_not_restart_an_expired_real_time_total(feed):
     live = feed(GAME_MESSAGES, firing_logs.start_wall_clock_scores, timing=SHORT_WINDOWS)
     live.deliver(clock=at(80))
-    query, _ = live.deliver(play("u", "t", 5, 1))
+    (query,) = live.deliver(play("u", "t", 5, 1))
     assert (rows_of(live.output.read("team_refreshes")), state_rows(query)) == ([], 0)
+    assert rows_of(live.output.read("team_refreshes_too_late"), "score") == [(5,)]
 
 
 @pytest.mark.parametrize("batch_bytes", [10_000, 10**9])
 def test_real_time_totals_end_where_the_leaderboard_ends(spark, odd_tables, batch_bytes):
-    with settings(spark, {REPLAY_BATCH_BYTES: batch_bytes}):
+    with settings(spark, {BATCH_BYTES: batch_bytes}):
         log = firing_logs.wall_clock_team_scores(spark, odd_tables).drop("fired_at")
     last = {(team, start): (total, timing) for team, start, _, timing, total in rows_of(log)}
     board = rows_of(leaderboard.leaderboard_job(spark, odd_tables).where("board = 'team'"))
@@ -228,7 +234,7 @@ def test_window_milestones_start_from_zero_and_leave_no_state(feed):
 def test_a_clock_that_runs_ahead_expires_nothing(feed):
     live = feed(GAME_EVENTS, serving.start_hourly_totals)
     live.deliver(play("u", "t", 1, 0), play("u", "t", 50, 6000, received=1))
-    totals, _ = live.deliver(*(play("u", "t", 2, 5, received) for received in (179, 180)))
+    (totals,) = live.deliver(*(play("u", "t", 2, 5, received) for received in (179, 180)))
     table = serving.hourly_totals_table(live.output)
     assert rows_of(table.read()) == [("t", at(0), 3, 2, 1), ("t", at(6000), 50, 1, 0)]
     assert rows_of(live.output.read("dropped_events"), "received_at") == [(at(180),)]
@@ -248,13 +254,20 @@ def test_a_user_without_new_events_can_enter_the_top_list(feed):
     ]
 
 
-def test_the_events_of_banned_users_are_set_aside(spark, feed):
+def test_the_events_of_banned_users_are_set_aside_as_soon_as_there_is_a_verdict(feed):
     verdicts = [("robot", True, at(0)), ("unsure", None, at(0))]
-    labels = spark.createDataFrame(verdicts, USER_LABELS.schema)
+
+    def labels(session):
+        known = session.createDataFrame(verdicts, USER_LABELS.schema)
+        verdicts.append(("new", True, at(1)))
+        return known
+
     live = feed(GAME_EVENTS, serving.start_banned_user_filter, labels=labels)
     live.deliver(play("robot", "t", 90, 0), play("unsure", "t", 1, 0), play("new", "t", 2, 0))
     assert rows_of(serving.fair_totals_table(live.output).read()) == [("t", 3, 2, 1)]
     assert rows_of(live.output.read("blocked_events"), "user_name") == [("robot",)]
+    live.deliver(play("new", "t", 2, 1))
+    assert rows_of(serving.fair_totals_table(live.output).read()) == [("t", 3, 2, 2)]
 
 
 def test_a_late_event_can_withdraw_a_published_total(feed):
@@ -288,10 +301,10 @@ def test_windows_close_whatever_the_session_says_and_its_settings_stay(spark, tm
 
 def test_a_redelivery_is_recognized_after_a_restart(feed):
     live = feed(GAME_MESSAGES, closing_windows.start_deduplicated_scores)
-    first = live.rows_for(play("u", "t", 5, 1), play("u", "t", 5, 1), clock=at(100))
-    for rows in (first, first[:1], live.rows_for(clock=at(180)), first[:1]):
+    first = live.rows_for(play("u", "t", 5, 1), play("u", "t", 5, 1))
+    for rows, clock in ((first, at(100)), (first[:1], at(180)), (first[:1], None)):
         live.put(rows)
-        live.run()
+        live.run(clock)
     assert rows_of(live.output.read("deduplicated_scores")) == [(at(0), "t", 2, 10)]
 
 

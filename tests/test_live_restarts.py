@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from streamtally.functions.times import MINUTE
 from streamtally.operators import timers
 from streamtally.plans.catalog import all_queries
+from streamtally.plans.live import serving
+from streamtally.plans.live.messages import EVENTS
 from streamtally.plans.sql import equivalent_sql
-from streamtally.sources.archives import END_OF_TIME, REPLAY_BATCH_BYTES
-from streamtally.sources.streams import CLOCK
+from streamtally.sources.archives import END_OF_TIME, ArchiveChanged
+from streamtally.sources.streams import BATCH_BYTES
 from streamtally.sources.tables import GAME_EVENTS, InputTable
+from streamtally.streaming.clock import CLOCK
+from streamtally.streaming.intake import Branch, start_branch
 from streamtally.streaming.output import LiveJob, LiveOutput, replay_into
 from tests.ahead import run_ahead
 from tests.compare import assert_same_table, connect
 from tests.feeds import Feed
-from tests.rows import rows_of, settings
+from tests.rows import play, rows_of, settings, write_rows
 
 QUERIES = all_queries()
 STATEMENTS = equivalent_sql()
@@ -44,39 +48,71 @@ def replay_with_crashes(
         feed.put(part)
         feed.run()
     feed.forget_last_batch()
-    ending = feed.rows_for(clock=END_OF_TIME) if table.arrival_time else []
-    feed.put(rows[2 * third :] + ending)
-    feed.run()
+    feed.put(rows[2 * third :])
+    feed.run(clock=END_OF_TIME)
     return feed.output
 
 
 def test_a_large_archive_is_replayed_in_order_and_once_across_a_failure(
     spark, small_tables, tmp_path
 ):
-    batches, failures = [], [1]
+    batches, failures, starts = [], [1], []
 
     def note(batch, batch_id):
         if batch_id in failures:
             raise RuntimeError(f"planned failure of batch {failures.pop()}")
-        extent = (F.min("received_at"), F.max("received_at"), F.max(CLOCK), F.count("*"))
+        extent = (F.min("received_at"), F.max("received_at"), F.max(CLOCK), F.count("event_id"))
         batches.extend(rows_of(batch.agg(*extent)))
 
     def job(events, output):
-        return [output.each_batch(events, "note", note)]
+        starts.append(events)
+        branch = Branch("note", lambda stream: output.each_batch(stream, "note", note))
+        return start_branch(events, output, EVENTS, branch)
 
     run = partial(replay_into, LiveOutput(spark, str(tmp_path)), GAME_EVENTS, small_tables, job)
     size = Path(GAME_EVENTS.path(small_tables)).stat().st_size
-    with settings(spark, {REPLAY_BATCH_BYTES: size // 3 + 1}):
+    with settings(spark, {BATCH_BYTES: size // 3 + 1}):
         with pytest.raises(Exception, match="planned failure"):
             run()
         run()
         run()
     firsts, lasts, clocks, counts = zip(*batches)
+    assert len(starts) == 3
     assert clocks == (*lasts[:2], END_OF_TIME)
     assert all(last <= first for last, first in zip(lasts, firsts[1:]))
     assert sum(counts) == GAME_EVENTS.read(spark, small_tables).count()
 
 
+@pytest.mark.parametrize("batch_bytes", [2000, 10**9])
+def test_a_grown_archive_is_either_counted_or_refused(spark, tmp_path, batch_bytes):
+    archive = Path(GAME_EVENTS.path(str(tmp_path)))
+    archive.mkdir()
+
+    def add(name: str, *scores: int) -> None:
+        rows = [(score, *play("u", "t", score, score)) for score in scores]
+        write_rows(archive / f"{name}.parquet", GAME_EVENTS, rows)
+
+    def run(job) -> LiveOutput:
+        output = LiveOutput(spark, f"{tmp_path}/{job.__name__}")
+        with settings(spark, {BATCH_BYTES: batch_bytes}):
+            return replay_into(output, GAME_EVENTS, str(tmp_path), job)
+
+    add("a", 1)
+    add("b", 2)
+    run(serving.start_top_users)
+    windowed = serving.hourly_totals_table(run(serving.start_hourly_totals))
+    add("c", 100)
+    unordered = run(serving.start_top_users)
+    assert rows_of(serving.top_users_table(unordered).read()) == [(1, "u", 103)]
+    assert not Path(unordered.path("_journal")).exists()
+    with pytest.raises(ArchiveChanged, match="gained files"):
+        run(serving.start_hourly_totals)
+    assert rows_of(windowed.read(), "total_score") == [(3,)]
+    add("c", 100, 101)
+    with pytest.raises(ArchiveChanged, match="c.parquet has changed"):
+        run(serving.start_top_users)
+
+
 @pytest.fixture(scope="module")
 def troubled_results(request, spark, odd_tables, tmp_path_factory):
     folders = [tmp_path_factory.mktemp("troubled") for _ in REPLAYED]

@@ -38,6 +38,19 @@ def numbered_lines(spark, count: int):
     return spark.range(count).select(F.col("id").cast("string").alias("output_line"))
 
 
+def rows_scanned(result) -> int:
+    """How many rows the file scans of an executed query returned."""
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else children
+    assert total
+    return total
+
+
 def failing(rows, column: str):
     """The same rows, except that computing them fails."""
     error = F.raise_error("planned failure")
@@ -131,6 +144,21 @@ def test_a_keyed_table_follows_its_changes_through_compactions(spark, tmp_path):
     assert table.commits() == [2, 3, 4]
 
 
+def test_a_change_to_one_key_neither_reads_nor_rewrites_all_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_every=2)
+    everybody = spark.range(400_000).selectExpr("CAST(id AS STRING) AS name", "id AS total")
+    table.upsert(everybody, 0)
+    for commit in (1, 2):
+        table.accumulate(everybody.where("total = 7"), {"total": F.sum}, commit)
+    table.upsert(everybody.where("total = 8").withColumn("deleted", F.lit(True)), 3)
+    assert names_in(tmp_path, "base/commit=*") == ["commit=1"]
+    assert spark.read.parquet(f"{tmp_path}/merged").count() == 2
+
+    found = table.read(matching=spark.createDataFrame([("7",), ("8",)], "name string"))
+    assert [tuple(row) for row in found.collect()] == [("7", 21)]
+    assert rows_scanned(found) < 100_000
+
+
 def test_accumulating_a_commit_again_counts_nothing_twice(spark, tmp_path, totals):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     for commit in (0, 1, 1):
