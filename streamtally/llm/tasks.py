@@ -31,6 +31,16 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+def map_whole_rows(docs: DataFrame, work: Callable[[Batches], Batches], **added: str) -> DataFrame:
+    """``map_batches`` for work that reads ``text``, passes all columns on and adds some.
+
+    The other columns travel under plain names, since Arrow tasks cannot take just any.
+    """
+    plain = docs.toDF(*(n if n == "text" else f"_{at}" for at, n in enumerate(docs.columns)))
+    schema = ", ".join([plain.schema.toDDL(), *map(" ".join, added.items())])
+    return map_batches(plain, work, schema).toDF(*docs.columns, *added)
+
+
 def sized_batches(
     batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES, column: str = "text"
 ) -> Batches:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.corpus import long_id, texts_of
-from streamtally.llm.tasks import Batches, map_batches, sized_batches, with_columns
+from streamtally.llm.tasks import Batches, map_batches, map_whole_rows, sized_batches, with_columns
 from streamtally.llm.toxicity_model import ToxicityModel, Training
 from streamtally.workspace import cached
 
@@ -45,7 +45,7 @@ def train_toxicity(
 
     sample = labelled_sample(docs, labels, sample_documents, sample_bytes)
     if sample is None:
-        return ToxicityModel.fit(pa.array([], pa.string()), np.zeros(0, bool), np.zeros(0), training)
+        return ToxicityModel.fit(pa.array([]), np.zeros(0, bool), np.zeros(0), training)
     ((fitted,),) = map_batches(sample.repartition(1), fit, "model binary").collect()
     return pickle.loads(fitted)
 
@@ -93,8 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield with_columns(batch, score=scores, worst_word=starts)
 
     rows = docs.drop("score", "worst_word")
-    schema = f"{rows.schema.toDDL()}, score double, worst_word bigint"
-    return map_batches(rows, score_batches, schema)
+    return map_whole_rows(rows, score_batches, score="double", worst_word="bigint")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -104,4 +103,4 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
         for batch in sized_batches(batches):
             yield batch.filter(model.score(batch["text"])[0] < threshold)
 
-    return map_batches(docs, filter_batches, docs.schema.toDDL())
+    return map_whole_rows(docs, filter_batches)

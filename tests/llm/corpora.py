@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 from streamtally.llm.encoding import END_ID, WORD_TOKENIZER, read_vocabulary
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that looks like a path.
 CLASHING = (
     "row key_id key_hash count start end position part identity id digest content salt task size "
-    "node sketch kept score n_words repeats token_ids n_tokens anchor _place _lane"
+    "node sketch kept score n_words repeats token_ids n_tokens anchor _place _lane row.text"
 ).split()
 
 Rows = list[tuple[int | None, str | None]]

@@ -12,7 +12,8 @@ from streamtally.llm.exact_dedup import drop_exact_copies, find_exact_copies, sh
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, in_order, lower_ascii
 from tests.rows import rows_of
 
-ROWS = [*ODD_ROWS, (20, "É"), (21, "é"), (22, "one "), *((n, "Much Copied") for n in range(30, 400))]
+ROWS = [*ODD_ROWS, (20, "É"), (21, "é"), (22, "one ")]
+ROWS += [(number, "Much Copied") for number in range(30, 400)]
 
 
 def expected_groups() -> dict[str, tuple[int | None, int]]:

@@ -20,7 +20,8 @@ SKETCH = ScaledSketch()
 
 
 def compared(spark, pairs, *measures, sketch=SKETCH) -> list[tuple]:
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, x string, y string")
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    rows = spark.createDataFrame(numbered, "n int, x string, y string")
     both = fingerprint_documents(rows, sketch, {"a": "x", "b": "y"}, keep=["n"])
     values = (measure(F.col("a"), F.col("b")) for measure in measures)
     return [row[1:] for row in rows_of(both.select("n", *values))]

@@ -34,7 +34,7 @@ def test_no_other_choice_of_cuts_is_cheaper(steps):
 
 
 def test_the_pieces_fill_their_sequences_and_add_up_to_the_documents_in_order(spark):
-    rows = [*ODD_ROWS, *((number, prose(number, number * 7 % 900)) for number in range(400, 10, -1))]
+    rows = [*ODD_ROWS, *((n, prose(n, n * 7 % 900)) for n in range(400, 10, -1))]
     pieces = rows_of(pack_documents(documents(spark, rows), range_bytes=200_000), *PLACE)
     filled, rebuilt = defaultdict(int), []
     for sequence, offset, doc_id, start, length, doc_tokens, ids in pieces:

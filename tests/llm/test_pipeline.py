@@ -36,7 +36,7 @@ def test_each_stage_takes_out_its_own_kind_of_fault_and_nothing_else(spark, tmp_
         "near_dedup": [near],
         "substring_dedup": [only_passage, *sharing.items()],
     }
-    added = {"substring_dedup": [(n, text.replace(f"{passage} ", "")) for n, text in sharing.items()]}
+    added = {"substring_dedup": [(n, t.replace(f"{passage} ", "")) for n, t in sharing.items()]}
 
     *filters, (_, pack) = corpus_pipeline.STAGES
     for name, stage in filters:
@@ -46,8 +46,8 @@ def test_each_stage_takes_out_its_own_kind_of_fault_and_nothing_else(spark, tmp_
         rows += added.get(name, [])
         expected = ((n, text, *CLASHING, None if text is None else len(text)) for n, text in rows)
         assert (docs.dtypes, rows_of(docs)) == (layout, in_order(expected)), name
-    packed = pack(spark, docs, str(tmp_path))
-    assert rows_of(packed.agg(F.sum("length"))) == [(sum(len(stored_ids(t)) // 4 for _, t in rows),)]
+    n_tokens = sum(len(stored_ids(text)) // 4 for _, text in rows)
+    assert rows_of(pack(spark, docs, str(tmp_path)).agg(F.sum("length"))) == [(n_tokens,)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a text"), (2, "A TEXT")]])

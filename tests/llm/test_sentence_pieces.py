@@ -94,5 +94,6 @@ def test_a_table_survives_the_round_trip(spark, plain):
 
 
 def test_missing_and_unknown_ids_are_decoded(spark):
-    rows = spark.createDataFrame([(1, None), (2, [None, -1, 99_999])], "doc_id int, token_ids array<int>")
+    ids = [(1, None), (2, [None, -1, 99_999])]
+    rows = spark.createDataFrame(ids, "doc_id int, token_ids array<int>")
     assert rows_of(decode_pieces(rows)) == [(1, ""), (2, " ⁇ " * 3)]

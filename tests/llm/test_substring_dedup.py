@@ -26,7 +26,7 @@ def brute_force(rows: Rows, size: int) -> list[tuple]:
 
 
 def overlapping_passages() -> Rows:
-    """Parts of one passage of all lengths around the threshold, and texts that repeat themselves."""
+    """Parts of one passage of lengths around the threshold, and texts that repeat themselves."""
     random, passage, texts = Random(0), prose(10, 400).split(), []
     for seed in range(40):
         start, length = random.randrange(350), random.randrange(30, 48)

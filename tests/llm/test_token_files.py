@@ -37,8 +37,8 @@ def test_documents_come_back_in_order_and_any_slice_can_be_read_alone(spark, tmp
     rows += [(9, prose(9, 3000))] * 12
     folder = tmp_path / "token files"
     write_token_files(documents(spark, rows), str(folder), shard_tokens=5000, range_bytes=30_000)
-    found = rows_of(read_token_files(spark, str(folder)), "start", "n_tokens", "doc_id", "token_ids")
-    starts, sizes, doc_ids, ids = zip(*found)
+    found = read_token_files(spark, str(folder))
+    starts, sizes, doc_ids, ids = zip(*rows_of(found, "start", "n_tokens", "doc_id", "token_ids"))
     expected = in_order((doc_id, stored_ids(text)) for doc_id, text in rows)
     assert in_order(zip(doc_ids, ids)) == expected
     assert list(doc_ids) == [doc_id for doc_id, _ in expected]
