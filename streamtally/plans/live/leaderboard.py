@@ -26,7 +26,7 @@ from streamtally.streaming.intake import Branch, start_branches
 from streamtally.streaming.output import LiveOutput, replay
 
 LEADERBOARD = "leaderboard"
-# ``processing_time`` is when a row was made, and ``fired_at`` when it fell due by the topic's clock.
+# ``processing_time`` is when a row was made, ``fired_at`` when it fell due by the topic's clock.
 TEAM_SCHEMA = (
     "team string, total_score bigint, window_start string, processing_time string, timing string, "
     "window_start_utc timestamp, pane_index int, fired_at timestamp"

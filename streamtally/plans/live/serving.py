@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.times import HOUR
 from streamtally.operators.events import complete
-from streamtally.operators.totals import broadcast_if_small, combine, in_windows, sum_scores, tally
+from streamtally.operators.totals import broadcast_if_small, combine, sum_scores, tally
 from streamtally.plans.live.messages import EVENTS
 from streamtally.sinks.tables import KeyedTable, SnapshotTable
 from streamtally.sources.streams import Source
@@ -47,7 +47,7 @@ def start_hourly_totals(
     size: timedelta = HOUR,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> list[StreamingQuery]:
-    """Keep ``hourly_totals`` current until a window expires; later events are ``dropped_events``."""
+    """Keep ``hourly_totals`` current until a window expires; the rest is ``dropped_events``."""
     table = hourly_totals_table(output)
 
     def start(stream: DataFrame) -> StreamingQuery:

@@ -41,7 +41,7 @@ LATE_FOR = "late_for"
 
 @dataclass(frozen=True)
 class Parser:
-    """``parse`` types deliveries and adds a ``reject_reason``; only rejects keep ``raw`` columns."""
+    """``parse`` types deliveries and adds ``reject_reason``; only rejects keep ``raw`` columns."""
 
     parse: Callable[[DataFrame], DataFrame]
     raw: Sequence[str] = ()
@@ -138,7 +138,7 @@ class _Journal:
         self._parser, self._branches, self._account = parser, branches, account
         self._folder = Location(output.spark, output.path(f"_journal/{name}"))
         self._arrival = F.col(source.table.arrival_time)
-        layout = self._judged(source.stream, self._arrival, self._arrival)
+        layout = self._in_order(source.stream)
         self._schema = layout.schema
         self._rejects, self._too_late = (
             AppendTable(output.spark, output.path(table), layout.drop(CLOCK, *unused).schema)
@@ -153,7 +153,7 @@ class _Journal:
         """Take in all that is there, or for a job that keeps running start the query that does."""
         source = self._source
         if isinstance(source, Archive):
-            source.sort_into(self._batch(0), lambda r: self._judged(r, self._arrival, self._arrival))
+            source.sort_into(self._batch(0), self._in_order)
             if self._batch(0).exists():
                 self._settle(0)
         else:
@@ -173,6 +173,10 @@ class _Journal:
         reader = file_reader(spark, files).schema(self._schema)
         return reader.parquet(f"{self._folder}/batch-*/*.parquet")
 
+    def _in_order(self, deliveries: DataFrame) -> DataFrame:
+        """The journal's rows for deliveries in perfect order, each of which is its own clock."""
+        return self._judged(deliveries, self._arrival, self._arrival)
+
     def _judged(self, deliveries: DataFrame, arrived: Column, clock: Column) -> DataFrame:
         is_usable = F.isnull("reject_reason")
         missed = (

@@ -76,7 +76,7 @@ def straggler_outcomes(request, spark, tmp_path_factory):
         live.deliver(play("u", "prompt", 100, 602))
         behind = [play("v", "still open", 100, 601), play("w", "closed", 100, 5)]
         live.deliver(*behind, clock=at(2000))
-        counted = live.output.read(totals) if isinstance(totals, str) else totals(live.output).read()
+        counted = totals(live.output).read() if callable(totals) else live.output.read(totals)
         team = "team_name" if table is GAME_EVENTS else "team"
         return set(rows_of(counted, team)), rows_of(live.output.read(too_late), team)
 

@@ -220,11 +220,10 @@ def test_a_theme_made_only_of_the_rarest_words_is_recovered(spark, tmp_path):
     # Made-up files: two themes of 1,331 common words each, and one of 125 far rarer words.
     random = Random(7)
     sizes = {"sea": ("abcdefghijk", 1500), "war": ("abcdefghijk", 1500), "art": ("abcde", 45)}
-    lines = [
-        (0, f"{name}-{number}", " ".join(name + "".join(random.choices(letters, k=3)) for _ in uses))
-        for name, (letters, length) in sizes.items()
-        for number, uses in enumerate([range(length)] * 10)
-    ]
+    lines = []
+    for number, (name, (letters, length)) in enumerate([*sizes.items()] * 10):
+        words = (name + "".join(random.choices(letters, k=3)) for _ in range(length))
+        lines.append((number, f"{name}-{number}", " ".join(words)))
     data = write_table(tmp_path, TEXT_LINES, lines)
     mixes = topics.run_topic_model(TEXT_LINES.read(spark, data), f"{tmp_path}/model", topics=6)
     main = rows_of(mixes.where("file_name LIKE 'art%' AND share > 0.5"), "topic", "file_name")
