@@ -3,23 +3,20 @@
 1. A text's sketch is the k least hashes of its shingles. Rows with equal sets become one node.
 2. Similar nodes share most of their sketches, so one of the rarest values of each is shared.
    Only those values enter the inverted lists, which keeps common phrases out of them.
-3. Nodes that meet in a list are filtered by the share of their union's sketch that both hold.
-4. The exact Jaccard similarity of their words decides, and links are merged into components.
-
-Each list is first compared with one leading member. That merges a group of near copies at the
-cost of one comparison per copy; after it only members of different components are paired. No
-list is cut short, so a link is missed only if the sketches misjudge it, at the rate ``miss_rate``.
+3. The lists with the same least node make up a neighbourhood, whose texts go to one task. There
+   the sketch of their union filters the overlapping pairs, and exact Jaccard similarity decides.
+4. A task returns at most one link per text, and the links are merged into components.
+
+A large neighbourhood is cut into blocks that have a few members in common, which merges a group
+of near copies at a cost in proportion to its size. Only members left outside its largest component
+are then compared with all other blocks. No list is cut short, so a link is missed only if the
+sketches misjudge it, at the rate ``miss_rate``.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,40 +29,19 @@ from streamtally.llm.corpus import (
     texts_of,
     without_repeats,
 )
-from streamtally.llm.ragged import Ragged
 from streamtally.llm.shuffles import spread_join, store
-from streamtally.llm.tasks import BATCH_BYTES, Batches, map_batches, sized_batches, with_columns
-from streamtally.llm.words import Words
+from streamtally.llm.similarity import Similarity
+from streamtally.llm.tasks import Batches, map_batches, sized_batches, whole_groups, with_columns
 from streamtally.operators.graphs import connected_groups
+from streamtally.operators.totals import with_group_totals
 from streamtally.workspace import scratch_folder
 
-# Leaders are tried until the lists hold no more open pairs than this for each of their entries.
-_PAIRS_PER_ENTRY = 2
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if at least ``percent`` of all their distinct shingles are in both.
-
-    Shingles ignore white space and the case of A to Z. A text with too few words is one shingle,
-    and one without words is linked with nothing. ``miss_rate`` bounds the chance that one test
-    of the sketches rejects a pair just at the threshold; it falls steeply above it.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    sketch_size: int = 128
-    miss_rate: float = 1e-7
-
-    def __post_init__(self):
-        if min(self.shingle_words, self.sketch_size) < 1 or not 0 < self.percent <= 100:
-            raise ValueError("sizes must be positive, and percent between 1 and 100")
-
-    def least_hits(self, percent: int) -> int:
-        """How many values of a full sketch are all but sure to fall in a given share of its set."""
-        k, share = self.sketch_size, percent / 100
-        chances = (math.comb(k, n) * share**n * (1 - share) ** (k - n) for n in range(k + 1))
-        return sum(total <= self.miss_rate for total in itertools.accumulate(chances))
+# In a list up to this long, members without any possible partner are weeded out beforehand.
+_SHORT_LIST = 16
+# A neighbourhood is shared out in small blocks while those are few; then they grow to their limit.
+_SMALL_BLOCK, _FEW_BLOCKS = 128, 16
+_MAX_BLOCK_TEXTS, _MAX_BLOCK_SHINGLES = 1024, 1_000_000
+_COMMON_MEMBERS = 8
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -98,16 +74,17 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
             )
         )
         nodes = store(sets.withColumn("node", F.monotonically_increasing_id()), f"{folder}/nodes")
-        entries = _inverted_lists(nodes, similarity, folder)
-        profiles = store(_profiles(nodes, entries, texts), f"{folder}/profiles")
-        labels = _link(entries, profiles, similarity, folder)
+        neighbours = _neighbourhoods(_inverted_lists(nodes, similarity, folder), similarity)
+        neighbours = store(neighbours, f"{folder}/neighbours")
+        profiles = store(_profiles(nodes, neighbours, texts), f"{folder}/profiles")
+        labels = _link(neighbours, profiles, similarity, folder)
 
         members = nodes.join(labels, "node", "left").select(
-            "set_digest", "first", F.coalesce("component", "node").alias("component")
+            "set_digest",
+            F.col("first").alias("leader"),
+            F.coalesce("component", "node").alias("component"),
         )
-        members = store(members, f"{folder}/members")
-        leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-        led = spread_join(members, leaders, ["component"], ["set_digest"])
+        led = with_group_totals(members, ["component"], ["set_digest"], {"leader": F.min})
         found = spread_join(rows.drop("sketch"), led, ["set_digest"], ROW_KEY, nodes, "left")
         leader = F.coalesce("leader", own)
         return store(
@@ -126,14 +103,12 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch_batches(batches: Batches) -> Batches:
         for batch in sized_batches(batches):
-            words = Words.of(pc.ascii_lower(batch["text"]))
-            sets = words.shingle_hashes(similarity.shingle_words).as_sets()
-            least = Ragged.ranges(sets.starts, np.minimum(sets.lengths, similarity.sketch_size))
+            sets = similarity.hashed_sets(similarity.words(batch["text"]))
             yield with_columns(
                 batch.select([*ROW_KEY, "doc_id"]),
                 size=sets.lengths,
                 set_digest=pa.array(xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))),
-                sketch=Ragged(sets.values[least.values], least.offsets).to_lists(),
+                sketch=similarity.sketches(sets).to_lists(),
             )
 
     schema = "doc_id bigint, size bigint, set_digest binary, sketch array<bigint>"
@@ -141,160 +116,149 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _inverted_lists(nodes: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """``(value, node, size, rest)`` for the values that can be the rarest one of an overlap.
+    """``(node, size, count, value, rest)`` for the values that can be the rarest of an overlap.
 
-    ``rest`` counts the node's values that are no rarer, and so bounds that overlap.
+    ``count`` is the number of sketches with the value. ``rest`` counts the node's values that are
+    no rarer, and so bounds that overlap.
     """
     retained = nodes.select("node", "size", F.explode("sketch").alias("value"))
     counts = store(retained.groupBy("value").count().where(F.col("count") > 1), f"{folder}/counts")
     shared = spread_join(retained, counts, ["value"], ["node"], counts)
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "value")), asc=False)["value"]
-    size, percent = F.col("size"), similarity.percent
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "value")), asc=False)
+    size, k, percent = F.col("size"), similarity.sketch_size, similarity.percent
     # If every possible partner fits in its sketch too, the overlap is not a matter of chance.
-    needed = F.when(
-        100 * size <= percent * similarity.sketch_size, F.ceil(size * percent / 100)
-    ).otherwise(max(similarity.least_hits(percent), 1))
-    rarest = F.slice("values", F.col("needed"), similarity.sketch_size)
+    certain = F.when(100 * size <= percent * k, F.ceil(size * percent / 100))
+    needed = certain.otherwise(max(similarity.least_hits(k, percent), 1)).cast("int")
     entries = (
-        shared.groupBy("node", "size")
+        # A task holds too few values of any node for a partial aggregate to pay.
+        shared.repartition("node")
+        .groupBy("node", "size")
         .agg(commonest_first.alias("values"))
-        .withColumn("needed", needed.cast("int"))
-        .select("node", "size", "needed", F.posexplode(rarest).alias("place", "value"))
-        .select("value", "node", "size", (F.col("needed") + F.col("place")).alias("rest"))
+        .select("node", size, F.posexplode(F.slice("values", needed, k)).alias("place", "entry"))
+        .select("node", size, "entry.*", (needed + F.col("place")).alias("rest"))
     )
-    entries = store(entries, f"{folder}/entries")
-    lists = entries.groupBy("value").count().where(F.col("count") > 1)
-    met = spread_join(entries, lists.select("value"), ["value"], ["node"], lists, "left_semi")
-    return store(met, f"{folder}/lists")
+    return store(entries, f"{folder}/entries")
+
 
+def _neighbourhoods(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(centre, node, size)``: each member of a list, under the least node of that list."""
+    k, percent = similarity.sketch_size, similarity.percent
+    hits_by_share = F.lit([similarity.least_hits(k, share) for share in range(101)])
+
+    def leave_room(a: Column, b: Column) -> Column:
+        small, large = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
+        overlap = F.ceil((small + large) * percent / (100 + percent))
+        hits = F.get(hits_by_share, F.floor(100 * overlap / large).cast("int"))
+        has_values = F.least(a["rest"], b["rest"]) >= F.when(large <= k, overlap).otherwise(hits)
+        return (a["node"] != b["node"]) & (overlap <= small) & has_values
+
+    is_short = F.col("count") <= _SHORT_LIST
+    partnered = F.filter("list", lambda a: F.exists("list", lambda b: leave_room(a, b)))
+    of_short = (
+        entries.where(is_short)
+        .repartition("value")
+        .groupBy("value")
+        .agg(F.collect_list(F.struct("node", "size", "rest")).alias("list"))
+        .where(F.size("list") > 1)
+        .select(partnered.alias("members"))
+        .select(F.array_min("members.node").alias("centre"), F.inline("members"))
+    )
+    in_long = entries.where(~is_short).withColumns({"centre": F.col("node"), "count": F.lit(1)})
+    of_long = with_group_totals(in_long, ["value"], ["node"], {"centre": F.min, "count": F.sum})
+    columns = ["centre", "node", "size"]
+    return of_short[columns].union(of_long.where(F.col("count") > 1)[columns]).distinct()
 
-def _profiles(nodes: DataFrame, entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(node, sketch, text)`` of the nodes that are in any list."""
-    listed = nodes.join(entries.select("node").distinct(), "node", "left_semi")
-    wanted = listed.select("node", "sketch", *(f"first.{name}" for name in ROW_KEY))
-    return without_repeats(texts, ROW_KEY).join(wanted, ROW_KEY).select("node", "sketch", "text")
+
+def _profiles(nodes: DataFrame, neighbours: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(node, text)`` of the nodes that have any neighbour."""
+    listed = nodes.join(neighbours.select("node").distinct(), "node", "left_semi")
+    wanted = listed.select("node", *(f"first.{name}" for name in ROW_KEY))
+    return without_repeats(texts, ROW_KEY).join(wanted, ROW_KEY).select("node", "text")
 
 
 def _link(
-    entries: DataFrame, profiles: DataFrame, similarity: Similarity, folder: str
+    neighbours: DataFrame, profiles: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
     """``(node, component)`` for the nodes that have a link."""
-    spark = entries.sparkSession
-    labels = spark.createDataFrame([], "node bigint, component bigint").limit(0)
-    entries = entries.withColumn("component", F.col("node"))
-    pairs_before = math.inf
-    for number in itertools.count():
-        here = f"{folder}/pass-{number}"
-        lists = store(_open_lists(entries), f"{here}/lists")
-        open_pairs = F.sum(F.col("outsiders").cast("double") * F.col("count"))
-        n_entries, n_pairs = lists.agg(F.sum("count"), open_pairs).first()
-        if not n_entries:
-            return labels
-        entries = store(spread_join(entries, lists, ["value"], ["node"], lists), f"{here}/entries")
-        is_last = n_pairs <= _PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > pairs_before
-        meetings = _across_components(entries, lists) if is_last else _with_leaders(entries)
-        pairs = store(_possible_pairs(meetings, similarity), f"{here}/pairs")
-        likely = store(_filter_by_sketch(pairs, profiles, similarity), f"{here}/likely")
-        links = store(_verify(likely, profiles, similarity), f"{here}/links")
-        if not links.isEmpty():
-            edges = links.union(labels).select(F.array("node", "other").alias("edge"))
-            labels = connected_groups(edges.withColumn("node", F.explode("edge")), "node", "edge")
-        if is_last:
-            return labels
-        followers = entries.where(F.col("node") != F.col("leader.node")).drop("component")
-        entries = followers.join(labels, "node", "left").select(
-            "value", "node", "size", "rest", F.coalesce("component", "node").alias("component")
-        )
-        pairs_before = n_pairs
-
-
-def _entry() -> Column:
-    return F.struct("rest", "node", "size", "component")
-
-
-def _open_lists(entries: DataFrame) -> DataFrame:
-    """The lists that span several components, each with its largest component and its leader.
-
-    The leader is the member with the fewest rarer values, which in a group of edited copies is
-    the one closest to the original. Members that are linked already lead last.
-    """
-    shares = entries.groupBy("value", "component").agg(
-        F.count("*").alias("members"), F.max(_entry()).alias("best")
+    own = F.col("block")
+    blocked = _in_blocks(neighbours, ["centre"])
+    is_common = F.pmod(F.xxhash64("node", "centre"), F.col("count")) < _COMMON_MEMBERS
+    visited = F.when(is_common, _numbers(F.col("blocks"))).otherwise(F.array(own))
+    alone = blocked.withColumn("tile", F.explode(visited))
+    links = store(_compare(alone, profiles, similarity), f"{folder}/links")
+    labels = _labels(links)
+
+    labelled = blocked.where(F.col("blocks") > 1).join(labels, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    labelled = store(labelled.select("centre", "node", "size", "component"), f"{folder}/large")
+    if labelled.isEmpty():
+        return labels
+    links = store(_compare(_outsiders_with_all(labelled), profiles, similarity), f"{folder}/more")
+    return labels if links.isEmpty() else _labels(links.union(labels))
+
+
+def _in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the ``count`` of a member's group, its number of ``blocks`` and the own ``block``."""
+    sized = members.withColumns({"count": F.lit(1), "shingles": F.col("size")})
+    count = F.col("count")
+    blocks = F.greatest(
+        F.least(count / _SMALL_BLOCK, F.lit(_FEW_BLOCKS)),
+        count / _MAX_BLOCK_TEXTS,
+        F.col("shingles") / _MAX_BLOCK_SHINGLES,
     )
     return (
-        shares.groupBy("value")
-        .agg(
-            F.sum("members").alias("count"),
-            (F.sum("members") - F.max("members")).alias("outsiders"),
-            F.max(F.struct("members", "component"))["component"].alias("largest"),
-            F.max(F.struct(F.col("members") == 1, "best"))["best"].alias("leader"),
-        )
-        .where(F.col("outsiders") > 0)
+        with_group_totals(sized, keys, ["node"], {"count": F.sum, "shingles": F.sum})
+        .withColumn("blocks", F.ceil(blocks))
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     )
 
 
-def _with_leaders(entries: DataFrame) -> DataFrame:
-    apart = entries.where(F.col("component") != F.col("leader.component"))
-    return apart.select(_entry().alias("a"), F.col("leader").alias("b"))
+def _outsiders_with_all(members: DataFrame) -> DataFrame:
+    """Put every two blocks in a ``tile``, unless both are of the largest component."""
+    shares = members.groupBy("centre", "component").count()
+    largest = shares.groupBy("centre").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.sum("count").alias("count"),
+    )
+    is_outside = F.col("is_outside")
+    sides = spread_join(members, largest, ["centre"], ["node"], largest).withColumn(
+        "is_outside", F.col("component") != F.col("largest")
+    )
+    blocked = (
+        _in_blocks(sides, ["centre", "is_outside"])
+        .withColumn("outer", F.when(is_outside, F.col("blocks")))
+        .withColumn("inner", F.when(~is_outside, F.col("blocks")))
+    )
+    both = with_group_totals(blocked, ["centre"], ["node"], {"outer": F.max, "inner": F.max})
+    # The outsiders' blocks are numbered first.
+    own = F.col("block") + F.when(is_outside, 0).otherwise(F.col("outer"))
+    others = _numbers(F.col("outer") + F.when(is_outside, F.col("inner")).otherwise(0))
+    return (
+        both.withColumn("other", F.explode(others))
+        .where(own != F.col("other"))
+        .withColumn("tile", F.array(F.least(own, "other"), F.greatest(own, "other")))
+    )
 
 
-def _across_components(entries: DataFrame, lists: DataFrame) -> DataFrame:
-    """Pair each list's outsiders with its largest component, and with the other outsiders."""
-    is_inside = F.col("component") == F.col("largest")
-    members = entries.select("value", _entry().alias("a"), is_inside.alias("is_inside"))
-    outsiders = entries.where(~is_inside).select("value", _entry().alias("b"))
-    meetings = spread_join(members, outsiders, ["value"], ["a.node"], lists)
-    return meetings.where(F.col("is_inside") | (F.col("a.component") < F.col("b.component")))
+def _numbers(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
-def _possible_pairs(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct ``(node, other)`` whose sizes and remaining values leave room for a link."""
-    percent = similarity.percent
-    small, large = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    overlap = F.ceil((small + large) * percent / (100 + percent))
-    hits_by_share = F.lit([similarity.least_hits(share) for share in range(101)])
-    hits = F.get(hits_by_share, F.floor(100 * overlap / large).cast("int"))
-    needed = F.when(large <= similarity.sketch_size, overlap).otherwise(hits)
-    return (
-        meetings.where((overlap <= small) & (F.least("a.rest", "b.rest") >= needed))
-        .select(
-            F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other")
-        )
-        .distinct()
-    )
+def _compare(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``(node, other)`` that connect what is similar within each ``centre`` and ``tile``."""
 
+    def compare_batches(batches: Batches) -> Batches:
+        for batch in whole_groups(sized_batches(batches), "task"):
+            nodes = batch["node"].to_numpy()
+            _, starts = np.unique(batch["task"].to_numpy(), return_index=True)
+            others = nodes[similarity.first_linked(batch["text"], np.append(starts, len(batch)))]
+            yield pa.record_batch({"node": nodes, "other": others}).filter(nodes != others)
 
-def _with_both(pairs: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
-    """Add ``column`` of each pair's first node, and as ``other_<column>`` that of the second."""
-    values = profiles.select("node", column)
-    half = spread_join(pairs, values, ["node"], ["other"])
-    others = values.toDF("other", f"other_{column}")
-    return spread_join(half, others, ["other"], ["node"], pairs.groupBy("other").count())
+    tasks = members.select(F.xxhash64("centre", "tile").alias("task"), "node")
+    together = tasks.join(profiles, "node").repartition("task").sortWithinPartitions("task", "node")
+    return map_batches(together, compare_batches, "node bigint, other bigint")
 
 
-def _filter_by_sketch(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The least k values of two sketches are a uniform sample of the union of the two sets."""
-    k, percent = similarity.sketch_size, similarity.percent
-    of_union = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, k)
-    hits = F.size(F.array_intersect(of_union, F.array_intersect("sketch", "other_sketch")))
-    needed = F.when(F.size(of_union) < k, F.size(of_union) * percent / 100)
-    is_likely = hits >= needed.otherwise(similarity.least_hits(percent))
-    return _with_both(pairs, profiles, "sketch").where(is_likely).select("node", "other")
-
-
-def _verify(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are similar enough by their full sets of words, without any hashing."""
-
-    def verify_batches(batches: Batches) -> Batches:
-        for batch in sized_batches(batches, BATCH_BYTES // 2):
-            texts = pa.concat_arrays([batch["text"], batch["other_text"]])
-            side_by_side = np.arange(len(texts)).reshape(2, -1).T.ravel()
-            words = Words.of(pc.ascii_lower(texts.take(side_by_side)))
-            sets = words.shingle_codes(similarity.shingle_words).as_sets()
-            both = sets.merged(np.arange(0, len(texts) + 1, 2))
-            union = both.as_sets().lengths
-            is_link = 100 * (both.lengths - union) >= similarity.percent * union
-            yield batch.select(["node", "other"]).filter(is_link)
-
-    schema = "node bigint, other bigint"
-    return map_batches(_with_both(pairs, profiles, "text"), verify_batches, schema)
+def _labels(links: DataFrame) -> DataFrame:
+    edges = links.select(F.array("node", "other").alias("edge"))
+    return connected_groups(edges.withColumn("node", F.explode("edge")), "node", "edge")

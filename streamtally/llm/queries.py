@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.corpus import DOCUMENTS, LABELS
 from streamtally.llm.exact_dedup import find_exact_copies
-from streamtally.llm.near_dedup import Similarity, find_near_copies
+from streamtally.llm.near_dedup import find_near_copies
 from streamtally.llm.packing import pack_documents
 from streamtally.llm.sentence_pieces import encode_pieces
+from streamtally.llm.similarity import Similarity
 from streamtally.llm.substring_dedup import remove_repeats
 from streamtally.llm.token_files import read_token_files, write_token_files
 from streamtally.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
