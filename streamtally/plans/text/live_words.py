@@ -17,6 +17,7 @@ from streamtally.sinks.tables import KeyedTable, SnapshotTable
 from streamtally.sinks.text import read_window_lines, replace_window_lines
 from streamtally.sources.streams import Source
 from streamtally.sources.tables import TEXT_MESSAGES
+from streamtally.storage import Location
 from streamtally.streaming.clock import ARRIVED, CLOCK
 from streamtally.streaming.intake import Branch, Parser, start_branch
 from streamtally.streaming.output import LiveOutput, replay
@@ -54,6 +55,14 @@ def start_streaming_word_count(
     return _start_window_sums(messages, output, name, _COUNT_SCHEMA, size, occurrences, publish)
 
 
+def read_word_counts(output: LiveOutput) -> DataFrame:
+    """The counts in the files written so far. Their folder appears with the first window."""
+    folder = output.path("word_counts")
+    if not Location(output.spark, folder).exists():
+        return output.spark.createDataFrame([], f"{_COUNT_SCHEMA}, output_line string")
+    return parse_counts(read_window_lines(output.spark, folder), "window_start")
+
+
 def trending_words_table(output: LiveOutput) -> KeyedTable:
     return output.keyed_table("trending_words", _TREND_SCHEMA, _WORD_KEY)
 
@@ -196,8 +205,7 @@ def _word_summary(output: LiveOutput) -> SnapshotTable:
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per five minutes of the text messages, as read back from the written files."""
-    output = replay(spark, TEXT_MESSAGES, data_dir, start_streaming_word_count)
-    return parse_counts(read_window_lines(spark, output.path("word_counts")), "window_start")
+    return read_word_counts(replay(spark, TEXT_MESSAGES, data_dir, start_streaming_word_count))
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:

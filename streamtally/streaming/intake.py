@@ -82,6 +82,8 @@ def start_branches(
     try:
         for branch in branches:
             queries.append(branch.start(rows.withColumn(TAKEN, is_taken_by(branch.name))))
+        if isinstance(source, Archive):
+            journal.settle_archive()
     except BaseException:
         for query in (*queries, *intake):
             query.stop()
@@ -154,8 +156,6 @@ class _Journal:
         source = self._source
         if isinstance(source, Archive):
             source.sort_into(self._batch(0), self._in_order)
-            if self._batch(0).exists():
-                self._settle(0)
         else:
             query = self._output.each_batch(source.stream, f"{self._name}_intake", self._take_in)
             if self._output.every:
@@ -166,6 +166,11 @@ class _Journal:
             self._publish_clock(max(self._numbers(), default=-1))
         return []
 
+    def settle_archive(self) -> None:
+        """Fill an archive's side tables, unless an earlier run has finished it."""
+        if self._batch(0).exists():
+            self._settle(0)
+
     def stream(self) -> DataFrame:
         spark = self._output.spark
         # An archive's last batch has room for the file with the clock.
