@@ -43,6 +43,7 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     collapses_spaces: bool
+    character_map: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
@@ -59,7 +60,6 @@ class PieceModel:
         obstacles = {
             "a type other than BPE or unigram": model_type not in (_UNIGRAM, _BPE),
             "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "a character map": normaliser.get(_CHARACTER_MAP),
             "word marks after words": trainer.get(_MARK_AS_SUFFIX),
             "no word marks": not normaliser.get(_ESCAPE_SPACES, True),
             "user-defined or unused pieces": kinds & {Kind.USER_DEFINED, Kind.UNUSED},
@@ -67,7 +67,7 @@ class PieceModel:
         if found := [name for name, applies in obstacles.items() if applies]:
             raise ValueError(f"cannot compile a model with {' and '.join(found)}")
         spacing = (bool(normaliser.get(number, True)) for number in (_ADD_PREFIX, _COLLAPSE_SPACES))
-        return cls(pieces, model_type == _BPE, *spacing)
+        return cls(pieces, model_type == _BPE, *spacing, normaliser.get(_CHARACTER_MAP, b""))
 
 
 def _piece(message: bytes, unknown: bytes) -> Piece:

@@ -1,6 +1,6 @@
 """A SentencePiece model as a cascade of weighted transducers over UTF-8 bytes.
 
-- The normaliser rewrites white space.
+- The normaliser rewrites characters and white space.
 - The lexicon is a trie of the pieces, closed under repetition, with one costly arc per byte
   beside it as the fallback.
 - The junction acceptor weighs each two neighbouring pieces.
@@ -21,14 +21,12 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from streamtally.llm.encoding import WordCache
-from streamtally.llm.piece_model import WORD_MARK, Kind, PieceModel
+from streamtally.llm.piece_model import Kind, PieceModel
+from streamtally.llm.piece_normaliser import normalise
 from streamtally.llm.ragged import Ragged, offsets_of
 
-_SPACE = ord(" ")
-_AFTER_OTHER, _AFTER_SPACE, _AT_START = range(3)
 _JUNCTION_SLOTS = 2_097_143
 _SEGMENTS_AT_ONCE = 16_384
 # What the error handler ``surrogateescape`` makes of bytes that are no UTF-8.
@@ -40,6 +38,7 @@ class PieceTransducer:
         self._model = model
         self._kinds = np.array([piece.kind for piece in model.pieces])
         self._surfaces = Ragged.from_lists([piece.surface for piece in model.pieces], np.uint8)
+        self._is_mark = np.array([(p.surface, p.kind) == (b" ", Kind.NORMAL) for p in model.pieces])
         self._junctions = _Junctions(model) if model.is_bpe else None
         usable = np.flatnonzero(self._kinds == Kind.NORMAL).tolist()
         self._weights = np.array([0 if model.is_bpe else -piece.score for piece in model.pieces])
@@ -53,7 +52,7 @@ class PieceTransducer:
         All paths pass through a position that no piece spans, so texts are cut there and each
         distinct segment is solved once.
         """
-        symbols = self._normalise(texts.fill_null(""))
+        symbols = normalise(self._model, texts.fill_null(""))
         is_bound = np.ones(len(symbols.values) + 1, bool)
         is_bound[1:-1] = self._lexicon.separates(symbols.values[:-1], symbols.values[1:])
         is_bound[symbols.offsets] = True
@@ -68,34 +67,16 @@ class PieceTransducer:
         unknown = np.argmax(self._kinds == Kind.UNKNOWN)
         ids = Ragged(np.where(is_known, ids.values, unknown).astype(np.int64), ids.offsets)
         ids = ids.where(self._kinds[ids.values] != Kind.CONTROL)
+        if self._model.collapses_spaces:
+            # Such a model drops all word marks that come before the first other piece.
+            others = offsets_of(~self._is_mark[ids.values])
+            ids = ids.where(others[1:] > others[ids.starts][ids.owners()])
         firsts = np.append(ids.values, unknown)[ids.starts]
         trims = self._model.adds_prefix or self._model.collapses_spaces
         prefixes = np.where(trims & (self._kinds[firsts] == Kind.NORMAL), b" ", b"")
         content = self._surfaces.take(ids.values).merged(ids.offsets).to_binary().to_pylist()
         return pa.array(map(_as_text, map(bytes.removeprefix, content, prefixes)), pa.string())
 
-    def _normalise(self, texts: pa.Array) -> Ragged:
-        """The normaliser's state depends on the last byte alone, so all bytes step at once.
-
-        By state and by whether it reads a space, it emits nothing (0), the byte (1), or a space
-        and the byte (2). In its output a space stands for the word mark.
-        """
-        first = 1 + self._model.adds_prefix
-        arcs = [[1, 1], [1, 1], [first, first]]
-        if self._model.collapses_spaces:
-            arcs, texts = [[1, 0], [2, 0], [first, 0]], pc.ascii_ltrim(texts, " ")
-        content = Ragged.from_bytes(texts)
-        is_space = (content.values == _SPACE).view(np.uint8)
-        states = np.append(np.uint8(_AT_START), is_space * np.uint8(_AFTER_SPACE))
-        states[content.offsets] = _AT_START
-        emitted = np.array(arcs, np.uint8).take(2 * states[:-1] + is_space)
-        dropped, marked = np.flatnonzero(emitted == 0), np.flatnonzero(emitted == 2)
-        kept = np.delete(content.values, dropped)
-        values = np.insert(kept, marked - np.searchsorted(dropped, marked), _SPACE)
-        gain = np.searchsorted(marked, content.offsets) - np.searchsorted(dropped, content.offsets)
-        output = Ragged(values, content.offsets + gain).to_binary()
-        return Ragged.from_bytes(pc.replace_substring(output, WORD_MARK, " "))
-
     def _encode_segments(self, segments: pa.Array) -> Ragged:
         ids = Ragged.from_lists([], np.int32)
         for first in range(0, len(segments), _SEGMENTS_AT_ONCE):

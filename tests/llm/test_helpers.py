@@ -26,7 +26,7 @@ TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min
 
 
 @given(TEXTS, st.integers(1, 3))
-@examples(deadline=None)
+@examples(deadline=None, derandomize=True)
 def test_words_and_shingles_are_those_of_a_plain_split(texts, size):
     words = Words.of(pa.array(["sliced off", *texts])[1:])
     assert words.joined(words.codes).to_pylist() == [" ".join(words_of(text)) for text in texts]
@@ -42,7 +42,7 @@ def named_encoder(request) -> tuple[str, Encoder]:
 
 
 @given(texts=TEXTS)
-@examples(deadline=None, max_examples=200)
+@examples(deadline=None, derandomize=True, max_examples=200)
 def test_the_encoder_gives_the_ids_of_the_library(named_encoder, texts):
     name, encoder = named_encoder
     found = encoder.encode(pa.array(texts)).to_lists().to_pylist()
@@ -63,7 +63,7 @@ def test_the_cache_asks_once_per_word_and_stays_right_when_it_overflows():
 
 
 @given(st.lists(st.integers(0, 300), min_size=1), st.integers(1, 5))
-@examples(deadline=None)
+@examples(deadline=None, derandomize=True)
 def test_batches_do_not_depend_on_how_rows_arrive_and_can_keep_groups_whole(sizes, step):
     rows = pa.record_batch({"text": ["x" * size for size in sizes], "key": sorted(sizes)})
     arriving = [rows[first : first + step] for first in range(0, len(rows), step)]

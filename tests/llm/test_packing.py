@@ -18,7 +18,7 @@ PLACE = ("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "to
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=8))
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 def test_no_other_choice_of_cuts_is_cheaper(steps):
     places = list(accumulate((gap for gap, _ in steps), initial=0))
     penalties = [0, *(penalty for _, penalty in steps)]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from streamtally.llm.encoding import read_vocabulary
 from streamtally.llm.piece_model import PieceModel
@@ -21,9 +21,18 @@ from tests.rows import rows_of
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 COLLAPSING_SPACES = b"\x1a\x02\x20\x01"
 WITHOUT_PREFIX = b"\x1a\x02\x18\x00"
-WITH_CHARACTER_MAP = b"\x1a\x03\x12\x01\x00"
-
+WITHOUT_FALLBACK = b"\x12\x03\x98\x02\x00"
+FOLDING = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+VARIANTS = {
+    "plain": b"",
+    "collapsing": COLLAPSING_SPACES,
+    "no prefix": WITHOUT_PREFIX,
+    "folding": FOLDING + COLLAPSING_SPACES,
+}
+
+LONE_MARK = 28_705
 PARTS = ["the", "in", "ation", "a", "s", "e", " ", "   ", "\n", "=", "-", "1", "é", "漢", "𐍈", "<s>"]
+PARTS += ["A", "\u0301", "\u0323", "ﬁ", "ｶ", "ﾞ", "\u00a0", "\x01", "\x00", "▁"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1, max_size=6)
 
 
@@ -37,7 +46,7 @@ def plain():
     return both_for(b"")
 
 
-@pytest.fixture(scope="module", params=[b"", COLLAPSING_SPACES, WITHOUT_PREFIX])
+@pytest.fixture(scope="module", params=VARIANTS.values(), ids=list(VARIANTS))
 def variant(request, plain):
     return both_for(request.param) if request.param else plain
 
@@ -47,10 +56,9 @@ def encoded(transducer: PieceTransducer, texts: list[str]) -> list[list[int]]:
 
 
 @given(texts=TEXTS)
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 def test_the_shortest_path_is_what_merging_finds(variant, texts):
     transducer, library = variant
-    texts = [text.rstrip("▁ ") if "▁" in text else text for text in texts]
     ids = encoded(transducer, texts)
     assert ids == library.encode(texts)
     decoded = transducer.decode(Ragged.from_lists(ids, np.int32)).to_pylist()
@@ -64,10 +72,10 @@ def test_any_pieces_of_the_vocabulary_side_by_side_are_encoded_alike(plain):
     assert encoded(transducer, texts) == library.encode(texts)
 
 
-@given(st.lists(st.integers(0, 400) | st.integers(0, 31_999), max_size=12))
-@settings(deadline=None, max_examples=300)
-def test_any_ids_are_decoded_alike(plain, ids):
-    transducer, library = plain
+@given(st.lists(st.integers(0, 400) | st.integers(0, 31_999) | st.just(LONE_MARK), max_size=12))
+@settings(deadline=None, derandomize=True, max_examples=300)
+def test_any_ids_are_decoded_alike(variant, ids):
+    transducer, library = variant
     assert transducer.decode(Ragged.from_lists([ids], np.int32))[0].as_py() == library.decode(ids)
 
 
@@ -80,8 +88,8 @@ def test_under_a_unigram_model_the_path_has_the_best_score():
 
 
 def test_a_model_that_cannot_be_compiled_exactly_is_refused():
-    with pytest.raises(ValueError, match="character map"):
-        PieceModel.parse(read_vocabulary(None, PIECE_MODEL) + WITH_CHARACTER_MAP)
+    with pytest.raises(ValueError, match="no byte fallback"):
+        PieceModel.parse(read_vocabulary(None, PIECE_MODEL) + WITHOUT_FALLBACK)
 
 
 def test_a_table_survives_the_round_trip(spark, plain):

@@ -19,7 +19,7 @@ EDITS = st.lists(st.tuples(st.integers(0, 90), st.integers(0, 40), TEXTS), max_s
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 @given(text=TEXTS, revisions=st.lists(EDITS, min_size=1, max_size=3), leaf_chars=st.integers(1, 12))
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, derandomize=True, max_examples=150)
 def test_counts_stay_exact_through_any_edits(name, text, revisions, leaf_chars):
     encoder = encoder_for(read_vocabulary(None, name))
     document = CountedText.of(1, text, leaf_chars)

@@ -17,7 +17,7 @@ from tests.rows import rows_of
 
 
 @given(st.integers(0, 700), st.integers(0, 32), st.integers(0, 32), st.floats(0, 100))
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 def test_blocks_of_any_width_come_back_exactly(count, bits, outlier_bits, percentile):
     random = np.random.default_rng(count)
     widths = np.where(random.random(count) < 0.05, outlier_bits, bits)
