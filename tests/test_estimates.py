@@ -18,7 +18,7 @@ from streamtally.plans.live.tuning import approx_delay_quantiles
 from streamtally.plans.players.sessions import approx_session_quantiles
 from streamtally.plans.standings.summaries import approx_rolling_team_users
 from streamtally.plans.text import live_words, reports, word_counts
-from streamtally.sources.archives import REPLAY_BATCH_BYTES
+from streamtally.sources.streams import BATCH_BYTES
 from streamtally.sources.tables import TEXT_MESSAGES
 from tests.compare import exact_rows
 from tests.feeds import Feed
@@ -63,7 +63,7 @@ def test_live_active_users(spark, data):
         "SELECT window_start, count(*), count(DISTINCT user_name) FROM complete_events "
         "WHERE received_at < window_start + INTERVAL 3 HOUR GROUP BY ALL",
     )
-    with settings(spark, {REPLAY_BATCH_BYTES: 2_000_000}):
+    with settings(spark, {BATCH_BYTES: 2_000_000}):
         assert_distinct_counts_close(rows_of(approx_live_active_users(spark, data)), exact, 1)
 
 
@@ -109,7 +109,7 @@ def assert_frequent_words_found(found: list[tuple], counts: Counter, one_in: int
 
 def test_frequent_words(spark, data):
     counts = Counter(word for (word,) in exact_rows(data, "SELECT word FROM message_words"))
-    with settings(spark, {REPLAY_BATCH_BYTES: 250_000}):
+    with settings(spark, {BATCH_BYTES: 250_000}):
         found = rows_of(live_words.approx_frequent_words(spark, data))
     assert_frequent_words_found(found, counts, 1000)
 
