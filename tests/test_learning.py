@@ -17,7 +17,7 @@ from streamtally.plans.events import game_events
 from streamtally.plans.players import forecast, returns, segments
 from streamtally.plans.robots import classifier
 from streamtally.plans.text import topics
-from streamtally.sources.archives import REPLAY_BATCH_BYTES
+from streamtally.sources.streams import BATCH_BYTES
 from streamtally.sources.tables import TEXT_LINES, USER_LABELS
 from tests.compare import assert_same_table, exact_rows
 from tests.rows import play, rows_of, settings, write_events, write_table
@@ -106,7 +106,7 @@ def test_live_scores_rank_the_hours_of_held_out_users(spark, large_tables):
 
 def test_live_scores_do_not_depend_on_the_batches(spark, odd_tables):
     at_once = classifier.live_robot_scores(spark, odd_tables).toArrow()
-    with settings(spark, {REPLAY_BATCH_BYTES: 10_000}):
+    with settings(spark, {BATCH_BYTES: 10_000}):
         assert_same_table(classifier.live_robot_scores(spark, odd_tables), at_once)
 
 
