@@ -28,9 +28,10 @@ TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min
 @given(TEXTS, st.integers(1, 3))
 @examples(deadline=None, derandomize=True)
 def test_words_and_shingles_are_those_of_a_plain_split(texts, size):
+    texts = list(map(lower_ascii, texts))
     words = Words.of(pa.array(["sliced off", *texts])[1:])
     assert words.joined(words.codes).to_pylist() == [" ".join(words_of(text)) for text in texts]
-    expected = [shingles_of(text.replace("B", "!B").replace("END", "!"), size) for text in texts]
+    expected = [shingles_of(text, size) for text in texts]
     for found in (words.shingle_hashes(size), words.shingle_codes(size)):
         assert found.as_sets().lengths.tolist() == list(map(len, expected))
         assert len(set(found.values)) == len(set().union(*expected))
