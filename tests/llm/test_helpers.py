@@ -18,7 +18,15 @@ from streamtally.llm.ranges import in_id_order
 from streamtally.llm.shuffles import spread_join
 from streamtally.llm.tasks import sized_batches, whole_groups
 from streamtally.llm.words import Words
-from tests.llm.corpora import BYTE_TOKENIZER, documents, ids_of, prose, shingles_of, words_of
+from tests.llm.corpora import (
+    BYTE_TOKENIZER,
+    documents,
+    ids_of,
+    lower_ascii,
+    prose,
+    shingles_of,
+    words_of,
+)
 from tests.rows import settings
 
 PARTS = [*"aBÉßİΣ.,!'s1 \t\n\x0b\x1c\x85 ́漢😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
