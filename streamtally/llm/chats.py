@@ -196,25 +196,23 @@ def _reply_order(replies: DataFrame, folder: str) -> DataFrame:
     steps = ranked.join(youngest, _MESSAGE, "left")
     steps = steps.select("thread", F.inline(F.array(entering, leaving)))
     is_entering = F.col("step") % 2 == 0
+    finished = steps.limit(0)
     for count in itertools.count():
         steps = store(steps, f"{folder}/steps-{count}")
-        if steps.where(is_entering & (F.col("back") >= 0)).isEmpty():
+        known, pending = finished.union(steps), steps.where(F.col("back") >= 0)
+        if pending.where(is_entering).isEmpty():
             break
-        # A step that has reached the start looks up a key of its own, which nothing has.
-        target = F.when(F.col("back") >= 0, F.col("back")).otherwise(-1 - F.col("step"))
-        earlier = steps.toDF("thread", "target", "further", "more_entered", "more_open")
-        steps = (
-            steps.withColumn("target", target)
-            .join(earlier, ["thread", "target"], "left")
-            .select(
-                "thread",
-                "step",
-                F.coalesce("further", "back").alias("back"),
-                (F.col("entered") + F.zeroifnull("more_entered")).alias("entered"),
-                (F.col("open") + F.zeroifnull("more_open")).alias("open"),
-            )
+        # Steps that have reached the start stay where they are, and are only looked up.
+        finished = finished.union(steps.where(F.col("back") < 0))
+        earlier = known.toDF("thread", "back", "further", "more_entered", "more_open")
+        steps = pending.join(earlier, ["thread", "back"]).select(
+            "thread",
+            "step",
+            F.col("further").alias("back"),
+            (F.col("entered") + F.col("more_entered")).alias("entered"),
+            (F.col("open") + F.col("more_open")).alias("open"),
         )
-    return steps.where(is_entering).select(
+    return known.where(is_entering).select(
         "thread",
         F.shiftright("step", 1).alias("number"),
         (F.col("entered") - 1).alias("position"),
