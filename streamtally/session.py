@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+# Spark's default, INT96, has no statistics, so no filter on a time could skip a stored row.
+STORED_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def build_session(
@@ -22,6 +24,7 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        **STORED_TIMES,
         # Live jobs build and compile the same plans in every micro-batch.
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

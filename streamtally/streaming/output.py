@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtally.functions.times import MILLISECOND
-from streamtally.session import SHUFFLE_WIDTH, parallelism
+from streamtally.session import SHUFFLE_WIDTH, STORED_TIMES, parallelism
 from streamtally.sinks.tables import (
     AppendTable,
     KeyedTable,
@@ -36,6 +36,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # What a micro-batch caches is gone again too soon to be worth compressing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    **STORED_TIMES,
 }
 # A window closes in the batch after the one that moved the clock, even if no more data comes.
 _STREAM_NEEDS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
