@@ -141,7 +141,9 @@ def _fire(step: Step, panes: DataFrame, keys: Sequence[str]) -> Progress:
     pane_count = F.greatest("fired", F.lit(1))
     # A key has about one pane per delay at most, so one task can take them all.
     by_key = panes.where(is_due).repartition(*keys)
-    due_panes = combine(by_key, [*keys, "due"], {"at": F.min, "score": F.sum, "fired": F.sum})
+    measures = {"at": F.min, "score": F.sum, "fired": F.sum}
+    # The cache keeps the partitioning, so the firings and the totals share this one shuffle.
+    due_panes = step.cache(combine(by_key, [*keys, "due"], measures))
     so_far = Window.partitionBy(*keys).orderBy("due")
     firings = due_panes.select(
         *keys,
