@@ -13,7 +13,7 @@ from streamtally.plans.logs.reading import save_rejects
 from streamtally.sinks.tables import AppendTable, read_table
 from streamtally.sources.tables import GAME_LOG_LINES, LINE_SCHEMA
 from streamtally.sources.text_files import unpacked_files
-from streamtally.workspace import new_folder
+from streamtally.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +24,17 @@ QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reject_reason string"
 def run_ingest_events(lines: DataFrame, folder: str, load: int) -> dict[str, int]:
     """Split a load of lines between the tables ``events`` and ``quarantine`` in ``folder``.
 
-    Running a ``load`` number again adds only what a failed run left unwritten.
+    Each line is read and parsed once. Running a ``load`` number again adds only what a failed run
+    left unwritten.
     """
     events = AppendTable(lines.sparkSession, f"{folder}/events", EVENT_SCHEMA)
     quarantine = AppendTable(lines.sparkSession, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-    parsed = parse_lines(lines)
-    quarantine.append(rejected(parsed).select(*quarantine.schema.names), load)
-    events.append(accepted(parsed).select("line_id", *EVENT_FIELDS), load)
+    # Only malformed lines keep their file and text, so the cache is little more than the events.
+    raw = {n: F.when(F.isnotnull("reject_reason"), F.col(n)) for n in ("file_name", "line_text")}
+    typed = parse_lines(lines).withColumns(raw).select(*quarantine.schema.names, *EVENT_FIELDS)
+    with cached(typed) as parsed:
+        quarantine.append(rejected(parsed).select(*quarantine.schema.names), load)
+        events.append(accepted(parsed).select(*events.schema.names), load)
     errors = quarantine.read_commit(load).count()
     log.info("load %d: %d malformed lines went to %s", load, errors, quarantine.path)
     return {"parse_errors": errors}

@@ -157,6 +157,19 @@ def test_every_line_is_either_an_event_or_in_quarantine(spark, odd_tables, tmp_p
     assert reports == [{"parse_errors": len(quarantined)}] * 2
 
 
+def test_ingesting_reads_each_line_once(spark, odd_tables, tmp_path):
+    lines = GAME_LOG_LINES.read(spark, odd_tables)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    ingest.run_ingest_events(lines.mapInArrow(counted, lines.schema), str(tmp_path), load=1)
+    assert seen.value == lines.count()
+
+
 def test_a_backfill_replaces_only_the_hours_it_recomputes(spark, tmp_path):
     humans = [log_line(f"u{s}", "red" if s < 5 else "blue", s, 1) for s in (3, 4, 5, 6)]
     first = [*humans, log_line("robot", "green", 1, 2), log_line("robot", "red", 2, 61)]
