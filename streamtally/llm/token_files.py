@@ -19,6 +19,7 @@ import math
 import struct
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
@@ -157,12 +158,8 @@ class Shard:
 
 def _write_shard(uri: str, runs: Iterator[Run], limit: int, percentile: float) -> tuple[int, int]:
     """Take runs until the shard has ``limit`` tokens; return its documents and tokens."""
-    system, path = FileSystem.from_uri(uri)
-    folder = path.rpartition("/")[0]
-    system.create_dir(folder)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     block_sizes, tables, n_tokens = [], [], 0
-    with system.open_output_stream(draft) as file:
+    with _whole_file(uri) as file:
 
         def write_blocks(values: np.ndarray) -> None:
             blocks = encode_blocks(values, percentile)
@@ -184,5 +181,21 @@ def _write_shard(uri: str, runs: Iterator[Run], limit: int, percentile: float) -
         file.write(offsets_of(np.concatenate(block_sizes)).astype("<i8").tobytes())
         file.write(b"".join(table.tobytes() for table in tables))
         file.write(_FOOTER.pack(n_tokens, n_docs, MAGIC))
-    system.move(draft, path)
     return n_docs, n_tokens
+
+
+@contextmanager
+def _whole_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A draft that is renamed to ``uri`` when the block ends, and removed if the block fails."""
+    system, path = FileSystem.from_uri(uri)
+    folder = path.rpartition("/")[0]
+    system.create_dir(folder)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    try:
+        with system.open_output_stream(draft) as file:
+            yield file
+        system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise

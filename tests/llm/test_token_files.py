@@ -60,3 +60,12 @@ def test_no_rows_give_an_empty_dataset_that_is_not_written_over(spark, tmp_path)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), str(tmp_path))
+
+
+def test_a_failed_write_leaves_no_draft_in_the_way_of_the_next(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 300))])
+    with pytest.raises(Exception, match="TypeError"):
+        write_token_files(docs, str(tmp_path), percentile=None)
+    assert not list(tmp_path.iterdir())
+    write_token_files(docs, str(tmp_path))
+    assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id") == [(1,)]
