@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import errno
 import os
+import select
 import signal
 import tempfile
+import time
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from functools import partial
 from pathlib import Path
-from subprocess import DEVNULL, Popen
-from threading import Event, Timer
+from queue import SimpleQueue
+from subprocess import DEVNULL, PIPE, Popen
+from threading import Thread
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -26,6 +29,11 @@ MAX_LOG_BYTES = 1024 * 1024
 # Results go back to Spark as soon as they take up this much memory.
 _HELD_BYTES = 16 * 1024 * 1024
 _CALLS_AHEAD = 4
+_PIPE_BYTES = 64 * 1024
+# Enough to empty a pipe that the child has enlarged to the system's limit of 1 MiB.
+_LAST_READS = 17
+# How often to look at a child where the system gives no notice of its end.
+_POLL_SECONDS = 0.002
 
 
 class Call(NamedTuple):
@@ -54,16 +62,28 @@ def call_for_rows(
         executable.chmod(0o700)
         run = partial(call, str(executable), folder=folder, timeout=timeout)
         for batch in batches:
-            arguments, held, size = batch["_arguments"], [], 0
-            rows = batch.drop_columns("_arguments")
-            lot = _CALLS_AHEAD * concurrency
-            for offset in range(0, len(arguments), lot):
-                ended = list(pool.map(run, arguments[offset : offset + lot].to_pylist()))
-                held += ended
-                size += sum(len(field) for each in ended for field in each[2:] if field)
-                if size >= _HELD_BYTES or len(held) == len(rows):
-                    yield _with_calls(rows[: len(held)], held)
-                    rows, held, size = rows[len(held) :], [], 0
+            rows, held, size = batch.drop_columns("_arguments"), {}, 0
+            calls = _as_they_end(pool, run, batch["_arguments"], _CALLS_AHEAD * concurrency)
+            for done, (place, ended) in enumerate(calls, 1):
+                held[place] = ended
+                size += sum(len(field) for field in ended[2:] if field)
+                if size >= _HELD_BYTES or done == len(rows):
+                    yield _with_calls(rows.take(list(held)), list(held.values()))
+                    held, size = {}, 0
+
+
+def _as_they_end(
+    pool: ThreadPoolExecutor, run: Callable[[list[str]], Call], arguments: pa.Array, ahead: int
+) -> Iterator[tuple[int, Call]]:
+    """Each row's place and call. Any call that ends makes room, so a slow one holds up no other."""
+    ended, places = SimpleQueue(), {}
+    for place, values in enumerate(arguments):
+        started = pool.submit(run, values.as_py())
+        places[started] = place
+        started.add_done_callback(ended.put)
+        while len(places) >= (ahead if place + 1 < len(arguments) else 1):
+            first = ended.get()
+            yield places.pop(first), first.result()
 
 
 def _with_calls(rows: pa.RecordBatch, calls: Sequence[Call]) -> pa.RecordBatch:
@@ -77,49 +97,97 @@ def call(executable: str, arguments: Sequence[str], folder: str, timeout: float)
     units = sum(len(argument.encode("utf-16-le")) // 2 for argument in arguments)
     if units > MAX_ARGUMENT_UNITS or any("\0" in argument for argument in arguments):
         return Call("bad_argument")
-    result = Path(folder, uuid.uuid4().hex)
+    result = os.path.join(folder, uuid.uuid4().hex)
     try:
-        with tempfile.TemporaryFile(dir=folder) as out, tempfile.TemporaryFile(dir=folder) as err:
-            exit_code = _run([executable, result, *map(str.encode, arguments)], out, err, timeout)
-            if exit_code == 0 and result.is_file():
-                return Call("ok", 0, result.read_bytes())
-            outcome = {None: "timeout", 0: "no_result"}.get(exit_code, "nonzero_exit")
-            return Call(outcome, exit_code, None, _excerpt(out), _excerpt(err))
+        exit_code, *logs = _run([executable, result, *map(str.encode, arguments)], timeout)
+        if exit_code == 0 and os.path.isfile(result):
+            with open(result, "rb", buffering=0) as file:
+                return Call("ok", 0, file.read())
+        outcome = {None: "timeout", 0: "no_result"}.get(exit_code, "nonzero_exit")
+        return Call(outcome, exit_code, None, *logs)
     except OSError as error:
         if error.errno != errno.E2BIG:
             raise
         return Call("bad_argument")
     finally:
-        result.unlink(missing_ok=True)
+        with suppress(FileNotFoundError):
+            os.unlink(result)
 
 
-def _run(command: Sequence, out: BinaryIO, err: BinaryIO, timeout: float) -> int | None:
-    """The exit code, or nothing if time ran out; then the child and all it started are ended.
+class _Log:
+    """The start and the end of what comes through a pipe, which costs far less than a file."""
 
-    The logs go to files, so the call ends with the child even if something that it left running
-    still holds them open.
-    """
-    expired = Event()
-    with Popen(command, stdin=DEVNULL, stdout=out, stderr=err, start_new_session=True) as child:
+    def __init__(self, pipe: BinaryIO):
+        self._pipe, self._kept, self._size = pipe, bytearray(), 0
 
-        def end() -> None:
-            expired.set()
-            with suppress(ProcessLookupError):
-                os.killpg(child.pid, signal.SIGKILL)
+    def read(self) -> bool:
+        """Take what the pipe holds, and tell whether more may come."""
+        chunk = self._pipe.read(_PIPE_BYTES)
+        self._size += len(chunk)
+        self._kept += chunk
+        del self._kept[MAX_LOG_BYTES // 2 : -MAX_LOG_BYTES // 2]
+        if not chunk:
+            self._pipe.close()
+        return bool(chunk)
+
+    def finish(self) -> bytes:
+        """The log so far. A process that the call left running may write on, unheard."""
+        half, missing = MAX_LOG_BYTES // 2, self._size - len(self._kept)
+        gap = f"\n[{missing} bytes left out]\n".encode() if missing else b""
+        if not self._pipe.closed:
+            Thread(target=self._discard, daemon=True).start()
+        return bytes(self._kept[:half] + gap + self._kept[half:])
+
+    def _discard(self) -> None:
+        with self._pipe:
+            while self._pipe.read(_PIPE_BYTES):
+                pass
 
-        # A wait with a timeout polls, which would slow every short call.
-        limit = Timer(timeout, end)
-        limit.start()
-        try:
-            exit_code = child.wait()
-        finally:
-            limit.cancel()
-    return None if expired.is_set() and exit_code == -signal.SIGKILL else exit_code
 
+def _run(command: Sequence, timeout: float) -> tuple[int | None, bytes, bytes]:
+    """The exit code and both logs.
 
-def _excerpt(log: BinaryIO) -> bytes:
-    size, half = os.fstat(log.fileno()).st_size, MAX_LOG_BYTES // 2
-    if size <= MAX_LOG_BYTES:
-        return os.pread(log.fileno(), size, 0)
-    gap = f"\n[{size - MAX_LOG_BYTES} bytes left out]\n".encode()
-    return os.pread(log.fileno(), half, 0) + gap + os.pread(log.fileno(), half, size - half)
+    There is no code if time ran out; then the child and all it started are ended. The call ends
+    with the child even if something that it left running still holds the logs open.
+    """
+    child = Popen(command, 0, stdin=DEVNULL, stdout=PIPE, stderr=PIPE, start_new_session=True)
+    deadline = time.monotonic() + timeout
+    logs = {pipe.fileno(): _Log(pipe) for pipe in (child.stdout, child.stderr)}
+    watched = select.poll()
+
+    def listen(seconds: float) -> bool:
+        ready = [number for number, _ in watched.poll(1000 * seconds) if number in logs]
+        for number in ready:
+            if not logs[number].read():
+                watched.unregister(number)
+        return bool(ready)
+
+    with _exit_notices(child) as notices:
+        try:
+            for number in (*logs, *notices):
+                watched.register(number, select.POLLIN)
+            while child.poll() is None and (left := deadline - time.monotonic()) > 0:
+                listen(min(left, 1 if notices else _POLL_SECONDS))
+        finally:
+            if expired := child.poll() is None:
+                with suppress(ProcessLookupError):
+                    os.killpg(child.pid, signal.SIGKILL)
+            exit_code = child.wait()
+        for _ in range(_LAST_READS):
+            if not listen(0):
+                break
+    out, err = (log.finish() for log in logs.values())
+    return None if expired and exit_code == -signal.SIGKILL else exit_code, out, err
+
+
+@contextmanager
+def _exit_notices(child: Popen) -> Iterator[list[int]]:
+    """A descriptor that becomes readable when the child ends, where the system has such."""
+    notices = []
+    with suppress(AttributeError, OSError):
+        notices.append(os.pidfd_open(child.pid))
+    try:
+        yield notices
+    finally:
+        for number in notices:
+            os.close(number)

@@ -30,6 +30,8 @@ from streamtally.workspace import materialize, new_folder, scratch_folder
 SAMPLE_PROGRAMS = f"file:{Path(__file__).resolve().parent / 'bin'}"
 SAMPLE_CHAIN = ("echo.sh", "relay.sh")
 IMPATIENT_TIMEOUT = timedelta(seconds=5)
+# A call that hangs uses no processor, so others run beside it until its time is up.
+UNRELIABLE_CONCURRENCY = 6
 
 
 def run_program(
@@ -115,7 +117,8 @@ def external_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         error_line = first_line("error_log").alias("error_line")
         return calls.select("input_id", "outcome", "exit_code", error_line)
 
-    return _run_sample(spark, data_dir, "unreliable.sh", keep, timeout=IMPATIENT_TIMEOUT)
+    limits = {"timeout": IMPATIENT_TIMEOUT, "concurrency": UNRELIABLE_CONCURRENCY}
+    return _run_sample(spark, data_dir, "unreliable.sh", keep, **limits)
 
 
 def external_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +140,8 @@ def _run_sample(
     keep: Callable[[DataFrame], DataFrame],
     arguments: Sequence[Column | str] = ("input_value",),
     timeout: timedelta = CALL_TIMEOUT,
+    concurrency: int = 1,
 ) -> DataFrame:
     rows = PROGRAM_INPUTS.read(spark, data_dir)
-    program = Program(f"{SAMPLE_PROGRAMS}/{name}", timeout)
+    program = Program(f"{SAMPLE_PROGRAMS}/{name}", timeout, concurrency)
     return run_program(rows, program, arguments, new_folder(spark, "program_calls"), keep)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 import time
 import tracemalloc
@@ -13,8 +14,15 @@ import pytest
 from streamtally.operators import external
 from streamtally.operators.child_process import MAX_LOG_BYTES, Call, call
 from streamtally.operators.external import Program, ProgramFailed, call_program, result_lines
-from streamtally.plans.programs.calls import SAMPLE_PROGRAMS, run_external_chain, run_program
-from tests.rows import rows_of
+from streamtally.plans.programs.calls import (
+    SAMPLE_PROGRAMS,
+    external_failures,
+    run_external_chain,
+    run_program,
+)
+from streamtally.session import SHUFFLE_WIDTH
+from streamtally.sources.tables import PROGRAM_INPUTS
+from tests.rows import rows_of, settings, write_table
 
 
 def script(path: Path, body: str) -> str:
@@ -109,6 +117,46 @@ def test_the_number_of_tasks_follows_the_number_of_rows(spark, monkeypatch):
     assert calls.rdd.getNumPartitions() == 100
 
 
+def test_a_slow_call_holds_up_no_other(spark, tmp_path):
+    # The first call can only end once all the others have run.
+    body = (
+        f'cd "{tmp_path}"; echo >> started; echo "$2" > "$1"; mkdir first || exit 0\n'
+        'until [ "$(wc -l < started)" -eq 60 ]; do sleep 0.05; done'
+    )
+    program = Program(script(tmp_path / "run", body), timedelta(seconds=10), concurrency=2)
+    with settings(spark, {SHUFFLE_WIDTH: 1}):
+        found = rows_of(call_program(spark.range(60), program, ["id"]), "id", "outcome", "result")
+    assert found == [(number, "ok", f"{number}\n".encode()) for number in range(60)]
+
+
+def test_hanging_calls_of_the_unreliable_program_wait_together(spark, tmp_path):
+    data = write_table(tmp_path, PROGRAM_INPUTS, [(number, "key", "~") for number in range(6)])
+    start = time.monotonic()
+    with settings(spark, {SHUFFLE_WIDTH: 1}):
+        found = rows_of(external_failures(spark, data))
+    assert time.monotonic() - start < 6 * 5
+    assert found == [(number, "timeout", None, None) for number in range(6)]
+
+
+def test_a_background_process_may_write_on_after_its_call(tmp_path):
+    body = '(sleep 0.5; head -c 300000 /dev/zero && : > "$2") & echo early; exit 1'
+    program, done = script(tmp_path / "run", body), tmp_path / "done"
+    assert call(program, [str(done)], str(tmp_path), timeout=5).output_log == b"early\n"
+    deadline = time.monotonic() + 20
+    while not done.exists() and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert done.exists()
+
+
+@pytest.mark.parametrize("has_exit_notices", [True, False])
+def test_a_program_that_closes_its_logs_is_still_watched(tmp_path, monkeypatch, has_exit_notices):
+    if not has_exit_notices:
+        monkeypatch.delattr(os, "pidfd_open", raising=False)
+    program = script(tmp_path / "run", 'echo said; exec >&- 2>&-; sleep "$2"; exit 4')
+    assert call(program, ["0.1"], str(tmp_path), 9) == Call("nonzero_exit", 4, None, b"said\n", b"")
+    assert call(program, ["60"], str(tmp_path), 1) == Call("timeout", None, None, b"said\n", b"")
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError):
         Program("any", concurrency=0)
