@@ -19,16 +19,23 @@ from streamtally.streaming.firings import WindowTiming
 from streamtally.streaming.windows import in_time, with_deadline
 
 RECHECK = timedelta(minutes=1)
+# Handing a group to Python takes milliseconds however small it is, so windows share their state.
+STATE_BUCKETS = 1024
 
 
 def refreshed_totals(
-    stream: DataFrame, key: str, timing: WindowTiming, recheck: timedelta = RECHECK
+    stream: DataFrame,
+    key: str,
+    timing: WindowTiming,
+    recheck: timedelta = RECHECK,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """A log of cumulative ``total_score`` per key and window, labelled by ``timing``.
 
     EARLY and LATE rows follow new data by their delay in real time. The ON_TIME row and the
     window's expiry follow the source's clock, which a window without new data looks at every
-    ``recheck``.
+    ``recheck``. Open windows are spread evenly over ``buckets`` rows of state, each with its own
+    timers; that number must stay the same for the life of a checkpoint.
     """
     counts = F.col(TAKEN)
     on_time = in_time(ARRIVED, timing.size)
@@ -51,7 +58,8 @@ def refreshed_totals(
     partials = with_deadline(marked, "clock", F.unix_millis(CLOCK))
     lengths = (timing.size, timing.lateness, timing.early_delay, timing.late_delay, recheck)
     refresher = tasks.Refresher(*(length // MILLISECOND for length in lengths))
-    firings = partials.groupBy("key", "start").applyInPandasWithState(
+    dealt = partials.withColumn("bucket", F.pmod(F.xxhash64("key", "start"), F.lit(buckets)))
+    firings = dealt.groupBy("bucket").applyInPandasWithState(
         refresher.update,
         tasks.FIRING_SCHEMA,
         tasks.STATE_SCHEMA,

@@ -6,14 +6,20 @@ All times are epoch milliseconds.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
 SUMS = ("on_time_events", "on_time_score", "late_events", "late_score")
-STATE_SCHEMA = "total bigint, panes int, owes_on_time boolean, refresh_at bigint, held bigint"
+_PARTIAL = ("key", "start", *SUMS, "clock")
+# A bucket's state has one place in each array for every open window.
+STATE_SCHEMA = (
+    "key array<string>, start array<bigint>, total array<bigint>, panes array<int>, "
+    "owes_on_time array<boolean>, refresh_at array<bigint>, held array<bigint>, "
+    "wake_at array<bigint>"
+)
 FIRING_COLUMNS = {
     "key": "string",
     "start": "bigint",
@@ -44,11 +50,13 @@ class OpenWindow:
     refresh_at: int | None = None
     # Late scores stay out of the total until the ON_TIME row is out.
     held: int | None = None
+    # When to look at the window again if it gets no new data.
+    wake_at: int = 0
 
 
 @dataclass(frozen=True)
 class Refresher:
-    """The state function of one key and window."""
+    """The state function of one bucket of keys and windows."""
 
     size: int
     lateness: int
@@ -57,29 +65,38 @@ class Refresher:
     recheck: int
 
     def update(
-        self, group: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+        self, _: tuple, frames: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        key, start = group
-        if key is None:
-            return
-        end = int(start) + self.size
+        """Look at the bucket's windows that have new data or whose time has come."""
         now, watermark = state.getCurrentProcessingTimeMs(), state.getCurrentWatermarkMs()
-        window = OpenWindow(*state.get) if state.exists else OpenWindow()
-        clock = watermark
+        stored = zip(*state.get) if state.exists else ()
+        windows = {(key, start): OpenWindow(*fields) for key, start, *fields in stored}
+        clocks = {name: watermark for name, window in windows.items() if window.wake_at <= now}
         for frame in frames:
-            for _, _, *sums, row_clock in frame.to_numpy(object).tolist():
-                clock = max(clock, row_clock)
+            for key, start, *sums, clock in zip(*(frame[name].tolist() for name in _PARTIAL)):
+                if key is None:
+                    continue
+                name, end = (key, start), start + self.size
+                if name not in windows:
+                    windows[name] = OpenWindow()
+                clocks[name] = max(clocks.get(name, watermark), clock)
                 if watermark < end + self.lateness:
-                    self._add(window, sums, now, has_ended=watermark >= end)
-
-        expired = clock >= end + self.lateness
-        firings = enumerate(self._fire(window, now, clock >= end, expired), window.panes)
-        rows = [(key, start, index, now, timing, window.total) for index, timing in firings]
-        window.panes += len(rows)
-        if not expired:
-            state.update(astuple(window))
-            until_refresh = self.recheck if window.refresh_at is None else window.refresh_at - now
-            state.setTimeoutDuration(min(self.recheck, until_refresh))
+                    self._add(windows[name], sums, now, has_ended=watermark >= end)
+
+        rows = []
+        for (key, start), clock in clocks.items():
+            window, end = windows[key, start], start + self.size
+            expired = clock >= end + self.lateness
+            for timing in self._fire(window, now, clock >= end, expired):
+                rows.append((key, start, window.panes, now, timing, window.total))
+                window.panes += 1
+            window.wake_at = min(now + self.recheck, window.refresh_at or now + self.recheck)
+            if expired:
+                del windows[key, start]
+        if windows:
+            kept = ((*name, *vars(window).values()) for name, window in windows.items())
+            state.update(tuple(map(list, zip(*kept))))
+            state.setTimeoutDuration(min(window.wake_at for window in windows.values()) - now)
         elif state.exists:
             state.remove()
         if rows:

@@ -186,6 +186,17 @@ def test_a_straggler_does_not_restart_an_expired_real_time_total(feed):
     assert rows_of(live.output.read("team_refreshes_too_late"), "score") == [(5,)]
 
 
+def test_real_time_windows_share_their_state_and_keep_their_own_totals(feed):
+    live = feed(GAME_MESSAGES, firing_logs.start_wall_clock_scores)
+    scores = {f"team{number}": number for number in range(3000)}
+    (query,) = live.deliver(*(play("u", team, score, 1) for team, score in scores.items()))
+    assert 0 < state_rows(query) < len(scores) / 2
+    (query,) = live.deliver(play("u", "team7", 5, 2, received=70), clock=at(600))
+    log = rows_of(live.output.read("team_refreshes"), "team", "pane_index", "timing", "total_score")
+    on_time = [(team, 0, "ON_TIME", score) for team, score in scores.items()]
+    assert (log, state_rows(query)) == (sorted([*on_time, ("team7", 1, "LATE", 12)]), 0)
+
+
 @pytest.mark.parametrize("batch_bytes", [10_000, 10**9])
 def test_real_time_totals_end_where_the_leaderboard_ends(spark, odd_tables, batch_bytes):
     with settings(spark, {BATCH_BYTES: batch_bytes}):
