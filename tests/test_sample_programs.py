@@ -29,3 +29,9 @@ def test_a_short_value_is_converted_without_another_program(tmp_path, value):
 @pytest.mark.parametrize("value", VALUES)
 def test_a_long_value_is_converted_whole(tmp_path, value):
     assert converted(tmp_path, value * 1000) == value.encode().lower() * 1000
+
+
+def test_values_of_every_length_are_converted_alike(tmp_path):
+    for length in range(600):
+        value = ("".join(VALUES) * 5)[:length]
+        assert converted(tmp_path, value) == value.encode().lower()
