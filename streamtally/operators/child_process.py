@@ -8,16 +8,15 @@ import select
 import signal
 import tempfile
 import time
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
 from queue import SimpleQueue
-from subprocess import DEVNULL, PIPE, Popen
+from subprocess import DEVNULL, Popen
 from threading import Thread
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast, SparkFiles
@@ -29,6 +28,7 @@ MAX_LOG_BYTES = 1024 * 1024
 # Results go back to Spark as soon as they take up this much memory.
 _HELD_BYTES = 16 * 1024 * 1024
 _CALLS_AHEAD = 4
+_ROWS_DECODED = 64
 _PIPE_BYTES = 64 * 1024
 # Enough to empty a pipe that the child has enlarged to the system's limit of 1 MiB.
 _LAST_READS = 17
@@ -63,7 +63,10 @@ def call_for_rows(
         run = partial(call, str(executable), folder=folder, timeout=timeout)
         for batch in batches:
             rows, held, size = batch.drop_columns("_arguments"), {}, 0
-            calls = _as_they_end(pool, run, batch["_arguments"], _CALLS_AHEAD * concurrency)
+            if concurrency == 1:
+                calls = _in_turn(run, batch["_arguments"])
+            else:
+                calls = _as_they_end(pool, run, batch["_arguments"], _CALLS_AHEAD * concurrency)
             for done, (place, ended) in enumerate(calls, 1):
                 held[place] = ended
                 size += sum(len(field) for field in ended[2:] if field)
@@ -72,6 +75,12 @@ def call_for_rows(
                     held, size = {}, 0
 
 
+def _in_turn(run: Callable[[list[str]], Call], arguments: pa.Array) -> Iterator[tuple[int, Call]]:
+    """Each row's place and call, without the cost of handing it to another thread and back."""
+    for start in range(0, len(arguments), _ROWS_DECODED):
+        yield from enumerate(map(run, arguments.slice(start, _ROWS_DECODED).to_pylist()), start)
+
+
 def _as_they_end(
     pool: ThreadPoolExecutor, run: Callable[[list[str]], Call], arguments: pa.Array, ahead: int
 ) -> Iterator[tuple[int, Call]]:
@@ -97,7 +106,7 @@ def call(executable: str, arguments: Sequence[str], folder: str, timeout: float)
     units = sum(len(argument.encode("utf-16-le")) // 2 for argument in arguments)
     if units > MAX_ARGUMENT_UNITS or any("\0" in argument for argument in arguments):
         return Call("bad_argument")
-    result = os.path.join(folder, uuid.uuid4().hex)
+    result = os.path.join(folder, os.urandom(16).hex())
     try:
         exit_code, *logs = _run([executable, result, *map(str.encode, arguments)], timeout)
         if exit_code == 0 and os.path.isfile(result):
@@ -117,30 +126,33 @@ def call(executable: str, arguments: Sequence[str], folder: str, timeout: float)
 class _Log:
     """The start and the end of what comes through a pipe, which costs far less than a file."""
 
-    def __init__(self, pipe: BinaryIO):
-        self._pipe, self._kept, self._size = pipe, bytearray(), 0
+    def __init__(self, pipe: int):
+        self._pipe, self._kept, self._size, self._is_open = pipe, bytearray(), 0, True
 
     def read(self) -> bool:
         """Take what the pipe holds, and tell whether more may come."""
-        chunk = self._pipe.read(_PIPE_BYTES)
-        self._size += len(chunk)
-        self._kept += chunk
-        del self._kept[MAX_LOG_BYTES // 2 : -MAX_LOG_BYTES // 2]
-        if not chunk:
-            self._pipe.close()
-        return bool(chunk)
+        if chunk := os.read(self._pipe, _PIPE_BYTES):
+            self._size += len(chunk)
+            self._kept += chunk
+            del self._kept[MAX_LOG_BYTES // 2 : -MAX_LOG_BYTES // 2]
+        else:
+            self._is_open = False
+        return self._is_open
 
     def finish(self) -> bytes:
         """The log so far. A process that the call left running may write on, unheard."""
-        half, missing = MAX_LOG_BYTES // 2, self._size - len(self._kept)
-        gap = f"\n[{missing} bytes left out]\n".encode() if missing else b""
-        if not self._pipe.closed:
+        if self._is_open:
             Thread(target=self._discard, daemon=True).start()
-        return bytes(self._kept[:half] + gap + self._kept[half:])
+        else:
+            os.close(self._pipe)
+        if missing := self._size - len(self._kept):
+            half = MAX_LOG_BYTES // 2
+            self._kept[half:half] = f"\n[{missing} bytes left out]\n".encode()
+        return bytes(self._kept)
 
     def _discard(self) -> None:
-        with self._pipe:
-            while self._pipe.read(_PIPE_BYTES):
+        with open(self._pipe, "rb", buffering=0) as pipe:
+            while pipe.read(_PIPE_BYTES):
                 pass
 
 
@@ -150,9 +162,10 @@ def _run(command: Sequence, timeout: float) -> tuple[int | None, bytes, bytes]:
     There is no code if time ran out; then the child and all it started are ended. The call ends
     with the child even if something that it left running still holds the logs open.
     """
-    child = Popen(command, 0, stdin=DEVNULL, stdout=PIPE, stderr=PIPE, start_new_session=True)
+    child, pipes = _start(command)
     deadline = time.monotonic() + timeout
-    logs = {pipe.fileno(): _Log(pipe) for pipe in (child.stdout, child.stderr)}
+    logs = {pipe: _Log(pipe) for pipe in pipes}
+    notices = _exit_notices(child)
     watched = select.poll()
 
     def listen(seconds: float) -> bool:
@@ -162,32 +175,45 @@ def _run(command: Sequence, timeout: float) -> tuple[int | None, bytes, bytes]:
                 watched.unregister(number)
         return bool(ready)
 
-    with _exit_notices(child) as notices:
-        try:
-            for number in (*logs, *notices):
-                watched.register(number, select.POLLIN)
-            while child.poll() is None and (left := deadline - time.monotonic()) > 0:
-                listen(min(left, 1 if notices else _POLL_SECONDS))
-        finally:
-            if expired := child.poll() is None:
-                with suppress(ProcessLookupError):
-                    os.killpg(child.pid, signal.SIGKILL)
-            exit_code = child.wait()
+    try:
+        for number in (*logs, *notices):
+            watched.register(number, select.POLLIN)
+        while child.poll() is None and (left := deadline - time.monotonic()) > 0:
+            listen(min(left, 1 if notices else _POLL_SECONDS))
+    finally:
+        if expired := child.poll() is None:
+            with suppress(ProcessLookupError):
+                os.killpg(child.pid, signal.SIGKILL)
+        exit_code = child.wait()
         for _ in range(_LAST_READS):
             if not listen(0):
                 break
-    out, err = (log.finish() for log in logs.values())
+        for number in notices:
+            os.close(number)
+        out, err = map(_Log.finish, logs.values())
     return None if expired and exit_code == -signal.SIGKILL else exit_code, out, err
 
 
-@contextmanager
-def _exit_notices(child: Popen) -> Iterator[list[int]]:
-    """A descriptor that becomes readable when the child ends, where the system has such."""
-    notices = []
-    with suppress(AttributeError, OSError):
-        notices.append(os.pidfd_open(child.pid))
+def _start(command: Sequence) -> tuple[Popen, list[int]]:
+    """A child in a session of its own, and the pipes that its output and its errors come from."""
+    pipes = {}
     try:
-        yield notices
+        pipes.update(os.pipe() for _ in range(2))
+        out, err = pipes.values()
+        child = Popen(command, stdin=DEVNULL, stdout=out, stderr=err, start_new_session=True)
+        return child, list(pipes)
+    except BaseException:
+        for reading in pipes:
+            os.close(reading)
+        raise
     finally:
-        for number in notices:
-            os.close(number)
+        for writing in pipes.values():
+            os.close(writing)
+
+
+def _exit_notices(child: Popen) -> list[int]:
+    """A descriptor that becomes readable when the child ends, where the system has such."""
+    try:
+        return [os.pidfd_open(child.pid)]
+    except (AttributeError, OSError):
+        return []

@@ -26,6 +26,8 @@ from streamtally.storage import Location
 CALL_TIMEOUT = timedelta(seconds=3600)
 # The most calls that a lost task has to repeat.
 CALLS_PER_TASK = 10_000
+# Beyond this many tasks per core, cores that idle through the last ones cost little.
+_FEW_TASKS_PER_CORE = 10
 MAX_PROGRAM_BYTES = 256 * 1024 * 1024
 CALL_SCHEMA = "outcome string, exit_code int, result binary, output_log binary, error_log binary"
 
@@ -76,14 +78,21 @@ def call_program(rows: DataFrame, program: Program, arguments: Sequence[Column |
         program.concurrency,
     )
     # A call costs far more than its row's bytes suggest, so rows are dealt out evenly.
-    tasks = max(parallelism(spark), math.ceil(rows.count() / CALLS_PER_TASK))
     return (
-        rows.repartition(tasks)
+        rows.repartition(_task_count(spark, rows.count()))
         .withColumn("_arguments", F.array(*map(null_as_word, arguments)))
         .mapInArrow(run, StructType([*rows.schema, *StructType.fromDDL(CALL_SCHEMA)]))
     )
 
 
+def _task_count(spark: SparkSession, calls: int) -> int:
+    """Where tasks are few, every core gets as many, so that none waits for another's extra one."""
+    tasks = max(parallelism(spark), math.ceil(calls / CALLS_PER_TASK))
+    cores = min(parallelism(spark), spark.sparkContext.defaultParallelism)
+    per_core = math.ceil(tasks / cores)
+    return per_core * cores if per_core <= _FEW_TASKS_PER_CORE else tasks
+
+
 def result_lines(calls: DataFrame, *keep: str) -> DataFrame:
     """One row per line of each good call's result: ``line_no`` from 1, and ``result_line``."""
     lines = F.posexplode(lines_of(decode_utf8("result"))).alias("line_no", "result_line")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import subprocess
+import threading
 import time
 import tracemalloc
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from streamtally.operators import external
+from streamtally.operators import child_process, external
 from streamtally.operators.child_process import MAX_LOG_BYTES, Call, call
 from streamtally.operators.external import Program, ProgramFailed, call_program, result_lines
 from streamtally.plans.programs.calls import (
@@ -117,6 +120,43 @@ def test_the_number_of_tasks_follows_the_number_of_rows(spark, monkeypatch):
     assert calls.rdd.getNumPartitions() == 100
 
 
+def test_a_few_tasks_are_shared_equally_among_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(external, "CALLS_PER_TASK", 10)
+    cores = min(2, spark.sparkContext.defaultParallelism)
+    with settings(spark, {SHUFFLE_WIDTH: cores}):
+        rows = spark.range(10 * cores + 1)
+        calls = call_program(rows, Program(f"{SAMPLE_PROGRAMS}/echo.sh"), ["id"])
+        assert calls.rdd.getNumPartitions() == 2 * cores
+
+
+def test_calls_made_one_at_a_time_get_a_process_each_but_no_other_thread(tmp_path, monkeypatch):
+    threads = set()
+
+    def noted(*arguments, **options) -> Call:
+        threads.add(threading.current_thread())
+        return call(*arguments, **options)
+
+    monkeypatch.setattr(child_process, "call", noted)
+    monkeypatch.setattr(child_process.SparkFiles, "getRootDirectory", lambda: str(tmp_path))
+    program = SimpleNamespace(value=b'#!/bin/sh\necho "$2" $$ > "$1"\n')
+    rows = pa.record_batch({"id": range(150), "_arguments": [[str(n % 7)] for n in range(150)]})
+    calls = pa.Table.from_batches(child_process.call_for_rows(program, 5, 1, [rows])).to_pydict()
+    values, processes = zip(*(map(int, result.split()) for result in calls["result"]))
+    assert sorted(zip(calls["id"], values)) == [(n, n % 7) for n in range(150)]
+    assert len(set(processes)) == 150
+    assert threads == {threading.current_thread()}
+
+
+def test_calls_leave_no_descriptor_open_even_if_the_program_cannot_start(tmp_path):
+    program = script(tmp_path / "run", 'echo said; : > "$1"; exit "$2"')
+    before = len(os.listdir("/dev/fd"))
+    for exit_code in range(20):
+        assert call(program, [str(exit_code)], str(tmp_path), 5).exit_code == exit_code
+        with pytest.raises(FileNotFoundError):
+            call(str(tmp_path / "missing"), [], str(tmp_path), 5)
+    assert len(os.listdir("/dev/fd")) <= before
+
+
 def test_a_slow_call_holds_up_no_other(spark, tmp_path):
     # The first call can only end once all the others have run.
     body = (
